@@ -69,20 +69,19 @@ def co_reviewed_products(reviews: DataFrame, min_shared: int = 3, k: int = 10) -
     )
 
 
-def review_rings(reviews: DataFrame, min_products: int = 3, min_members: int = 3) -> DataFrame:
-    """Groups of accounts that praise or attack the same products on the same days.
-
-    Two accounts are partners if, for `min_products` products, they gave the same extreme rating on
-    the same day. A ring is what chains of partners connect.
-    """
+def partner_accounts(reviews: DataFrame, min_products: int = 3) -> DataFrame:
+    """The pairs of accounts that gave `min_products` products the same extreme rating on one day."""
     verdicts = reviews.where(F.col("rating").isin(MIN_STARS, MAX_STARS)).select(
         "user_id", "parent_asin", "rating", utc_day("reviewed_at").alias("day")
     )
-    partners = materialize(
-        overlapping_pairs(
-            verdicts.dropna(), "user_id", "parent_asin", min_products, matching=["rating", "day"]
-        )
+    return overlapping_pairs(
+        verdicts.dropna(), "user_id", "parent_asin", min_products, matching=["rating", "day"]
     )
+
+
+def review_rings(reviews: DataFrame, min_members: int = 3) -> DataFrame:
+    """The groups that chains of `partner_accounts` connect, with each member's direct partners."""
+    partners = materialize(partner_accounts(reviews))
     rings = connected_components(partners.select("first", "second").toDF("src", "dst"))
     degrees = partners.select(both_ways("node", "partner")).groupBy("node").count()
     return (
