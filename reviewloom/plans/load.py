@@ -1,7 +1,7 @@
 """The load job: gzipped feeds to the raw zone, to dated snapshots, to the catalog."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from typing import Self
@@ -15,6 +15,7 @@ from reviewloom.marts.staging import join_product_data, stage_products, stage_re
 from reviewloom.plans.build import build_marts
 from reviewloom.session import run_concurrently
 from reviewloom.sources import catalog, snapshots
+from reviewloom.sources.datasets import snapshots_path
 from reviewloom.sources.feeds import FEEDS, META_DATA, REVIEWS, Feed, read_lines
 from reviewloom.sources.scratch import new_folder
 from reviewloom.sources.warehouse import Warehouse
@@ -47,7 +48,7 @@ class Lake:
 
     def table_path(self, feed: Feed) -> str:
         """The folder of the feed's snapshots."""
-        return f"{self.root}/snapshots/{feed.name}"
+        return snapshots_path(self.root, feed)
 
     def known_fields(self, feed: Feed) -> StructType:
         """The feed's declared fields, and those that its stored snapshots have added."""
@@ -98,6 +99,13 @@ def convert_feed(lake: Lake, feed: Feed, run_date: date | None = None) -> None:
     lake.write_snapshot(feed, records, run_date or snapshots.today())
 
 
+def convert_and_catalog(lake: Lake, feeds: Collection[Feed], run_date: date) -> None:
+    """Convert the feeds and, once all have succeeded, show the new date in the catalog."""
+    run_concurrently(lake.spark, lambda feed: convert_feed(lake, feed, run_date), feeds)
+    run_concurrently(lake.spark, lake.register, feeds)
+    logger.info("loaded %s into %s", run_date, lake.root)
+
+
 def load_feeds(deliveries: Mapping[Feed, str], lake: Lake, run_date: date | None = None) -> date:
     """Ingest, convert and catalog the deliveries under one date, which is returned.
 
@@ -106,9 +114,7 @@ def load_feeds(deliveries: Mapping[Feed, str], lake: Lake, run_date: date | None
     """
     run_date = run_date or snapshots.today()
     ingest_feeds(deliveries, lake.raw_zone)
-    run_concurrently(lake.spark, lambda feed: convert_feed(lake, feed, run_date), deliveries)
-    run_concurrently(lake.spark, lake.register, deliveries)
-    logger.info("loaded %s into %s", run_date, lake.root)
+    convert_and_catalog(lake, deliveries, run_date)
     return run_date
 
 

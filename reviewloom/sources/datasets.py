@@ -1,22 +1,32 @@
-"""A data folder: the Parquet tables that the named queries read.
+"""A data folder: the tables that the named queries read.
 
-`reviews.parquet` and `meta_data.parquet` hold the snapshots loaded so far. `review_feed.parquet`
-and `meta_feed.parquet` hold the lines of the next delivery. Each is a file or a folder of files,
-which may be partitioned by `run_date`.
+The snapshots loaded so far are either the Parquet tables `reviews.parquet` and `meta_data.parquet`,
+or, if the folder is the root of a lake, that lake's finished snapshots. The lines of the next
+delivery, which only the queries on feeds need, are `review_feed.parquet` and `meta_feed.parquet`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewloom.operators.sizing import use_all_cores
+from reviewloom.sources import files
 from reviewloom.sources.feeds import META_DATA, REVIEWS, Feed
+from reviewloom.sources.snapshots import read_snapshots
 
 _LINE_TABLES = {REVIEWS: "review_feed", META_DATA: "meta_feed"}
 _LINE_SCHEMA = "line_id bigint, file_name string, raw_line string"
 
 
+def snapshots_path(lake_root: str, feed: Feed) -> str:
+    """Where a lake keeps the snapshots of a feed."""
+    return f"{lake_root}/snapshots/{feed.name}"
+
+
 def read_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """All snapshots of one feed."""
-    return spark.read.schema(feed.table_schema()).parquet(f"{data_dir}/{feed.name}.parquet")
+    """The declared columns of all snapshots of one feed."""
+    table = f"{data_dir}/{feed.name}.parquet"
+    if files.exists(spark, table):
+        return spark.read.schema(feed.table_schema()).parquet(table)
+    return read_snapshots(spark, snapshots_path(data_dir, feed), feed.table_schema())
 
 
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,11 +75,14 @@ def table_schema(spark: SparkSession, table_path: str, run_dates: Collection[dat
     return StructType(list(merged)).add("run_date", DateType())
 
 
-def read_snapshots(spark: SparkSession, table_path: str) -> DataFrame:
+def read_snapshots(
+    spark: SparkSession, table_path: str, schema: StructType | None = None
+) -> DataFrame:
     """All finished snapshots as one table. A column that a date lacks is null there."""
-    run_dates = complete_dates(spark, table_path)
+    if not (run_dates := complete_dates(spark, table_path)):
+        raise FileNotFoundError(f"no finished snapshot under {table_path}")
     return (
-        spark.read.schema(table_schema(spark, table_path, run_dates))
+        spark.read.schema(schema or table_schema(spark, table_path, run_dates))
         .option("basePath", table_path)
         .parquet(*(snapshot_folder(table_path, day) for day in run_dates))
     )

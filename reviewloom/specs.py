@@ -13,6 +13,11 @@ from reviewloom.functions.cleaning import WHITESPACE
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def spec_names() -> list[str]:
+    """The names of all statements. One that is named after a query states that query's result."""
+    return sorted(_FILES)
+
+
 def spec_sql(name: str) -> str:
     """The named statement, complete with all that it reads from."""
     return expand(_FILES[name].read_text(encoding="utf-8"))
