@@ -29,7 +29,7 @@ def infer_fields(documents: DataFrame) -> DataFrame:
     nothing is listed beneath it. Objects that never have a member are left out.
     """
     lines = documents.select(F.col("document").alias("raw_line"))
-    seen = count_in_lines(lines, _typed_paths, "path string, json_type string")
+    seen = count_in_lines(lines, _typed_paths, "path string, json_type string", raw_keys=True)
     types = F.sort_array(F.collect_set("json_type"))
     fields = seen.groupBy("path").agg(
         F.when(F.size(types) == 1, F.get(types, 0))

@@ -2,7 +2,7 @@
 -- Decimals are rounded from the shortest spelling of the double.
 SELECT
     nullif(trim(m.parent_asin, ${whitespace}), '') AS parent_asin,
-    if(m.average_rating >= 1 AND m.average_rating <= 5, m.average_rating, NULL)
+    if(m.average_rating BETWEEN 1 AND 5 AND NOT isnan(m.average_rating), m.average_rating, NULL)
         ::VARCHAR::DECIMAL(3, 2) AS average_rating,
     if(m.rating_number < 0, NULL, coalesce(m.rating_number, 0))::INTEGER AS number_of_ratings,
     if(m.price > 0 AND NOT isnan(m.price), m.price, NULL)::VARCHAR::DECIMAL(10, 2) AS price,

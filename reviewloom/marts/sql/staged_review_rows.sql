@@ -2,7 +2,8 @@
 SELECT
     greatest(coalesce(r.helpful_vote, 0), 0)::INTEGER AS helpful_vote,
     nullif(trim(r.parent_asin, ${whitespace}), '') AS parent_asin,
-    if(r.rating >= 1 AND r.rating <= 5, floor(r.rating + 0.5), NULL)::INTEGER AS rating,
+    if(r.rating BETWEEN 1 AND 5 AND NOT isnan(r.rating), floor(r.rating + 0.5), NULL)
+        ::INTEGER AS rating,
     nullif(trim(r.text, ${whitespace}), '') AS text,
     nullif(trim(r.title, ${whitespace}), '') AS review_title,
     nullif(trim(r.asin, ${whitespace}), '') AS asin,

@@ -7,18 +7,21 @@ all sellers together, and each seller is given its recent share of that market.
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.measures import total
 from reviewloom.functions.times import months_apart, utc_day
-from reviewloom.marts.current import with_product
 from reviewloom.sources.scratch import materialize
 
 HORIZON_MONTHS = 3
 _MARKET_MONTHS = 48
-# Each month counts this much of the next one towards a seller's share.
+# Each month counts this much of the next one: towards the market's curve, and towards a share.
+_MARKET_DECAY = 0.8
 _SHARE_DECAY = 0.7
+# Inverse prior variances of the level, the yearly growth, its change, and the twelve months.
+_PENALTIES = [0, 1, 25] + [10] * 12
+_FITTING_STEPS = 8
 
 
 def forecast_seller_volume(
@@ -26,31 +29,23 @@ def forecast_seller_volume(
 ) -> DataFrame:
     """Forecast the last `HORIZON_MONTHS` full months from the ones before, beside what happened.
 
-    Only sellers with `min_reviews` reviews in those earlier months are forecast.
+    Only sellers with `min_reviews` reviews in those earlier months are forecast. The forecast is
+    the median count, which is what keeps the absolute error smallest.
     """
-    origin = F.add_months(F.trunc("run_date", "month"), -HORIZON_MONTHS).alias("origin")
+    volumes = materialize(_monthly_volumes(products, reviews))
     month, count = F.col("month"), F.col("count")
-    per_product = reviews.groupBy(
-        "parent_asin", origin, months_apart(utc_day("reviewed_at"), origin).alias("month")
-    ).count()
-    volumes = materialize(
-        with_product(per_product.where(month < HORIZON_MONTHS), products, "seller")
-        .dropna(subset="seller")
-        .groupBy("seller", "origin", month)
-        .agg(F.sum(count).alias("count"))
-    )
-    recent = volumes.where(month.between(-_MARKET_MONTHS, -1))
-    market = dict(recent.groupBy(month).agg(F.sum(count)).collect())
-    market_level = sum(volume * _SHARE_DECAY**-past for past, volume in market.items()) or 1.0
-    share = total(F.when(month < 0, count * F.pow(_SHARE_DECAY, -month))) / market_level
+    is_recent = month.between(-_MARKET_MONTHS, -1)
+    market = fit_market(dict(volumes.where(is_recent).groupBy(month).agg(F.sum(count)).collect()))
 
+    market_level = sum(market[past] * _SHARE_DECAY**-past for past in market if past < 0) or 1.0
+    share = total(F.when(is_recent, count * F.pow(_SHARE_DECAY, -month))) / market_level
     forecasts = [
         F.struct(
             F.add_months("origin", ahead).alias("forecast_month"),
             total(F.when(month == ahead, count)).alias("actual_reviews"),
-            (share * volume).alias("forecast_reviews"),
+            _poisson_median(share * market[ahead]).alias("forecast_reviews"),
         )
-        for ahead, volume in enumerate(extend_market(market))
+        for ahead in range(HORIZON_MONTHS)
     ]
     sellers = volumes.groupBy("seller", "origin").agg(
         total(F.when(month < 0, count)).alias("history"), F.array(*forecasts).alias("forecasts")
@@ -58,19 +53,40 @@ def forecast_seller_volume(
     return sellers.where(F.col("history") >= min_reviews).select("seller", F.inline("forecasts"))
 
 
-def extend_market(volumes: Mapping[int, int]) -> list[float]:
-    """The volumes of months 0, 1, ... given those of months -1, -2, ...; a missing month had none.
+def fit_market(volumes: Mapping[int, int]) -> dict[int, float]:
+    """The expected volume of each past month (-1, -2, ...) and each month ahead (0, 1, ...).
 
-    The logarithm of the volume is fitted by a line plus an effect per calendar month, with busier
-    months weighing more. A small penalty keeps trend and effects near zero in a short history.
+    This is a Poisson regression on a trend that may flatten and an effect per calendar month. The
+    penalties keep both near zero in a short history. A month missing from `volumes` had none.
     """
     if not volumes:
-        return [0.0] * HORIZON_MONTHS
+        return dict.fromkeys(range(HORIZON_MONTHS), 0.0)
     months = np.arange(min(volumes), HORIZON_MONTHS)
-    design = np.column_stack([np.ones(len(months)), months / 12, np.eye(12)[months % 12]])
-    past, future = design[months < 0], design[months >= 0]
-    counts = np.array([volumes.get(month, 0) for month in months[months < 0]]) + 0.5
-    penalty = np.diag([0.0] + [1.0] * (design.shape[1] - 1))
-    weighted = past.T * counts
-    effects = np.linalg.solve(weighted @ past + penalty, weighted @ np.log(counts))
-    return np.exp(future @ effects).tolist()
+    years, is_past = months / 12, months < 0
+    design = np.column_stack([np.ones(len(months)), years, years**2, np.eye(12)[months % 12]])
+    past = design[is_past]
+    counts = np.array([volumes.get(month, 0) for month in months[is_past]])
+    expected = counts + 0.5
+    for _ in range(_FITTING_STEPS):
+        weighted = past.T * expected * _MARKET_DECAY ** -months[is_past]
+        targets = np.log(expected) + counts / expected - 1
+        effects = np.linalg.solve(weighted @ past + np.diag(_PENALTIES), weighted @ targets)
+        expected = np.maximum(np.exp(past @ effects), 1e-9)
+    return dict(zip(months.tolist(), np.exp(design @ effects).tolist()))
+
+
+def _monthly_volumes(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each seller's `count` per `month`, numbered from `origin`, the first month held out."""
+    origin = F.add_months(F.trunc("run_date", "month"), -HORIZON_MONTHS).alias("origin")
+    month = months_apart(utc_day("reviewed_at"), origin).alias("month")
+    per_product = reviews.groupBy("parent_asin", origin, month).count()
+    return (
+        per_product.where(F.col("month") < HORIZON_MONTHS)
+        .join(products.select("parent_asin", "seller").dropna(), "parent_asin")
+        .groupBy("seller", "origin", "month")
+        .agg(F.sum("count").alias("count"))
+    )
+
+
+def _poisson_median(mean: Column) -> Column:
+    return F.floor(mean + 1 / 3).cast("double")

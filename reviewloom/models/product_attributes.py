@@ -1,9 +1,6 @@
 """Models that fill gaps in the catalogue: missing prices, and missing or doubtful categories."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +8,13 @@ from pyspark.sql import functions as F
 from reviewloom.functions.text import title_words
 from reviewloom.marts.current import PATH_SEPARATOR
 from reviewloom.models.training import held_out_product, split_examples, term_flags, terms
+from reviewloom.operators.joins import salted_join
+from reviewloom.sources.scratch import materialize
 
-# The inverse variances of the priors on each term's weight.
+# The inverse variance of the prior on each term's price factor.
 _PRICE_PRIOR = 6
-_CATEGORY_PRIOR = 2
+# Every word is charged this many wrong categories beforehand, so a rare word counts for little.
+_ASSUMED_MISSES = 2
 # Log prices this many interquartile ranges outside the middle half are taken for entry errors.
 _OUTLIER_SPREADS = 2
 
@@ -58,26 +58,33 @@ def price_estimates(products: DataFrame) -> DataFrame:
 
 
 def category_predictions(products: DataFrame) -> DataFrame:
-    """Predict each titled product's main category from the title, with the chance of being right."""
+    """Predict each titled product's main category, with the chance of being right.
+
+    The model is a decision list (Yarowsky, ACL 1994): every word names the category that it most
+    often comes with, and a title follows its most reliable word. That lets "sundress" outvote any
+    number of brands and colours, and it is learnt in one pass. With nothing to learn from, both
+    predicted columns are null.
+    """
     shown = ["parent_asin", "main_category", "held_out"]
     titled = products.dropna(subset="title").select(
         "parent_asin", "main_category", held_out_product(), terms(title_words("title"))
     )
-    examples, training, size = split_examples(titled, "main_category")
-    if not size:
-        unknown = {"predicted_category": "string", "confidence": "double"}
-        return examples.select(*shown, *(F.lit(None).cast(t).alias(n) for n, t in unknown.items()))
+    occurrences = materialize(titled).select(*shown, F.explode("terms").alias("term"))
+    rules = _category_rules(occurrences.where(~F.col("held_out")).dropna(subset="main_category"))
+    matched = salted_join(occurrences, materialize(rules), ["term"], "left")
+    best = matched.groupBy(*shown).agg(F.max("rule").alias("rule"))
+    return best.select(*shown, "rule.predicted_category", "rule.confidence")
 
-    categories = StringIndexer(inputCol="main_category", outputCol="label").fit(training)
-    regression = LogisticRegression(
-        family="multinomial", regParam=_CATEGORY_PRIOR / size, standardization=False, maxIter=25
-    )
-    names = IndexToString(
-        inputCol="prediction", outputCol="predicted_category", labels=categories.labelsArray[0]
+
+def _category_rules(occurrences: DataFrame) -> DataFrame:
+    """Each term's `rule`: how reliable it is, and the category that it points to."""
+    counts = occurrences.groupBy("term", "main_category").count()
+    commonest = F.max(F.struct("count", "main_category"))
+    rule = F.struct(
+        (commonest["count"] / (F.sum("count") + _ASSUMED_MISSES)).alias("confidence"),
+        commonest["main_category"].alias("predicted_category"),
     )
-    model = Pipeline(stages=[term_flags(), regression, names]).fit(categories.transform(training))
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return model.transform(examples).select(*shown, "predicted_category", confidence)
+    return counts.groupBy("term").agg(rule.alias("rule"))
 
 
 def _tagged(field: str, values: Column) -> Column:

@@ -22,8 +22,10 @@ _CLAUSE_BREAK = r"<[^<>]*>|[.,;!?\n\x{3002}]+"
 _VOCABULARY_SIZE = 1_500
 _MIN_OCCURRENCES = 5
 _NEAR = 3
-# Only what exceeds this multiple of chance links two words; filler words link to nothing.
+# Two words are linked only by what exceeds this multiple of chance plus this many standard
+# deviations of it, so filler words link to nothing.
 _MIN_LIFT = 1.5
+_MIN_DEVIATIONS = 2
 _ITERATIONS = 300
 _TERMS_PER_NAME = 6
 
@@ -72,7 +74,8 @@ def factorize(pair_counts: np.ndarray, themes: int) -> np.ndarray:
     """Non-negative word-by-theme weights W, with W W' close to the words' links beyond chance."""
     volume = pair_counts.sum(axis=1)
     by_chance = np.outer(volume, volume) / max(volume.sum(), 1)
-    links = np.sqrt(np.maximum(pair_counts - _MIN_LIFT * by_chance, 0))
+    unremarkable = _MIN_LIFT * by_chance + _MIN_DEVIATIONS * np.sqrt(by_chance)
+    links = np.sqrt(np.maximum(pair_counts - unremarkable, 0))
     # The leading eigenvectors are a start that needs no luck. The update is that of Ding, He and
     # Simon, SDM 2005.
     values, vectors = np.linalg.eigh(links)

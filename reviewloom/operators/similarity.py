@@ -29,7 +29,7 @@ def similar_pairs(
     ranked = materialize(_words_by_rarity(texts, column, tokenize))
     size = F.size("words")
     shortest_partner = _at_least(size, threshold)
-    longest_by_triples = int(_SPARE_WORDS_FOR_TRIPLES / (1 - threshold))
+    longest_by_triples = int(_SPARE_WORDS_FOR_TRIPLES / max(1 - threshold, Fraction(1, 100)))
     most_spare = int(longest_by_triples / threshold * (1 - threshold))
 
     def signatures(name: str, needed: Column, shorter_sizes: tuple[Column, Column]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.marts.queries import current_products, current_reviews, current_tables
 from reviewloom.models import product_attributes, queries, review_scores, segments
-from reviewloom.models.forecast import extend_market, forecast_seller_volume
+from reviewloom.models.forecast import fit_market, forecast_seller_volume
 from reviewloom.models.training import held_out_product, held_out_review
 from reviewloom.specs import expand
 from tests.builders import listing, millis, review, write_data_folder
@@ -182,9 +182,12 @@ def test_market_forecast_follows_growth_and_season():
     def volume(month):
         return round(10_000 * 1.03**month * (2 if month % 12 == 1 else 1))
 
-    forecast = extend_market({month: volume(month) for month in range(-36, 0)})
+    def ahead(volumes):
+        return [fit_market(volumes)[month] for month in range(3)]
+
+    forecast = ahead({month: volume(month) for month in range(-36, 0)})
     np.testing.assert_allclose(forecast, [volume(month) for month in range(3)], rtol=0.01)
-    np.testing.assert_allclose(extend_market({-1: 100}), [100] * 3, rtol=0.01)
+    np.testing.assert_allclose(ahead({-1: 100}), [100] * 3, rtol=0.01)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "large_sample_dir"])
