@@ -1,21 +1,47 @@
 """Review measures for every combination of the four dashboard filters."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewloom.functions.measures import totals
 from reviewloom.functions.times import utc_day
 from reviewloom.marts.current import with_product
 
-DIMENSIONS = ["main_category", "review_year", "rating", "verified"]
+# Each dimension, and what it adds to `rolled_up` in the rows that leave it out.
+DIMENSIONS = {"main_category": 8, "review_year": 4, "rating": 2, "verified": 1}
 
 
 def dashboard_cube(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row per subset of the `DIMENSIONS` and combination of their values.
 
-    `rolled_up` has a bit for each dimension left out, the first one highest. Distinct counts are
-    exact: each review is listed once under its author and once under its product, and those
-    members are folded per cell before the cube multiplies them.
+    Distinct counts are exact. A plain cube would shuffle every review 48 times for them. Here the
+    few cells of each account and product are brought together first, so that rolling them up and
+    counting each member once per cell needs no further shuffle.
     """
+    subsets = F.explode(F.sequence(F.lit(0), F.lit(sum(DIMENSIONS.values()))))
+    kept = {
+        name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in DIMENSIONS.items()
+    }
+    members = (
+        _cells_per_member(products, reviews)
+        .repartition("member")
+        .withColumn("rolled_up", subsets)
+        .withColumns(kept)
+        .groupBy("member", "is_product", "rolled_up", *DIMENSIONS)
+        .agg(*totals("reviews", "textless", "votes"))
+    )
+    return members.groupBy("rolled_up", *DIMENSIONS).agg(
+        F.sum(_of_products("reviews")).alias("reviews"),
+        F.sum(_of_products("textless")).alias("reviews_without_text"),
+        (F.count("member") - F.count(_of_products("member"))).alias("reviewers"),
+        F.count(_of_products("member")).alias("products"),
+        (F.sum("votes") / F.sum("reviews")).alias("avg_helpful_votes"),
+    )
+
+
+def _cells_per_member(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Sums per finest cell and `member`. A review counts under its product and its account."""
     needed = reviews.select(
         "parent_asin",
         "user_id",
@@ -26,33 +52,17 @@ def dashboard_cube(products: DataFrame, reviews: DataFrame) -> DataFrame:
         F.col("text").isNull().alias("textless"),
     )
     members = F.stack(F.lit(2), F.lit(True), "parent_asin", F.lit(False), "user_id")
-    sums = [F.sum(name).alias(name) for name in ("reviews", "textless", "votes")]
-    per_member = (
+    return (
         with_product(needed, products, "main_category")
         .select("*", members.alias("is_product", "member"))
-        .groupBy(*DIMENSIONS, "is_product", "member")
+        .groupBy("member", "is_product", *DIMENSIONS)
         .agg(
             F.count("*").alias("reviews"),
             F.count_if("textless").alias("textless"),
             F.sum("helpful_vote").alias("votes"),
         )
     )
-    subsets = [
-        [name for bit, name in enumerate(DIMENSIONS) if mask >> bit & 1] + ["is_product", "member"]
-        for mask in range(2 ** len(DIMENSIONS))
-    ]
-    cells = per_member.groupingSets(subsets, "is_product", "member", *DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"), *sums
-    )
-    product = F.col("is_product")
 
-    def once(name: str):
-        return F.sum(F.when(product, F.col(name)))
 
-    return cells.groupBy("rolled_up", *DIMENSIONS).agg(
-        once("reviews").alias("reviews"),
-        once("textless").alias("reviews_without_text"),
-        F.count(F.when(~product, F.col("member"))).alias("reviewers"),
-        F.count(F.when(product, F.col("member"))).alias("products"),
-        (once("votes") / once("reviews")).alias("avg_helpful_votes"),
-    )
+def _of_products(name: str) -> Column:
+    return F.when(F.col("is_product"), F.col(name))

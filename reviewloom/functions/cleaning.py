@@ -57,7 +57,11 @@ def clean_price(raw: Column) -> Column:
 
 
 def _trim(raw: Column) -> Column:
-    return F.btrim(raw.cast("string"), F.lit(WHITESPACE))
+    """Spark's trim decodes a whole text, so one with visible ASCII at both ends is spared it."""
+    text = raw.cast("string")
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_unpadded = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(is_unpadded, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 
 def _cast_or_fail(value: Column, data_type: str) -> Column:

@@ -74,7 +74,7 @@ def conformance_report(checked: DataFrame) -> DataFrame:
 def _verdict(field: StructField) -> Column:
     json_type = F.substring_index(F.schema_of_variant(F.col("fields")[field.name]), "(", 1)
     return (
-        F.when(json_type.isNull(), "missing")
+        F.when(F.col("fields")[field.name].isNull(), "missing")
         .when(json_type.isin(_FITTING[field.dataType.simpleString()]), "fitting")
         .when(json_type == "VOID", "null_values")
         .otherwise("mistyped")

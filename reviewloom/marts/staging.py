@@ -1,6 +1,7 @@
 """The two staging views and their join. They clean values, drop no row and store nothing."""
 
 from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,9 @@ class Rule(NamedTuple):
     clean: Callable[[Column], Column]
     target: str
 
+    @cache
     def staged(self) -> Column:
-        """The cleaned column under its staged name."""
+        """The cleaned column under its staged name. Every plan starts with it, so it is kept."""
         return self.clean(F.col(self.source)).alias(self.target)
 
 
@@ -65,7 +67,7 @@ def stage_products(meta_data: DataFrame, *extra: Column | str) -> DataFrame:
 
 def cleaned(name: str) -> Column:
     """A text column that staging does not cover, cleaned the same way."""
-    return cleaning.clean_text(F.col(name)).alias(name)
+    return Rule(name, cleaning.clean_text, name).staged()
 
 
 def join_product_data(reviews: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -48,12 +48,12 @@ def similar_pairs(
     candidates = (
         shorter.join(longer, "hash")
         .where(in_order & (small >= _at_least(large, threshold)))
-        .select(
+        .groupBy(
             F.least("shorter", "longer").alias("first"),
             F.greatest("shorter", "longer").alias("second"),
-            (small + large).alias("sizes"),
         )
-        .distinct()
+        # As an aggregate, this keeps Spark from comparing the words before repeats are gone.
+        .agg(F.max(small + large).alias("sizes"))
     )
     shared = F.size(F.array_intersect(tokenize("first"), tokenize("second")))
     either = F.col("sizes") - shared

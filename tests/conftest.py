@@ -11,6 +11,8 @@ from reviewloom.session import build_session
 from tests import odd_data
 from tests.builders import settings, write_data_folder
 
+_QUICK_COMPILER = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m"]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -18,7 +20,11 @@ def spark(tmp_path_factory) -> SparkSession:
         "tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
+            # The tests run many plans on few rows, so compiling is most of their work.
+            "spark.driver.extraJavaOptions": " ".join(_QUICK_COMPILER),
+            "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("default-database")),
             "spark.ui.showConsoleProgress": "false",
