@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reviewloom.functions.measures import ratio
 from reviewloom.functions.times import months_apart, utc_day, utc_month
 from reviewloom.marts.current import with_product
+from reviewloom.operators.joins import repeated_join
 from reviewloom.sources.scratch import materialize, materialize_and_measure
 
 
@@ -53,9 +54,7 @@ def reviewer_cohorts(reviews: DataFrame) -> DataFrame:
     return active.withColumns({"cohort_size": size, "retention": F.col("active_reviewers") / size})
 
 
-def bias_adjusted_ratings(
-    reviews: DataFrame, iterations: int = 10, damping: int = 5
-) -> DataFrame:
+def bias_adjusted_ratings(reviews: DataFrame, iterations: int = 10, damping: int = 5) -> DataFrame:
     """Product ratings corrected for harsh and generous accounts.
 
     A rating is modelled as the overall mean plus a product offset plus an account offset (Koren,
@@ -72,15 +71,21 @@ def bias_adjusted_ratings(
     residual = F.col("stars") - F.col("ratings") * (mean + F.col("offset"))
     offset = F.sum(residual) / (F.sum("ratings") + damping)
 
-    def refit(rows: DataFrame, key: str) -> DataFrame:
-        """The pairs, each with a new offset for its `key`, given the other side's in `rows`."""
-        return pairs.join(materialize(rows.groupBy(key).agg(offset.alias("offset"))), key)
+    def offsets(rows: DataFrame, key: str) -> DataFrame:
+        """A new offset for each `key`, from the pairs beside the other side's offsets."""
+        return rows.groupBy(key).agg(offset.alias("offset"))
 
-    with_account_offsets = pairs.withColumn("offset", F.lit(0.0))
-    for _ in range(iterations - 1):
-        with_account_offsets = refit(refit(with_account_offsets, "parent_asin"), "user_id")
-    return with_account_offsets.groupBy("parent_asin").agg(
+    products = offsets(pairs.withColumn("offset", F.lit(0.0)), "parent_asin")
+    with (
+        repeated_join(pairs, ["parent_asin"]) as with_products,
+        repeated_join(pairs, ["user_id"]) as with_accounts,
+    ):
+        for _ in range(iterations - 1):
+            accounts = offsets(with_products(products), "user_id")
+            products = materialize(offsets(with_accounts(accounts), "parent_asin"))
+    plain = pairs.groupBy("parent_asin").agg(
         F.sum("ratings").alias("ratings"),
         ratio(F.sum("stars"), F.sum("ratings")).alias("avg_rating"),
-        (mean + offset).alias("adjusted_rating"),
     )
+    adjusted = (mean + F.col("offset")).alias("adjusted_rating")
+    return plain.join(products, "parent_asin").select(*plain.columns, adjusted)

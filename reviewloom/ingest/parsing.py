@@ -1,12 +1,10 @@
 """Running a function over the parsed lines of a feed, one Arrow batch at a time."""
 
 import json
-import sys
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -14,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from reviewloom.ingest import documents
 from reviewloom.ingest.documents import Line
+from reviewloom.session import send_with_tasks
 
 Extractor = Callable[[Line], Iterable[tuple]]
 
@@ -71,9 +70,7 @@ def count_in_lines(
 
 
 def _task_input(lines: DataFrame, keep: Sequence[str], extract: Extractor) -> DataFrame:
-    # The code travels with the tasks, so executors need no copy of this package.
-    for module in (__name__, documents.__name__, extract.__module__):
-        cloudpickle.register_pickle_by_value(sys.modules[module])
+    send_with_tasks(__name__, documents.__name__, extract.__module__)
     # As bytes, a line that is not UTF-8 reaches the parser instead of failing the batch.
     return lines.select(*keep, F.col("raw_line").cast("binary").alias("_bytes"))
 

@@ -1,6 +1,7 @@
 """The models as named queries over a data folder.
 
-Those that store a model or a table take its location and default to a new shared folder.
+Those that store a model or a table take its location and default to a new shared folder. A stored
+model is never replaced, so each training needs a `model_path` of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,12 @@ from reviewloom.sources.scratch import new_folder
 from reviewloom.sources.warehouse import Warehouse
 
 
-def text_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_sentiment_model(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Learn sentiment from review text, to score the reviews that stars cannot classify."""
-    return review_scores.text_sentiment(current_reviews(spark, data_dir))
+    reviews = current_reviews(spark, data_dir)
+    return review_scores.text_sentiment(reviews, model_path or new_folder(spark, "model"))
 
 
 def helpful_review_model(

@@ -1,49 +1,54 @@
-"""Item-based recommendations (Deshpande and Karypis, TOIS 2004).
+"""Item-based recommendations from association rules (Mobasher et al., WIDM 2001).
 
-Products are related when accounts review them in close succession. Relating neighbours in a
-history, rather than all its pairs, keeps the work linear in the number of reviews, and no account
-is ever scored against the whole catalogue.
+Two products are related when accounts review them in close succession, and a rule leads from a
+product to every other that makes up a given share of its company. Looking at succession, rather
+than at all pairs of a history, keeps the work linear in the number of reviews.
 """
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewloom.functions.measures import ratio
 from reviewloom.operators.joins import salted_join
 from reviewloom.operators.overlap import both_ways
 from reviewloom.operators.ranking import running_totals, top_k
 from reviewloom.sources.scratch import materialize
 
 MIN_PRODUCTS = 5
-# How many places apart two products of a history may be and still count as related.
-_REACH = 10
-# The size of the model: how many related products are remembered for each product.
-_NEIGHBOURS = 50
+# Two products of a history keep each other company if they are at most this many places apart.
+_REACH = 3
 # Added to a product's audience, so that a coincidence between rare products counts for little.
 _SHRINKAGE = 20
 
 
-def recommend(reviews: DataFrame, k: int = 10) -> DataFrame:
-    """`k` products for each account that has reviewed at least `MIN_PRODUCTS`.
+def recommend(reviews: DataFrame, k: int = 10, min_confidence: float = 0.01) -> DataFrame:
+    """The `k` best-scoring new products for each account that has reviewed `MIN_PRODUCTS`.
 
-    Such an account's latest product is held out of training, so the lists can be judged by how
-    often they find it. Where too few products are related, the most popular fill the list, with
-    negative scores.
+    A score adds up all rules of `min_confidence` that lead to the product from the account's own.
+    Products that no rule leads to follow by popularity, with negative scores. The account's latest
+    product is held out of training, so the lists can be judged by how often they find it.
     """
     histories = materialize(_histories(reviews))
     training = histories.where(~F.col("held_out"))
-    active = histories.where(F.col("products") >= MIN_PRODUCTS)
-    audiences = materialize(training.groupBy("parent_asin").agg(F.count("*").alias("audience")))
+    active = histories.where(F.col("is_active"))
+    audiences = materialize(_audiences(training))
 
     own = active.where(~F.col("held_out")).select("user_id", "parent_asin")
-    neighbours = materialize(_neighbours(training, audiences))
-    related = salted_join(own, neighbours, ["parent_asin"]).select(
-        "user_id", F.col("neighbour").alias("parent_asin"), "affinity"
+    rules = materialize(_rules(training, audiences, min_confidence))
+    related = salted_join(own, rules, ["parent_asin"]).select(
+        "user_id", F.col("companion").alias("parent_asin"), "affinity"
     )
     scored = (
         related.unionByName(_popular(active, audiences, k), allowMissingColumns=True)
+        .unionByName(own.withColumn("is_own", F.lit(True)), allowMissingColumns=True)
         .groupBy("user_id", "parent_asin")
-        .agg(F.coalesce(F.sum("affinity"), -F.min("rank")).alias("score"))
-        .join(own, ["user_id", "parent_asin"], "left_anti")
+        .agg(
+            F.coalesce(F.sum("affinity"), -F.min("rank")).alias("score"),
+            F.count("is_own").alias("owned"),
+        )
+        .where(F.col("owned") == 0)
     )
     best = top_k(scored, ["user_id"], [F.desc("score"), "parent_asin"], k)
     return best.select("user_id", "position", "parent_asin", "score")
@@ -58,17 +63,28 @@ def _histories(reviews: DataFrame) -> DataFrame:
     )
     numbered = running_totals(firsts, ["user_id"], ["since", "parent_asin"], {"steps": F.lit(1)})
     step, products = F.col("steps_so_far"), F.col("steps_overall")
+    is_active = products >= MIN_PRODUCTS
     return numbered.select(
         "user_id",
         "parent_asin",
         step.alias("step"),
-        products.alias("products"),
-        ((step == products) & (products >= MIN_PRODUCTS)).alias("held_out"),
+        (products - is_active.cast("int")).alias("training_steps"),
+        is_active.alias("is_active"),
+        (is_active & (step == products)).alias("held_out"),
+    )
+
+
+def _audiences(training: DataFrame) -> DataFrame:
+    """Each product's `audience`, and the weight of all its `company`."""
+    step, reach = F.col("step"), F.lit(_REACH)
+    companions = F.least(step - 1, reach) + F.least(F.col("training_steps") - step, reach)
+    return training.groupBy("parent_asin").agg(
+        F.count("*").alias("audience"), F.sum(companions * _pair_weight()).alias("company")
     )
 
 
-def _neighbours(training: DataFrame, audiences: DataFrame) -> DataFrame:
-    """Each product's closest `neighbour`s, with the `affinity` that leads from it to them."""
+def _rules(training: DataFrame, audiences: DataFrame, min_confidence: float) -> DataFrame:
+    """Each product's `companion`s that reach `min_confidence`, with the `affinity` to them."""
     # A step's successors within reach lie in its own stretch of the history or in the next.
     stretch = F.floor(F.col("step") / _REACH)
     earlier = training.select(
@@ -78,23 +94,28 @@ def _neighbours(training: DataFrame, audiences: DataFrame) -> DataFrame:
         F.col("parent_asin").alias("first"),
     )
     later = training.withColumn("stretch", stretch).withColumnRenamed("parent_asin", "second")
-    # A long history says less about any one of its pairs.
-    trained_on = F.col("products") - (F.col("products") >= MIN_PRODUCTS).cast("int")
-    weight = 1 / F.sqrt(F.least(trained_on - 1, F.lit(2 * _REACH)))
     together = (
         earlier.join(later, ["user_id", "stretch"])
         .where((F.col("step") - F.col("first_step")).between(1, _REACH))
-        .select(both_ways("parent_asin", "neighbour"), weight.alias("weight"))
-        .groupBy("parent_asin", "neighbour")
+        .select(both_ways("parent_asin", "companion"), _pair_weight().alias("weight"))
+        .groupBy("parent_asin", "companion")
         .agg(F.sum("weight").alias("weight"))
     )
-    closest = top_k(together, ["parent_asin"], [F.desc("weight"), "neighbour"], _NEIGHBOURS)
+    # Shares add up to 1, so no rule lies beyond this place, even for a best seller.
+    leading = top_k(together, ["parent_asin"], [F.desc("weight")], ceil(1 / min_confidence))
     affinity = F.col("weight") / (F.col("audience") + _SHRINKAGE)
-    return closest.join(audiences, "parent_asin").select(
-        "parent_asin", "neighbour", affinity.alias("affinity")
+    return (
+        leading.join(audiences, "parent_asin")
+        .where(F.col("weight") >= min_confidence * F.col("company"))
+        .select("parent_asin", "companion", affinity.alias("affinity"))
     )
 
 
+def _pair_weight() -> Column:
+    """A long history says less about any one of its pairs."""
+    return ratio(F.lit(1), F.sqrt(F.least(F.col("training_steps") - 1, F.lit(2 * _REACH))))
+
+
 def _popular(active: DataFrame, audiences: DataFrame, k: int) -> DataFrame:
     """For an account with n training products the n + `k` most popular, of which `k` are new."""
     ranked = running_totals(audiences, [], [F.desc("audience"), "parent_asin"], {"rank": F.lit(1)})

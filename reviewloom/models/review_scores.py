@@ -1,6 +1,7 @@
 """Classifiers of single reviews: how favourable a text is, and whether it will be found helpful."""
 
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from reviewloom.functions.cleaning import MAX_STARS, MIN_STARS
 from reviewloom.functions.measures import is_negative, is_positive
 from reviewloom.functions.text import phrases, words
 from reviewloom.models.training import (
-    fit_binary,
+    fit_and_store,
     held_out_review,
     split_examples,
     term_flags,
@@ -23,23 +24,37 @@ _SHOWN = ["parent_asin", "user_id", "reviewed_at"]
 _TERM_PRIOR = 20
 
 
-def text_sentiment(reviews: DataFrame) -> DataFrame:
+def text_sentiment(reviews: DataFrame, model_path: str) -> DataFrame:
     """Score every text for the chance that it goes with four or five stars rather than one or two.
 
     Stars are only the labels, so neutral and unrated reviews get a score too. The features are
-    words and two-word phrases; the phrases catch negations such as "not sturdy".
+    words and two-word phrases; the phrases catch negations such as "not sturdy". The model is
+    stored, and `PipelineModel.load(model_path)` brings it back for `score_sentiment`.
     """
+    examples, training, size = split_examples(_sentiment_examples(reviews), "label")
+    if not size:
+        return _with_positive_score(examples, None)
+    regression = LogisticRegression(
+        family="binomial", regParam=_TERM_PRIOR / size, standardization=False, maxIter=25
+    )
+    model = fit_and_store(Pipeline(stages=[term_flags(), regression]), training, model_path)
+    return _with_positive_score(examples, model)
+
+
+def score_sentiment(reviews: DataFrame, model: PipelineModel) -> DataFrame:
+    """The result of `text_sentiment` from a stored model, without training."""
+    return _with_positive_score(_sentiment_examples(reviews), model)
+
+
+def _sentiment_examples(reviews: DataFrame) -> DataFrame:
     rating, word_list = F.col("rating"), F.col("words")
-    texts = use_all_cores(reviews.dropna(subset="text")).withColumn("words", words("text"))
     label = F.when(is_positive(rating), 1).when(is_negative(rating), 0).alias("label")
-    features = terms(word_list, phrases(word_list))
-    labelled = texts.select(*_SHOWN, "text", label, held_out_review(), features)
-    examples, training, size = split_examples(labelled, "label")
-    model = None
-    if size:
-        flags = term_flags().fit(training)
-        examples, training = flags.transform(examples), flags.transform(training)
-        model = fit_binary(training, regParam=_TERM_PRIOR / size, standardization=False, maxIter=25)
+    labelled = reviews.dropna(subset="text").select(*_SHOWN, "text", label, held_out_review())
+    worded = use_all_cores(labelled).withColumn("words", words("text"))
+    return worded.select(*labelled.columns, terms(word_list, phrases(word_list)))
+
+
+def _with_positive_score(examples: DataFrame, model: PipelineModel | None) -> DataFrame:
     scored = with_chance(examples, model, "positive_score")
     return scored.select(*_SHOWN, "text", "label", "held_out", "positive_score")
 
@@ -52,9 +67,8 @@ def train_helpfulness(reviews: DataFrame, model_path: str) -> LogisticRegression
     training = _helpfulness_examples(reviews).where(~F.col("held_out"))
     if training.isEmpty():
         return None
-    model = fit_binary(training, regParam=0.001, tol=1e-4)
-    model.write().overwrite().save(model_path)
-    return model
+    regression = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4)
+    return fit_and_store(regression, training, model_path)
 
 
 def score_helpfulness(reviews: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:

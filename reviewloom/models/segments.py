@@ -39,7 +39,7 @@ def segment_products(reviews: DataFrame, model_path: str, segments: int = 6) ->
         KMeans(k=segments, maxIter=60, tol=0.005, seed=0),
     ]
     model = Pipeline(stages=stages).fit(profiles)
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
     return assign_segments(profiles, model)
 
 

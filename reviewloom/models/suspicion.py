@@ -5,19 +5,20 @@ that it alone gives a fake away, and the signs combine as independent evidence (
 score orders a queue for moderators; it is not a calibrated probability.
 """
 
+from functools import partial
 from math import prod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.analytics.networks import partner_accounts
+from reviewloom.analytics.networks import agreements, partnered_accounts
 from reviewloom.analytics.trends import review_bursts
 from reviewloom.functions.cleaning import MAX_STARS, MIN_STARS
 from reviewloom.functions.text import words
 from reviewloom.functions.times import utc_day
 from reviewloom.marts.current import with_product
-from reviewloom.operators.joins import salted_join
 from reviewloom.operators.sizing import use_all_cores
+from reviewloom.session import run_concurrently
 from reviewloom.sources.scratch import materialize
 
 SIGN_STRENGTHS = {
@@ -43,7 +44,8 @@ def suspicion_scores(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every review with its `suspicion_score`, from 0 to 1, and the names of its signs."""
     shown = ["parent_asin", "user_id", "reviewed_at", "rating", "verified"]
     size = F.coalesce(F.array_size("words"), F.lit(0))
-    described = use_all_cores(reviews).withColumn("words", words("text")).select(
+    worded = use_all_cores(reviews.select(*shown, "text")).withColumn("words", words("text"))
+    described = worded.select(
         *shown,
         utc_day("reviewed_at").alias("review_day"),
         (size <= _TERSE_WORDS).alias("terse"),
@@ -60,33 +62,60 @@ def suspicion_scores(products: DataFrame, reviews: DataFrame) -> DataFrame:
             "extreme_but_terse": extreme & F.col("terse"),
         }
     )
-    for sign, keys in _group_signs(rows).items():
-        marked = materialize(keys.withColumn(sign, F.lit(True)))
-        flagged = flagged.join(marked, keys.columns, "left")
+    for marked in run_concurrently(rows.sparkSession, partial(_marked_keys, rows), _GROUP_SIGNS):
+        flagged = flagged.join(marked, marked.columns[:-1], "left")
 
     doubts = [F.when(F.col(sign), 1 - p).otherwise(1.0) for sign, p in SIGN_STRENGTHS.items()]
+    score = (1 - prod(doubts)).alias("suspicion_score")
     reasons = F.concat_ws(", ", *(F.when(F.col(sign), sign) for sign in SIGN_STRENGTHS))
-    return flagged.select(*shown, (1 - prod(doubts)).alias("suspicion_score"), reasons.alias("signs"))
+    return flagged.select(*shown, score, reasons.alias("signs"))
 
 
-def _group_signs(rows: DataFrame) -> dict[str, DataFrame]:
-    """For each sign that shows only among several reviews, the distinct keys that bear it."""
+def _marked_keys(rows: DataFrame, sign: str) -> DataFrame:
+    """The keys that bear a sign, followed by its flag. Stored, they are joined by true size."""
+    return materialize(_GROUP_SIGNS[sign](rows).withColumn(sign, F.lit(True)))
 
-    def groups_with(key: list[str], distinct: str, at_least: int) -> DataFrame:
-        counted = rows.dropna(subset=key).groupBy(*key).agg(F.count_distinct(distinct).alias("n"))
-        return counted.where(F.col("n") >= at_least).select(*key)
 
-    accounts = rows.dropna(subset=["user_id", "seller"]).groupBy("user_id")
-    sellers = accounts.agg(
-        F.count_distinct("parent_asin").alias("products"),
-        (F.min("seller") == F.max("seller")).alias("one_seller"),
+def _accounts_in_concert(rows: DataFrame) -> DataFrame:
+    return partnered_accounts(agreements(rows)).select("user_id")
+
+
+def _loyal_accounts(rows: DataFrame) -> DataFrame:
+    return (
+        rows.dropna(subset=["user_id", "seller"])
+        .groupBy("user_id")
+        .agg(
+            F.count_distinct("parent_asin").alias("products"),
+            (F.min("seller") == F.max("seller")).alias("one_seller"),
+        )
+        .where(F.col("one_seller") & (F.col("products") >= _LOYAL_PRODUCTS))
+        .select("user_id")
     )
-    loyal = sellers.where(F.col("one_seller") & (F.col("products") >= _LOYAL_PRODUCTS))
-    partners = partner_accounts(rows).select(F.explode(F.array("first", "second")).alias("user_id"))
-    return {
-        "acts_in_concert": partners.distinct(),
-        "one_seller_only": loyal.select("user_id"),
-        "during_burst": review_bursts(rows).select("parent_asin", "review_day"),
-        "rapid_series": groups_with(["user_id", "review_day"], "parent_asin", _RAPID_PRODUCTS_PER_DAY),
-        "copied_text": groups_with(["wording"], "user_id", 2),
-    }
+
+
+def _burst_days(rows: DataFrame) -> DataFrame:
+    return review_bursts(rows).select("parent_asin", "review_day")
+
+
+def _busy_days(rows: DataFrame) -> DataFrame:
+    return _groups_with(rows, ["user_id", "review_day"], "parent_asin", _RAPID_PRODUCTS_PER_DAY)
+
+
+def _shared_wordings(rows: DataFrame) -> DataFrame:
+    return _groups_with(rows, ["wording"], "user_id", 2)
+
+
+def _groups_with(rows: DataFrame, key: list[str], distinct: str, at_least: int) -> DataFrame:
+    counted = rows.dropna(subset=key).groupBy(*key).agg(F.count_distinct(distinct).alias("values"))
+    return counted.where(F.col("values") >= at_least).select(*key)
+
+
+# The signs that show only among several reviews, each with what finds the keys that bear it.
+# Neighbours differ in their keys: Spark does not split a hot key between two joins on it.
+_GROUP_SIGNS = {
+    "acts_in_concert": _accounts_in_concert,
+    "during_burst": _burst_days,
+    "one_seller_only": _loyal_accounts,
+    "copied_text": _shared_wordings,
+    "rapid_series": _busy_days,
+}

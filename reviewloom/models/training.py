@@ -1,6 +1,6 @@
 """The hold-out rules and the steps that the supervised models share."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -45,16 +45,18 @@ def split_examples(examples: DataFrame, label: str) -> tuple[DataFrame, DataFram
     return stored, stored.where(trains), counted["training"]
 
 
-def fit_binary(training: DataFrame, **params) -> LogisticRegressionModel:
-    """A logistic regression of `label` on `features`."""
-    model = LogisticRegression(family="binomial", **params).fit(training)
-    # The training summary holds the session, and Spark 4.1 cannot send a session to the scoring
-    # tasks once any query in it has been observed.
-    model._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
-    return model
+def fit_and_store(estimator: Estimator, training: DataFrame, model_path: str) -> Model:
+    """Fit a model, store it in the new folder `model_path`, and return it as read from there.
 
+    Scores thus come from what later runs will load. That copy also lacks the training summary,
+    which holds the session and cannot always be sent to the scoring tasks.
+    """
+    model = estimator.fit(training)
+    model.save(model_path)
+    return type(model).load(model_path)
 
-def with_chance(examples: DataFrame, model: LogisticRegressionModel | None, name: str) -> DataFrame:
+
+def with_chance(examples: DataFrame, model: Model | None, name: str) -> DataFrame:
     """Add the predicted chance of label 1; without a model it is even."""
     if model is None:
         return examples.withColumn(name, F.lit(0.5))

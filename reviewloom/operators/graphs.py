@@ -1,41 +1,43 @@
 """Connected components and PageRank over a table of edges with the columns `src` and `dst`.
 
 Every iteration ends in shared storage, so plans stay short and a lost executor costs one step.
-Joins read stored tables on both sides, which lets adaptive execution split the edges of a hub.
+A hub's edges are spread over many tasks, by salting or, between stored tables, by Spark itself.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.measures import total
-from reviewloom.operators.joins import salted_join
+from reviewloom.operators.joins import repeated_join, salted_join
+from reviewloom.session import send_with_tasks
 from reviewloom.sources.scratch import materialize, materialize_and_measure
 
-_HOPS_PER_CONTRACTION = 3
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that has an edge, its `component` (named by its least node) and that `size`.
 
-    The graph is contracted until no edge is left. In each step every node points to whichever of
-    itself and its neighbours has the least hash, and merges into the node that those pointers lead
-    to. Whatever its shape, the graph shrinks by a constant factor in expectation (randomised
-    contraction; Boegeholz, Brand and Todor, ICDE 2020).
+    The graph is contracted until no edge is left. In each step every task finds the components of
+    its own share of the edges, and a node merges into the node of least hash that any task connects
+    it to. That takes in at least its neighbours, so whatever its shape the graph shrinks by a
+    constant factor in expectation (randomised contraction; Boegeholz, Brand and Todor, ICDE 2020).
     """
     merges = []
     edges = materialize(edges.select("src", "dst"))
     for step in count():
-        merges.append(_merge_targets(edges, step))
+        merges.append(materialize(_merge_targets(edges, step)))
         edges, left = materialize_and_measure(_contract(edges, merges[-1]), edges=F.count("*"))
         if not left["edges"]:
             break
 
     roots = merges.pop()
     for earlier in reversed(merges):
-        roots = _follow(earlier, "target", roots)
-    roots = materialize(roots)
+        roots = materialize(_follow(earlier, "target", roots))
     named = roots.groupBy("target").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -43,16 +45,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    both_ways = edges.select(F.stack(F.lit(2), "src", "dst", "dst", "src").alias("node", "other"))
-    candidates = [
-        F.struct(F.xxhash64(F.lit(step), name).alias("hash"), F.col(name).alias("target"))
-        for name in ("node", "other")
-    ]
-    least = F.min(F.least(*candidates))["target"].alias("target")
-    targets = pointers = materialize(both_ways.groupBy("node").agg(least))
-    for _ in range(_HOPS_PER_CONTRACTION - 1):
-        targets = _follow(targets, "target", pointers)
-    return targets
+    """Each `node` and the `target` that it merges into. Every step hashes the nodes anew."""
+    send_with_tasks(__name__)
+    hashes = {f"{end}_hash": F.xxhash64(F.lit(step), end) for end in ("src", "dst")}
+    local = edges.withColumns(hashes).mapInArrow(_local_roots, edges.toDF("node", "root").schema)
+    least = F.min_by("root", F.xxhash64(F.lit(step), "root"))
+    return local.groupBy("node").agg(least.alias("target"))
+
+
+def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For the edges of one file split: each node, and the node of least hash that it reaches."""
+    if not (filled := [batch for batch in batches if batch.num_rows]):
+        return
+    edges = pa.Table.from_batches(filled)
+    ends = pa.chunked_array(edges["src"].chunks + edges["dst"].chunks)
+    hashes = np.concatenate([edges["src_hash"], edges["dst_hash"]])
+    nodes = pc.unique(ends.take(np.argsort(hashes)))
+    links = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+
+    roots = np.arange(len(nodes))
+    while (links := links[:, links[0] != links[1]]).size:
+        np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
+        while not np.array_equal(roots[roots], roots):
+            roots = roots[roots]
+        links = roots[links]
+    yield pa.record_batch([nodes, nodes.take(roots)], names=["node", "root"])
 
 
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
@@ -77,11 +94,32 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     The edges must be distinct and lie between `nodes`. A node without links passes its score to
     all nodes alike, so the scores sum to 1.
     """
-    edges = materialize(edges)
+    edges = materialize(edges.select("src", "dst"))
+    degrees, counted = materialize_and_measure(_degrees(nodes, edges), nodes=F.count("*"))
+    size = max(counted["nodes"], 1)
+    links = edges.toDF("node", "dst").join(degrees.drop("links_in"), "node")
+
+    # Scores are carried as multiples of the even share. Each is a damped inflow plus a base that
+    # all nodes have in common, so only the inflows are stored.
+    damped = damping * F.coalesce("inflow", F.lit(0))
+    base, inflows = 1.0, degrees.select("node", F.lit(0.0).alias("inflow")).limit(0)
+    with repeated_join(materialize(links), ["node"], "left") as links_with:
+        for _ in range(iterations if counted["nodes"] else 0):
+            passed_on = F.sum((base + damped) / F.col("links_out")).alias("inflow")
+            inflows, passed = materialize_and_measure(
+                links_with(inflows).groupBy(F.col("dst").alias("node")).agg(passed_on),
+                overall=total("inflow"),
+            )
+            base = 1 - damping * passed["overall"] / size
+    score = ((base + damped) / size).alias("score")
+    return degrees.join(inflows, "node", "left").select(*degrees.columns, score)
+
+
+def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ends = edges.select(
         F.stack(F.lit(2), "src", F.lit(True), "dst", F.lit(False)).alias("node", "outgoing")
     )
-    degrees = (
+    return (
         ends.unionByName(nodes, allowMissingColumns=True)
         .groupBy("node")
         .agg(
@@ -89,26 +127,3 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
             F.count_if("outgoing").alias("links_out"),
         )
     )
-    # Scores are carried as multiples of the even share, which needs no node count to start.
-    unlinked = total(F.when(F.col("links_out") == 0, F.col("score")))
-    measures = {"nodes": F.count("*"), "unlinked": unlinked}
-    scores, sums = materialize_and_measure(degrees.withColumn("score", F.lit(1.0)), **measures)
-    for _ in range(iterations if sums["nodes"] else 0):
-        base = 1 - damping + damping * sums["unlinked"] / sums["nodes"]
-        scores, sums = materialize_and_measure(_pass_on(scores, edges, base, damping), **measures)
-    return scores.withColumn("score", F.col("score") / max(sums["nodes"], 1))
-
-
-def _pass_on(scores: DataFrame, edges: DataFrame, base: float, damping: float) -> DataFrame:
-    shares = scores.join(edges, F.col("node") == F.col("src")).select(
-        F.col("dst").alias("node"), (F.col("score") / F.col("links_out")).alias("inflow")
-    )
-    return (
-        scores.unionByName(shares, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.max("links_in").alias("links_in"),
-            F.max("links_out").alias("links_out"),
-            (base + damping * total("inflow")).alias("score"),
-        )
-    )

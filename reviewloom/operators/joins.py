@@ -1,14 +1,17 @@
 """Equi-joins for keys that may be null or hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.operators.sizing import fits_broadcast
+from reviewloom.operators.sizing import fits_broadcast, shuffle_partitions
+from reviewloom.sources.scratch import cached, materialize
 
 # A key is cut into slices of a quarter of an average shuffle partition.
 _SLICES_PER_PARTITION = 4
+_SALT = "_salt"
 
 
 def null_safe_join(
@@ -34,36 +37,67 @@ def salted_join(
     slices, and only those keys' lookup rows are repeated, once per slice. A lookup that is small
     enough to be broadcast needs none of this. Select the needed columns of `rows` first.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a salted join is inner or left, not {how}")
+    _require_inner_or_left(how)
     join = null_safe_join if nulls_match else _join_using
     if fits_broadcast(lookup):
         return join(rows, lookup, on, how)
+    hot = _hot_keys(rows, on)
+    return join(_dealt(rows, hot, on), _repeated(lookup, hot, on), [*on, _SALT], how).drop(_SALT)
 
-    hot = F.broadcast(_hot_keys(rows, on))
-    slices = F.coalesce("_slices", F.lit(1))
-    # The partition number parts identical rows and, unlike a random salt, is the same on a retry.
-    dealt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), slices)
-    salted = null_safe_join(rows, hot, on, "left").select(
-        *rows.columns, F.when(slices > 1, dealt).otherwise(0).alias("_salt")
-    )
-    repeated = null_safe_join(lookup, hot, on, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_salt")
-    )
-    return join(salted, repeated, [*on, "_salt"], how).drop("_salt")
+
+@contextmanager
+def repeated_join(
+    rows: DataFrame, on: Sequence[str], how: str = "inner"
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that does a `salted_join` of the stored `rows` with one lookup after another.
+
+    The rows are salted, shuffled and sorted once and then cached, so that an iteration moves only
+    its lookup. What a lost executor held is computed again from the stored table.
+    """
+    _require_inner_or_left(how)
+    if fits_broadcast(rows):
+        yield lambda lookup: _join_using(rows, lookup, on, how)
+        return
+    hot, key = materialize(_hot_keys(rows, on)), [*on, _SALT]
+    placed = _dealt(rows, hot, on).repartition(shuffle_partitions(rows.sparkSession), *key)
+    with cached(placed.sortWithinPartitions(*key)) as in_place:
+        # Spark trusts the partitioning of a cache only once it is filled.
+        in_place.count()
+        yield lambda lookup: in_place.join(_repeated(lookup, hot, on), key, how).drop(_SALT)
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys that fill more than one slice, with their number of `_slices`.
 
-    There are fewer such keys than slices in all, whatever the size of `rows`.
+    There are fewer such keys than slices in all, whatever the size of `rows`, so they can be
+    broadcast.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_slices = shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
     counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
-    slice_rows = F.ceil(counts.agg(F.sum("_rows")).scalar() / (partitions * _SLICES_PER_PARTITION))
+    slice_rows = F.ceil(counts.agg(F.sum("_rows")).scalar() / all_slices)
     sliced = counts.select(*on, F.ceil(F.col("_rows") / slice_rows).alias("_slices"))
     return sliced.where(F.col("_slices") > 1)
 
 
+def _dealt(rows: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each row with the number of its slice as the salt."""
+    # The partition number parts identical rows and, unlike a random salt, is the same on a retry.
+    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_slices")
+    sliced = null_safe_join(rows, F.broadcast(hot), on, "left")
+    return sliced.select(*rows.columns, F.coalesce(salt, F.lit(0)).alias(_SALT))
+
+
+def _repeated(lookup: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each row once for every salt of its key."""
+    salts = F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)
+    sliced = null_safe_join(lookup, F.broadcast(hot), on, "left")
+    return sliced.select(*lookup.columns, F.explode(salts).alias(_SALT))
+
+
+def _require_inner_or_left(how: str) -> None:
+    if how not in ("inner", "left"):
+        raise ValueError(f"a salted join is inner or left, not {how}")
+
+
 def _join_using(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     return left.join(right, list(on), how)

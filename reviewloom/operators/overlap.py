@@ -1,79 +1,151 @@
-"""Exact search for the pairs of items that have several things in common."""
+"""Exact search for the items that have several things in common.
+
+Pairing the items of every unit would be quadratic in the most crowded one. Two steps avoid that
+without losing a pair:
+
+- Items that share exactly the same things, such as the accounts of a bot farm, are copies. One
+  of them, the leader, is searched in place of all.
+- If `minimum` units must be shared, each item sets its `minimum - 1` most crowded ones aside. The
+  least crowded unit that a qualifying pair shares cannot be among them, so the rest are enough to
+  propose it (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006). Units set aside are looked
+  up for proposed pairs alone: one with a third of all rows proposes nothing, yet counts in full.
+"""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewloom.operators.joins import salted_join
+from reviewloom.operators.ranking import top_k
 from reviewloom.sources.scratch import materialize
 
 _TILE_SIDE = 500
 
 
-def overlapping_pairs(
-    rows: DataFrame, item: str, unit: str, minimum: int, matching: Sequence[str] = ()
-) -> DataFrame:
-    """The items `first` < `second` that share at least `minimum` units, with that `overlap`.
+class Overlaps(NamedTuple):
+    """Two different items overlap exactly as their leaders do.
+
+    `members` has each `item` that may overlap with any, its `leader`, which is the least of its
+    copies, and the number of those `copies`. `pairs` has the leaders `first` and `second`, in one
+    order only, and their `overlap`. A leader with further copies is also paired with itself.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
 
-    Two items share a unit if both have a row with it and with equal `matching` columns.
+    def links(self) -> DataFrame:
+        """Each `leader` with every `other` leader that it is paired with, and their `overlap`."""
+        other = F.when(F.col("leader") == F.col("first"), F.col("second")).otherwise(F.col("first"))
+        ends = F.explode(F.array_distinct(F.array("first", "second")))
+        linked = self.pairs.withColumn("leader", ends)
+        return linked.select("leader", other.alias("other"), "overlap")
 
-    Pairing the items of every unit would be quadratic in the most crowded one. So each item sets
-    its `minimum - 1` most crowded units aside, and only the rest propose pairs. No pair is lost:
-    the least crowded unit that a qualifying pair shares cannot be among those set aside (prefix
-    filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006). Units set aside are then looked up for the
-    proposed pairs alone: a unit with a third of all rows proposes nothing, yet counts in full.
+
+def find_overlaps(
+    rows: DataFrame, item: str, unit: str, minimum: int, matching: Sequence[str] = ()
+) -> Overlaps:
+    """The items that share at least `minimum` units.
+
+    Two items share a unit if both have a row with it and with equal `matching` columns. Those must
+    have a bounded number of values, as days and ratings do. No column may be null.
     """
-    group = [unit, *matching]
-    entries = materialize(rows.select(F.col(item).alias("item"), *group).distinct())
-    aside = materialize(_most_crowded(entries, unit, group, minimum - 1))
-    proposers = entries.join(aside, ["item", unit], "left_anti")
-    proposed = materialize(_count_units(_pairs(proposers, group), unit))
-
-    probes = proposed.select("first", "second", both_ways("item", "partner"))
-    partners = entries.withColumnRenamed("item", "partner")
-    confirmed = probes.join(aside, "item").join(partners, ["partner", *group], "left_semi")
-    return (
-        proposed.union(_count_units(confirmed, unit))
+    group = ["unit", *matching]
+    named = rows.select(F.col(item).alias("item"), F.col(unit).alias("unit"), *matching)
+    shared = materialize(_shared_entries(named.distinct(), group))
+    members = materialize(_with_leaders(materialize(_items(shared, group, minimum))))
+    leaders = members.where(F.col("item") == F.col("leader"))
+    entries = materialize(
+        shared.join(leaders, "item").select(
+            "item", "size", *group, (F.col("crowding") > F.col("cut")).alias("aside")
+        )
+    )
+
+    proposed = materialize(_count_units(_pairs(entries.where(~F.col("aside")), group)))
+    between_leaders = (
+        proposed.union(_count_units(_shared_aside(proposed, entries, group)))
         .groupBy("first", "second")
         .agg(F.sum("overlap").alias("overlap"))
         .where(F.col("overlap") >= minimum)
     )
+    among_copies = leaders.where(F.col("copies") > 1).select("item", "leader", "units")
+    pairs = materialize(between_leaders.union(among_copies))
+    return Overlaps(members.select("item", "leader", "copies"), pairs)
 
 
 def both_ways(own: str, other: str) -> Column:
-    """Select each pair twice, once from either side, under the two given names."""
+    """Select each pair of `first` and `second` twice, once from either side, under two names."""
     return F.stack(F.lit(2), "first", "second", "second", "first").alias(own, other)
 
 
-def _most_crowded(entries: DataFrame, unit: str, group: Sequence[str], units: int) -> DataFrame:
-    """The entries of each item's most crowded units, by one order that all items share."""
-    crowds = entries.groupBy(*group).count().groupBy(unit).agg(F.max("count").alias("_crowd"))
-    by_crowd = Window.partitionBy("item").orderBy(F.desc("_crowd"), unit)
-    return (
-        salted_join(entries, crowds.where(F.col("_crowd") > 1), [unit])
-        .withColumn("_rank", F.dense_rank().over(by_crowd))
-        .where(F.col("_rank") <= units)
-        .select(*entries.columns)
+def _shared_entries(entries: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The entries that another item has too. `crowding` puts all units in one order."""
+    crowd = F.max("count").over(Window.partitionBy("unit")).alias("crowd")
+    crowds = (
+        entries.groupBy(*group)
+        .count()
+        .where(F.col("count") > 1)
+        .select(*group, F.struct(crowd, "unit").alias("crowding"))
     )
+    return salted_join(entries, crowds, group)
+
+
+def _items(entries: DataFrame, group: Sequence[str], minimum: int) -> DataFrame:
+    """Each item with enough `units`, its `size` in entries, and a 128-bit `signature` of those.
+
+    `cut` is the crowding of the most crowded unit that the item does not set aside.
+    """
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), *group)) for seed in (1, 2)]
+    described = entries.groupBy("item").agg(
+        F.count_distinct("unit").alias("units"),
+        F.count("*").alias("size"),
+        F.array(*hashes).alias("signature"),
+    )
+    units = entries.select("item", F.col("crowding").alias("cut")).distinct()
+    cuts = top_k(units, ["item"], [F.desc("cut")], minimum).where(F.col("position") == minimum)
+    return described.join(cuts.drop("position"), "item")
+
+
+def _with_leaders(items: DataFrame) -> DataFrame:
+    copies = items.groupBy("signature").agg(
+        F.min("item").alias("leader"), F.count("*").alias("copies")
+    )
+    return salted_join(items, copies, ["signature"]).drop("signature")
 
 
 def _pairs(entries: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Pair the entries of each group, in square tiles so that a large group takes many tasks."""
-    sizes = entries.groupBy(*group).count().where(F.col("count") > 1)
+    """The pairs that `entries` propose, smaller item first. A large group is cut into tiles."""
+    crowds = entries.groupBy(*group).count().where(F.col("count") > 1)
     bands = F.ceil(F.col("count") / _TILE_SIDE)
-    band = F.pmod(F.xxhash64("item"), bands)
-    sized = salted_join(entries, sizes, group)
-    firsts = sized.select(
+    firsts = salted_join(entries, crowds, group).select(
         *group,
-        F.col("item").alias("first"),
-        band.alias("_row"),
-        F.explode(F.sequence(F.lit(0), bands - 1)).alias("_column"),
+        F.struct("size", "item").alias("first"),
+        F.pmod(F.xxhash64("item"), bands).alias("row"),
+        F.explode(F.sequence(F.lit(0), bands - 1)).alias("column"),
+    )
+    seconds = firsts.toDF(*group, "second", "column", "row")
+    return (
+        firsts.join(seconds.hint("shuffle_merge"), [*group, "row", "column"])
+        .where(F.col("first") < F.col("second"))
+        .select(F.col("first.item").alias("first"), F.col("second.item").alias("second"), "unit")
+    )
+
+
+def _shared_aside(pairs: DataFrame, entries: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The entries that both items of a pair have, in units that either has set aside.
+
+    The smaller item's entries are looked up in the larger's, so a hot item is never spelled out.
+    """
+    aside = entries.where("aside").select("item", "unit").distinct()
+    held = entries.select("item", *group)
+    return (
+        pairs.select("first", "second", F.explode(F.array("first", "second")).alias("item"))
+        .join(aside, "item")
+        .join(held.withColumnRenamed("item", "first"), ["first", "unit"])
+        .join(held.withColumnRenamed("item", "second"), ["second", *group], "left_semi")
     )
-    seconds = firsts.toDF(*group, "second", "_column", "_row")
-    tiles = firsts.join(seconds.hint("shuffle_merge"), [*group, "_row", "_column"])
-    return tiles.where(F.col("first") < F.col("second"))
 
 
-def _count_units(pairs: DataFrame, unit: str) -> DataFrame:
-    return pairs.groupBy("first", "second").agg(F.count_distinct(unit).alias("overlap"))
+def _count_units(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("first", "second").agg(F.count_distinct("unit").alias("overlap"))

@@ -1,6 +1,6 @@
 """Choices that depend on how large an input is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _BYTES_PER_SCAN_TASK = 128 * 2**20
 
@@ -16,6 +16,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a small input ahead of costly work on each row.
 

@@ -1,10 +1,11 @@
-"""The Spark session that the jobs are tuned for, and running several jobs on it at once."""
+"""The Spark session that the jobs are tuned for, and ways of handing work to it."""
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -40,3 +41,9 @@ def run_concurrently(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
+
+
+def send_with_tasks(*module_names: str) -> None:
+    """Let the modules' functions travel with tasks, so executors need no copy of this package."""
+    for name in module_names:
+        cloudpickle.register_pickle_by_value(sys.modules[name])

@@ -54,11 +54,14 @@ def test_predictions_are_in_range_whatever_the_input(spark, request, model, fold
     assert predicted.between(least, greatest).all()
 
 
-def test_sentiment_ranks_held_out_texts(spark, sample_dir):
-    scored = queries.text_sentiment_model(spark, sample_dir).toPandas()
-    assert len(scored) == current_reviews(spark, sample_dir).dropna(subset="text").count()
+def test_sentiment_ranks_held_out_texts(spark, sample_dir, tmp_path):
+    result = queries.text_sentiment_model(spark, sample_dir, str(tmp_path / "model"))
+    scored, reviews = result.toPandas(), current_reviews(spark, sample_dir)
+    assert len(scored) == reviews.dropna(subset="text").count()
     assert held_out_auc(scored, "positive_score") > 0.9
     assert scored.groupby("text").positive_score.nunique().max() == 1
+    stored = PipelineModel.load(str(tmp_path / "model"))
+    assert_rows(review_scores.score_sentiment(reviews, stored), tuples(result))
 
 
 def test_stored_helpfulness_model_scores_without_training(spark, sample_dir, tmp_path):
@@ -93,13 +96,14 @@ def assert_same_predictions(first, second, column):
 
 def test_labels_of_held_out_reviews_change_no_score(spark, odd_dir, tmp_path):
     reviews = current_reviews(spark, odd_dir)
-    labels = {name: F.when(held_out_review(), 1).otherwise(F.col(name)) for name in reviews.columns[5:7]}
-    rerated = reviews.withColumn("rating", labels["rating"])
-    scores = [review_scores.text_sentiment(rows) for rows in (reviews, rerated)]
-    assert_same_predictions(*scores, "positive_score")
 
-    revoted = reviews.withColumn("helpful_vote", labels["helpful_vote"])
-    models = [review_scores.train_helpfulness(rows, str(tmp_path / "m")) for rows in (reviews, revoted)]
+    def before_and_after_changing(label, train):
+        changed = reviews.withColumn(label, F.when(held_out_review(), 1).otherwise(F.col(label)))
+        return train(reviews, f"{tmp_path}/{label}-1"), train(changed, f"{tmp_path}/{label}-2")
+
+    scores = before_and_after_changing("rating", review_scores.text_sentiment)
+    assert_same_predictions(*scores, "positive_score")
+    models = before_and_after_changing("helpful_vote", review_scores.train_helpfulness)
     np.testing.assert_allclose(models[0].coefficients, models[1].coefficients, atol=1e-6)
 
 

@@ -3,7 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import timedelta
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 from math import ceil
 from random import Random
 
@@ -94,18 +94,38 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     assert_rows(found, [(node, min(group), len(group)) for group in groups for node in group])
 
 
+def item_pairs(found: overlap.Overlaps) -> list[tuple]:
+    """The pairs of items that the pairs of leaders stand for."""
+    copies = defaultdict(list)
+    for item, leader, _ in tuples(found.members):
+        copies[leader].append(item)
+    assert all(count == len(copies[leader]) for _, leader, count in tuples(found.members))
+    return [
+        (first, second, shared)
+        for leader, other, shared in tuples(found.links())
+        for first, second in product(copies[leader], copies[other])
+        if first < second
+    ]
+
+
 @pytest.mark.parametrize("minimum", [1, 3])
 def test_overlaps_are_exact(spark, minimum, monkeypatch):
     monkeypatch.setattr(overlap, "_TILE_SIDE", 4)
     random = Random(6)
-    rows = [(random.randrange(40), int(random.paretovariate(0.6)), random.randrange(2)) for _ in range(900)]
+    rows = [
+        (random.randrange(40), int(random.paretovariate(0.6)), random.randrange(2))
+        for _ in range(900)
+    ]
+    rows += [(item + shift, *rest) for item, *rest in rows if item < 5 for shift in (100, 200)]
     held = defaultdict(set)
     for item, unit, day in rows:
         held[item].add((unit, day))
-    shared = {(a, b): {unit for unit, _ in held[a] & held[b]} for a, b in combinations(sorted(held), 2)}
+    shared = {
+        (a, b): {unit for unit, _ in held[a] & held[b]} for a, b in combinations(sorted(held), 2)
+    }
     frame = spark.createDataFrame(rows, "who int, what int, day int")
     assert_rows(
-        overlap.overlapping_pairs(frame, "who", "what", minimum, matching=["day"]),
+        item_pairs(overlap.find_overlaps(frame, "who", "what", minimum, matching=["day"])),
         [(*pair, len(units)) for pair, units in shared.items() if len(units) >= minimum],
     )
 
@@ -115,7 +135,23 @@ def test_units_that_all_items_share_propose_no_pairs(spark):
     items = spark.range(100_000).withColumnRenamed("id", "who")
     units = F.array(F.lit(-1), F.lit(-2), F.greatest("who", F.lit(1)))
     rows = items.withColumn("what", F.explode(units))
-    assert_rows(overlap.overlapping_pairs(rows, "who", "what", 3), [(0, 1, 3)])
+    assert_rows(item_pairs(overlap.find_overlaps(rows, "who", "what", 3)), [(0, 1, 3)])
+
+
+def test_crowded_units_count_for_items_that_all_differ(spark):
+    # Every item shares two units with all others and one with either neighbour.
+    who = F.col("who")
+    units = F.array(F.lit(-1), F.lit(-2), who, who + 1)
+    rows = spark.range(100_000).toDF("who").withColumn("what", F.explode(units))
+    found = overlap.find_overlaps(rows, "who", "what", 3)
+    assert_rows(item_pairs(found), [(n, n + 1, 3) for n in range(99_999)])
+
+
+def test_a_crowd_of_copies_is_one_pair(spark):
+    rows = spark.range(100_000).toDF("who").withColumn("what", F.explode(F.lit([1, 2, 3, 4])))
+    found = overlap.find_overlaps(rows, "who", "what", 3)
+    assert_rows(found.pairs, [(0, 0, 4)])
+    assert_rows(found.members.groupBy("leader", "copies").count(), [(0, 100_000, 100_000)])
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1)])
