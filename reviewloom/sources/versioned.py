@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewloom.operators.joins import null_safe_join
 from reviewloom.sources import files
@@ -25,6 +26,7 @@ class AppendOnlyTable:
 
     spark: SparkSession
     path: str
+    partition_by: Sequence[str] = ()
 
     def versions(self) -> list[int]:
         """The finished versions, oldest first."""
@@ -35,13 +37,26 @@ class AppendOnlyTable:
         """Add `rows` as a version of their own."""
         folder = f"{self.path}/version={version}"
         if not files.exists(self.spark, f"{folder}/{_MARKER}{version}"):
-            _commit(rows, folder, version)
+            _commit(rows, folder, version, self.partition_by)
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given versions, by default of all finished ones."""
+        return self.read_with_version(versions).drop("version")
+
+    def read_with_version(
+        self, versions: Sequence[int] | None = None, schema: StructType | None = None
+    ) -> DataFrame:
+        """Like `read`, with the `version` of each row.
+
+        A partitioned table has no file until it has a row, and needs a `schema` to be read then.
+        """
         if not (chosen := self.versions() if versions is None else versions):
             raise FileNotFoundError(f"no finished version under {self.path}")
-        return self.spark.read.parquet(*(f"{self.path}/version={version}" for version in chosen))
+        folders = [f"{self.path}/version={version}" for version in chosen]
+        reader = self.spark.read.option("basePath", self.path)
+        if schema is not None:
+            reader = reader.schema(f"{schema.toDDL()}, version bigint")
+        return reader.parquet(*folders)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], version: int) -> None:
         """Append those of `rows` whose non-null `key` is in no earlier version."""
@@ -152,8 +167,9 @@ class VersionedTable:
         return kept.unionByName(_without_deletions(changes))
 
 
-def _commit(rows: DataFrame, folder: str, version: int) -> None:
-    rows.write.parquet(folder, mode="overwrite")
+def _commit(rows: DataFrame, folder: str, version: int, partition_by: Sequence[str] = ()) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(folder)
     files.touch(rows.sparkSession, f"{folder}/{_MARKER}{version}")
 
 

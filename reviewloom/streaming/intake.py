@@ -1,20 +1,29 @@
 """Streams that append: every record, every review seen for the first time, every joined pair."""
 
-from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewloom.functions.times import day_start_millis, utc_day
 from reviewloom.history.identity import IDENTITY, identified, one_row_per_review, unidentified
 from reviewloom.ingest.raw_zone import REJECT_COLUMNS
 from reviewloom.ingest.records import parse_records
-from reviewloom.marts.staging import as_joined_view, stage_products, stage_reviews, staged_fields
-from reviewloom.sources.feeds import META_DATA, REVIEWS
+from reviewloom.marts.staging import (
+    RULES,
+    as_joined_view,
+    stage_products,
+    stage_reviews,
+    staged_fields,
+)
+from reviewloom.operators.joins import salted_join
+from reviewloom.operators.loads import load_dates
+from reviewloom.sources.feeds import META_DATA, REVIEWS, Feed
 from reviewloom.sources.scratch import cached
 from reviewloom.streaming.job import StreamJob
 
+_LOAD_AND_PRODUCT = ["run_date", "parent_asin"]
+
 
 class ReviewIngest(StreamJob):
     """Validates, normalises and stages review files as they land, each record exactly once."""
@@ -64,46 +73,50 @@ class NewReviews(StreamJob):
         self._log("quarantine").append(unidentified(batch), batch_id)
 
 
-@dataclass(frozen=True)
 class SnapshotJoin(StreamJob):
     """Joins reviews to the products of the same load, whichever side lands first.
 
-    Each side must deliver its dates in rising order. Spark goes by the slower side's watermark, so
-    a date's rows are dropped from the state only once both sides have moved past it.
-
-    A stream cannot know its hot keys beforehand, so every product's reviews are dealt into `salts`
-    slices and its listings are repeated for each. The number must not change between restarts.
+    A load's rows must wait for as long as the other side lags. Spark's own join of two streams
+    would keep them, texts and all, in a state store with one task per key. Here they wait in a
+    table partitioned by feed and date, and each batch adds the pairs that have a new row on either
+    side. Only the batch's own dates are read, and hot keys are split as in any other join.
     """
 
-    salts: int = 8
-
     def start(self, review_landing: str, product_landing: str) -> StreamingQuery:
         """Watch a folder of Parquet files of reviews and one of product listings."""
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        reviews = stage_reviews(
-            self._watch_table(review_landing, REVIEWS),
-            "run_date",
-            F.pmod(place, F.lit(self.salts)).cast("int").alias("salt"),
-        )
-        products = stage_products(
-            self._watch_table(product_landing, META_DATA),
-            "run_date",
-            F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))).alias("salt"),
+        reviews = stage_reviews(self._watch_table(review_landing, REVIEWS), "run_date")
+        products = stage_products(self._watch_table(product_landing, META_DATA), "run_date")
+        both = reviews.withColumn("feed", F.lit(REVIEWS.name)).unionByName(
+            products.withColumn("feed", F.lit(META_DATA.name)), allowMissingColumns=True
         )
-        pairs = _by_load(reviews).join(_by_load(products), ["loaded_at", "parent_asin", "salt"])
-        rows = as_joined_view(pairs.withColumn("run_date", utc_day("loaded_at")))
-        return self._start(rows.writeStream.format("parquet").option("path", self._table_path()))
+        return self._for_each_batch(both.dropna(subset=_LOAD_AND_PRODUCT), self._store)
 
     def read(self) -> DataFrame:
         """The joined rows so far."""
-        return self.spark.read.parquet(self._table_path())
+        return self._log("joined").read()
 
-    def _table_path(self) -> str:
-        return f"{self.root}/joined"
-
-
-def _by_load(staged: DataFrame) -> DataFrame:
-    """Turn `run_date` into the event time `loaded_at`, and keep the newest date open."""
-    loaded_at = F.timestamp_millis(day_start_millis(F.col("run_date")))
-    timed = staged.withColumn("loaded_at", loaded_at).drop("run_date")
-    return timed.withWatermark("loaded_at", "1 hour")
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        arrivals = self._log("arrivals", partition_by=["feed", "run_date"])
+        arrivals.append(batch, batch_id)
+        waiting = arrivals.read_with_version(schema=batch.schema)
+        self._log("joined").append(_pairs_completed_by(batch_id, waiting), batch_id)
+
+
+def _pairs_completed_by(version: int, arrivals: DataFrame) -> DataFrame:
+    """The new reviews with all their listings, and the earlier reviews with their new listings."""
+
+    def side(feed: Feed) -> DataFrame:
+        columns = ["version", "run_date", *(rule.target for rule in RULES[feed])]
+        return arrivals.where(F.col("feed") == feed.name).select(columns)
+
+    def pairs(reviews: DataFrame, products: DataFrame, run_dates: list[date]) -> DataFrame:
+        on_dates = F.col("run_date").isin(run_dates)
+        sides = (rows.where(on_dates).drop("version") for rows in (reviews, products))
+        return as_joined_view(salted_join(*sides, _LOAD_AND_PRODUCT))
+
+    is_new = F.col("version") == version
+    reviews, products = side(REVIEWS), side(META_DATA)
+    new_reviews, new_products = reviews.where(is_new), products.where(is_new)
+    return pairs(new_reviews, products, load_dates(new_reviews)).union(
+        pairs(reviews.where(~is_new), new_products, load_dates(new_products))
+    )

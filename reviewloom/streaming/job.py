@@ -5,8 +5,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from reviewloom.operators.sizing import shuffle_partitions
 from reviewloom.sources.feeds import Feed, name_lines
 from reviewloom.sources.versioned import AppendOnlyTable, VersionedTable
 
@@ -14,6 +15,8 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state, for a progress report, costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -38,33 +41,27 @@ class StreamJob:
     def _watch_lines(self, folder: str) -> DataFrame:
         """The lines of the gzipped JSON-lines files that land anywhere beneath `folder`."""
         # A gzip file is one task, so its lines are dealt out before they are parsed.
-        return name_lines(self._reader().text(folder)).repartition(self._partitions())
+        return name_lines(self._reader().text(folder)).repartition(shuffle_partitions(self.spark))
 
     def _keyed_table(self, name: str, key: Sequence[str]) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{name}", key)
 
-    def _log(self, name: str) -> AppendOnlyTable:
-        return AppendOnlyTable(self.spark, f"{self.root}/{name}")
+    def _log(self, name: str, partition_by: Sequence[str] = ()) -> AppendOnlyTable:
+        return AppendOnlyTable(self.spark, f"{self.root}/{name}", partition_by)
 
     def _for_each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        return self._start(rows.writeStream.outputMode(mode).foreachBatch(handle))
-
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
         with _state_on_disk(self.spark):
-            return writer.start()
+            return writer.start(checkpointLocation=f"{self.root}/checkpoint")
 
     def _reader(self) -> DataStreamReader:
         options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True}
         # By default Spark ignores a file that is a week older than the newest one it has seen.
         return self.spark.readStream.options(maxFileAge="36500d", **options)
 
-    def _partitions(self) -> int:
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-
 
 def upsert_state(table: VersionedTable) -> Callable[[DataFrame, int], None]:
     """A batch handler that upserts the output of a stateful operator into `table`."""

@@ -121,7 +121,8 @@ def test_a_review_returns_to_the_list_when_its_votes_rise(spark, landing, root):
 
 def test_later_praise_withdraws_an_alert(spark, landing, root):
     def lines(rating, time, count):
-        return [json.dumps({"parent_asin": "A", "rating": rating, "timestamp_ms": millis(time)})] * count
+        record = {"parent_asin": "A", "rating": rating, "timestamp_ms": millis(time)}
+        return [json.dumps(record)] * count
 
     job = RatingAlerts(spark, root)
     write_gzip(landing / "bad.gz", [*lines(1, "2024-03-04", 5), *lines(1, "2100-01-01", 5), "{"])
@@ -137,7 +138,8 @@ def test_a_late_review_joins_two_sessions(spark, landing, root):
         return review(product, user_id=user, timestamp_ms=millis(f"2024-05-01T{time}"))
 
     job = ReviewerSessions(spark, root)
-    land(landing, REVIEWS, [at("10:00"), at("11:00"), at("10:00", user="V"), review(timestamp_ms=0)])
+    first = [at("10:00"), at("11:00"), at("10:00", user="V"), review(timestamp_ms=0)]
+    land(landing, REVIEWS, first)
     run(job, landing)
     assert job.read().count() == 3
     land(landing, REVIEWS, [at("10:30", "B"), at("10:30", "B"), at("10:00")])
@@ -146,18 +148,25 @@ def test_a_late_review_joins_two_sessions(spark, landing, root):
     assert_rows(job.read(), [("U", ten, eleven, 3, 2), ("V", ten, ten, 1, 1)])
 
 
-def test_join_waits_for_the_slower_side_and_then_frees_its_state(spark, landing, root, tmp_path):
-    job, products = SnapshotJoin(spark, root, salts=3), tmp_path / "products"
+def test_join_waits_for_the_slower_side_and_then_leaves_old_dates(spark, landing, root, tmp_path):
+    job, products = SnapshotJoin(spark, root), tmp_path / "products"
     products.mkdir()
+    land(landing, REVIEWS, [review(None)])
+    run(job, landing, products)
     land(landing, REVIEWS, [review(key, run_date=day) for day in LOADS for key in ("A", "X", None)])
     land(products, META_DATA, [listing(title="First", run_date=LOADS[0])])
     run(job, landing, products)
     land(products, META_DATA, [listing(title="Second", run_date=LOADS[0]), listing(title="Last")])
     run_with_crash(job, landing, products)
+
+    # The rows waiting on older dates are corrupted on purpose: reading any of them would fail.
+    waiting = Path(root).glob("arrivals/*/*/*/*.parquet")
+    older = [file for file in waiting if file.parent.name != f"run_date={LOADS[-1]}"]
+    assert older
+    for file in older:
+        file.write_bytes(b"not Parquet")
     land(landing, REVIEWS, [review()])
-    query = run(job, landing, products)
+    run(job, landing, products)
 
     expected = [(LOADS[0], "First"), (LOADS[0], "Second"), (LOADS[-1], "Last"), (LOADS[-1], "Last")]
     assert_rows(job.read().select("run_date", "product_title"), expected)
-    # Only the newest date is left: three reviews with a key, and one listing per salt.
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 3 + job.salts
