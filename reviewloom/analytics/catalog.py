@@ -1,20 +1,18 @@
-"""Reports on products, categories and sellers.
+"""Reports on products, their variants and their categories.
 
 Unless named `meta_data`, the inputs are the curated `current_products` and `current_reviews`.
 """
 
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.cleaning import clean_text
 from reviewloom.functions.measures import exact_quotient, is_negative, mean_rating, ratio, totals
-from reviewloom.marts.current import PATH_SEPARATOR, with_product, with_review_totals
+from reviewloom.marts.current import PATH_SEPARATOR, with_review_totals
 from reviewloom.marts.staging import cleaned
 from reviewloom.operators.joins import salted_join
 from reviewloom.operators.loads import latest_load
-from reviewloom.operators.ranking import exact_quantiles, top_k
+from reviewloom.operators.ranking import top_k
 from reviewloom.sources.scratch import materialize
 
 RATED_ATTRIBUTES = ("color", "material", "size", "department")
@@ -59,7 +57,8 @@ def attribute_ratings(meta_data: DataFrame, reviews: DataFrame) -> DataFrame:
 def category_rollup(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Products, prices and reviews at every node of the category tree, the root included."""
     sums = ["products", "priced", "prices", "reviews", "rated", "stars"]
-    leaves = with_review_totals(products, reviews).groupBy("category_path").agg(
+    by_path = with_review_totals(products, reviews).groupBy("category_path")
+    leaves = by_path.agg(
         F.count("*").alias("products"),
         F.count("price").alias("priced"),
         F.sum("price").alias("prices"),
@@ -149,35 +148,33 @@ def top_products(
     )
 
 
-def seller_scorecard(products: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each seller's range, median price, audience, and dependence on its most reviewed product."""
-    offered = materialize(products.select("parent_asin", "seller", "price").dropna(subset="seller"))
-    reviewed = F.col("reviews") > 0
-    most_reviewed_first = F.struct((-F.col("reviews")).alias("rank"), "parent_asin")
-    ranges = with_review_totals(offered, reviews).groupBy("seller").agg(
-        F.count("*").alias("products"),
-        F.count_if(reviewed).alias("reviewed_products"),
-        F.sum("reviews").alias("reviews"),
-        mean_rating(),
-        F.min(F.when(reviewed, most_reviewed_first))["parent_asin"].alias("top_product"),
-        ratio(F.max("reviews"), F.sum("reviews")).alias("top_product_share"),
+def variant_ratings(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
+    """Each variant's mean rating against that of the other variants of its product.
+
+    One badly cut size or colour hides in a product's mean. Both sides of the comparison must have
+    `min_reviews` rated reviews.
+    """
+    variants = materialize(
+        reviews.dropna(subset=["parent_asin", "asin", "rating"])
+        .groupBy("parent_asin", "asin")
+        .agg(F.count("*").alias("rated_reviews"), F.sum("rating").alias("stars"))
+    )
+    whole_products = variants.groupBy("parent_asin").agg(
+        F.sum("rated_reviews").alias("all_rated"), F.sum("stars").alias("all_stars")
     )
-    medians = exact_quantiles(offered, ["seller"], "price", {"median_price": Fraction(1, 2)})
-    authors = with_product(reviews.select("parent_asin", "user_id").dropna(), offered, "seller")
-    audiences = authors.groupBy("seller").agg(F.count_distinct("user_id").alias("reviewers"))
+    others = F.col("all_rated") - F.col("rated_reviews")
+    own_mean = ratio("stars", "rated_reviews")
+    other_mean = ratio(F.col("all_stars") - F.col("stars"), others)
     return (
-        ranges.join(medians, "seller", "left")
-        .join(audiences, "seller", "left")
-        .fillna({"reviewers": 0})
+        salted_join(variants, whole_products, ["parent_asin"])
+        .where(F.least("rated_reviews", others) >= min_reviews)
         .select(
-            "seller",
-            "products",
-            "reviewed_products",
-            "median_price",
-            "reviews",
-            "reviewers",
-            "avg_rating",
-            "top_product",
-            "top_product_share",
+            "parent_asin",
+            "asin",
+            "rated_reviews",
+            own_mean.alias("avg_rating"),
+            others.alias("other_reviews"),
+            other_mean.alias("other_avg_rating"),
+            (own_mean - other_mean).alias("gap"),
         )
     )

@@ -64,18 +64,25 @@ def price_outliers(meta_data: DataFrame, spreads: int = 3) -> DataFrame:
     )
 
 
-def price_index(meta_data: DataFrame) -> DataFrame:
-    """A chained geometric-mean (Jevons) index per category, over products priced in both loads."""
-    prices = prices_per_load(meta_data).where(F.col("price") > 0)
-    # Both windows run over one row per load.
+def price_steps(meta_data: DataFrame) -> DataFrame:
+    """The `prices_per_load` above zero that have such an `old_price` on the `previous_date`."""
+    # A product has one row per load here.
     by_product = Window.partitionBy("parent_asin").orderBy("run_date")
-    by_category = Window.partitionBy("main_category").orderBy("run_date")
     consecutive = F.lag("run_date").over(by_product) == F.col("previous_date")
-    new, old = F.col("price"), F.col("old_price")
-    steps = (
-        prices.join(load_calendar(meta_data), "run_date")
+    return (
+        prices_per_load(meta_data)
+        .where(F.col("price") > 0)
+        .join(load_calendar(meta_data), "run_date")
         .withColumn("old_price", F.when(consecutive, F.lag("price").over(by_product)))
         .dropna(subset="old_price")
+    )
+
+
+def price_index(meta_data: DataFrame) -> DataFrame:
+    """A chained geometric-mean (Jevons) index per category, over products priced in both loads."""
+    new, old = F.col("price"), F.col("old_price")
+    steps = (
+        price_steps(meta_data)
         .groupBy("run_date", "main_category")
         .agg(
             F.count("*").alias("matched_products"),
@@ -84,11 +91,44 @@ def price_index(meta_data: DataFrame) -> DataFrame:
             F.avg(F.ln(new.cast("double") / old.cast("double"))).alias("log_ratio"),
         )
     )
+    by_category = Window.partitionBy("main_category").orderBy("run_date")
     chained = 100 * F.exp(F.sum("log_ratio").over(by_category))
     ratios = {"price_ratio": F.exp("log_ratio"), "chained_index": chained}
     return steps.withColumns(ratios).drop("log_ratio")
 
 
+def price_change_effects(meta_data: DataFrame, reviews: DataFrame, days: int = 30) -> DataFrame:
+    """Each change of price between two loads, with the reviews of the `days` before either load."""
+    run_up = F.sequence(F.date_sub("run_date", days), F.date_sub("run_date", 1))
+    # The calendar has a row per day at most, so this has at most `days` times as many.
+    run_ups = load_calendar(meta_data).select("run_date", F.explode(run_up).alias("day"))
+    reception = (
+        reviews.select("parent_asin", "rating", utc_day("reviewed_at").alias("day"))
+        .join(F.broadcast(run_ups), "day")
+        .groupBy("parent_asin", "run_date")
+        .agg(F.count("*"), F.avg("rating"))
+    )
+    before = reception.toDF("parent_asin", "previous_date", "old_reviews", "old_avg_rating")
+    after = reception.toDF("parent_asin", "run_date", "new_reviews", "new_avg_rating")
+    return (
+        price_steps(meta_data)
+        .where(F.col("price") != F.col("old_price"))
+        .join(before, ["parent_asin", "previous_date"], "left")
+        .join(after, ["parent_asin", "run_date"], "left")
+        .fillna(0, ["old_reviews", "new_reviews"])
+        .select(
+            "run_date",
+            "parent_asin",
+            "old_price",
+            F.col("price").alias("new_price"),
+            "old_reviews",
+            "new_reviews",
+            "old_avg_rating",
+            "new_avg_rating",
+        )
+    )
+
+
 def price_at_review(meta_data: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each dated current review with the last price known on its day, and today's price.
 

@@ -11,6 +11,7 @@ from reviewloom.analytics import (
     cube,
     networks,
     pricing,
+    sellers,
     sketches,
     trends,
     wording,
@@ -49,9 +50,19 @@ def category_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.top_products(*current_tables(spark, data_dir))
 
 
+def variant_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each variant's rating against its product's other variants, to find a bad size or colour."""
+    return catalog.variant_ratings(current_reviews(spark, data_dir))
+
+
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's range, price level, audience and dependence on one best seller."""
-    return catalog.seller_scorecard(*current_tables(spark, data_dir))
+    return sellers.seller_scorecard(*current_tables(spark, data_dir))
+
+
+def seller_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sellers listed under several spellings, whose reviews the seller mart splits."""
+    return sellers.name_variants(*current_tables(spark, data_dir))
 
 
 def price_band_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +80,12 @@ def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.price_index(read_meta_data(spark, data_dir))
 
 
+def price_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price change with the product's review volume and rating at either price."""
+    reviews = current_reviews(spark, data_dir)
+    return pricing.price_change_effects(read_meta_data(spark, data_dir), reviews)
+
+
 def price_at_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review with the last price known when it was written, next to today's price."""
     reviews = current_reviews(spark, data_dir)

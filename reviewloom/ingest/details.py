@@ -1,5 +1,7 @@
 """The product feed's free-form `details` as one long table instead of many sparse columns."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def product_attributes(lines: DataFrame) -> DataFrame:
     )
 
 
-def _attributes(line: Line):
+def _attributes(line: Line) -> Iterator[tuple]:
     for record_no, record in enumerate(records_of(line.value) or (), start=1):
         details, key = record.get("details"), record.get("parent_asin")
         if not isinstance(details, dict):

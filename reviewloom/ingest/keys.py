@@ -1,5 +1,7 @@
 """Reports on what key normalisation does to a feed."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def colliding_keys(lines: DataFrame) -> DataFrame:
     return flat_map_lines(lines, _collisions, schema, keep=["line_id"], raw_keys=True)
 
 
-def _objects(line: Line):
+def _objects(line: Line) -> Iterator[tuple[str, tuple[str, ...]]]:
     """The stored path and the raw keys of each object in a line, at any depth."""
     pending = [("$", line.value)]
     while pending:
@@ -58,11 +60,11 @@ def _objects(line: Line):
         )
 
 
-def _raw_keys(line: Line):
+def _raw_keys(line: Line) -> list[tuple]:
     return [(key,) for _, raw_keys in _objects(line) for key in raw_keys]
 
 
-def _collisions(line: Line):
+def _collisions(line: Line) -> Iterator[tuple]:
     for path, raw_keys in _objects(line):
         names = stored_keys(raw_keys)
         for name, raw_key in zip(names, raw_keys):

@@ -1,6 +1,7 @@
 """Validating feed lines and normalising the keys of their documents."""
 
 import json
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,12 +41,12 @@ def audit_delivery(lines: DataFrame) -> DataFrame:
     )
 
 
-def _document_or_reject(line: Line):
+def _document_or_reject(line: Line) -> Iterator[tuple]:
     if line.kind == REJECTED:
         yield None, line.raw, line.reason
     elif line.kind != BLANK:
         yield json.dumps(line.value), None, None
 
 
-def _kind_and_length(line: Line):
+def _kind_and_length(line: Line) -> Iterator[tuple]:
     yield line.kind, line.length

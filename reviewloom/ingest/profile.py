@@ -4,8 +4,11 @@ The result is a DataFrame rather than a schema object, so free-form objects may
 of keys.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from reviewloom.functions.measures import total
 from reviewloom.ingest.documents import Line, descendants, records_of
@@ -41,6 +44,39 @@ def infer_fields(documents: DataFrame) -> DataFrame:
     return _prune(materialize(fields))
 
 
+def schema_changes(fields: DataFrame, declared: StructType) -> DataFrame:
+    """Where the result of `infer_fields` departs from a schema.
+
+    A path is `undeclared`, `missing` if it never has a value, or `retyped`. Integers where
+    fractions are declared are no change.
+    """
+    paths = [path for field in declared for path in _declared_paths(field.name, field.dataType)]
+    known = fields.sparkSession.createDataFrame(paths, "path string, declared_type string")
+    wanted, found = F.col("declared_type"), F.col("data_type")
+    values = F.coalesce("value_count", F.lit(0))
+    fits = (wanted == found) | ((wanted == "double") & (found == "bigint"))
+    change = (
+        F.when(wanted.isNull(), "undeclared").when(values == 0, "missing").when(~fits, "retyped")
+    )
+    compared = fields.join(known, "path", "full").select(
+        "path",
+        change.alias("change"),
+        wanted,
+        found.alias("delivered_type"),
+        values.alias("value_count"),
+    )
+    return compared.dropna(subset="change")
+
+
+def _declared_paths(path: str, data_type: DataType) -> Iterator[tuple[str, str]]:
+    yield path, data_type.simpleString().partition("<")[0]
+    if isinstance(data_type, ArrayType):
+        yield from _declared_paths(f"{path}[]", data_type.elementType)
+    elif isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _declared_paths(f"{path}.{field.name}", field.dataType)
+
+
 def _prune(fields: DataFrame) -> DataFrame:
     """Keep the leaves that lie beneath no other leaf, and the paths that lead to them."""
     leaves = fields.where(~F.col("data_type").isin("struct", "array")).select("path")
@@ -56,7 +92,7 @@ def _prefixes(path: str) -> Column:
     return F.transform(steps, lambda _, index: F.array_join(F.slice(steps, 1, index + 1), ""))
 
 
-def _typed_paths(line: Line):
+def _typed_paths(line: Line) -> Iterator[tuple]:
     for record in records_of(line.value) or ():
         for path, value in descendants(record, "", indexed=False):
             if path:

@@ -80,6 +80,16 @@ def read_json_inferred(
     return for_both_feeds(spark, infer)
 
 
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a load, list the fields that the delivery adds, lacks or sends as another type."""
+
+    def compare(feed: Feed) -> DataFrame:
+        fields = profile.infer_fields(_documents(spark, data_dir, feed))
+        return profile.schema_changes(fields, feed.record_schema())
+
+    return for_both_feeds(spark, compare)
+
+
 def read_json_declared(
     spark: SparkSession,
     data_dir: str,

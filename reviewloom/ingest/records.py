@@ -6,6 +6,7 @@ the value does not spell one; a text field takes any other value as JSON text.
 """
 
 import json
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,7 +119,7 @@ def _struct(types: dict[str, DataType]) -> StructType:
 
 
 def _field_texts(names: list[str]) -> Extractor:
-    def extract(line: Line):
+    def extract(line: Line) -> Iterator[tuple]:
         if line.kind == REJECTED:
             yield *[None] * len(names), line.raw, line.reason
         elif line.kind != BLANK:
@@ -129,5 +130,5 @@ def _field_texts(names: list[str]) -> Extractor:
     return extract
 
 
-def _as_text(value) -> str | None:
+def _as_text(value: object) -> str | None:
     return value if value is None or isinstance(value, str) else json.dumps(value)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions import cleaning
 from reviewloom.marts.staging import RULES
-from reviewloom.quality import coverage
+from reviewloom.quality import completeness, coverage
 from reviewloom.quality.rules import audit_rules, changed_values
 from reviewloom.sources.datasets import read_meta_data, read_reviews, read_table
-from reviewloom.sources.feeds import Feed
+from reviewloom.sources.feeds import FEEDS, Feed
 
 
 def staging_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +31,12 @@ def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.join_findings(read_reviews(spark, data_dir), read_meta_data(spark, data_dir))
 
 
+def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot, how well each column is filled, to catch a key that a feed stopped sending."""
+    tables = {feed: read_table(spark, data_dir, feed) for feed in FEEDS}
+    return _stack({feed: completeness.column_completeness(rows) for feed, rows in tables.items()})
+
+
 def cleaned_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys, review texts, sellers and titles that staging trims or blanks, with counts."""
     return _changes_by(cleaning.clean_text, spark, data_dir)

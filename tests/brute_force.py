@@ -14,6 +14,24 @@ from reviewloom.functions.cleaning import WHITESPACE
 FEED_TABLES = {"reviews": "review_feed", "meta_data": "meta_feed"}
 BLANK, INVALID = object(), object()
 
+_DETAILS = ["brand", "color", "color__dup_1", "material", "size", "department", "item_weight"]
+_DETAILS += ["item_model_number", "date_first_available"]
+# For each feed, a record with every declared field and no other.
+COMPLETE_RECORDS = {
+    "reviews": {
+        **dict.fromkeys(["parent_asin", "text", "title", "asin", "user_id"], ""),
+        **dict(rating=0.5, helpful_vote=0, timestamp_ms=0, verified_purchase=True),
+        "images": [{"attachment_type": "", "image_url": ""}],
+    },
+    "meta_data": {
+        **dict.fromkeys(["parent_asin", "title", "store", "main_category"], ""),
+        **dict.fromkeys(["categories", "features", "description", "bought_together"], [""]),
+        **dict(price=0.5, average_rating=0.5, rating_number=0),
+        "images": [{"variant": "", "thumb": "", "hi_res": ""}],
+        "details": dict.fromkeys(_DETAILS, ""),
+    },
+}
+
 
 def feed_lines(data_dir: str, feed: str) -> Iterator[tuple[dict, object]]:
     """Each line's row with its parsed value, `BLANK` or `INVALID`."""
@@ -62,7 +80,7 @@ def objects(value, path: str = "$") -> Iterator[tuple[str, dict]]:
 
 
 def feed_records(data_dir: str, feed: str, others: tuple = ()) -> Iterator[tuple[dict, int, dict]]:
-    """Each record's line, number and renamed fields. A document that is no record gives `others`."""
+    """Each record's line, number and renamed fields; `others` for any other document."""
     for row, value in valid_lines(data_dir, feed):
         elements = value if isinstance(value, list) else [value]
         found = elements if all(isinstance(element, dict) for element in elements) else others

@@ -24,7 +24,6 @@ def spark(tmp_path_factory) -> SparkSession:
             # The tests run many plans on few rows, so compiling is most of their work.
             "spark.driver.extraJavaOptions": " ".join(_QUICK_COMPILER),
             "spark.sql.codegen.cache.maxEntries": "3000",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("default-database")),
             "spark.ui.showConsoleProgress": "false",

@@ -22,6 +22,9 @@ _TITLES = [
     " ".join(f"word{n}" for n in range(8, 62)),
 ]
 _CATEGORIES = ["Tops", "Tops", "Tops", "tops", "Shoes"]
+_RATINGS = [5, 5, 5, 1, 1] * 3 + [2, 3, 4.5, 2.5, 0.9, 5.1, NAN, None]
+_PRICES = [9.99, 10.0, 12.5, 11.0, 25.0] * 3 + [100.0, 1999.0, 1.005, 0.004, 0.0, -1.0, NAN, None]
+_DETAILS = [None, {}, {"color": " RED"}, {"color": "red", "size": ""}]
 _PATHS = [None, [], [None, " "], ["Women"], [" Women", None, "Tops"], ["Women > Tops", "Tée"]]
 
 
@@ -32,21 +35,22 @@ def reviews() -> list[dict]:
     edges = ["2000-01-01", "1999-12-31T23:59:59.999", "2025-01-06T23:59:59.999", "2025-01-07"]
     days = ["2023-01-31", "2023-12-31", "2024-11-06", "2024-11-07", "2024-12-06", "2024-12-07"]
     rows = []
-    for _ in range(700):
+    for number in range(700):
         usual_time = millis(random.choice(days)) + random.choice([0, 45, 46, 47]) * 1_800_000
+        key = "P00" if random.random() < 0.33 else random.choice(_KEYS[:12] * 5 + _KEYS)
         row = review(
-            _dirty(random, "P00" if random.random() < 0.33 else random.choice(_KEYS[:12] * 5 + _KEYS)),
+            _dirty(random, key),
             text=_dirty(random, " ".join(random.choices(_WORDS, k=random.randint(1, 12)))),
             title=_dirty(random, "Nice"),
-            asin=_dirty(random, "V1"),
-            user_id=_dirty(random, "U00" if random.random() < 0.33 else f"U{random.randrange(25):02}"),
+            asin=_dirty(random, f"V{number % 3}"),
+            user_id=_dirty(random, _account(random)),
             timestamp_ms=random.choice([usual_time] * 90 + times + [millis(day) for day in edges]),
             verified_purchase=random.choice([True, True, False, None]),
             images=random.choice([None, [], [None], [{"image_url": "a"}, {}]]),
         )
         for run_date in LOADS:
             if run_date == LOADS[0] or random.random() < 0.1:
-                row["rating"] = random.choice([5, 5, 5, 1, 1] * 3 + [2, 3, 4.5, 2.5, 0.9, 5.1, NAN, None])
+                row["rating"] = random.choice(_RATINGS)
                 row["helpful_vote"] = random.choice([0, 0, 1, 7, -2, None])
             rows += [row | {"run_date": run_date}] * random.choice([0, 1, 1, 1, 1, 2])
     return rows + [review("P39", run_date=day) for day in LOADS] + [review("ORPHAN")] * 1_200
@@ -55,7 +59,6 @@ def reviews() -> list[dict]:
 def listings() -> list[dict]:
     """Listings that repeat, change, skip loads and link to each other. One load is missing."""
     random = Random(2)
-    prices = [9.99, 10.0, 12.5, 11.0, 25.0] * 3 + [100.0, 1999.0, 1.005, 0.004, 0.0, -1.0, NAN, None]
     rows = []
     for key in _KEYS[:-4] + _KEYS[-3:] + ["UNREVIEWED", "P00", "P00", "P03", None]:
         state = {}
@@ -65,13 +68,13 @@ def listings() -> list[dict]:
                     _dirty(random, key) if key else None,
                     _dirty(random, random.choice(_TITLES)),
                     _dirty(random, random.choice(["Acme", "Acme", "acme", "Zoë"])),
-                    random.choice(prices),
+                    random.choice(_PRICES),
                     average_rating=random.choice([4.0, 4.445, 3.2, 1.0, 5.0, 0.5, NAN, None]),
                     rating_number=random.choice([3, 500, 0, -1, None]),
                     main_category=_dirty(random, random.choice(_CATEGORIES)),
                     categories=random.choice(_PATHS),
                     images=random.choice([None, [], [None], [{"variant": "MAIN"}, {"thumb": "t"}]]),
-                    details=random.choice([None, {}, {"color": " RED"}, {"color": "red", "size": ""}]),
+                    details=random.choice(_DETAILS),
                     bought_together=random.choice(
                         [None, [], [key, None, "NOWHERE"], [f" {random.choice(_KEYS)}"] * 2]
                         + [random.sample(_KEYS, 2)]
@@ -81,6 +84,10 @@ def listings() -> list[dict]:
     return rows
 
 
+def _account(random: Random) -> str:
+    return "U00" if random.random() < 0.33 else f"U{random.randrange(25):02}"
+
+
 def _dirty(random: Random, text: str) -> str | None:
     return random.choice([text] * 40 + [f" {text}\t", f"\N{EM SPACE}{text}"] * 3 + _BLANKS)
 
@@ -111,6 +118,7 @@ _SHARED_LINES = [
 ]
 _NUMBERS = ["4", '"4"', "4.5", '"5e0"', '"4d"', '" 4"', '"+4"', '"five"', "NaN", '"NaN"', "1e999"]
 _NUMBERS += ["5.0", "1e-30", "1e22", "true", "null", "[4]", '""', "-1", '"4\\n"']
+_AROUND_A_WEEK = [(1, "2024-03-04"), (2, "2024-03-10T23:59:59.999"), (5, "2024-03-11")]
 
 REVIEW_LINES = [
     *_SHARED_LINES,
@@ -121,16 +129,16 @@ REVIEW_LINES = [
     '{"Rating": 1, "rating": 5, "text": {"Rich": [1, "é"]}, "parent_asin": "P00"}',
     *(
         json.dumps({"parent_asin": "P02", "rating": stars, "timestamp_ms": millis(time)})
-        for stars, time in [(1, "2024-03-04"), (2, "2024-03-10T23:59:59.999"), (5, "2024-03-11")] * 3
-        + [(5, "2024-04-01")] * 2
+        for stars, time in _AROUND_A_WEEK * 3 + [(5, "2024-04-01")] * 2
     ),
 ]
 PRODUCT_LINES = [
     *_SHARED_LINES,
     *(f'{{"parent_asin": "N{n}", "price": {v}}}' for n, v in enumerate(_NUMBERS) if v != "1e22"),
-    '{"parent_asin": "P00", "title": 10, "store": " Acme", "average_rating": 4, "rating_number": 2.0}',
+    '{"parent_asin": "P00", "title": 10, "store": " Acme"}',
+    '{"parent_asin": "P00", "average_rating": 4, "rating_number": 2.0}',
     '{"parent_asin": "P00", "title": "Hat", "price": "from 12.99", "categories": ["a", null, 3]}',
     '{"parent_asin": "P01", "categories": "Tops", "details": "n/a", "images": [{}, {}]}',
     '{"parent_asin": " P02", "details": {"Color": "Red", "COLOR": 5, "Rank": {"Shoes": 12}}}',
-    '[{"details": {"Care": ["", null, [true]], "Big": 1e400}}, {"parent_asin": 5, "details": {"a": 0}}]',
+    '[{"details":{"Care":["",null,[true]],"Big":1e400}},{"parent_asin":5,"details":{"a":0}}]',
 ]

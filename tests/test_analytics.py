@@ -4,13 +4,14 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 
 from reviewloom.analytics import queries, sketches
-from reviewloom.specs import expand
+from reviewloom.specs import expand, spec_sql
 from tests.builders import millis, review, write_data_folder
-from tests.compare import assert_rows, run_sql, tuples
+from tests.compare import assert_matches_sql, assert_rows, run_sql, tuples
 
 
 def select(data_dir: str, statement: str) -> list[tuple]:
@@ -62,6 +63,21 @@ def test_bias_adjusted_ratings(spark, data_dir):
     assert_rows(queries.bias_adjusted_ratings(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("report", [queries.review_rings, queries.co_reviewed_products])
+def test_crowds_of_identical_accounts_and_products(spark, tmp_path, report):
+    # Made-up farms of accounts: how many there are, and which products each of them praises.
+    farms = [(15, range(14)), (4, range(11, 30)), (1, range(27, 33)), (2, range(40, 43))]
+    farms += [(3, range(50, 53)), (20, range(60, 62))]
+    rows = [
+        review(f"P{product * 37 % 100:02}", user_id=f"U{account:02}-{farm}")
+        for farm, (accounts, products) in enumerate(farms)
+        for account in range(accounts)
+        for product in products
+    ]
+    data_dir = write_data_folder(tmp_path, rows)
+    assert_matches_sql(report(spark, data_dir), data_dir, spec_sql(report.__name__))
+
+
 def test_summary_window_can_be_chosen(spark, tmp_path):
     days = ["2025-01-06", "2025-01-05", "2024-12-30", "2024-12-29", "2024-12-23", "2024-12-22"]
     data_dir = write_data_folder(tmp_path, [review(timestamp_ms=millis(day)) for day in days])

@@ -7,8 +7,10 @@ from reviewloom.history.identity import IDENTITY
 from reviewloom.sources.feeds import META_DATA, REVIEWS
 from reviewloom.sources.snapshots import read_snapshots
 from reviewloom.sources.versioned import VersionedTable
+from reviewloom.specs import spec_sql
+from tests.brute_force import typed_products
 from tests.builders import LOADS, file_states, frame, listing, review, write_data_folder
-from tests.compare import assert_rows
+from tests.compare import assert_rows, run_sql, tuples
 
 
 def test_product_feed_inserts_updates_and_retains(spark, tmp_path):
@@ -35,6 +37,19 @@ def test_product_feed_inserts_updates_and_retains(spark, tmp_path):
         assert_rows(merged, [(key, *values[key], action) for key, action in zip(values, actions)])
 
 
+def test_product_feed_is_merged_as_by_brute_force(spark, data_dir, tmp_path):
+    def products(folder):
+        return {row[0]: row[1:6] for row in tuples(run_sql(folder, spec_sql("current_products")))}
+
+    delivered = [row | {"run_date": LOADS[-1]} for row in typed_products(data_dir)]
+    old, new = products(data_dir), products(write_data_folder(tmp_path, listings=delivered))
+    actions = dict.fromkeys(old, "retained") | dict.fromkeys(new, "inserted")
+    for key in old.keys() & new.keys():
+        actions[key] = "unchanged" if old[key] == new[key] else "updated"
+    expected = [(key, *values, actions[key]) for key, values in (old | new).items()]
+    assert_rows(queries.upsert_products(spark, data_dir), expected)
+
+
 def test_review_merge_resumes_at_the_first_missing_load(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "table"), IDENTITY)
     quarantine = str(tmp_path / "quarantine")
@@ -65,7 +80,8 @@ def test_review_merge_resumes_at_the_first_missing_load(spark, tmp_path):
 
 def test_refresh_writes_only_the_changed_products(spark, tmp_path):
     old, new = LOADS[-2:]
-    both = [review(key, run_date=day) for key in ("still", "renamed", "doubled") for day in (old, new)]
+    kept = ("still", "renamed", "doubled")
+    both = [review(key, run_date=day) for key in kept for day in (old, new)]
     reviews = frame(spark, REVIEWS, [*both, review("gone", run_date=old), review("doubled")])
     listings = [listing("renamed", "Before", run_date=old), listing("renamed", "After")]
     table = VersionedTable(spark, str(tmp_path), merges.PRODUCT_KEY)
@@ -73,6 +89,7 @@ def test_refresh_writes_only_the_changed_products(spark, tmp_path):
         merges.refresh_product_mart(table, reviews, frame(spark, META_DATA, listings), day)
 
     mart = table.read().select("parent_asin", "product_title", "number_of_reviews", "refreshed_on")
-    assert_rows(mart, [("still", None, 1, old), ("renamed", "After", 1, new), ("doubled", None, 2, new)])
+    expected = [("still", None, 1, old), ("renamed", "After", 1, new), ("doubled", None, 2, new)]
+    assert_rows(mart, expected)
     written = spark.read.parquet(f"{tmp_path}/*/upsert-*").select("parent_asin")
     assert_rows(written, [("renamed",), ("doubled",), ("gone",)])

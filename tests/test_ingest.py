@@ -30,7 +30,8 @@ JSON_VALUES = st.recursive(
 
 
 def lines_frame(spark, *lines):
-    return spark.createDataFrame([("f", line) for line in lines], "file_name string, raw_line string")
+    rows = [("f", line) for line in lines]
+    return spark.createDataFrame(rows, "file_name string, raw_line string")
 
 
 def test_keys_change_but_values_and_order_do_not(spark):
@@ -38,7 +39,8 @@ def test_keys_change_but_values_and_order_do_not(spark):
         '{"  Item-Weight (lbs) ": " 2 "}': '{"item_weight_lbs": " 2 "}',
         '{"Color":1,"color":2,"COLOR ":3}': '{"color": 1, "color__dup_1": 2, "color__dup_2": 3}',
         '{"A": {"A": 1}, "L": [[{"X": 3}]]}': '{"a": {"a": 1}, "l": [[{"x": 3}]]}',
-        '{"": 1, "尺寸": 2, "Größe": 3, "3D": 4}': '{"field": 1, "field__dup_1": 2, "gr_e": 3, "3d": 4}',
+        '{"": 1, "尺寸": 2}': '{"field": 1, "field__dup_1": 2}',
+        '{"Größe": 3, "3D": 4}': '{"gr_e": 3, "3d": 4}',
         '{"a": 1, "b": 2, "a": 3}': '{"a": 3, "b": 2}',
         '{"a__dup_1": 1}': '{"a_dup_1": 1}',
         "[NaN, 5.00, 1E-5, 19.90, 42]": "[NaN, 5.0, 1e-05, 19.9, 42]",
@@ -68,7 +70,8 @@ def test_no_bytes_make_the_parser_raise(raw):
 
 def test_column_rule_names_every_character_as_the_parser_does(spark):
     keys = [f"a{chr(code)}b" for code in range(0x2200)]
-    names = spark.createDataFrame([(key,) for key in keys], "key string").select(normalize_key("key"))
+    raw = spark.createDataFrame([(key,) for key in keys], "key string")
+    names = raw.select(normalize_key("key"))
     assert tuples(names) == [documents.stored_keys((key,)) for key in keys]
 
 
@@ -160,6 +163,20 @@ def test_inferred_fields(spark, data_dir):
     assert_rows(queries.read_json_inferred(spark, data_dir), expected)
 
 
+def test_drift_from_the_declared_schema(spark, data_dir):
+    found = {row[:2]: row[2:] for row in tuples(queries.schema_drift(spark, data_dir))}
+    for feed, record in plain.COMPLETE_RECORDS.items():
+        declared = {path: kind for path, kind, _ in plain.field_types([record], "")[1:]}
+        records = [record for _, _, record in plain.feed_records(data_dir, feed)]
+        delivered = {path: rest for path, *rest in plain.field_types(records, "")[1:]}
+        for path in declared | delivered:
+            wanted, (kind, count) = declared.get(path), delivered.get(path, (None, 0))
+            if not (count and (kind == wanted or (kind, wanted) == ("bigint", "double"))):
+                change = "undeclared" if not wanted else "retyped" if count else "missing"
+                assert found.pop((feed, path)) == (change, wanted, kind, count)
+    assert not found
+
+
 def test_declared_fields(spark, data_dir):
     text, number, whole = (str,), (int, float), (int,)
     declared = {

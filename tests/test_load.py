@@ -93,7 +93,10 @@ def test_a_managed_table_is_never_taken_over(spark, tmp_path):
 
 
 def test_load_keeps_every_field_while_types_drift(lake, deliver):
-    first = ['{"Price": 5, "Details": {"Chain": 12}, "Badge": null, "Videos": [{"Url": "u"}]}', "42"]
+    first = [
+        '{"Price": 5, "Details": {"Chain": 12}, "Badge": null, "Videos": [{"Url": "u"}]}',
+        "42",
+    ]
     second = [
         '{"price": "from 9", "details": {"chain": "n/a", "Heel": 7.5}, "badge": {"Kind": 1}}',
         '{"price": "2.5", "details": "none", "videos": "none"}',

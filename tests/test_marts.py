@@ -55,9 +55,11 @@ def marts(spark, tables):
 @pytest.mark.parametrize(
     ("rule", "raw_type", "cases"),
     [
-        (cleaning.clean_text, "string", {" a b\n": "a b", "\x1f\N{EM SPACE}": None, "\xa0": "\xa0"}),
+        (cleaning.clean_text, "string", {" a b\n": "a b", "\x1f\N{EM SPACE}": None, "": None}),
+        (cleaning.clean_text, "string", {"\xa0": "\xa0", None: None}),
         (cleaning.clean_helpful_votes, "bigint", {None: 0, -2: 0, 7: 7}),
-        (cleaning.clean_rating, "double", {0.9: None, 1.0: 1, 2.5: 3, 4.4: 4, 5.1: None, NAN: None}),
+        (cleaning.clean_rating, "double", {1.0: 1, 2.5: 3, 4.4: 4}),
+        (cleaning.clean_rating, "double", {0.9: None, 5.1: None, NAN: None}),
         (cleaning.clean_average_rating, "double", {4.445: Decimal("4.45"), 5.001: None, NAN: None}),
         (cleaning.clean_rating_count, "bigint", {None: 0, -1: None, 3: 3}),
         (cleaning.clean_price, "double", {0.004: 0, 1.005: Decimal("1.01"), 0.0: None, NAN: None}),
@@ -69,6 +71,13 @@ def test_cleaning_rule(spark, rule, raw_type, cases):
     assert [value for (value,) in tuples(raw.select(rule(F.col("raw"))))] == list(cases.values())
 
 
+def test_any_character_at_either_end_is_trimmed_only_if_it_is_white_space(spark):
+    texts = [form.format(chr(code)) for code in range(0x3100) for form in ("{}", "{}a", "a{}")]
+    raw = spark.createDataFrame([(text,) for text in texts], "raw string")
+    cleaned = tuples(raw.select(cleaning.clean_text(F.col("raw"))))
+    assert cleaned == [(text.strip(cleaning.WHITESPACE) or None,) for text in texts]
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize(
     ("rule", "value"),
@@ -207,7 +216,7 @@ def test_views_answer_any_sql(spark, odd_dir):
     assert all(spark.catalog.getTable(view).isTemporary for view in ("stg_reviews", "stg_meta"))
 
 
-def test_aggregate_marts_read_four_columns_and_shuffle_no_text(spark, sample_dir, without_broadcast):
+def test_aggregate_marts_prune_columns_and_stay_in_the_jvm(spark, sample_dir, without_broadcast):
     reviews = stage_reviews(read_reviews(spark, sample_dir))
     listings = facts.listings(stage_products(read_meta_data(spark, sample_dir)))
     plan = final_plan(facts.product_overall(facts.listing_totals(reviews, listings)))

@@ -109,7 +109,8 @@ def test_labels_of_held_out_reviews_change_no_score(spark, odd_dir, tmp_path):
 
 def test_labels_of_held_out_products_change_no_prediction(spark, odd_dir):
     products = current_products(spark, odd_dir)
-    repriced = products.withColumn("price", F.when(held_out_product(), 30).otherwise(F.col("price")))
+    changed = F.when(held_out_product(), 30).otherwise(F.col("price"))
+    repriced = products.withColumn("price", changed)
     prices = [product_attributes.price_estimates(rows) for rows in (products, repriced)]
     assert_same_predictions(*prices, "estimated_price")
 
@@ -198,7 +199,8 @@ def test_market_forecast_follows_growth_and_season():
 def test_forecast_beats_the_mean_of_the_last_year(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     statement = """
-        SELECT seller, reviewed_at FROM ${current_reviews} JOIN ${current_products} USING (parent_asin)
+        SELECT seller, reviewed_at
+        FROM ${current_reviews} JOIN ${current_products} USING (parent_asin)
     """
     rows = run_sql(data_dir, expand(statement)).to_pandas().dropna()
     earlier = rows[rows.reviewed_at < "2024-10-01"]
@@ -208,7 +210,8 @@ def test_forecast_beats_the_mean_of_the_last_year(spark, request, folder):
     found = queries.review_volume_forecast(spark, data_dir).toPandas()
     eligible = earlier.seller.value_counts().loc[lambda count: count >= 24].index
     assert found.seller.value_counts().to_dict() == dict.fromkeys(eligible, 3)
-    assert list(found.actual_reviews) == [actual[key] for key in zip(found.seller, found.forecast_month)]
+    keys = zip(found.seller, found.forecast_month)
+    assert list(found.actual_reviews) == [actual[key] for key in keys]
     naive = (found.actual_reviews - found.seller.map(yearly_mean).fillna(0)).abs().sum()
     assert (found.actual_reviews - found.forecast_reviews).abs().sum() < 0.8 * naive
 
@@ -259,7 +262,8 @@ def test_a_planted_campaign_outscores_honest_reviews(spark, tmp_path):
         for _ in range(400)
     ]
     listings = [listing(f"P{n}", store=f"S{n // 3}", average_rating=3.5) for n in range(20)]
-    data_dir = write_data_folder(tmp_path, [*bought, *honest, review(None, None, user_id=None)], listings)
+    anonymous = review(None, None, user_id=None)
+    data_dir = write_data_folder(tmp_path, [*bought, *honest, anonymous], listings)
     scored = queries.suspicious_review_scores(spark, data_dir).toPandas()
     paid = scored.user_id.str.startswith("paid", na=False)
     assert len(scored) == len(bought) + len(honest) + 1

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.text import title_words
 from reviewloom.operators import graphs, overlap, ranking
-from reviewloom.operators.joins import salted_join
+from reviewloom.operators.joins import repeated_join, salted_join
 from reviewloom.operators.sessions import with_session
 from reviewloom.operators.similarity import similar_pairs
-from tests.builders import settings
+from reviewloom.sources.scratch import materialize
+from tests.builders import final_plan, settings
 from tests.compare import assert_rows, tuples
 
 pytestmark = pytest.mark.usefixtures("without_broadcast")
@@ -51,9 +52,22 @@ def test_salted_join_spreads_identical_rows(spark):
         assert largest_share(salted_join(rows, rows.groupBy("k").count(), ["k"])) < 0.1
 
 
+def test_a_repeated_join_spreads_a_hot_key_and_shuffles_only_its_lookup(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k")
+    rows = materialize(spark.range(30_000).select(key, "id"))
+    lookup = spark.range(20_000).select(F.col("id").alias("k"), (-F.col("id")).alias("v"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        with repeated_join(rows, ["k"], "left") as rows_with:
+            assert_rows(rows_with(lookup), tuples(rows.join(lookup, "k", "left")))
+            assert largest_share(rows_with(lookup)) < 0.1
+            steps = final_plan(rows_with(lookup)).partition("InMemoryTableScan")[0]
+    assert "SortMergeJoin" in steps and "Exchange" not in steps
+
+
 def test_running_totals_carry_over_ranges(spark):
     random = Random(3)
-    rows = [(random.choice(["hot"] * 6 + [None, "a", "z"]), n, random.randint(-3, 9)) for n in range(400)]
+    groups = ["hot"] * 6 + [None, "a", "z"]
+    rows = [(random.choice(groups), n, random.randint(-3, 9)) for n in range(400)]
     expected = [
         (*row, sum(a for g, n, a in rows if g == row[0] and n >= row[1]))
         + (sum(a for g, _, a in rows if g == row[0]),)
