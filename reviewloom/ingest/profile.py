@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from reviewloom.functions.measures import total
 from reviewloom.ingest.documents import Line, descendants, records_of
 from reviewloom.ingest.parsing import count_in_lines
+from reviewloom.sources.literals import literal_table
 from reviewloom.sources.scratch import materialize
 
 _TYPE_NAMES = {
@@ -51,7 +52,7 @@ def schema_changes(fields: DataFrame, declared: StructType) -> DataFrame:
     fractions are declared are no change.
     """
     paths = [path for field in declared for path in _declared_paths(field.name, field.dataType)]
-    known = fields.sparkSession.createDataFrame(paths, "path string, declared_type string")
+    known = literal_table(fields.sparkSession, paths, "path string, declared_type string")
     wanted, found = F.col("declared_type"), F.col("data_type")
     values = F.coalesce("value_count", F.lit(0))
     fits = (wanted == found) | ((wanted == "double") & (found == "bigint"))

@@ -17,7 +17,7 @@ from reviewloom.ingest.documents import BLANK, REJECTED, Line, records_of
 from reviewloom.ingest.lines import REJECT_SCHEMA, with_readable_line
 from reviewloom.ingest.parsing import Extractor, flat_map_lines
 from reviewloom.sources import files
-from reviewloom.sources.scratch import new_folder
+from reviewloom.sources.scratch import materialize_lines
 
 CORRUPT_RECORD = "_corrupt_record"
 _TEXT_LIST = ArrayType(StringType())
@@ -91,9 +91,7 @@ def _infer_members(spark: SparkSession, folder: str, field: StructField) -> Data
     is_list = isinstance(field.dataType, ArrayType)
     values = spark.read.json(folder, _struct({field.name: _TEXT_LIST if is_list else StringType()}))
     texts = values.select((F.explode if is_list else F.col)(field.name).alias("value"))
-    objects = new_folder(spark, "objects")
-    texts.where(F.col("value").startswith("{")).write.text(objects)
-    members = _infer(spark, objects)
+    members = _infer(spark, materialize_lines(texts.where(F.col("value").startswith("{"))))
     return ArrayType(members) if is_list else members
 
 

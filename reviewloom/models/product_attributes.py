@@ -1,13 +1,12 @@
 """Models that fill gaps in the catalogue: missing prices, and missing or doubtful categories."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.text import title_words
 from reviewloom.marts.current import PATH_SEPARATOR
-from reviewloom.models.training import held_out_product, split_examples, term_flags, terms
+from reviewloom.models.training import held_out_product, split_examples, with_term_flags
 from reviewloom.operators.joins import salted_join
 from reviewloom.sources.scratch import materialize
 
@@ -27,20 +26,15 @@ def price_estimates(products: DataFrame) -> DataFrame:
     nothing to learn from, every estimate is 1.
     """
     price = F.col("price")
-    described = products.select(
-        "parent_asin",
-        price,
-        held_out_product(),
-        F.when(price > 0, F.ln(price)).alias("label"),
-        terms(
-            title_words(F.coalesce("title", F.lit(""))),
-            _tagged("seller", F.array("seller")),
-            _tagged("range", F.array("main_category")),
-            _tagged("node", F.split(F.coalesce("category_path", F.lit("")), PATH_SEPARATOR)),
-        ),
-    )
-    examples, training, size = split_examples(described, "label")
     shown = ["parent_asin", "price", "held_out"]
+    described = with_term_flags(
+        products.select("*", held_out_product(), F.when(price > 0, F.ln(price)).alias("label")),
+        title_words(F.coalesce("title", F.lit(""))),
+        _tagged("seller", F.array("seller")),
+        _tagged("range", F.array("main_category")),
+        _tagged("node", F.split(F.coalesce("category_path", F.lit("")), PATH_SEPARATOR)),
+    )
+    examples, training, size = split_examples(described.select(*shown, "label", "features"))
     if not size:
         return examples.select(*shown, F.lit(1.0).alias("estimated_price"))
 
@@ -51,8 +45,7 @@ def price_estimates(products: DataFrame) -> DataFrame:
     ridge = LinearRegression(
         regParam=_PRICE_PRIOR / size, standardization=False, solver="l-bfgs", maxIter=25
     )
-    plausible = training.where(F.col("label").between(least, greatest))
-    model = Pipeline(stages=[term_flags(), ridge]).fit(plausible)
+    model = ridge.fit(training.where(F.col("label").between(least, greatest)))
     estimate = F.exp(F.least(F.greatest("prediction", F.lit(least)), F.lit(greatest)))
     return model.transform(examples).select(*shown, estimate.alias("estimated_price"))
 
@@ -66,8 +59,10 @@ def category_predictions(products: DataFrame) -> DataFrame:
     predicted columns are null.
     """
     shown = ["parent_asin", "main_category", "held_out"]
+    # Every title also holds the empty term, whose rule names the commonest category.
+    terms = F.array_append(title_words("title"), "").alias("terms")
     titled = products.dropna(subset="title").select(
-        "parent_asin", "main_category", held_out_product(), terms(title_words("title"))
+        "parent_asin", "main_category", held_out_product(), terms
     )
     occurrences = materialize(titled).select(*shown, F.explode("terms").alias("term"))
     rules = _category_rules(occurrences.where(~F.col("held_out")).dropna(subset="main_category"))

@@ -1,6 +1,5 @@
 """Classifiers of single reviews: how favourable a text is, and whether it will be found helpful."""
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -13,9 +12,8 @@ from reviewloom.models.training import (
     fit_and_store,
     held_out_review,
     split_examples,
-    term_flags,
-    terms,
     with_chance,
+    with_term_flags,
 )
 from reviewloom.operators.sizing import use_all_cores
 
@@ -29,19 +27,18 @@ def text_sentiment(reviews: DataFrame, model_path: str) -> DataFrame:
 
     Stars are only the labels, so neutral and unrated reviews get a score too. The features are
     words and two-word phrases; the phrases catch negations such as "not sturdy". The model is
-    stored, and `PipelineModel.load(model_path)` brings it back for `score_sentiment`.
+    stored, and `LogisticRegressionModel.load(model_path)` brings it back for `score_sentiment`.
     """
-    examples, training, size = split_examples(_sentiment_examples(reviews), "label")
+    examples, training, size = split_examples(_sentiment_examples(reviews))
     if not size:
         return _with_positive_score(examples, None)
     regression = LogisticRegression(
         family="binomial", regParam=_TERM_PRIOR / size, standardization=False, maxIter=25
     )
-    model = fit_and_store(Pipeline(stages=[term_flags(), regression]), training, model_path)
-    return _with_positive_score(examples, model)
+    return _with_positive_score(examples, fit_and_store(regression, training, model_path))
 
 
-def score_sentiment(reviews: DataFrame, model: PipelineModel) -> DataFrame:
+def score_sentiment(reviews: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """The result of `text_sentiment` from a stored model, without training."""
     return _with_positive_score(_sentiment_examples(reviews), model)
 
@@ -51,10 +48,10 @@ def _sentiment_examples(reviews: DataFrame) -> DataFrame:
     label = F.when(is_positive(rating), 1).when(is_negative(rating), 0).alias("label")
     labelled = reviews.dropna(subset="text").select(*_SHOWN, "text", label, held_out_review())
     worded = use_all_cores(labelled).withColumn("words", words("text"))
-    return worded.select(*labelled.columns, terms(word_list, phrases(word_list)))
+    return with_term_flags(worded, word_list, phrases(word_list)).drop("words")
 
 
-def _with_positive_score(examples: DataFrame, model: PipelineModel | None) -> DataFrame:
+def _with_positive_score(examples: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
     scored = with_chance(examples, model, "positive_score")
     return scored.select(*_SHOWN, "text", "label", "held_out", "positive_score")
 

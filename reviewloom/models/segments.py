@@ -6,7 +6,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.sources.scratch import materialize
+from reviewloom.sources.scratch import materialize_and_measure
 
 FEATURES = ["avg_rating", "log_reviews", "log_votes", "textless_share"]
 
@@ -29,9 +29,15 @@ def review_profiles(reviews: DataFrame, min_rated: int = 5) -> DataFrame:
 
 
 def segment_products(reviews: DataFrame, model_path: str, segments: int = 6) -> DataFrame:
-    """Cluster the standardised `review_profiles` by k-means, and store the scaling and centres."""
-    profiles = materialize(review_profiles(reviews))
-    if profiles.isEmpty():
+    """Cluster the standardised `review_profiles` by k-means, and store the scaling and centres.
+
+    If no two products differ there is nothing to learn, and all are in segment 1.
+    """
+    point = F.struct(*FEATURES)
+    profiles, found = materialize_and_measure(
+        review_profiles(reviews), varied=F.min(point) != F.max(point)
+    )
+    if not found["varied"]:
         return profiles.withColumn("segment", F.lit(1))
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="measured"),

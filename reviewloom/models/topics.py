@@ -7,13 +7,14 @@ and only their matrix, whose size the vocabulary fixes, is factorised.
 """
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewloom.functions.text import words
+from reviewloom.operators.joins import salted_join
 from reviewloom.operators.sizing import use_all_cores
+from reviewloom.sources.literals import literal_table
 from reviewloom.sources.scratch import materialize
 
 THEME_WORDS_SCHEMA = "word string, topic int, topic_terms string, weight double"
@@ -55,14 +56,14 @@ def learn_themes(clause_words: DataFrame, themes: int = 10) -> DataFrame:
         telling = [i for i in np.argsort(-column) if column[i] > weights[i].sum() / 2]
         name = ", ".join(vocabulary[i] for i in telling[:_TERMS_PER_NAME])
         rows += [(vocabulary[i], topic, name, float(column[i])) for i in telling]
-    return clause_words.sparkSession.createDataFrame(rows, THEME_WORDS_SCHEMA)
+    return literal_table(clause_words.sparkSession, rows, THEME_WORDS_SCHEMA)
 
 
 def product_themes(clause_words: DataFrame, theme_words: DataFrame) -> DataFrame:
     """Per product and topic, the `mentions` of the topic's words and their `share` of all."""
+    used = clause_words.select("parent_asin", F.explode("words").alias("word"))
     mentions = (
-        clause_words.select("parent_asin", F.explode("words").alias("word"))
-        .join(F.broadcast(theme_words), "word")
+        salted_join(used, theme_words, ["word"])
         .groupBy("parent_asin", "topic", "topic_terms")
         .agg(F.count("*").alias("mentions"))
     )
@@ -88,15 +89,15 @@ def factorize(pair_counts: np.ndarray, themes: int) -> np.ndarray:
 
 def _pair_counts(clause_words: DataFrame, vocabulary: list[str]) -> np.ndarray:
     """How often each two words of the vocabulary stand within `_NEAR` places of each other."""
-    numbers = pa.table([pa.array(vocabulary, pa.string()), np.arange(len(vocabulary))], ["w", "n"])
-    numbered = F.broadcast(clause_words.sparkSession.createDataFrame(numbers))
+    numbers = literal_table(clause_words.sparkSession, enumerate(vocabulary), "n int, word string")
+    numbered = F.broadcast(numbers)
     placed = clause_words.select("words", F.posexplode("words").alias("place", "word"))
     following = F.explode(F.slice("words", F.col("place") + 2, _NEAR)).alias("other")
     pairs = (
         placed.select("word", following)
         .where(F.col("word") != F.col("other"))
-        .join(numbered.toDF("word", "row"), "word")
-        .join(numbered.toDF("other", "column"), "other")
+        .join(numbered.toDF("row", "word"), "word")
+        .join(numbered.toDF("column", "other"), "other")
         .groupBy("row", "column")
         .count()
         .toArrow()

@@ -1,7 +1,7 @@
 """The hold-out rules and the steps that the supervised models share."""
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from reviewloom.sources.scratch import materialize_and_measure
 
 HELD_OUT_DAYS = 90
 HELD_OUT_ONE_IN = 5
-# A model has one weight per term and class, so this bounds its size whatever the data's.
-_VOCABULARY_SIZE = 2**17
+# A model has one weight per flag, so this bounds its size whatever the data's.
+_FLAGS = 2**16
 
 
 def held_out_review() -> Column:
@@ -26,21 +26,18 @@ def held_out_product() -> Column:
     return (F.ascii(F.right("parent_asin", F.lit(1))) % HELD_OUT_ONE_IN == 0).alias("held_out")
 
 
-def terms(*lists: Column) -> Column:
-    """The input of `term_flags`. Every row holds the empty term, so no vocabulary is empty."""
-    return F.array_distinct(F.concat(F.array(F.lit("")), *lists)).alias("terms")
+def with_term_flags(rows: DataFrame, *term_lists: Column) -> DataFrame:
+    """Add `features`, a vector with a flag for each term in the lists, which must not be null.
 
-
-def term_flags() -> CountVectorizer:
-    """The stage that turns `terms` into `features`: a flag for each of the commonest terms."""
-    return CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
-    )
+    Terms are hashed to their flags, so every term counts and no vocabulary has to be gathered.
+    """
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FLAGS, binary=True)
+    return hashing.transform(rows.withColumn("terms", F.concat(*term_lists))).drop("terms")
 
 
-def split_examples(examples: DataFrame, label: str) -> tuple[DataFrame, DataFrame, int]:
-    """Store the examples. Return all, the labelled ones not `held_out`, and the number of those."""
-    trains = ~F.col("held_out") & F.col(label).isNotNull()
+def split_examples(examples: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Store the examples. Return all, those with a `label` and not `held_out`, and their count."""
+    trains = ~F.col("held_out") & F.col("label").isNotNull()
     stored, counted = materialize_and_measure(examples, training=F.count_if(trains))
     return stored, stored.where(trains), counted["training"]
 

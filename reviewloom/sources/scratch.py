@@ -42,11 +42,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")
     rows.write.parquet(folder)
-    file_system, path = files.resolve(spark, folder)
-    file_system.deleteOnExit(path)
+    _remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_lines(lines: DataFrame) -> str:
+    """Like `materialize`, but write a column of text as lines and return their folder."""
+    folder = new_folder(lines.sparkSession, "intermediate")
+    lines.write.text(folder)
+    _remove_at_exit(lines.sparkSession, folder)
+    return folder
+
+
 def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, and also return named aggregates that are taken during the write."""
     observation = Observation()
@@ -62,3 +69,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = files.resolve(spark, own_folder)
+    file_system.deleteOnExit(path)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewloom.operators.joins import null_safe_join
+from reviewloom.operators.sizing import fits_broadcast
 from reviewloom.sources import files
 
 DELETED = "_deleted"
@@ -61,7 +62,11 @@ class AppendOnlyTable:
     def append_new(self, rows: DataFrame, key: Sequence[str], version: int) -> None:
         """Append those of `rows` whose non-null `key` is in no earlier version."""
         if earlier := [stored for stored in self.versions() if stored < version]:
-            rows = rows.join(self.read(earlier), list(key), "left_anti")
+            known, offered = self.read(earlier).select(*key), rows.select(*key)
+            if fits_broadcast(offered) and not fits_broadcast(known):
+                # An anti join cannot broadcast its left side and would shuffle the whole table.
+                known = known.join(offered, list(key), "left_semi")
+            rows = rows.join(known, list(key), "left_anti")
         self.append(rows, version)
 
 

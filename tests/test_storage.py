@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.sources import scratch
 from reviewloom.sources.versioned import DELETED, AppendOnlyTable, VersionedTable
+from tests.builders import settings
 from tests.compare import assert_rows
 
 
@@ -64,6 +65,14 @@ def test_a_log_takes_each_version_and_each_new_key_once(spark, tmp_path):
     assert_rows(log.read([1]), [(2,)])
 
 
+def test_a_small_batch_is_told_from_a_long_log(spark, tmp_path):
+    log = AppendOnlyTable(spark, str(tmp_path))
+    log.append(spark.range(50_000), 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        log.append_new(spark.range(49_998, 50_001), ["id"], 1)
+    assert_rows(log.read([1]), [(50_000,)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=cluster, conf={scratch.CHECKPOINT_SETTING: "hdfs:///x/"})
