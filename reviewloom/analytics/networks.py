@@ -10,7 +10,6 @@ from reviewloom.operators.graphs import connected_components, page_rank
 from reviewloom.operators.joins import salted_join
 from reviewloom.operators.loads import latest_load
 from reviewloom.operators.overlap import Overlaps, find_overlaps
-from reviewloom.operators.ranking import top_k
 from reviewloom.sources.scratch import materialize
 
 
@@ -48,7 +47,8 @@ def co_reviewed_products(reviews: DataFrame, min_shared: int = 3, k: int = 10) -
     compares that with the share among all accounts. Every account counts, however active.
     """
     pairs = materialize(reviews.select("user_id", "parent_asin").dropna().distinct())
-    closest = _closest(find_overlaps(pairs, "parent_asin", "user_id", min_shared), k)
+    companions = find_overlaps(pairs, "parent_asin", "user_id", min_shared).closest(k)
+    closest = companions.toDF("parent_asin", "related_asin", "shared_reviewers", "position")
     audiences = materialize(pairs.groupBy("parent_asin").count())
     accounts = pairs.agg(F.count_distinct("user_id")).scalar()
     shared = F.col("shared_reviewers").cast("double")
@@ -66,22 +66,6 @@ def co_reviewed_products(reviews: DataFrame, min_shared: int = 3, k: int = 10) -
     )
 
 
-def _closest(overlaps: Overlaps, k: int) -> DataFrame:
-    """Copies share one list. It has a spare place, since each must strike itself from it."""
-    places = k + 1
-    nearest = top_k(overlaps.links(), ["leader"], [F.desc("overlap"), "other"], places)
-    first_copies = top_k(overlaps.members, ["leader"], ["item"], places).select(
-        F.col("leader").alias("other"), F.col("item").alias("related_asin")
-    )
-    order = [F.desc("overlap"), "related_asin"]
-    offered = salted_join(nearest.drop("position"), first_copies, ["other"])
-    lists = materialize(top_k(offered, ["leader"], order, places))
-    others = overlaps.members.join(lists, "leader").where(F.col("item") != F.col("related_asin"))
-    closest = top_k(others, ["item"], order, k)
-    names = {"item": "parent_asin", "overlap": "shared_reviewers"}
-    return closest.select("item", "position", "related_asin", "overlap").withColumnsRenamed(names)
-
-
 def agreements(reviews: DataFrame, min_products: int = 3) -> Overlaps:
     """The accounts that gave each of `min_products` products the same extreme rating on one day."""
     verdicts = reviews.where(F.col("rating").isin(MIN_STARS, MAX_STARS)).select(
@@ -92,24 +76,9 @@ def agreements(reviews: DataFrame, min_products: int = 3) -> Overlaps:
     )
 
 
-def partnered_accounts(agreed: Overlaps) -> DataFrame:
-    """Each `user_id` that agrees with any other, its `leader` and its number of `partners`."""
-    copies = agreed.members.select(F.col("item").alias("other"), "copies")
-    itself = (F.col("leader") == F.col("other")).cast("int")
-    degrees = (
-        agreed.links()
-        .join(copies, "other")
-        .groupBy("leader")
-        .agg(F.sum(F.col("copies") - itself).alias("partners"))
-    )
-    accounts = agreed.members.select(F.col("item").alias("user_id"), "leader")
-    return accounts.join(materialize(degrees), "leader")
-
-
 def review_rings(reviews: DataFrame, min_members: int = 3) -> DataFrame:
     """The groups that chains of `agreements` connect, with each member's direct partners."""
     agreed = agreements(reviews)
-    accounts = partnered_accounts(agreed)
-    edges = agreed.pairs.select("first", "second").union(accounts.select("user_id", "leader"))
-    rings = connected_components(edges.toDF("src", "dst")).toDF("user_id", "ring_id", "ring_size")
-    return rings.where(F.col("ring_size") >= min_members).join(accounts.drop("leader"), "user_id")
+    rings = connected_components(agreed.edges()).toDF("user_id", "ring_id", "ring_size")
+    partners = agreed.partner_counts().toDF("user_id", "partners")
+    return rings.where(F.col("ring_size") >= min_members).join(partners, "user_id")

@@ -11,7 +11,7 @@ from math import prod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.analytics.networks import agreements, partnered_accounts
+from reviewloom.analytics.networks import agreements
 from reviewloom.analytics.trends import review_bursts
 from reviewloom.functions.cleaning import MAX_STARS, MIN_STARS
 from reviewloom.functions.text import words
@@ -77,7 +77,7 @@ def _marked_keys(rows: DataFrame, sign: str) -> DataFrame:
 
 
 def _accounts_in_concert(rows: DataFrame) -> DataFrame:
-    return partnered_accounts(agreements(rows)).select("user_id")
+    return agreements(rows).partner_counts().select(F.col("item").alias("user_id"))
 
 
 def _loyal_accounts(rows: DataFrame) -> DataFrame:

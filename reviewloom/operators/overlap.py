@@ -1,77 +1,110 @@
-"""Exact search for the items that have several things in common.
+"""Exact search for the items that have several things, called units, in common.
 
 Pairing the items of every unit would be quadratic in the most crowded one. Two steps avoid that
 without losing a pair:
 
-- Items that share exactly the same things, such as the accounts of a bot farm, are copies. One
-  of them, the leader, is searched in place of all.
 - If `minimum` units must be shared, each item sets its `minimum - 1` most crowded ones aside. The
   least crowded unit that a qualifying pair shares cannot be among them, so the rest are enough to
   propose it (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006). Units set aside are looked
-  up for proposed pairs alone: one with a third of all rows proposes nothing, yet counts in full.
+  up for proposed pairs alone.
+- A crowd, which is a unit with very many items, proposes no pairs of items at all. Items that are
+  in exactly the same crowds, such as the accounts of a bot farm, are copies. One of them, their
+  leader, stands for all in a second search over the crowds alone.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewloom.functions.measures import totals
 from reviewloom.operators.joins import salted_join
 from reviewloom.operators.ranking import top_k
-from reviewloom.sources.scratch import materialize
+from reviewloom.sources.scratch import materialize, materialize_and_measure
 
+# A unit is a crowd if more items than this meet in it. The result is the same for any value.
+_CROWD = 1_000
 _TILE_SIDE = 500
 
 
-class Overlaps(NamedTuple):
-    """Two different items overlap exactly as their leaders do.
+@dataclass(frozen=True)
+class Overlaps:
+    """Which items are partners, in a form that never spells out the pairs of a crowd.
 
-    `members` has each `item` that may overlap with any, its `leader`, which is the least of its
-    copies, and the number of those `copies`. `pairs` has the leaders `first` and `second`, in one
-    order only, and their `overlap`. A leader with further copies is also paired with itself.
+    - `pairs`: the partners `first` and `second` that share a unit that is no crowd, their whole
+      `overlap`, and whether they would be partners `by_crowds` alone.
+    - `members`: each `item` that is in enough crowds, its `leader`, which is the least of its
+      copies, and the number of those `copies`.
+    - `links`: each `leader` with itself and with every `other` leader that shares enough crowds,
+      and that `overlap`. It holds for any two of their members that are not in `pairs`.
     """
 
-    members: DataFrame
     pairs: DataFrame
+    members: DataFrame
+    links: DataFrame
+
+    def closest(self, k: int) -> DataFrame:
+        """Each `item`'s first `k` `partner`s, by greatest `overlap` and then by least key."""
+        order = [F.desc("overlap"), "partner"]
+        # Copies share one list. It has a spare place, since each must strike itself from it.
+        nearest = top_k(self.links, ["leader"], [F.desc("overlap"), "other"], k + 1)
+        firsts = top_k(self.members, ["leader"], ["item"], k + 1).select("leader", "item")
+        offered = salted_join(nearest.drop("position"), firsts.toDF("other", "partner"), ["other"])
+        lists = top_k(offered, ["leader"], order, k + 1).select("leader", "partner", "overlap")
+        by_crowds = salted_join(self.members, lists, ["leader"]).where("item != partner")
+        candidates = (
+            self.pairs.select(both_ways("item", "partner"), "overlap")
+            .union(by_crowds.select("item", "partner", "overlap"))
+            .groupBy("item", "partner")
+            .agg(F.max("overlap").alias("overlap"))
+        )
+        return top_k(candidates, ["item"], order, k)
+
+    def partner_counts(self) -> DataFrame:
+        """Each `item` that has partners, with the number of its `partners`."""
+        copies = self.members.select(F.col("item").alias("other"), "copies")
+        per_leader = (
+            self.links.join(copies, "other")
+            .groupBy("leader")
+            .agg((F.sum("copies") - 1).alias("partners"))
+        )
+        further = self.pairs.where(~F.col("by_crowds")).select(
+            F.explode(F.array("first", "second")), F.lit(1)
+        )
+        return (
+            salted_join(self.members, per_leader, ["leader"])
+            .select("item", "partners")
+            .union(further)
+            .groupBy("item")
+            .agg(*totals("partners"))
+            .where(F.col("partners") > 0)
+        )
 
-    def links(self) -> DataFrame:
-        """Each `leader` with every `other` leader that it is paired with, and their `overlap`."""
-        other = F.when(F.col("leader") == F.col("first"), F.col("second")).otherwise(F.col("first"))
-        ends = F.explode(F.array_distinct(F.array("first", "second")))
-        linked = self.pairs.withColumn("leader", ends)
-        return linked.select("leader", other.alias("other"), "overlap")
+    def edges(self) -> DataFrame:
+        """Few edges (`src`, `dst`) that connect the same items as chains of partners do."""
+        to_leaders = self.members.select("item", "leader")
+        between_leaders = self.links.select("leader", "other")
+        edges = self.pairs.select("first", "second").union(to_leaders).union(between_leaders)
+        return edges.toDF("src", "dst").where("src != dst")
 
 
 def find_overlaps(
     rows: DataFrame, item: str, unit: str, minimum: int, matching: Sequence[str] = ()
 ) -> Overlaps:
-    """The items that share at least `minimum` units.
+    """The partners: items that share at least `minimum` units.
 
     Two items share a unit if both have a row with it and with equal `matching` columns. Those must
     have a bounded number of values, as days and ratings do. No column may be null.
     """
     group = ["unit", *matching]
     named = rows.select(F.col(item).alias("item"), F.col(unit).alias("unit"), *matching)
-    shared = materialize(_shared_entries(named.distinct(), group))
-    members = materialize(_with_leaders(materialize(_items(shared, group, minimum))))
-    leaders = members.where(F.col("item") == F.col("leader"))
-    entries = materialize(
-        shared.join(leaders, "item").select(
-            "item", "size", *group, (F.col("crowding") > F.col("cut")).alias("aside")
-        )
+    entries = materialize(_shared_entries(named.distinct(), group))
+    in_crowd = F.col("crowding.crowd") > _CROWD
+    pairs = _search(entries.withColumn("passive", in_crowd), group, minimum).select(
+        "first", "second", "overlap", (F.col("passive_overlap") >= minimum).alias("by_crowds")
     )
-
-    proposed = materialize(_count_units(_pairs(entries.where(~F.col("aside")), group)))
-    between_leaders = (
-        proposed.union(_count_units(_shared_aside(proposed, entries, group)))
-        .groupBy("first", "second")
-        .agg(F.sum("overlap").alias("overlap"))
-        .where(F.col("overlap") >= minimum)
-    )
-    among_copies = leaders.where(F.col("copies") > 1).select("item", "leader", "units")
-    pairs = materialize(between_leaders.union(among_copies))
-    return Overlaps(members.select("item", "leader", "copies"), pairs)
+    return Overlaps(pairs, *_search_crowds(entries.where(in_crowd), group, minimum))
 
 
 def both_ways(own: str, other: str) -> Column:
@@ -91,34 +124,60 @@ def _shared_entries(entries: DataFrame, group: Sequence[str]) -> DataFrame:
     return salted_join(entries, crowds, group)
 
 
-def _items(entries: DataFrame, group: Sequence[str], minimum: int) -> DataFrame:
-    """Each item with enough `units`, its `size` in entries, and a 128-bit `signature` of those.
-
-    `cut` is the crowding of the most crowded unit that the item does not set aside.
-    """
+def _search_crowds(
+    entries: DataFrame, group: Sequence[str], minimum: int
+) -> tuple[DataFrame, DataFrame]:
+    """The `members` and `links` of `Overlaps`. Copies are told by 128 bits of hash."""
     hashes = [F.bit_xor(F.xxhash64(F.lit(seed), *group)) for seed in (1, 2)]
-    described = entries.groupBy("item").agg(
-        F.count_distinct("unit").alias("units"),
-        F.count("*").alias("size"),
-        F.array(*hashes).alias("signature"),
+    items, found = materialize_and_measure(
+        entries.groupBy("item")
+        .agg(F.count_distinct("unit").alias("overlap"), F.array(*hashes).alias("signature"))
+        .where(F.col("overlap") >= minimum),
+        items=F.count("*"),
     )
-    units = entries.select("item", F.col("crowding").alias("cut")).distinct()
-    cuts = top_k(units, ["item"], [F.desc("cut")], minimum).where(F.col("position") == minimum)
-    return described.join(cuts.drop("position"), "item")
-
-
-def _with_leaders(items: DataFrame) -> DataFrame:
     copies = items.groupBy("signature").agg(
         F.min("item").alias("leader"), F.count("*").alias("copies")
     )
-    return salted_join(items, copies, ["signature"]).drop("signature")
+    members = salted_join(items, copies, ["signature"])
+    members = materialize(members) if found["items"] else members.limit(0)
+    leaders = members.where("item = leader")
+    links = leaders.select("leader", F.col("item").alias("other"), "overlap")
+    if found["items"]:
+        of_leaders = materialize(entries.join(leaders, "item", "left_semi"))
+        between = _search(of_leaders.withColumn("passive", F.lit(False)), group, minimum)
+        links = links.union(between.select(both_ways("leader", "other"), "overlap"))
+    return members.select("item", "leader", "copies"), links
+
+
+def _search(entries: DataFrame, group: Sequence[str], minimum: int) -> DataFrame:
+    """The partners with a shared unit that is not `passive`, their `overlap` and passive part."""
+    aside = (F.col("crowding") > F.col("cut")) | F.col("passive")
+    marked = materialize(
+        entries.join(materialize(_cuts(entries, minimum)), "item").select(
+            "item", "size", *group, "passive", aside.alias("aside")
+        )
+    )
+    proposed = materialize(_count_units(_proposals(marked.where(~F.col("aside")), group)))
+    return materialize(
+        proposed.union(_count_units(_shared_aside(proposed, marked, group)))
+        .groupBy("first", "second")
+        .agg(*totals("overlap", "passive_overlap"))
+        .where(F.col("overlap") >= minimum)
+    )
 
 
-def _pairs(entries: DataFrame, group: Sequence[str]) -> DataFrame:
+def _cuts(entries: DataFrame, minimum: int) -> DataFrame:
+    """Each item with enough units, its `size`, and the crowding above which it sets them aside."""
+    units = entries.select("item", F.col("crowding").alias("cut")).distinct()
+    cuts = top_k(units, ["item"], [F.desc("cut")], minimum).where(F.col("position") == minimum)
+    return cuts.join(entries.groupBy("item").agg(F.count("*").alias("size")), "item")
+
+
+def _proposals(entries: DataFrame, group: Sequence[str]) -> DataFrame:
     """The pairs that `entries` propose, smaller item first. A large group is cut into tiles."""
-    crowds = entries.groupBy(*group).count().where(F.col("count") > 1)
+    sizes = entries.groupBy(*group).count().where(F.col("count") > 1)
     bands = F.ceil(F.col("count") / _TILE_SIDE)
-    firsts = salted_join(entries, crowds, group).select(
+    firsts = salted_join(entries, sizes, group).select(
         *group,
         F.struct("size", "item").alias("first"),
         F.pmod(F.xxhash64("item"), bands).alias("row"),
@@ -128,7 +187,8 @@ def _pairs(entries: DataFrame, group: Sequence[str]) -> DataFrame:
     return (
         firsts.join(seconds.hint("shuffle_merge"), [*group, "row", "column"])
         .where(F.col("first") < F.col("second"))
-        .select(F.col("first.item").alias("first"), F.col("second.item").alias("second"), "unit")
+        .select("first.item", "second.item", "unit", F.lit(False))
+        .toDF("first", "second", "unit", "passive")
     )
 
 
@@ -136,16 +196,24 @@ def _shared_aside(pairs: DataFrame, entries: DataFrame, group: Sequence[str]) ->
     """The entries that both items of a pair have, in units that either has set aside.
 
     The smaller item's entries are looked up in the larger's, so a hot item is never spelled out.
+    Both set a shared passive unit aside, so the larger need not name those.
     """
-    aside = entries.where("aside").select("item", "unit").distinct()
+
+    def set_aside_by(side: str, named: DataFrame) -> DataFrame:
+        units = named.where("aside").select(F.col("item").alias(side), "unit", "passive")
+        return pairs.select("first", "second").join(units.distinct(), side)
+
     held = entries.select("item", *group)
     return (
-        pairs.select("first", "second", F.explode(F.array("first", "second")).alias("item"))
-        .join(aside, "item")
+        set_aside_by("first", entries)
+        .unionByName(set_aside_by("second", entries.where(~F.col("passive"))))
         .join(held.withColumnRenamed("item", "first"), ["first", "unit"])
         .join(held.withColumnRenamed("item", "second"), ["second", *group], "left_semi")
     )
 
 
-def _count_units(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("first", "second").agg(F.count_distinct("unit").alias("overlap"))
+def _count_units(shared: DataFrame) -> DataFrame:
+    units = shared.select("first", "second", "unit", "passive").distinct()
+    return units.groupBy("first", "second").agg(
+        F.count("*").alias("overlap"), F.count_if("passive").alias("passive_overlap")
+    )

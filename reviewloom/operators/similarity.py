@@ -27,46 +27,63 @@ def similar_pairs(
     words, such as the brand on a third of all titles, never bring texts together by themselves.
     """
     ranked = materialize(_words_by_rarity(texts, column, tokenize))
-    size = F.size("words")
-    shortest_partner = _at_least(size, threshold)
-    longest_by_triples = int(_SPARE_WORDS_FOR_TRIPLES / max(1 - threshold, Fraction(1, 100)))
-    most_spare = int(longest_by_triples / threshold * (1 - threshold))
-
-    def signatures(name: str, needed: Column, shorter_sizes: tuple[Column, Column]) -> DataFrame:
-        spare = size - needed
-        triples = F.when(shorter_sizes[0] <= longest_by_triples, _triples(spare, most_spare))
-        singles = F.when(shorter_sizes[1] > longest_by_triples, _singles(spare))
-        hashes = F.flatten(F.array_compact(F.array(triples, singles)))
-        return ranked.select(
-            F.col(column).alias(name), size.alias(f"{name}_size"), F.explode(hashes).alias("hash")
-        )
-
-    shorter = signatures("shorter", _at_least(size, 2 * threshold / (1 + threshold)), (size, size))
-    longer = signatures("longer", shortest_partner, (shortest_partner, size))
-    small, large = F.col("shorter_size"), F.col("longer_size")
-    in_order = (small < large) | ((small == large) & (F.col("shorter") < F.col("longer")))
+    shorter, longer = _signatures(ranked, column, threshold)
+    small, large = F.col("shorter.size"), F.col("longer.size")
+    # Each bit in which two bitmaps differ stands for a word that only one of the texts has.
+    differing = F.bit_count(F.col("shorter.bitmap").bitwiseXOR(F.col("longer.bitmap")))
+    most_shared = F.least(small, (small + large - differing) / 2)
     candidates = (
         shorter.join(longer, "hash")
-        .where(in_order & (small >= _at_least(large, threshold)))
+        .where(most_shared >= _needed(small + large, threshold))
+        .where(F.col("shorter") < F.col("longer"))
         .groupBy(
-            F.least("shorter", "longer").alias("first"),
-            F.greatest("shorter", "longer").alias("second"),
+            F.least("shorter.text", "longer.text").alias("first"),
+            F.greatest("shorter.text", "longer.text").alias("second"),
         )
         # As an aggregate, this keeps Spark from comparing the words before repeats are gone.
         .agg(F.max(small + large).alias("sizes"))
     )
-    shared = F.size(F.array_intersect(tokenize("first"), tokenize("second")))
-    either = F.col("sizes") - shared
-    return candidates.where(shared >= _at_least(either, threshold)).select(
-        "first", "second", (shared / either).alias("similarity")
-    )
+    shared, sizes = F.size(F.array_intersect(tokenize("first"), tokenize("second"))), F.col("sizes")
+    similar = candidates.where(shared >= _needed(sizes, threshold))
+    return similar.select("first", "second", (shared / (sizes - shared)).alias("similarity"))
 
 
 def _words_by_rarity(texts: DataFrame, column: str, tokenize: Callable[[str], Column]) -> DataFrame:
+    """Each text's `words`, rarest first, and a `bitmap` in which every word sets one of 64 bits."""
     words = texts.select(column, F.explode(tokenize(column)).alias("word"))
     counted = salted_join(words, words.groupBy("word").count(), ["word"])
-    in_order = F.sort_array(F.collect_list(F.struct("count", "word")))
-    return counted.groupBy(column).agg(in_order["word"].alias("words"))
+    return counted.groupBy(column).agg(
+        F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words"),
+        F.bit_or(F.expr("shiftleft(1L, hash(word))")).alias("bitmap"),
+    )
+
+
+def _signatures(ranked: DataFrame, column: str, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Every `hash` on which a text meets others: as the `shorter` of a pair and as the `longer`.
+
+    The size of the shorter text decides whether a pair meets on triples or on single words.
+    """
+    size = F.size("words")
+    longest_by_triples = int(_SPARE_WORDS_FOR_TRIPLES / max(1 - threshold, Fraction(1, 100)))
+    most_spare = int(longest_by_triples / threshold * (1 - threshold))
+    described = F.struct(size.alias("size"), F.col(column).alias("text"), "bitmap")
+
+    def side(name: str, spare: Column, least_shorter_size: Column) -> DataFrame:
+        triples = F.when(least_shorter_size <= longest_by_triples, _triples(spare, most_spare))
+        singles = F.when(size > longest_by_triples, _singles(spare))
+        hashes = F.flatten(F.array_compact(F.array(triples, singles)))
+        return ranked.select(described.alias(name), F.explode(hashes).alias("hash"))
+
+    shortest_partner = _at_least(size, threshold)
+    return (
+        side("shorter", size - _needed(2 * size, threshold), size),
+        side("longer", size - shortest_partner, shortest_partner),
+    )
+
+
+def _needed(sizes: Column, threshold: Fraction) -> Column:
+    """How many words two similar texts must share if their sizes add up to `sizes`."""
+    return _at_least(sizes, threshold / (1 + threshold))
 
 
 def _at_least(size: Column, share: Fraction) -> Column:

@@ -9,6 +9,7 @@ import regex
 from pyspark.sql import functions as F
 
 from reviewloom.analytics import queries, sketches
+from reviewloom.operators import overlap
 from reviewloom.specs import expand, spec_sql
 from tests.builders import millis, review, write_data_folder
 from tests.compare import assert_matches_sql, assert_rows, run_sql, tuples
@@ -64,7 +65,8 @@ def test_bias_adjusted_ratings(spark, data_dir):
 
 
 @pytest.mark.parametrize("report", [queries.review_rings, queries.co_reviewed_products])
-def test_crowds_of_identical_accounts_and_products(spark, tmp_path, report):
+def test_crowds_of_identical_accounts_and_products(spark, tmp_path, report, monkeypatch):
+    monkeypatch.setattr(overlap, "_CROWD", 4)
     # Made-up farms of accounts: how many there are, and which products each of them praises.
     farms = [(15, range(14)), (4, range(11, 30)), (1, range(27, 33)), (2, range(40, 43))]
     farms += [(3, range(50, 53)), (20, range(60, 62))]

@@ -109,22 +109,25 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
 
 
 def item_pairs(found: overlap.Overlaps) -> list[tuple]:
-    """The pairs of items that the pairs of leaders stand for."""
+    """All pairs of partners with their overlap, spelled out."""
     copies = defaultdict(list)
     for item, leader, _ in tuples(found.members):
         copies[leader].append(item)
-    assert all(count == len(copies[leader]) for _, leader, count in tuples(found.members))
-    return [
-        (first, second, shared)
-        for leader, other, shared in tuples(found.links())
+    by_crowds = {
+        (first, second): shared
+        for leader, other, shared in tuples(found.links)
         for first, second in product(copies[leader], copies[other])
         if first < second
-    ]
+    }
+    direct = {tuple(sorted(row[:2])): row[2] for row in tuples(found.pairs)}
+    assert len(direct) == found.pairs.count()
+    return [(*pair, shared) for pair, shared in (by_crowds | direct).items()]
 
 
-@pytest.mark.parametrize("minimum", [1, 3])
-def test_overlaps_are_exact(spark, minimum, monkeypatch):
+@pytest.mark.parametrize(("minimum", "crowd"), [(1, 8), (3, 8), (3, 1_000)])
+def test_overlaps_are_exact(spark, minimum, crowd, monkeypatch):
     monkeypatch.setattr(overlap, "_TILE_SIDE", 4)
+    monkeypatch.setattr(overlap, "_CROWD", crowd)
     random = Random(6)
     rows = [
         (random.randrange(40), int(random.paretovariate(0.6)), random.randrange(2))
@@ -138,10 +141,21 @@ def test_overlaps_are_exact(spark, minimum, monkeypatch):
         (a, b): {unit for unit, _ in held[a] & held[b]} for a, b in combinations(sorted(held), 2)
     }
     frame = spark.createDataFrame(rows, "who int, what int, day int")
-    assert_rows(
-        item_pairs(overlap.find_overlaps(frame, "who", "what", minimum, matching=["day"])),
-        [(*pair, len(units)) for pair, units in shared.items() if len(units) >= minimum],
-    )
+    found = overlap.find_overlaps(frame, "who", "what", minimum, matching=["day"])
+    expected = [(*pair, len(units)) for pair, units in shared.items() if len(units) >= minimum]
+    assert_rows(item_pairs(found), expected)
+
+    ranked = defaultdict(list)
+    for a, b, count in expected:
+        ranked[a].append((-count, b))
+        ranked[b].append((-count, a))
+    assert_rows(found.partner_counts(), [(item, len(others)) for item, others in ranked.items()])
+    closest = [
+        (item, partner, -rank, position)
+        for item, others in ranked.items()
+        for position, (rank, partner) in enumerate(sorted(others)[:2], start=1)
+    ]
+    assert_rows(found.closest(2), closest)
 
 
 def test_units_that_all_items_share_propose_no_pairs(spark):
@@ -161,11 +175,14 @@ def test_crowded_units_count_for_items_that_all_differ(spark):
     assert_rows(item_pairs(found), [(n, n + 1, 3) for n in range(99_999)])
 
 
-def test_a_crowd_of_copies_is_one_pair(spark):
-    rows = spark.range(100_000).toDF("who").withColumn("what", F.explode(F.lit([1, 2, 3, 4])))
+def test_the_five_billion_pairs_of_a_crowd_are_never_spelled_out(spark):
+    # All items share four units, and each shares a fifth with one other.
+    units = F.array(*map(F.lit, range(-4, 0)), F.floor(F.col("who") / 2))
+    rows = spark.range(100_000).toDF("who").withColumn("what", F.explode(units))
     found = overlap.find_overlaps(rows, "who", "what", 3)
-    assert_rows(found.pairs, [(0, 0, 4)])
-    assert_rows(found.members.groupBy("leader", "copies").count(), [(0, 100_000, 100_000)])
+    assert_rows(found.partner_counts().groupBy("partners").count(), [(99_999, 100_000)])
+    expected = [(0, 1, 5, 1), (0, 2, 4, 2), (7, 6, 5, 1), (7, 0, 4, 2)]
+    assert_rows(found.closest(2).where("item IN (0, 7)"), expected)
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1)])
