@@ -17,7 +17,8 @@ from reviewloom.analytics import (
     wording,
 )
 from reviewloom.marts.queries import current_products, current_reviews, current_tables
-from reviewloom.sources.datasets import read_meta_data, read_reviews
+from reviewloom.sources.datasets import read_for_newest_load, read_meta_data, read_reviews
+from reviewloom.sources.feeds import META_DATA
 from reviewloom.sources.warehouse import Warehouse
 
 
@@ -32,7 +33,7 @@ def flatten_products(
 def attribute_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which colours, materials, sizes and departments are offered most, and how they are rated."""
     reviews = current_reviews(spark, data_dir)
-    return catalog.attribute_ratings(read_meta_data(spark, data_dir), reviews)
+    return catalog.attribute_ratings(read_for_newest_load(spark, data_dir, META_DATA), reviews)
 
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,12 +145,12 @@ def co_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the products that chains of bought-together links connect."""
-    return networks.product_families(read_meta_data(spark, data_dir))
+    return networks.product_families(read_for_newest_load(spark, data_dir, META_DATA))
 
 
 def product_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how central each product is in the bought-together graph."""
-    return networks.link_rank(read_meta_data(spark, data_dir))
+    return networks.link_rank(read_for_newest_load(spark, data_dir, META_DATA))
 
 
 def review_rings(spark: SparkSession, data_dir: str) -> DataFrame:

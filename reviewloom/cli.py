@@ -42,22 +42,34 @@ _OPTIONS = {
     "--run-date": {"type": date.fromisoformat, "help": "date of the load (default: today, UTC)"},
     "--dates": {"type": date.fromisoformat, "nargs": "+", "help": "loads (default: all)"},
     "--marts": {"choices": build.MARTS, "nargs": "+", "default": list(build.MARTS)},
+    "--set": {
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "an option of the query, such as warehouse=FOLDER",
+    },
     "--output": {"help": "new folder to write the result to as Parquet, instead of showing it"},
 }
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every function of a `queries` module that turns a session and a data folder into rows."""
-    found = {}
-    for package in QUERY_PACKAGES:
-        module = import_module(f"reviewloom.{package}.queries")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            signature = inspect.signature(function)
-            takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
-            if takes_folder and signature.return_annotation is DataFrame and name[0] != "_":
-                if function.__module__ == module.__name__:
-                    found[name] = function
-    return found
+    modules = [import_module(f"reviewloom.{package}.queries") for package in QUERY_PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_query(function)
+    }
+
+
+def _is_query(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return (
+        not function.__name__.startswith("_")
+        and list(signature.parameters)[:2] == ["spark", "data_dir"]
+        and signature.return_annotation is DataFrame
+    )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -106,7 +118,22 @@ def _sql(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a named query."""
-    _deliver(named_queries()[args.name](build_session(), args.data), args.output)
+    spark, query = build_session(), named_queries()[args.name]
+    readers = {
+        "warehouse": lambda root: Warehouse(spark, root, args.database),
+        "lake": lambda root: load.Lake(spark, root, args.database),
+        "run_date": date.fromisoformat,
+        "summary_window_days": int,
+        **dict.fromkeys(["path", "model_path", "raw_root", "output_root", "name", "sql"], str),
+    }
+    accepted = [name for name in inspect.signature(query).parameters if name in readers]
+    options = {}
+    for option in args.set:
+        name, _, value = option.partition("=")
+        if name not in accepted:
+            raise SystemExit(f"{args.name} has no option {name}; it has {accepted}")
+        options[name] = readers[name](value)
+    _deliver(query(spark, args.data, **options), args.output)
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -116,7 +143,7 @@ def _list(args: argparse.Namespace) -> None:
 
 
 def _stream(args: argparse.Namespace) -> None:
-    """Start or resume a streaming job."""
+    """Start or resume a streaming job, and show its table once it has caught up."""
     spark = build_session()
     job = STREAMS[args.name](spark, args.root, args.interval)
     sources = [args.landing]
@@ -126,6 +153,12 @@ def _stream(args: argparse.Namespace) -> None:
         static = isinstance(job, live_marts.SellerMart)
         sources.append(read_meta_data(spark, args.products) if static else args.products)
     job.start(*sources).awaitTermination()
+    try:
+        table = job.read()
+    except FileNotFoundError:
+        print(f"no file has landed in {args.landing} yet")
+    else:
+        _deliver(table, args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -146,9 +179,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_build, "--data --warehouse --database --marts")
     command(_backfill, "--data --warehouse --database --dates")
     command(_sql, "--data --output").add_argument("statement")
-    command(_query, "--data --output").add_argument("name", choices=named_queries(), metavar="name")
+    query = command(_query, "--data --output --database --set")
+    query.add_argument("name", choices=named_queries(), metavar="name")
     command(_list)
-    stream = command(_stream)
+    stream = command(_stream, "--output")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder in which the files land")
     stream.add_argument("--root", required=True, help="folder for the job's checkpoint and tables")

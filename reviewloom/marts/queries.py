@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewloom.marts import current, facts, rankings, staging
-from reviewloom.sources.datasets import read_meta_data, read_reviews
+from reviewloom.sources.datasets import read_for_newest_load, read_meta_data, read_reviews
+from reviewloom.sources.feeds import META_DATA, REVIEWS
 
 # Which sellers get bad reviews on products that the catalogue rates highly?
 BAD_REVIEWS_OF_WELL_RATED_PRODUCTS = """
@@ -58,12 +59,12 @@ def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews of the newest load, free of the repeats that stacked snapshots cause."""
-    return current.current_reviews(read_reviews(spark, data_dir))
+    return current.current_reviews(read_for_newest_load(spark, data_dir, REVIEWS))
 
 
 def current_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one row for each product now in the catalogue."""
-    return current.current_products(read_meta_data(spark, data_dir))
+    return current.current_products(read_for_newest_load(spark, data_dir, META_DATA))
 
 
 def current_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

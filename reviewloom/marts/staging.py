@@ -1,9 +1,10 @@
 """The two staging views and their join. They clean values, drop no row and store nothing."""
 
 from collections.abc import Callable, Sequence
-from functools import cache
+from functools import lru_cache
 from typing import NamedTuple
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,9 +20,8 @@ class Rule(NamedTuple):
     clean: Callable[[Column], Column]
     target: str
 
-    @cache
     def staged(self) -> Column:
-        """The cleaned column under its staged name. Every plan starts with it, so it is kept."""
+        """The cleaned column under its staged name."""
         return self.clean(F.col(self.source)).alias(self.target)
 
 
@@ -57,17 +57,23 @@ def staged_fields(feed: Feed, *extra: str) -> StructType:
 
 def stage_reviews(reviews: DataFrame, *extra: Column | str) -> DataFrame:
     """The four cleaned review columns, followed by any `extra` ones."""
-    return reviews.select(*(rule.staged() for rule in REVIEW_RULES), *extra)
+    return reviews.select(*_columns(REVIEWS, reviews.sparkSession.sparkContext), *extra)
 
 
 def stage_products(meta_data: DataFrame, *extra: Column | str) -> DataFrame:
     """The six cleaned product columns, followed by any `extra` ones."""
-    return meta_data.select(*(rule.staged() for rule in PRODUCT_RULES), *extra)
+    return meta_data.select(*_columns(META_DATA, meta_data.sparkSession.sparkContext), *extra)
+
+
+@lru_cache(maxsize=len(RULES))
+def _columns(feed: Feed, context: SparkContext) -> tuple[Column, ...]:
+    """A feed's staged columns. Every plan starts with them, so they are built once per context."""
+    return tuple(rule.staged() for rule in RULES[feed])
 
 
 def cleaned(name: str) -> Column:
     """A text column that staging does not cover, cleaned the same way."""
-    return Rule(name, cleaning.clean_text, name).staged()
+    return cleaning.clean_text(F.col(name)).alias(name)
 
 
 def join_product_data(reviews: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:

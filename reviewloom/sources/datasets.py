@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewloom.operators.sizing import use_all_cores
 from reviewloom.sources import files
 from reviewloom.sources.feeds import META_DATA, REVIEWS, Feed
-from reviewloom.sources.snapshots import read_snapshots
+from reviewloom.sources.snapshots import complete_dates, read_snapshots
 
 _LINE_TABLES = {REVIEWS: "review_feed", META_DATA: "meta_feed"}
 _LINE_SCHEMA = "line_id bigint, file_name string, raw_line string"
@@ -23,12 +23,27 @@ def snapshots_path(lake_root: str, feed: Feed) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The declared columns of all snapshots of one feed."""
-    table = f"{data_dir}/{feed.name}.parquet"
+    table = _table_path(data_dir, feed)
     if files.exists(spark, table):
         return spark.read.schema(feed.table_schema()).parquet(table)
     return read_snapshots(spark, snapshots_path(data_dir, feed), feed.table_schema())
 
 
+def read_for_newest_load(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """Like `read_table`, for jobs that pick out the newest load.
+
+    Of a lake only the newest snapshot with rows is read. Finding that date in the whole table would
+    open every file of every earlier load.
+    """
+    if not files.exists(spark, _table_path(data_dir, feed)):
+        path = snapshots_path(data_dir, feed)
+        for run_date in reversed(complete_dates(spark, path)):
+            rows = read_snapshots(spark, path, feed.table_schema(), [run_date])
+            if not rows.isEmpty():
+                return rows
+    return read_table(spark, data_dir, feed)
+
+
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """All snapshots of the reviews."""
     return read_table(spark, data_dir, REVIEWS)
@@ -43,3 +58,7 @@ def read_feed_lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame
     """The `line_id`, `file_name` and `raw_line` of every line in a feed's next delivery."""
     lines = spark.read.schema(_LINE_SCHEMA).parquet(f"{data_dir}/{_LINE_TABLES[feed]}.parquet")
     return use_all_cores(lines)
+
+
+def _table_path(data_dir: str, feed: Feed) -> str:
+    return f"{data_dir}/{feed.name}.parquet"

@@ -7,7 +7,7 @@ stopped load leaves behind is therefore never read, and the next load of that da
 from collections.abc import Collection
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -26,6 +26,11 @@ def snapshot_folder(table_path: str, run_date: date) -> str:
     return f"{table_path}/{_PREFIX}{run_date.isoformat()}"
 
 
+def folder_date() -> Column:
+    """The date of the snapshot that a row's file lies in; null for a file that lies in none."""
+    return F.regexp_extract("_metadata.file_path", f"/{_PREFIX}([^/]+)/", 1).try_cast("date")
+
+
 def write_snapshot(rows: DataFrame, table_path: str, run_date: date | None = None) -> None:
     """Replace the snapshot of one date, by default today, and touch no other.
 
@@ -76,10 +81,13 @@ def table_schema(spark: SparkSession, table_path: str, run_dates: Collection[dat
 
 
 def read_snapshots(
-    spark: SparkSession, table_path: str, schema: StructType | None = None
+    spark: SparkSession,
+    table_path: str,
+    schema: StructType | None = None,
+    run_dates: Collection[date] = (),
 ) -> DataFrame:
-    """All finished snapshots as one table. A column that a date lacks is null there."""
-    if not (run_dates := complete_dates(spark, table_path)):
+    """The given or all finished snapshots as one table. A column that a date lacks is null."""
+    if not (run_dates := run_dates or complete_dates(spark, table_path)):
         raise FileNotFoundError(f"no finished snapshot under {table_path}")
     return (
         spark.read.schema(schema or table_schema(spark, table_path, run_dates))

@@ -5,10 +5,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from reviewloom.operators.sizing import shuffle_partitions
 from reviewloom.sources.feeds import Feed, name_lines
+from reviewloom.sources.snapshots import folder_date
 from reviewloom.sources.versioned import AppendOnlyTable, VersionedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -35,8 +37,12 @@ class StreamJob:
     files_per_batch: int = 1_000
 
     def _watch_table(self, folder: str, feed: Feed) -> DataFrame:
-        """The rows of the Parquet files that land anywhere beneath `folder`."""
-        return self._reader().schema(feed.table_schema()).parquet(folder)
+        """The rows of the Parquet files that land anywhere beneath `folder`.
+
+        A file without a `run_date`, such as one of a lake's snapshots, is dated by its folder.
+        """
+        rows = self._reader().schema(feed.table_schema()).parquet(folder)
+        return rows.withColumn("run_date", F.coalesce("run_date", folder_date()))
 
     def _watch_lines(self, folder: str) -> DataFrame:
         """The lines of the gzipped JSON-lines files that land anywhere beneath `folder`."""

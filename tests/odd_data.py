@@ -112,7 +112,10 @@ _SHARED_LINES = [
     '[{"parent_asin": "no record"}, null]',
     '[{"parent_asin": "no record"}, 2]',
     '[[{"parent_asin": "no record"}]]',
-    *["{}", "[]", "[1, 2]", "42", "null", '"end"', "true"],
+    *["{}", "[]", "[1, 2]", "42", "null", '"end"', '""', "true", "NaN", "[[]]", '[""]'],
+    '[{"images": "none", "parent_asin": "P03"}, {"images": {"a": [1]}, "parent_asin": "P04"}]',
+    '{"images": [[{"a": 1}], 2], "details": [{"color": 1}], "categories": {"a": []}, "title": ""}',
+    '{"images": "", "details": "", "categories": [[1], {"a": 2.50}], "title": 1.50}',
     *["{bad", "{bad", "{'a': 1}", '{"a": 1} junk', '{"a": 1}{"a": 2}', '{"a": 1,}', '{"a": 007}'],
     *['{"a": True}', '{"a": "c:\\x"}', '{"a": "tab\there"}', "<html>502</html>", '{"a": nan}'],
 ]

@@ -39,8 +39,21 @@ def test_jobs_one_by_one(spark, feeds, tmp_path, capsys):
     assert "ACME" in shown and "seller_scorecard" in shown
 
 
-def test_stream_stops_when_caught_up(spark, feeds, tmp_path):
+def test_a_query_takes_its_own_options_only(spark, odd_dir, tmp_path):
+    options = ["--data", odd_dir, "--database=chosen", "--set", f"warehouse={tmp_path}"]
+    main(["query", "product_history", *options])
+    stored = spark.read.parquet(f"{tmp_path}/product_history")
+    assert stored.count() == spark.table("chosen.product_history").count() > 0
+    with pytest.raises(SystemExit, match="no option warehouse"):
+        main(["query", "stg_meta", *options])
+
+
+def test_stream_stops_when_caught_up(spark, feeds, tmp_path, capsys):
+    (tmp_path / "none").mkdir()
+    main(["stream", "new-reviews", "--landing", f"{tmp_path}/none", "--root", f"{tmp_path}/idle"])
     main(["stream", "ingest-reviews", "--landing", feeds[1], "--root", f"{tmp_path}/job"])
+    shown = capsys.readouterr().out
+    assert "no file has landed" in shown and "r.jsonl.gz" in shown
     assert_rows(ReviewIngest(spark, f"{tmp_path}/job").read(), [("r.jsonl.gz", 0, "A", 4, None)])
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from reviewloom.ingest.records import CORRUPT_RECORD
+from reviewloom.marts import queries
 from reviewloom.marts.current import current_reviews
 from reviewloom.plans import load
 from reviewloom.plans.build import MARTS
@@ -168,3 +169,13 @@ def test_reading_one_date_opens_no_file_of_another(spark, lake):
     shown = joined.select("run_date", "review_message", "product_title")
     assert_rows(shown, [(SECOND, str(SECOND), str(FIRST))])
     assert load.joined_as_of(lake, date(2020, 1, 1)).isEmpty()
+
+
+def test_current_reviews_of_a_lake_open_no_older_snapshot(spark, lake):
+    reviews = frame(spark, REVIEWS, [review(run_date=day) for day in (FIRST, SECOND)])
+    lake.import_history(REVIEWS, reviews)
+    lake.write_snapshot(REVIEWS, reviews.limit(0), THIRD)
+    # The oldest date is corrupted on purpose: reading it would fail.
+    for file in file_states(snapshots.snapshot_folder(lake.table_path(REVIEWS), FIRST)):
+        file.write_bytes(b"not Parquet")
+    assert_rows(queries.current_reviews(spark, lake.root).select("run_date"), [(SECOND,)])

@@ -11,12 +11,13 @@ import pytest
 
 from reviewloom.sources.datasets import read_meta_data
 from reviewloom.sources.feeds import META_DATA, REVIEWS
+from reviewloom.sources.snapshots import write_snapshot
 from reviewloom.specs import spec_sql
 from reviewloom.streaming.intake import NewReviews, ReviewIngest, SnapshotJoin
 from reviewloom.streaming.live_marts import LatestProducts, SellerMart, TopHelpfulReviews
 from reviewloom.streaming.monitors import RatingAlerts, ReviewerSessions
 from tests import odd_data
-from tests.builders import LOADS, arrow_table, listing, millis, review, settings, write_gzip
+from tests.builders import LOADS, arrow_table, frame, listing, millis, review, settings, write_gzip
 from tests.compare import assert_matches_sql, assert_rows
 
 
@@ -90,6 +91,14 @@ def test_a_review_is_passed_on_only_once(spark, landing, root):
     assert job.quarantine().count() == 1
 
 
+def test_a_stream_follows_the_snapshots_of_a_lake(spark, landing, root):
+    job = NewReviews(spark, root)
+    for run_date, keys in zip(LOADS, ["A", "AB"]):
+        write_snapshot(frame(spark, REVIEWS, [review(key) for key in keys]), str(landing), run_date)
+        run(job, landing)
+    assert_rows(job.read().select("parent_asin", "run_date"), [("A", LOADS[0]), ("B", LOADS[1])])
+
+
 def test_an_older_load_neither_overwrites_nor_fills(spark, landing, root):
     job = LatestProducts(spark, root)
     land(landing, META_DATA, [listing("A", "New", None, None), listing("B"), listing(" ")])
