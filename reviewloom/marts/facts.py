@@ -3,18 +3,19 @@
 They are defined on the joined view, but none is computed from it. With n snapshots that view holds
 each review up to n * n times, and a best seller's reviews would all meet in one task. Instead each
 side is reduced per product first, and a product's review totals are multiplied by the number of
-its listings (eager aggregation; Yan and Larson, VLDB 1995). No review text is shuffled except the
-few candidates for the list of most helpful reviews.
+its listings (eager aggregation; Yan and Larson, VLDB 1995). Only the list of most helpful reviews
+shuffles review texts, and of those no more than ten per product and task.
 
 `by` names further columns of both inputs, such as `run_date`, whose values are kept apart.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions import measures
+from reviewloom.functions.cleaning import MAX_STARS, MIN_STARS
 from reviewloom.functions.measures import mean_rating, percentage
 from reviewloom.marts.staging import JOINED_NAMES
 from reviewloom.operators.ranking import top_k
@@ -135,15 +136,19 @@ def seller_reviews_with_sums(totals: DataFrame, by: Sequence[str] = ()) -> DataF
 
 def rating_distribution(product_mart: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How the rows of `product_reviews` spread over the rounded mean ratings that occur."""
-    counts = (
-        product_mart.where(F.col("avg_rating").isNotNull())
-        .groupBy(*by, F.round("avg_rating").alias("rating"))
-        .agg(F.count("*").alias("number_of_products"))
+    scale = [float(stars) for stars in range(MIN_STARS, MAX_STARS + 1)]
+    buckets = [F.count_if(F.round("avg_rating") == stars) for stars in scale]
+    counted = product_mart.groupBy(*by).agg(
+        F.map_from_arrays(F.lit(scale), F.array(*buckets)).alias("buckets"),
+        F.count("avg_rating").alias("rated"),
     )
     products = F.col("number_of_products")
-    # The window sees one row per star, five at most.
-    all_products = F.sum(products).over(Window.partitionBy(*by))
-    return counts.withColumn("pct_of_products", percentage(products, all_products))
+    return (
+        counted.select(*by, "rated", F.explode("buckets").alias("rating", "number_of_products"))
+        .where(products > 0)
+        .withColumn("pct_of_products", percentage(products, F.col("rated")))
+        .drop("rated")
+    )
 
 
 def helpfulness_order() -> list[Column]:

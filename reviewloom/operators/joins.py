@@ -66,6 +66,11 @@ def repeated_join(
         yield lambda lookup: in_place.join(_repeated(lookup, hot, on), key, how).drop(_SALT)
 
 
+def has_hot_key(rows: DataFrame, on: Sequence[str]) -> bool:
+    """Whether a shuffle by these columns would be uneven. This counts the rows of each key."""
+    return _hot_keys(rows, on).count() > 0
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys that fill more than one slice, with their number of `_slices`.
 

@@ -5,21 +5,28 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewloom.operators.joins import salted_join
+from reviewloom.operators.joins import has_hot_key, salted_join
 
 
 def with_session(events: DataFrame, key: str, millis: str, gap: timedelta) -> DataFrame:
     """Number each key's sessions as `session`. A pause longer than `gap` starts a new one.
 
-    Time is cut into slots as long as the gap, so all events of a slot share a session. Only the
-    slots are sorted per key, and the calendar bounds their number however many events there are.
+    If any key is hot, time is first cut into slots as long as the gap, so that all events of a slot
+    share a session. Only the slots are then sorted per key, and the calendar bounds their number
+    however many events there are.
     """
     width = gap // timedelta(milliseconds=1)
+    if not has_hot_key(events, [key]):
+        return _number_spans(events, key, millis, millis, width)
     slotted = events.withColumn("_slot", F.floor(F.col(millis) / width))
     slots = slotted.groupBy(key, "_slot").agg(
         F.min(millis).alias("_first"), F.max(millis).alias("_last")
     )
-    in_time = Window.partitionBy(key).orderBy("_slot")
-    paused = slots.withColumn("_paused", F.col("_first") - F.lag("_last").over(in_time) > width)
-    sessions = paused.select(key, "_slot", F.count_if("_paused").over(in_time).alias("session"))
+    sessions = _number_spans(slots, key, "_first", "_last", width).drop("_first", "_last")
     return salted_join(slotted, sessions, [key, "_slot"]).drop("_slot")
+
+
+def _number_spans(spans: DataFrame, key: str, first: str, last: str, gap_millis: int) -> DataFrame:
+    in_time = Window.partitionBy(key).orderBy(first)
+    paused = spans.withColumn("_paused", F.col(first) - F.lag(last).over(in_time) > gap_millis)
+    return paused.withColumn("session", F.count_if("_paused").over(in_time)).drop("_paused")

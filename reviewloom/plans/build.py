@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,12 +54,8 @@ def build_marts(
     if unknown := set(names).difference(MARTS):
         raise ValueError(f"unknown marts {sorted(unknown)}; choose from {list(MARTS)}")
     views = publish_views(reviews, meta_data)
-    stored = _store_base_marts(views["stg_reviews"], views["stg_meta"], names, warehouse.store)
-    if _DISTRIBUTION in names:
-        product_mart = stored.get(_PRODUCT_REVIEWS) or warehouse.read(_PRODUCT_REVIEWS)
-        distribution = facts.rating_distribution(product_mart)
-        stored[_DISTRIBUTION] = warehouse.store(_DISTRIBUTION, distribution)
-    return stored
+    staged = views["stg_reviews"], views["stg_meta"]
+    return _store_marts(*staged, names, warehouse.store, warehouse.read)
 
 
 def backfill_marts(
@@ -77,9 +74,7 @@ def backfill_marts(
     by = ["run_date"]
     store = partial(warehouse.store_dates, run_dates=dates)
     staged = stage_reviews(reviews.where(chosen), *by), stage_products(meta_data.where(chosen), *by)
-    stored = _store_base_marts(*staged, MARTS, store, by)
-    distribution = facts.rating_distribution(stored[_PRODUCT_REVIEWS].where(chosen), by)
-    return {**stored, _DISTRIBUTION: store(_DISTRIBUTION, distribution)}
+    return _store_marts(*staged, MARTS, store, lambda name: warehouse.table(name).where(chosen), by)
 
 
 def control_totals(marts: Mapping[str, DataFrame]) -> DataFrame:
@@ -95,22 +90,35 @@ def control_totals(marts: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
-def _store_base_marts(
+def _store_marts(
     reviews: DataFrame,
     products: DataFrame,
     names: Collection[str],
     store: Callable[[str, DataFrame], DataFrame],
+    read: Callable[[str], DataFrame],
     by: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
-    """Store those of `names` that are built from the staged rows rather than another mart."""
-    folded = facts.listings(products, by)
-    marts = {}
-    if _TOP_REVIEWS in names:
-        marts[_TOP_REVIEWS] = facts.top_helpful_reviews(reviews, folded, by)
-    if summed := [name for name in _SUMS_OF_LISTING_TOTALS if name in names]:
+    """Store the named marts. The ranking and the sums each scan the reviews once, side by side."""
+    spark, folded = reviews.sparkSession, facts.listings(products, by)
+
+    def store_ranking() -> dict[str, DataFrame]:
+        if _TOP_REVIEWS not in names:
+            return {}
+        return {_TOP_REVIEWS: store(_TOP_REVIEWS, facts.top_helpful_reviews(reviews, folded, by))}
+
+    def store_sums() -> dict[str, DataFrame]:
+        summed = [name for name in _SUMS_OF_LISTING_TOTALS if name in names]
         totals = facts.listing_totals(reviews, folded, by)
         if len(summed) > 1:
             totals = materialize(totals)
-        marts.update({name: _SUMS_OF_LISTING_TOTALS[name](totals, by) for name in summed})
-    stored = run_concurrently(reviews.sparkSession, lambda name: store(name, marts[name]), marts)
-    return dict(zip(marts, stored))
+        marts = run_concurrently(
+            spark, lambda name: store(name, _SUMS_OF_LISTING_TOTALS[name](totals, by)), summed
+        )
+        stored = dict(zip(summed, marts))
+        if _DISTRIBUTION in names:
+            distribution = facts.rating_distribution(read(_PRODUCT_REVIEWS), by)
+            stored[_DISTRIBUTION] = store(_DISTRIBUTION, distribution)
+        return stored
+
+    ranking, sums = run_concurrently(spark, call, [store_ranking, store_sums])
+    return sums | ranking

@@ -5,6 +5,7 @@ The tables are external: nothing here rewrites or removes a data file.
 
 from collections.abc import Collection
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,16 @@ from pyspark.sql.types import StructType
 
 from reviewloom.sources import files, snapshots
 
+# Tables of one database are stored side by side, and each makes sure of the database first.
+_CREATING_DATABASE = Lock()
+
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create a database unless it exists."""
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_uri(spark, location)}"
-    )
+    with _CREATING_DATABASE:
+        spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_uri(spark, location)}"
+        )
 
 
 def register_snapshot_table(

@@ -31,14 +31,18 @@ class Warehouse:
         catalog.create_database(self.spark, self.database, self.root)
         location = files.absolute(self.spark, f"{self.root}/{name}")
         rows.write.saveAsTable(table, format="parquet", mode="overwrite", path=location)
-        return self.spark.table(table)
+        return self.table(name)
 
     def store_dates(self, name: str, rows: DataFrame, run_dates: Collection[date]) -> DataFrame:
         """Replace some dates of a table partitioned by `run_date`, and return all its dates."""
         table, location = f"{self.database}.{name}", f"{self.root}/{name}"
         snapshots.write_snapshots(rows, location, run_dates)
         catalog.register_snapshot_table(self.spark, table, location, rows.schema.toNullable())
-        return self.spark.table(table)
+        return self.table(name)
+
+    def table(self, name: str) -> DataFrame:
+        """A table as the session's catalog has it."""
+        return self.spark.table(f"{self.database}.{name}")
 
     def read(self, name: str) -> DataFrame:
         """A table that `store` wrote, also from a session whose catalog has not heard of it."""

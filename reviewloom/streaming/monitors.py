@@ -40,8 +40,9 @@ class RatingAlerts(StreamJob):
         records = valid_records(self._watch_lines(landing), staged_fields(REVIEWS, "timestamp_ms"))
         reviews = stage_reviews(records, review_time(F.col("timestamp_ms")).alias("reviewed_at"))
         rated, negative = F.col("rated_reviews"), F.col("negative_reviews")
+        # A review without a time falls in no window.
         windows = (
-            reviews.dropna(subset=["parent_asin", "rating", "reviewed_at"])
+            reviews.dropna(subset=["parent_asin", "rating"])
             .withColumn("window", F.window("reviewed_at", "28 days", "7 days", _THURSDAY_TO_MONDAY))
             .groupBy("parent_asin", "window")
             .agg(

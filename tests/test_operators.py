@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.text import title_words
 from reviewloom.operators import graphs, overlap, ranking
-from reviewloom.operators.joins import repeated_join, salted_join
+from reviewloom.operators.joins import has_hot_key, repeated_join, salted_join
 from reviewloom.operators.sessions import with_session
 from reviewloom.operators.similarity import similar_pairs
 from reviewloom.sources.scratch import materialize
@@ -214,9 +214,11 @@ def test_texts_from_one_template_do_not_all_meet(spark):
     assert similar_pairs(texts, "text", title_words, Fraction(4, 5)).isEmpty()
 
 
-def test_only_a_pause_longer_than_the_gap_starts_a_session(spark):
+@pytest.mark.parametrize("others", [1, 500], ids=["hot", "even"])
+def test_only_a_pause_longer_than_the_gap_starts_a_session(spark, others):
     times = {-1: 0, 0: 0, 1_000: 0, 2_000: 0, 3_001: 1, 3_999: 1, 4_000: 1, 9_000: 2}
-    events = [("a", time) for time in times] + [("b", 2_500)]
-    frame = spark.createDataFrame(events, "who string, at bigint")
-    expected = [("a", time, session) for time, session in times.items()] + [("b", 2_500, 0)]
+    expected = [("a", time, session) for time, session in times.items()] * 2
+    expected += [(f"b{n}", 2_500, 0) for n in range(others)]
+    frame = spark.createDataFrame([row[:2] for row in expected], "who string, at bigint")
+    assert has_hot_key(frame, ["who"]) == (others == 1)
     assert_rows(with_session(frame, "who", "at", timedelta(seconds=1)), expected)
