@@ -2,17 +2,22 @@
 
 A review moves from fit to fabric to delivery, but a clause keeps to one theme, and is too short
 for a model that fits a mix to every document. Themes are instead found as the groups of words that
-keep standing near each other (Yan et al., SDM 2013). Spark counts those word pairs in one pass,
-and only their matrix, whose size the vocabulary fixes, is factorised.
+keep standing near each other (Yan et al., SDM 2013). Spark counts all such pairs in one pass. The
+matrix of the commonest words, which has a fixed size, is factorised into themes, and every rarer
+word then joins the theme whose words it stands near.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewloom.functions.measures import totals
 from reviewloom.functions.text import words
 from reviewloom.operators.joins import salted_join
+from reviewloom.operators.overlap import both_ways
 from reviewloom.operators.sizing import use_all_cores
 from reviewloom.sources.literals import literal_table
 from reviewloom.sources.scratch import materialize
@@ -20,8 +25,8 @@ from reviewloom.sources.scratch import materialize
 THEME_WORDS_SCHEMA = "word string, topic int, topic_terms string, weight double"
 
 _CLAUSE_BREAK = r"<[^<>]*>|[.,;!?\n\x{3002}]+"
-_VOCABULARY_SIZE = 1_500
-_MIN_OCCURRENCES = 5
+_COMMON_WORDS = 1_500
+_MIN_PAIRS = 5
 _NEAR = 3
 # Two words are linked only by what exceeds this multiple of chance plus this many standard
 # deviations of it, so filler words link to nothing.
@@ -43,20 +48,18 @@ def clauses(reviews: DataFrame) -> DataFrame:
 def learn_themes(clause_words: DataFrame, themes: int = 10) -> DataFrame:
     """The model: each telling `word`, its `topic`, that topic's leading words, and its `weight`.
 
-    Topics are numbered from 1, strongest first. A word tells of a topic if most of its weight lies
-    there.
+    Topics are numbered from 1, strongest first. `weight` is the share of a word that belongs to its
+    topic, and the word is telling if that is more than a half.
     """
-    occurrences = clause_words.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = occurrences.where(F.col("count") >= _MIN_OCCURRENCES).orderBy(F.desc("count"), "word")
-    vocabulary = [row.word for row in common.limit(_VOCABULARY_SIZE).collect()]
-    weights = factorize(_pair_counts(clause_words, vocabulary), themes)
+    spark = clause_words.sparkSession
+    company = materialize(_near_pairs(clause_words)).select(both_ways("word", "other"), "count")
+    volumes = company.groupBy("word").agg(*totals("count")).where(F.col("count") >= _MIN_PAIRS)
+    common = [row.word for row in volumes.orderBy(F.desc("count"), "word").take(_COMMON_WORDS)]
+    numbered = F.broadcast(literal_table(spark, enumerate(common), "number int, word string"))
 
-    rows = []
-    for topic, column in enumerate(weights.T, start=1):
-        telling = [i for i in np.argsort(-column) if column[i] > weights[i].sum() / 2]
-        name = ", ".join(vocabulary[i] for i in telling[:_TERMS_PER_NAME])
-        rows += [(vocabulary[i], topic, name, float(column[i])) for i in telling]
-    return literal_table(clause_words.sparkSession, rows, THEME_WORDS_SCHEMA)
+    weights = factorize(_matrix(company, numbered, len(common)), themes)
+    leading = literal_table(spark, _telling_words(weights, common), THEME_WORDS_SCHEMA)
+    return leading.unionByName(_by_company(company.join(numbered, "word", "left_anti"), leading))
 
 
 def product_themes(clause_words: DataFrame, theme_words: DataFrame) -> DataFrame:
@@ -87,21 +90,46 @@ def factorize(pair_counts: np.ndarray, themes: int) -> np.ndarray:
     return weights[:, np.argsort(-np.square(weights).sum(axis=0), kind="stable")]
 
 
-def _pair_counts(clause_words: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How often each two words of the vocabulary stand within `_NEAR` places of each other."""
-    numbers = literal_table(clause_words.sparkSession, enumerate(vocabulary), "n int, word string")
-    numbered = F.broadcast(numbers)
-    placed = clause_words.select("words", F.posexplode("words").alias("place", "word"))
-    following = F.explode(F.slice("words", F.col("place") + 2, _NEAR)).alias("other")
-    pairs = (
-        placed.select("word", following)
-        .where(F.col("word") != F.col("other"))
-        .join(numbered.toDF("row", "word"), "word")
+def _near_pairs(clause_words: DataFrame) -> DataFrame:
+    """The `count` of each `first` word with each different `second` up to `_NEAR` places on."""
+    placed = clause_words.select("words", F.posexplode("words").alias("place", "first"))
+    following = F.explode(F.slice("words", F.col("place") + 2, _NEAR)).alias("second")
+    pairs = placed.select("first", following).where(F.col("first") != F.col("second"))
+    return pairs.groupBy("first", "second").count()
+
+
+def _matrix(company: DataFrame, numbered: DataFrame, size: int) -> np.ndarray:
+    """How often each two of the `size` numbered words stand near each other."""
+    cells = (
+        company.join(numbered.toDF("row", "word"), "word")
         .join(numbered.toDF("column", "other"), "other")
-        .groupBy("row", "column")
-        .count()
+        .select("row", "column", "count")
         .toArrow()
     )
-    counts = np.zeros((len(vocabulary), len(vocabulary)))
-    counts[pairs["row"].to_numpy(), pairs["column"].to_numpy()] = pairs["count"].to_numpy()
-    return counts + counts.T
+    rows, columns, counts = (column.to_numpy() for column in cells.columns)
+    matrix = np.zeros((size, size))
+    np.add.at(matrix, (rows, columns), counts)
+    return matrix
+
+
+def _telling_words(weights: np.ndarray, common: list[str]) -> Iterator[tuple]:
+    overall = weights.sum(axis=1)
+    for topic, column in enumerate(weights.T, start=1):
+        telling = [i for i in np.argsort(-column) if column[i] > overall[i] / 2]
+        name = ", ".join(common[i] for i in telling[:_TERMS_PER_NAME])
+        yield from ((common[i], topic, name, float(column[i] / overall[i])) for i in telling)
+
+
+def _by_company(company: DataFrame, leading: DataFrame) -> DataFrame:
+    """The words that stand mostly near the `leading` words of one topic."""
+    topics = F.broadcast(leading.select(F.col("word").alias("other"), "topic", "topic_terms"))
+    nearest = F.max(F.struct("count", "topic", "topic_terms"))
+    return (
+        company.join(topics, "other")
+        .groupBy("word", "topic", "topic_terms")
+        .agg(*totals("count"))
+        .groupBy("word")
+        .agg(nearest.alias("nearest"), (F.max("count") / F.sum("count")).alias("weight"))
+        .where((F.col("nearest.count") >= _MIN_PAIRS) & (F.col("weight") > 0.5))
+        .select("word", "nearest.topic", "nearest.topic_terms", "weight")
+    )

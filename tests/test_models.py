@@ -11,9 +11,10 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from reviewloom.marts.queries import current_products, current_reviews, current_tables
-from reviewloom.models import product_attributes, queries, review_scores, segments
+from reviewloom.models import product_attributes, queries, review_scores, segments, topics
 from reviewloom.models.forecast import fit_market, forecast_seller_volume
 from reviewloom.models.training import held_out_product, held_out_review
+from reviewloom.sources.warehouse import Warehouse
 from reviewloom.specs import expand
 from tests.builders import listing, millis, review, write_data_folder
 from tests.compare import assert_rows, run_sql, tuples
@@ -223,7 +224,9 @@ def test_held_out_months_change_no_forecast(spark, sample_dir):
     assert_same_predictions(*forecasts, "forecast_reviews")
 
 
-def test_planted_themes_are_found(spark, tmp_path):
+@pytest.mark.parametrize("common_words", [1_500, 61])
+def test_planted_themes_are_found(spark, tmp_path, monkeypatch, common_words):
+    monkeypatch.setattr(topics, "_COMMON_WORDS", common_words)
     random = Random(8)
     themes = {key: [f"{key}{letter}" for letter in "abcdef"] for key in "qrstuvwxyz"}
 
@@ -235,7 +238,11 @@ def test_planted_themes_are_found(spark, tmp_path):
         for key in themes
         for _ in range(60)
     ]
-    mixes = queries.review_topics(spark, write_data_folder(tmp_path, reviews)).toPandas()
+    data_dir = write_data_folder(tmp_path, reviews + [review("q", text="qa rare qb")] * 3)
+    warehouse = Warehouse.scratch(spark)
+    mixes = queries.review_topics(spark, data_dir, warehouse).toPandas()
+    topic_of = dict(tuples(warehouse.table("theme_words").select("word", "topic")))
+    assert topic_of["rare"] == topic_of["qa"]
     np.testing.assert_allclose(mixes.groupby("parent_asin").share.sum(), [1] * len(themes))
     for _, main in mixes.loc[mixes.groupby("parent_asin").share.idxmax()].iterrows():
         assert set(main.topic_terms.split(", ")) <= set(themes[main.parent_asin])
