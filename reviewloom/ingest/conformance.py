@@ -46,10 +46,9 @@ def check_records(documents: DataFrame, declared: StructType) -> DataFrame:
 
 
 def store_checked(checked: DataFrame, folder: str) -> DataFrame:
-    """Replace `folder/status=conforming` and `folder/status=quarantined`; return them as stored."""
+    """Write `status=conforming` and `status=quarantined` to a new folder and read them back."""
     spark = checked.sparkSession
-    writer = checked.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("status").parquet(folder)
+    checked.write.partitionBy("status").parquet(folder)
     for status in ("conforming", "quarantined"):
         files.make_folder(spark, f"{folder}/status={status}")
     return spark.read.schema(checked.schema).parquet(folder)

@@ -99,6 +99,7 @@ def read_json_declared(
     """Store the conforming and the mistyped records apart, and count how each field conforms.
 
     `declared` maps feed names to schemas; by default these hold the fields that staging reads.
+    An earlier result in `output_root` is never replaced.
     """
     root = output_root or new_folder(spark, "checked")
 

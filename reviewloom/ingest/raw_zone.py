@@ -32,6 +32,7 @@ class RawZone:
             F.coalesce("document", F.to_json(F.struct(*REJECT_COLUMNS))).alias("value"),
         )
         folder = f"{self.root}/{feed.name}"
+        files.require_own_folder(self.spark, folder, "status=*")
         writer = output.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy("status").text(folder)
         for status in _STATUSES:

@@ -4,6 +4,7 @@ They go through Hadoop, so they work on every store that the session can read.
 """
 
 import re
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,16 @@ def any_data_file(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
+def require_own_folder(spark: SparkSession, folder: str, own_name: str) -> None:
+    """Fail if a folder that is about to be replaced is evidently in use for something else.
+
+    One entry is looked at; it must match the glob pattern `own_name`.
+    """
+    entry = any_data_file(spark, folder) if exists(spark, folder) else None
+    if entry and not fnmatchcase(entry.rpartition("/")[2], own_name):
+        raise FileExistsError(f"will not replace {folder}: this job did not write {entry}")
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, path = resolve(spark, location)

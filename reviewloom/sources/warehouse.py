@@ -1,5 +1,6 @@
 """The warehouse: reporting tables stored in one folder and named in one database."""
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewloom.sources import catalog, files, snapshots
 from reviewloom.sources.scratch import new_folder
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -30,7 +33,9 @@ class Warehouse:
         table = f"{self.database}.{name}"
         catalog.create_database(self.spark, self.database, self.root)
         location = files.absolute(self.spark, f"{self.root}/{name}")
+        files.require_own_folder(self.spark, location, "part-*.parquet")
         rows.write.saveAsTable(table, format="parquet", mode="overwrite", path=location)
+        logger.info("stored %s in %s", table, location)
         return self.table(name)
 
     def store_dates(self, name: str, rows: DataFrame, run_dates: Collection[date]) -> DataFrame:

@@ -17,6 +17,7 @@ from reviewloom.ingest.records import valid_records
 from reviewloom.plans.queries import DELIVERY_DATE, jsonl_to_parquet_meta, jsonl_to_parquet_reviews
 from reviewloom.sources.datasets import read_feed_lines
 from reviewloom.sources.feeds import REVIEWS, read_lines
+from reviewloom.sources.warehouse import Warehouse
 from tests import brute_force as plain
 from tests.builders import write_data_folder, write_gzip
 from tests.compare import assert_rows, tuples
@@ -98,6 +99,15 @@ def test_raw_zone_holds_only_the_latest_delivery(spark, tmp_path):
     assert_rows(zone.summary(REVIEWS), [("valid", 1, 9)])
 
 
+def test_a_delivery_is_never_mistaken_for_earlier_output(spark, tmp_path):
+    lines = read_lines(spark, write_gzip(tmp_path / "reviews" / "part-0.jsonl.gz", ["{}"]))
+    with pytest.raises(FileExistsError):
+        RawZone(spark, str(tmp_path)).write(REVIEWS, lines)
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, str(tmp_path), "misplaced").store("reviews", spark.range(1))
+    assert_rows(lines, [("part-0.jsonl.gz", "{}")])
+
+
 def test_half_a_surrogate_pair_fails_no_job(spark, tmp_path):
     half = "\\" + "ud83d"
     line = f'{{"{half}": 1, "details": {{"a": "{half}"}}}}'
@@ -202,10 +212,10 @@ def test_conforming_and_mistyped_records_are_stored_apart(spark, tmp_path):
         spark.createDataFrame([(text,) for text in texts], "document string"),
         StructType.fromDDL("n bigint, x double"),
     )
-    conformance.store_checked(checked, str(tmp_path))
-    conforming = spark.read.parquet(f"{tmp_path}/status=conforming")
+    conformance.store_checked(checked, f"{tmp_path}/out")
+    conforming = spark.read.parquet(f"{tmp_path}/out/status=conforming")
     assert_rows(conforming.select("n", "x"), [(1, 2.0), (None, None)])
-    quarantined = spark.read.parquet(f"{tmp_path}/status=quarantined").select("record")
+    quarantined = spark.read.parquet(f"{tmp_path}/out/status=quarantined").select("record")
     assert {json.loads(text)["n"] for (text,) in tuples(quarantined)} == {"1", 2**63}
 
 
