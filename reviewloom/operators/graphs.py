@@ -20,7 +20,14 @@ from reviewloom.sources.scratch import materialize, materialize_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` that has an edge, its `component` (named by its least node) and that `size`.
+    """Each `node` that has an edge, its `component` (named by its least node) and that `size`."""
+    roots = component_roots(edges)
+    named = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return salted_join(roots, named, ["root"]).drop("root")
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Each `node` that has an edge, and the `root`: one node that stands for its whole component.
 
     The graph is contracted until no edge is left. In each step every task finds the components of
     its own share of the edges, and a node merges into the node of least hash that any task connects
@@ -38,10 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     roots = merges.pop()
     for earlier in reversed(merges):
         roots = materialize(_follow(earlier, "target", roots))
-    named = roots.groupBy("target").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return salted_join(roots, named, ["target"]).drop("target")
+    return roots.select("node", F.col("target").alias("root"))
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
