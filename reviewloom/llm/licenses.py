@@ -8,7 +8,7 @@ mention inside a sentence is no licence at all.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewloom.llm.license_catalog import EQUIVALENT_SPELLINGS, known_licenses
@@ -33,8 +33,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     usual notices. A text that is known under several names gets a row for each. Up to
     `MAX_BROADCAST_DIGESTS` are broadcast; with more, the corpus's digests are shuffled.
 
-    Documents without a match, such as null and empty texts, have no row. Rows that share an id,
-    null included, are reported together. Other columns are ignored.
+    The parts of a text that is a licence as a whole are not reported. Documents without a match,
+    such as null and empty texts, have no row. Rows that share an id, null included, are reported
+    together. Other columns are ignored.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
     canonical = _canonical(F.col("text"), _spellings_used_by(known))
@@ -48,8 +49,12 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     found = _units(docs.select("doc_id", canonical.alias("text"))).join(digests, "digest")
     widest = found.groupBy("doc_id", "license").agg(F.min(F.struct("rank", "digest")).alias("unit"))
-    scope = F.get(F.lit(list(_SCOPES)), F.col("unit.rank"))
-    return widest.select("doc_id", "license", scope.alias("scope"), "unit.digest")
+    rank = F.col("unit.rank")
+    return (
+        widest.withColumn("is_license", F.bool_or(rank == 0).over(Window.partitionBy("doc_id")))
+        .where((rank == 0) | ~F.col("is_license"))
+        .select("doc_id", "license", F.lit(list(_SCOPES))[rank].alias("scope"), "unit.digest")
+    )
 
 
 def _canonical(text: Column, spellings: dict[str, str]) -> Column:

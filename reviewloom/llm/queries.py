@@ -73,14 +73,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Each document's word pieces, by the file `vocabulary` or one in the folder $TOKENIZER_DIR."""
-    if vocabulary is None and "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"give a vocabulary, or set TOKENIZER_DIR to where {VOCABULARY_FILE} is")
-    pieces = read_vocabulary(vocabulary or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    """How many word pieces each document has under the file `vocabulary`."""
+    pieces = read_vocabulary(vocabulary or default_vocabulary())
     counted = count_tokens(read_documents(spark, data_dir), pieces)
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
 
 
+def default_vocabulary() -> Path:
+    """A vocabulary for many languages, in the folder that the variable TOKENIZER_DIR names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"give a vocabulary, or set TOKENIZER_DIR to where {VOCABULARY_FILE} is")
+    return Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+
+
 def standard_mixture(docs: DataFrame) -> mixing.Mixture:
     """As many words as the corpus has, from sources that take `SOURCE_WEIGHTS` in turn."""
     return mixing.Mixture(mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
