@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.llm.arrays import runs_as_lists
 from reviewloom.llm.corpus import document_key, keyed_rows
-from reviewloom.llm.simhash import MAX_WINDOW, HammingIndex, Votes
+from reviewloom.llm.simhash import MAX_WINDOW, HammingIndex, fingerprints_at, sliding_fingerprints
 from reviewloom.llm.tasks import Columns, declaration, map_slices, text_function
 from reviewloom.llm.words import SHINGLE_WORDS, Words, bare_words
 from reviewloom.operators.ranking import running_totals
@@ -38,7 +38,7 @@ SHARD_BYTES = 64 * 2**20
 
 _INDEX_BYTES_PER_ITEM = 8_000
 _BYTES_PER_SHINGLE = 16
-_WORDS_AT_ONCE = 2**14
+_WORDS_AT_ONCE = 2**15
 
 
 def find_benchmark_passages(
@@ -138,7 +138,7 @@ def _describe_items(texts: pa.Array) -> Columns:
         words.counts,
         sizes,
         runs_as_lists(offsets, threes),
-        runs_as_lists(Votes(words).at(starts, np.repeat(sizes, 3)), threes),
+        runs_as_lists(fingerprints_at(words, starts, np.repeat(sizes, 3)), threes),
         runs_as_lists(*words.shingles(SHINGLE_WORDS)),
     ]
 
@@ -184,13 +184,14 @@ def _candidates(shard: _Shard, words: Words) -> Iterator[tuple[int, int, int]]:
     """A document, an item and the word where it would start, for each window within the radius."""
     starts, counts = words.bounds[:-1], words.counts
     for begin in range(0, len(words.hashes) if shard.windows else 0, _WORDS_AT_ONCE):
-        votes = Votes(words.part(slice(begin, begin + _WORDS_AT_ONCE + max(shard.windows))))
+        stretch = words.part(slice(begin, begin + _WORDS_AT_ONCE + max(shard.windows)))
+        by_size = sliding_fingerprints(stretch, shard.windows)
         here = (begin <= starts) & (starts < begin + _WORDS_AT_ONCE)
         for size, (index, items, offsets) in shard.windows.items():
-            sliding = votes.sliding(size)[:_WORDS_AT_ONCE]
+            sliding = by_size[size][:_WORDS_AT_ONCE]
             # A text that is somewhat shorter than the window is a window by itself.
             short = np.flatnonzero(here & (size // 2 < counts) & (counts < size))
-            whole = votes.at(starts[short] - begin, counts[short])
+            whole = fingerprints_at(words, starts[short], counts[short])
             query, entry = HammingIndex(*index).search(np.concatenate([sliding, whole]))
             if query.size:
                 at = np.concatenate([begin + np.arange(len(sliding)), starts[short]])[query]

@@ -1,47 +1,44 @@
 """64-bit SimHash of word windows (Charikar, STOC 2002), and an exact search by Hamming distance."""
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 import numpy as np
 
-from reviewloom.llm.arrays import prefix_sums, ranges
+from reviewloom.llm.arrays import prefix_sums
 from reviewloom.llm.words import Words
 
 # A word weighs its length up to this, so that short and frequent words don't make windows alike.
 _MAX_WEIGHT = 8
-MAX_WINDOW = (2**16 - 1) // (2 * _MAX_WEIGHT)
+# The votes of this many words fit 16 bits, and those of the fewer fit a processor's cache.
+_WORDS_PER_TALLY = (2**15 - 1) // _MAX_WEIGHT
+_WINDOWS_PER_TALLY = 2_047
+MAX_WINDOW = _WORDS_PER_TALLY - _WINDOWS_PER_TALLY
 
-# For each weight and each byte of a hash, what its eight bits add to their counters.
+# For each weight and each byte of a hash, the votes of its eight bits, raised to be positive.
 _SIGNS = 2 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(int) - 1
 _BYTE_VOTES = np.vstack([_MAX_WEIGHT + w * _SIGNS for w in range(_MAX_WEIGHT + 1)]).astype("u2")
+_EVERY_COUNTER = 0x0001_0001_0001_0001
 
 _BLOCKS = 4
 _BLOCK_VALUES = 2**16
 
 
-class Votes:
-    """The running votes of some words on each bit. A window's are the difference of two rows.
+def sliding_fingerprints(words: Words, sizes: Collection[int]) -> dict[int, np.ndarray]:
+    """For each size up to `MAX_WINDOW`, the fingerprint of every window of it, by its start."""
+    parts = {size: [] for size in sizes}
+    for start in range(0, len(words.hashes) + 1, _WINDOWS_PER_TALLY):
+        tally = _tally(words.part(slice(start, start + _WINDOWS_PER_TALLY + max(sizes))))
+        for size, found in parts.items():
+            after = tally[size : size + _WINDOWS_PER_TALLY]
+            found.append(np.packbits(after > tally[: len(after)]))
+    return {size: np.concatenate(found).view(np.uint64) for size, found in parts.items()}
 
-    A word adds `_MAX_WEIGHT` plus or minus its weight to each of 64 counters. Four counters share
-    a machine word; they overflow into each other, but a difference over `MAX_WINDOW` words or
-    fewer is exact all the same.
-    """
-
-    def __init__(self, words: Words):
-        weights = np.minimum(words.byte_lengths, _MAX_WEIGHT)
-        votes = _BYTE_VOTES.take(words.hashes.view(np.uint8) + np.repeat(weights * 256, 8), axis=0)
-        self._sums = np.zeros((len(weights) + 1, 16), np.uint64)
-        np.cumsum(votes.view(np.uint64).reshape(-1, 16), axis=0, out=self._sums[1:])
 
-    def sliding(self, size: int) -> np.ndarray:
-        """The fingerprint of every window of `size` words, by its start."""
-        counters = (self._sums[size:] - self._sums[:-size]).view(np.uint16)
-        return np.packbits(counters > _MAX_WEIGHT * size).view(np.uint64)
-
-    def at(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The fingerprints of the given windows."""
-        counters = (self._sums[starts + sizes] - self._sums[starts]).view(np.uint16)
-        return np.packbits(counters > _MAX_WEIGHT * sizes[:, None]).view(np.uint64)
+def fingerprints_at(words: Words, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The fingerprints of a few given windows."""
+    tallies = (_tally(words.part(slice(start, start + size))) for start, size in zip(starts, sizes))
+    return np.packbits(np.array([tally[-1] > tally[0] for tally in tallies], bool)).view(np.uint64)
 
 
 class HammingIndex(NamedTuple):
@@ -54,8 +51,8 @@ class HammingIndex(NamedTuple):
 
     fingerprints: np.ndarray
     radius: int
-    # For each block, the bounds of every value's run in the list, and the list.
-    tables: list[tuple[np.ndarray, np.ndarray]]
+    # For each block: which values have entries, the bounds of their runs in the list, and the list.
+    tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
     @classmethod
     def build(cls, fingerprints: np.ndarray, radius: int) -> "HammingIndex":
@@ -65,9 +62,9 @@ class HammingIndex(NamedTuple):
         tables = []
         for block in _blocks(fingerprints):
             listed_under = (block[:, None] ^ flips).ravel()
-            bounds = prefix_sums(np.bincount(listed_under, minlength=_BLOCK_VALUES))
+            counts = np.bincount(listed_under, minlength=_BLOCK_VALUES)
             entries = np.argsort(listed_under, kind="stable") // len(flips)
-            tables.append((bounds.astype(np.int32), entries.astype(np.int32)))
+            tables.append((counts > 0, prefix_sums(counts).astype("i4"), entries.astype("i4")))
         return cls(fingerprints, radius, tables)
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,18 +72,37 @@ class HammingIndex(NamedTuple):
 
         A pair comes once for each block that finds it.
         """
-        found = []
-        for block, (bounds, entries) in zip(_blocks(queries), self.tables):
-            values = block.astype(np.intp)
-            starts = bounds.take(values)
-            counts = bounds[1:].take(values) - starts
-            occupied = np.flatnonzero(counts > 0)
-            counts = counts[occupied]
-            query, entry = np.repeat(occupied, counts), entries[ranges(starts[occupied], counts)]
-            near = np.bitwise_count(queries[query] ^ self.fingerprints.take(entry)) <= self.radius
-            found.append([query[near], entry[near]])
+        found = [np.zeros((2, 0), int)]
+        for values, (is_listed, bounds, entries) in zip(_blocks(queries), self.tables):
+            query = np.flatnonzero(_at(is_listed, values))
+            value = values[query].astype(np.intp)
+            place, stop = _at(bounds, value), _at(bounds[1:], value)
+            while query.size:
+                entry = _at(entries, place)
+                distance = np.bitwise_count(_at(queries, query) ^ _at(self.fingerprints, entry))
+                if (near := np.flatnonzero(distance <= self.radius)).size:
+                    found.append([query[near], entry[near]])
+                place += 1
+                more = np.flatnonzero(place < stop)
+                query, place, stop = query[more], place[more], stop[more]
         return tuple(np.concatenate(found, axis=1))
 
 
+def _tally(words: Words) -> np.ndarray:
+    """The running votes on each bit, from the middle of 16 bits. Four are summed as one number."""
+    rows = np.repeat(np.minimum(words.byte_lengths, _MAX_WEIGHT) * 256, 8)
+    rows += words.hashes.view(np.uint8)
+    steps = np.empty((len(words.hashes) + 1, 16), np.uint64)
+    steps[0] = 2**15 * _EVERY_COUNTER
+    _BYTE_VOTES.take(rows, axis=0, out=steps[1:].view(np.uint16).reshape(-1, 8), mode="clip")
+    steps[1:] -= _MAX_WEIGHT * _EVERY_COUNTER
+    return np.cumsum(steps, axis=0, out=steps).view(np.uint16)
+
+
+def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Plain indexing, without the cost of checking the bounds."""
+    return table.take(places, mode="clip")
+
+
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T

@@ -9,7 +9,7 @@ import pytest
 from reviewloom.llm import queries
 from reviewloom.llm.corpus import read_benchmark, read_documents
 from reviewloom.llm.decontamination import find_benchmark_passages
-from reviewloom.llm.simhash import MAX_WINDOW, HammingIndex, Votes
+from reviewloom.llm.simhash import MAX_WINDOW, HammingIndex, sliding_fingerprints
 from reviewloom.llm.words import bare_words
 from reviewloom.sources.literals import literal_table
 from tests.compare import assert_rows, records, tuples
@@ -45,7 +45,7 @@ def test_sliding_fingerprints_are_the_weighted_majority_of_each_bit(size):
     signs = 2 * np.unpackbits(text.hashes.view(np.uint8)).reshape(-1, 64).astype(int) - 1
     sums = np.cumsum(np.vstack([[0] * 64, signs * np.minimum(text.byte_lengths, 8)[:, None]]), 0)
     expected = np.packbits(sums[size:] > sums[:-size]).view(np.uint64)
-    assert np.array_equal(Votes(text).sliding(size), expected)
+    assert np.array_equal(sliding_fingerprints(text, [size])[size], expected)
 
 
 def test_worked_example_with_odd_rows_in_several_shards(spark, without_broadcast):
