@@ -15,7 +15,6 @@ from reviewloom.functions.times import months_apart, utc_day
 from reviewloom.sources.scratch import materialize
 
 HORIZON_MONTHS = 3
-_MARKET_MONTHS = 48
 # Each month counts this much of the next one: towards the market's curve, and towards a share.
 _MARKET_DECAY = 0.8
 _SHARE_DECAY = 0.7
@@ -34,11 +33,12 @@ def forecast_seller_volume(
     """
     volumes = materialize(_monthly_volumes(products, reviews))
     month, count = F.col("month"), F.col("count")
-    is_recent = month.between(-_MARKET_MONTHS, -1)
-    market = fit_market(dict(volumes.where(is_recent).groupBy(month).agg(F.sum(count)).collect()))
+    is_past = month < 0
+    # Review times lie within a century, so there are 1,200 months at most.
+    market = fit_market(dict(volumes.where(is_past).groupBy(month).agg(F.sum(count)).collect()))
 
     market_level = sum(market[past] * _SHARE_DECAY**-past for past in market if past < 0) or 1.0
-    share = total(F.when(is_recent, count * F.pow(_SHARE_DECAY, -month))) / market_level
+    share = total(F.when(is_past, count * F.pow(_SHARE_DECAY, -month))) / market_level
     forecasts = [
         F.struct(
             F.add_months("origin", ahead).alias("forecast_month"),
@@ -48,7 +48,7 @@ def forecast_seller_volume(
         for ahead in range(HORIZON_MONTHS)
     ]
     sellers = volumes.groupBy("seller", "origin").agg(
-        total(F.when(month < 0, count)).alias("history"), F.array(*forecasts).alias("forecasts")
+        total(F.when(is_past, count)).alias("history"), F.array(*forecasts).alias("forecasts")
     )
     return sellers.where(F.col("history") >= min_reviews).select("seller", F.inline("forecasts"))
 
@@ -71,8 +71,13 @@ def fit_market(volumes: Mapping[int, int]) -> dict[int, float]:
         weighted = past.T * expected * _MARKET_DECAY ** -months[is_past]
         targets = np.log(expected) + counts / expected - 1
         effects = np.linalg.solve(weighted @ past + np.diag(_PENALTIES), weighted @ targets)
-        expected = np.maximum(np.exp(past @ effects), 1e-9)
-    return dict(zip(months.tolist(), np.exp(design @ effects).tolist()))
+        expected = _volumes(past @ effects)
+    return dict(zip(months.tolist(), _volumes(design @ effects).tolist()))
+
+
+def _volumes(logarithms: np.ndarray) -> np.ndarray:
+    """The curve may stray far in months too old to weigh on it, and must not overflow there."""
+    return np.exp(np.clip(logarithms, -20, 30))
 
 
 def _monthly_volumes(products: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -1,54 +1,53 @@
-"""Item-based recommendations from association rules (Mobasher et al., WIDM 2001).
+"""Recommendations by matrix factorisation of implicit feedback (Hu, Koren and Volinsky, ICDM 2008).
 
-Two products are related when accounts review them in close succession, and a rule leads from a
-product to every other that makes up a given share of its company. Looking at succession, rather
-than at all pairs of a history, keeps the work linear in the number of reviews.
+Accounts and products get vectors from whole histories, in time that is linear in the reviews. An
+account is not scored against every product: each direction of the vectors is a taste with its own
+list of leading products, and the lists of the account's strongest tastes are its candidates.
 """
 
-from math import ceil
-
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.functions.measures import ratio
 from reviewloom.operators.joins import salted_join
-from reviewloom.operators.overlap import both_ways
 from reviewloom.operators.ranking import running_totals, top_k
-from reviewloom.sources.scratch import materialize
+from reviewloom.operators.sizing import shuffle_partitions
+from reviewloom.sources.scratch import materialize, materialize_and_measure
 
 MIN_PRODUCTS = 5
-# Two products of a history keep each other company if they are at most this many places apart.
-_REACH = 3
-# Added to a product's audience, so that a coincidence between rare products counts for little.
-_SHRINKAGE = 20
+_RANK = 32
+_FITTING = {"maxIter": 8, "implicitPrefs": True, "alpha": 40, "regParam": 15, "seed": 1}
+_TASTES_PER_ACCOUNT = 4
+_PRODUCTS_PER_TASTE = 50
 
 
-def recommend(reviews: DataFrame, k: int = 10, min_confidence: float = 0.01) -> DataFrame:
+def recommend(reviews: DataFrame, k: int = 10) -> DataFrame:
     """The `k` best-scoring new products for each account that has reviewed `MIN_PRODUCTS`.
 
-    A score adds up all rules of `min_confidence` that lead to the product from the account's own.
-    Products that no rule leads to follow by popularity, with negative scores. The account's latest
+    The most popular products are candidates too, so every list is full. The account's latest
     product is held out of training, so the lists can be judged by how often they find it.
     """
-    histories = materialize(_histories(reviews))
+    histories, counted = materialize_and_measure(_histories(reviews), lists=F.count_if("held_out"))
     training = histories.where(~F.col("held_out"))
     active = histories.where(F.col("is_active"))
-    audiences = materialize(_audiences(training))
-
-    own = active.where(~F.col("held_out")).select("user_id", "parent_asin")
-    rules = materialize(_rules(training, audiences, min_confidence))
-    related = salted_join(own, rules, ["parent_asin"]).select(
-        "user_id", F.col("companion").alias("parent_asin"), "affinity"
+    if not counted["lists"]:
+        nothing = active.withColumns({"position": F.lit(1), "score": F.lit(0.0)})
+        return nothing.select("user_id", "position", "parent_asin", "score")
+
+    products = _numbered(training, "parent_asin")
+    account_vectors, product_vectors = _fit(training, _numbered(training, "user_id"), products)
+    account_vectors = account_vectors.join(active.where("held_out"), "user_id", "semi")
+    candidates = (
+        _by_taste(account_vectors, product_vectors)
+        .union(_popular(active, products, k))
+        .distinct()
+        .join(training, ["user_id", "parent_asin"], "anti")
     )
+    terms = (f"double(own[{n}]) * offered[{n}]" for n in range(_RANK))
     scored = (
-        related.unionByName(_popular(active, audiences, k), allowMissingColumns=True)
-        .unionByName(own.withColumn("is_own", F.lit(True)), allowMissingColumns=True)
-        .groupBy("user_id", "parent_asin")
-        .agg(
-            F.coalesce(F.sum("affinity"), -F.min("rank")).alias("score"),
-            F.count("is_own").alias("owned"),
-        )
-        .where(F.col("owned") == 0)
+        candidates.join(account_vectors.toDF("user_id", "own"), "user_id")
+        .join(product_vectors.toDF("parent_asin", "offered"), "parent_asin")
+        .select("user_id", "parent_asin", F.round(F.expr(" + ".join(terms)), 6).alias("score"))
     )
     best = top_k(scored, ["user_id"], [F.desc("score"), "parent_asin"], k)
     return best.select("user_id", "position", "parent_asin", "score")
@@ -68,58 +67,53 @@ def _histories(reviews: DataFrame) -> DataFrame:
         "user_id",
         "parent_asin",
         step.alias("step"),
-        (products - is_active.cast("int")).alias("training_steps"),
         is_active.alias("is_active"),
         (is_active & (step == products)).alias("held_out"),
     )
 
 
-def _audiences(training: DataFrame) -> DataFrame:
-    """Each product's `audience`, and the weight of all its `company`."""
-    step, reach = F.col("step"), F.lit(_REACH)
-    companions = F.least(step - 1, reach) + F.least(F.col("training_steps") - step, reach)
-    return training.groupBy("parent_asin").agg(
-        F.count("*").alias("audience"), F.sum(companions * _pair_weight()).alias("company")
-    )
+def _numbered(training: DataFrame, key: str) -> DataFrame:
+    """Each key with its `number`, from 1 for the one with most pairs."""
+    counts = training.groupBy(key).count()
+    ranked = running_totals(counts, [], [F.desc("count"), key], {"rank": F.lit(1)})
+    return materialize(ranked.select(key, F.col("rank_so_far").cast("int").alias("number")))
 
 
-def _rules(training: DataFrame, audiences: DataFrame, min_confidence: float) -> DataFrame:
-    """Each product's `companion`s that reach `min_confidence`, with the `affinity` to them."""
-    # A step's successors within reach lie in its own stretch of the history or in the next.
-    stretch = F.floor(F.col("step") / _REACH)
-    earlier = training.select(
-        "user_id",
-        F.explode(F.array(stretch, stretch + 1)).alias("stretch"),
-        F.col("step").alias("first_step"),
-        F.col("parent_asin").alias("first"),
-    )
-    later = training.withColumn("stretch", stretch).withColumnRenamed("parent_asin", "second")
-    together = (
-        earlier.join(later, ["user_id", "stretch"])
-        .where((F.col("step") - F.col("first_step")).between(1, _REACH))
-        .select(both_ways("parent_asin", "companion"), _pair_weight().alias("weight"))
-        .groupBy("parent_asin", "companion")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    # Shares add up to 1, so no rule lies beyond this place, even for a best seller.
-    leading = top_k(together, ["parent_asin"], [F.desc("weight")], ceil(1 / min_confidence))
-    affinity = F.col("weight") / (F.col("audience") + _SHRINKAGE)
-    return (
-        leading.join(audiences, "parent_asin")
-        .where(F.col("weight") >= min_confidence * F.col("company"))
-        .select("parent_asin", "companion", affinity.alias("affinity"))
+def _fit(training: DataFrame, accounts: DataFrame, products: DataFrame) -> list[DataFrame]:
+    """The `features` of each account, and those of each product."""
+    pairs = materialize(
+        training.join(accounts.toDF("user_id", "user"), "user_id")
+        .join(products.toDF("parent_asin", "item"), "parent_asin")
+        .select("user", "item", F.lit(1.0).alias("rating"))
     )
+    blocks = shuffle_partitions(training.sparkSession)
+    model = ALS(rank=_RANK, numUserBlocks=blocks, numItemBlocks=blocks, **_FITTING).fit(pairs)
+    return [
+        materialize(keys.join(factors.toDF("number", "features"), "number").drop("number"))
+        for keys, factors in ((accounts, model.userFactors), (products, model.itemFactors))
+    ]
+
+
+def _by_taste(account_vectors: DataFrame, product_vectors: DataFrame) -> DataFrame:
+    """The leading products of each account's strongest tastes."""
+    offered = product_vectors.select("parent_asin", F.inline(_tastes()))
+    leading = top_k(offered, ["taste"], [F.desc("strength"), "parent_asin"], _PRODUCTS_PER_TASTE)
+    strongest = F.slice(F.sort_array(_tastes(), asc=False), 1, _TASTES_PER_ACCOUNT)
+    wanted = account_vectors.select("user_id", F.explode(strongest["taste"]).alias("taste"))
+    # There are two tastes per dimension, so the lists have a fixed size.
+    return wanted.join(F.broadcast(leading), "taste").select("user_id", "parent_asin")
+
 
+def _tastes() -> Column:
+    def taste(value: Column, dimension: Column) -> Column:
+        number = 2 * dimension + (value > 0).cast("int")
+        return F.struct(F.abs(value).alias("strength"), number.alias("taste"))
 
-def _pair_weight() -> Column:
-    """A long history says less about any one of its pairs."""
-    return ratio(F.lit(1), F.sqrt(F.least(F.col("training_steps") - 1, F.lit(2 * _REACH))))
+    return F.transform("features", taste)
 
 
-def _popular(active: DataFrame, audiences: DataFrame, k: int) -> DataFrame:
+def _popular(active: DataFrame, products: DataFrame, k: int) -> DataFrame:
     """For an account with n training products the n + `k` most popular, of which `k` are new."""
-    ranked = running_totals(audiences, [], [F.desc("audience"), "parent_asin"], {"rank": F.lit(1)})
     further = F.when(F.col("held_out"), k - 1).otherwise(0)
-    ranks = F.explode(F.sequence("step", F.col("step") + further)).alias("rank")
-    by_rank = ranked.select(F.col("rank_so_far").alias("rank"), "parent_asin")
-    return salted_join(active.select("user_id", ranks), by_rank, ["rank"])
+    numbers = F.explode(F.sequence("step", F.col("step") + further)).alias("number")
+    return salted_join(active.select("user_id", numbers), products, ["number"]).drop("number")

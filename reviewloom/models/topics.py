@@ -1,38 +1,27 @@
 """The themes that reviews talk about, and each product's mix of them.
 
 A review moves from fit to fabric to delivery, but a clause keeps to one theme, and is too short
-for a model that fits a mix to every document. Themes are instead found as the groups of words that
-keep standing near each other (Yan et al., SDM 2013). Spark counts all such pairs in one pass. The
-matrix of the commonest words, which has a fixed size, is factorised into themes, and every rarer
-word then joins the theme whose words it stands near.
+for a model that fits a mix to every document. Themes are instead the communities of the graph in
+which words are tied by the clauses that they share. Every word takes part, however rare, and the
+data decide how many themes there are.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewloom.functions.measures import totals
+from reviewloom.functions.measures import ratio
 from reviewloom.functions.text import words
+from reviewloom.operators.communities import communities
 from reviewloom.operators.joins import salted_join
 from reviewloom.operators.overlap import both_ways
+from reviewloom.operators.ranking import running_totals, top_k
 from reviewloom.operators.sizing import use_all_cores
-from reviewloom.sources.literals import literal_table
 from reviewloom.sources.scratch import materialize
 
-THEME_WORDS_SCHEMA = "word string, topic int, topic_terms string, weight double"
-
+# A clause ends at markup or punctuation, and in text that has neither, after this many words.
 _CLAUSE_BREAK = r"<[^<>]*>|[.,;!?\n\x{3002}]+"
-_COMMON_WORDS = 1_500
-_MIN_PAIRS = 5
-_NEAR = 3
-# Two words are linked only by what exceeds this multiple of chance plus this many standard
-# deviations of it, so filler words link to nothing.
-_MIN_LIFT = 1.5
-_MIN_DEVIATIONS = 2
-_ITERATIONS = 300
+_CLAUSE_WORDS = 30
 _TERMS_PER_NAME = 6
 
 
@@ -40,96 +29,54 @@ def clauses(reviews: DataFrame) -> DataFrame:
     """The `words` of each clause of each text, without stop words, and its `parent_asin`."""
     texts = use_all_cores(reviews.select("parent_asin", "text").dropna())
     split = texts.select("parent_asin", F.explode(F.split("text", _CLAUSE_BREAK)).alias("clause"))
-    remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
-    worded = remover.transform(split.withColumn("all_words", words("clause")))
-    return materialize(worded.select("parent_asin", "words"))
+    remover = StopWordsRemover(inputCol="all_words", outputCol="run", caseSensitive=True)
+    runs = remover.transform(split.withColumn("all_words", words("clause")))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("run"), F.lit(1)), F.lit(_CLAUSE_WORDS))
+    pieces = F.transform(starts, lambda start: F.slice("run", start, _CLAUSE_WORDS))
+    return materialize(runs.select("parent_asin", F.explode(pieces).alias("words")))
 
 
-def learn_themes(clause_words: DataFrame, themes: int = 10) -> DataFrame:
-    """The model: each telling `word`, its `topic`, that topic's leading words, and its `weight`.
+def learn_themes(clause_words: DataFrame) -> DataFrame:
+    """The model: each telling `word`, its `topic`, and that topic's leading words.
 
-    Topics are numbered from 1, strongest first. `weight` is the share of a word that belongs to its
-    topic, and the word is telling if that is more than a half.
+    Topics are numbered from 1, strongest first. A word that goes with no other more often than
+    chance would have it, as filler words do, is in none.
     """
-    spark = clause_words.sparkSession
-    company = materialize(_near_pairs(clause_words)).select(both_ways("word", "other"), "count")
-    volumes = company.groupBy("word").agg(*totals("count")).where(F.col("count") >= _MIN_PAIRS)
-    common = [row.word for row in volumes.orderBy(F.desc("count"), "word").take(_COMMON_WORDS)]
-    numbered = F.broadcast(literal_table(spark, enumerate(common), "number int, word string"))
-
-    weights = factorize(_matrix(company, numbered, len(common)), themes)
-    leading = literal_table(spark, _telling_words(weights, common), THEME_WORDS_SCHEMA)
-    return leading.unionByName(_by_company(company.join(numbered, "word", "left_anti"), leading))
+    found = communities(_word_pairs(clause_words))
+    grouped = materialize(found.withColumnsRenamed({"node": "word", "community": "theme"}))
+    themes = grouped.groupBy("theme").agg(F.sum("volume").alias("volume"), F.count("*").alias("n"))
+    strongest_first = [F.desc("volume"), "theme"]
+    ranked = running_totals(themes.where("n > 1"), [], strongest_first, {"rank": F.lit(1)})
+    leading = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    named = (
+        top_k(grouped, ["theme"], [F.desc("volume"), "word"], _TERMS_PER_NAME)
+        .groupBy("theme")
+        .agg(F.array_join(leading, ", ").alias("topic_terms"))
+        .join(ranked.select("theme", F.col("rank_so_far").cast("int").alias("topic")), "theme")
+    )
+    return grouped.join(materialize(named), "theme").select("word", "topic", "topic_terms")
 
 
 def product_themes(clause_words: DataFrame, theme_words: DataFrame) -> DataFrame:
-    """Per product and topic, the `mentions` of the topic's words and their `share` of all."""
-    used = clause_words.select("parent_asin", F.explode("words").alias("word"))
+    """Per product and topic, the `mentions` of the topic's words and their `share` of all.
+
+    A product whose texts have no telling word gets one row, with a null topic and no mentions.
+    """
+    used = clause_words.select("parent_asin", F.explode_outer("words").alias("word"))
     mentions = (
-        salted_join(used, theme_words, ["word"])
+        salted_join(used, theme_words, ["word"], "left", nulls_match=True)
         .groupBy("parent_asin", "topic", "topic_terms")
-        .agg(F.count("*").alias("mentions"))
+        .agg(F.count("topic").alias("mentions"))
     )
     all_mentions = F.sum("mentions").over(Window.partitionBy("parent_asin"))
-    return mentions.withColumn("share", F.col("mentions") / all_mentions)
-
-
-def factorize(pair_counts: np.ndarray, themes: int) -> np.ndarray:
-    """Non-negative word-by-theme weights W, with W W' close to the words' links beyond chance."""
-    volume = pair_counts.sum(axis=1)
-    by_chance = np.outer(volume, volume) / max(volume.sum(), 1)
-    unremarkable = _MIN_LIFT * by_chance + _MIN_DEVIATIONS * np.sqrt(by_chance)
-    links = np.sqrt(np.maximum(pair_counts - unremarkable, 0))
-    # The leading eigenvectors are a start that needs no luck. The update is that of Ding, He and
-    # Simon, SDM 2005.
-    values, vectors = np.linalg.eigh(links)
-    weights = np.abs(vectors[:, -themes:]) * np.sqrt(np.maximum(values[-themes:], 0)) + 1e-3
-    for _ in range(_ITERATIONS):
-        weights *= 0.5 + 0.5 * (links @ weights) / (weights @ (weights.T @ weights) + 1e-12)
-    weights[weights < weights.max(initial=1e-3) / 100] = 0
-    return weights[:, np.argsort(-np.square(weights).sum(axis=0), kind="stable")]
+    shared = mentions.withColumn("share", ratio(F.col("mentions"), all_mentions))
+    return shared.where(F.isnotnull("topic") | F.isnull("share"))
 
 
-def _near_pairs(clause_words: DataFrame) -> DataFrame:
-    """The `count` of each `first` word with each different `second` up to `_NEAR` places on."""
-    placed = clause_words.select("words", F.posexplode("words").alias("place", "first"))
-    following = F.explode(F.slice("words", F.col("place") + 2, _NEAR)).alias("second")
-    pairs = placed.select("first", following).where(F.col("first") != F.col("second"))
-    return pairs.groupBy("first", "second").count()
-
-
-def _matrix(company: DataFrame, numbered: DataFrame, size: int) -> np.ndarray:
-    """How often each two of the `size` numbered words stand near each other."""
-    cells = (
-        company.join(numbered.toDF("row", "word"), "word")
-        .join(numbered.toDF("column", "other"), "other")
-        .select("row", "column", "count")
-        .toArrow()
-    )
-    rows, columns, counts = (column.to_numpy() for column in cells.columns)
-    matrix = np.zeros((size, size))
-    np.add.at(matrix, (rows, columns), counts)
-    return matrix
-
-
-def _telling_words(weights: np.ndarray, common: list[str]) -> Iterator[tuple]:
-    overall = weights.sum(axis=1)
-    for topic, column in enumerate(weights.T, start=1):
-        telling = [i for i in np.argsort(-column) if column[i] > overall[i] / 2]
-        name = ", ".join(common[i] for i in telling[:_TERMS_PER_NAME])
-        yield from ((common[i], topic, name, float(column[i] / overall[i])) for i in telling)
-
-
-def _by_company(company: DataFrame, leading: DataFrame) -> DataFrame:
-    """The words that stand mostly near the `leading` words of one topic."""
-    topics = F.broadcast(leading.select(F.col("word").alias("other"), "topic", "topic_terms"))
-    nearest = F.max(F.struct("count", "topic", "topic_terms"))
-    return (
-        company.join(topics, "other")
-        .groupBy("word", "topic", "topic_terms")
-        .agg(*totals("count"))
-        .groupBy("word")
-        .agg(nearest.alias("nearest"), (F.max("count") / F.sum("count")).alias("weight"))
-        .where((F.col("nearest.count") >= _MIN_PAIRS) & (F.col("weight") > 0.5))
-        .select("word", "nearest.topic", "nearest.topic_terms", "weight")
-    )
+def _word_pairs(clause_words: DataFrame) -> DataFrame:
+    """The edges between words: their `weight` is the number of clauses that hold both."""
+    distinct = clause_words.select(F.array_sort(F.array_distinct("words")).alias("words"))
+    placed = distinct.select("words", F.posexplode("words").alias("place", "first"))
+    later = F.explode(F.slice("words", F.col("place") + 2, _CLAUSE_WORDS)).alias("second")
+    counted = placed.select("first", later).groupBy("first", "second").count()
+    return counted.select(both_ways("src", "dst"), F.col("count").alias("weight"))

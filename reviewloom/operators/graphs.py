@@ -44,7 +44,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     roots = merges.pop()
     for earlier in reversed(merges):
-        roots = materialize(_follow(earlier, "target", roots))
+        roots = materialize(follow(earlier, "target", roots))
     return roots.select("node", F.col("target").alias("root"))
 
 
@@ -77,7 +77,7 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    merged = _follow(_follow(edges, "src", targets), "dst", targets)
+    merged = follow(follow(edges, "src", targets), "dst", targets)
     return (
         merged.where(F.col("src") != F.col("dst"))
         .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
@@ -85,7 +85,7 @@ def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def _follow(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
+def follow(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
     """Replace the node in `column` by its target, if it has one."""
     lookup = targets.select(F.col("node").alias(column), F.col("target").alias("_next"))
     joined = rows.join(lookup, column, "left")

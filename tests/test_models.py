@@ -11,7 +11,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from reviewloom.marts.queries import current_products, current_reviews, current_tables
-from reviewloom.models import product_attributes, queries, review_scores, segments, topics
+from reviewloom.models import product_attributes, queries, review_scores, segments
 from reviewloom.models.forecast import fit_market, forecast_seller_volume
 from reviewloom.models.training import held_out_product, held_out_review
 from reviewloom.sources.warehouse import Warehouse
@@ -193,6 +193,8 @@ def test_market_forecast_follows_growth_and_season():
 
     forecast = ahead({month: volume(month) for month in range(-36, 0)})
     np.testing.assert_allclose(forecast, [volume(month) for month in range(3)], rtol=0.01)
+    with_stray = ahead({-1_100: 1} | {month: volume(month) for month in range(-60, 0)})
+    np.testing.assert_allclose(with_stray, forecast, rtol=0.01)
     np.testing.assert_allclose(ahead({-1: 100}), [100] * 3, rtol=0.01)
 
 
@@ -224,9 +226,7 @@ def test_held_out_months_change_no_forecast(spark, sample_dir):
     assert_same_predictions(*forecasts, "forecast_reviews")
 
 
-@pytest.mark.parametrize("common_words", [1_500, 61])
-def test_planted_themes_are_found(spark, tmp_path, monkeypatch, common_words):
-    monkeypatch.setattr(topics, "_COMMON_WORDS", common_words)
+def test_planted_themes_are_found(spark, tmp_path):
     random = Random(8)
     themes = {key: [f"{key}{letter}" for letter in "abcdef"] for key in "qrstuvwxyz"}
 
@@ -249,6 +249,23 @@ def test_planted_themes_are_found(spark, tmp_path, monkeypatch, common_words):
         assert main.share > 0.6
 
 
+def test_a_theme_of_the_rarest_words_is_found_and_every_product_has_a_row(spark, tmp_path):
+    random, letters = Random(9), str.maketrans("0123456789", "abcdefghij")
+    sizes = {"q": 400, "r": 400, "x": 400, "y": 400, "z": 8}
+    themes = {k: [f"{k}{n:03}".translate(letters) for n in range(sizes[k])] for k in sizes}
+    reviews = [
+        review(key, text="Honestly " + " ".join(random.sample(words, 4)))
+        for key, words in themes.items()
+        for _ in range(10 if key == "z" else 3_000)
+    ]
+    data_dir = write_data_folder(tmp_path, [*reviews, review("mute", text="So so!")])
+    mixes = queries.review_topics(spark, data_dir).toPandas().set_index("parent_asin")
+    assert sorted(mixes.index) == ["mute", *themes] and mixes.topic.is_unique
+    assert mixes.mentions["mute"] == 0
+    for key, words in themes.items():
+        assert set(mixes.topic_terms[key].split(", ")) <= set(words)
+
+
 def test_a_planted_campaign_outscores_honest_reviews(spark, tmp_path):
     # The accounts and their praise are made up for the test.
     random = Random(9)
