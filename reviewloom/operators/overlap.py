@@ -9,23 +9,24 @@ without losing a pair:
   up for proposed pairs alone.
 - A crowd, which is a unit with very many items, proposes no pairs of items at all. Items that are
   in exactly the same crowds, such as the accounts of a bot farm, are copies. One of them, their
-  leader, stands for all in a second search over the crowds alone.
+  leader, stands for all when they are compared by their crowds alone (see `crowds`).
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewloom.functions.measures import totals
+from reviewloom.functions.measures import total, totals
+from reviewloom.operators.crowds import compare_by_crowds
 from reviewloom.operators.joins import salted_join
 from reviewloom.operators.ranking import top_k
 from reviewloom.sources.scratch import materialize, materialize_and_measure
 
 # A unit is a crowd if more items than this meet in it. The result is the same for any value.
-_CROWD = 1_000
-_TILE_SIDE = 500
+_CROWD = 200
 
 
 @dataclass(frozen=True)
@@ -36,19 +37,22 @@ class Overlaps:
       `overlap`, and whether they would be partners `by_crowds` alone.
     - `members`: each `item` that is in enough crowds, its `leader`, which is the least of its
       copies, and the number of those `copies`.
-    - `links`: each `leader` with itself and with every `other` leader that shares enough crowds,
-      and that `overlap`. It holds for any two of their members that are not in `pairs`.
+    - `leaders`: each leading `item` with its `copies` and `crowds`, which make so many `entries`.
+      The overlap of two leaders holds for any two of their members that are not in `pairs`.
     """
 
     pairs: DataFrame
     members: DataFrame
-    links: DataFrame
+    leaders: DataFrame
+    entries: int
+    minimum: int
 
     def closest(self, k: int) -> DataFrame:
         """Each `item`'s first `k` `partner`s, by greatest `overlap` and then by least key."""
         order = [F.desc("overlap"), "partner"]
         # Copies share one list. It has a spare place, since each must strike itself from it.
-        nearest = top_k(self.links, ["leader"], [F.desc("overlap"), "other"], k + 1)
+        links = self._compare(k + 1).select(F.col("item").alias("leader"), F.inline("nearest"))
+        nearest = top_k(links, ["leader"], [F.desc("overlap"), "other"], k + 1)
         firsts = top_k(self.members, ["leader"], ["item"], k + 1).select("leader", "item")
         offered = salted_join(nearest.drop("position"), firsts.toDF("other", "partner"), ["other"])
         lists = top_k(offered, ["leader"], order, k + 1).select("leader", "partner", "overlap")
@@ -63,12 +67,8 @@ class Overlaps:
 
     def partner_counts(self) -> DataFrame:
         """Each `item` that has partners, with the number of its `partners`."""
-        copies = self.members.select(F.col("item").alias("other"), "copies")
-        per_leader = (
-            self.links.join(copies, "other")
-            .groupBy("leader")
-            .agg((F.sum("copies") - 1).alias("partners"))
-        )
+        by_leader = self._reach.groupBy(F.col("item").alias("leader"))
+        per_leader = by_leader.agg((F.sum("copies") - 1).alias("partners"))
         further = self.pairs.where(~F.col("by_crowds")).select(
             F.explode(F.array("first", "second")), F.lit(1)
         )
@@ -84,10 +84,18 @@ class Overlaps:
     def edges(self) -> DataFrame:
         """Few edges (`src`, `dst`) that connect the same items as chains of partners do."""
         to_leaders = self.members.select("item", "leader")
-        between_leaders = self.links.select("leader", "other")
+        between_leaders = self._reach.select("item", F.explode("links"))
         edges = self.pairs.select("first", "second").union(to_leaders).union(between_leaders)
         return edges.toDF("src", "dst").where("src != dst")
 
+    @cached_property
+    def _reach(self) -> DataFrame:
+        return self._compare(0)
+
+    def _compare(self, nearest: int) -> DataFrame:
+        summaries = compare_by_crowds(self.leaders, self.entries, self.minimum, nearest)
+        return materialize(summaries) if self.entries else summaries.limit(0)
+
 
 def find_overlaps(
     rows: DataFrame, item: str, unit: str, minimum: int, matching: Sequence[str] = ()
@@ -104,7 +112,7 @@ def find_overlaps(
     pairs = _search(entries.withColumn("passive", in_crowd), group, minimum).select(
         "first", "second", "overlap", (F.col("passive_overlap") >= minimum).alias("by_crowds")
     )
-    return Overlaps(pairs, *_search_crowds(entries.where(in_crowd), group, minimum))
+    return Overlaps(pairs, *_fold_copies(entries.where(in_crowd), group, minimum), minimum)
 
 
 def both_ways(own: str, other: str) -> Column:
@@ -124,29 +132,31 @@ def _shared_entries(entries: DataFrame, group: Sequence[str]) -> DataFrame:
     return salted_join(entries, crowds, group)
 
 
-def _search_crowds(
+def _fold_copies(
     entries: DataFrame, group: Sequence[str], minimum: int
-) -> tuple[DataFrame, DataFrame]:
-    """The `members` and `links` of `Overlaps`. Copies are told by 128 bits of hash."""
-    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), *group)) for seed in (1, 2)]
-    items, found = materialize_and_measure(
+) -> tuple[DataFrame, DataFrame, int]:
+    """The `members`, `leaders` and `entries` of `Overlaps`. Copies are told by 128 bits of hash."""
+    crowd = F.struct(F.xxhash64("unit").alias("unit"), F.xxhash64(*group).alias("crowd"))
+    signature = F.array(*(F.xxhash64(F.lit(seed), "crowds") for seed in (1, 2)))
+    items = materialize(
         entries.groupBy("item")
-        .agg(F.count_distinct("unit").alias("overlap"), F.array(*hashes).alias("signature"))
-        .where(F.col("overlap") >= minimum),
-        items=F.count("*"),
+        .agg(F.sort_array(F.collect_list(crowd)).alias("crowds"))
+        .where(F.size(F.array_distinct("crowds.unit")) >= minimum)
+        .withColumn("signature", signature)
     )
-    copies = items.groupBy("signature").agg(
-        F.min("item").alias("leader"), F.count("*").alias("copies")
+    leaders, found = materialize_and_measure(
+        items.groupBy("signature").agg(
+            F.min("item").alias("leader"),
+            F.count("*").alias("copies"),
+            F.any_value("crowds").alias("crowds"),
+        ),
+        entries=total(F.size("crowds")),
+    )
+    return (
+        items.join(leaders, "signature").select("item", "leader", "copies"),
+        leaders.select(F.col("leader").alias("item"), "copies", "crowds"),
+        found["entries"],
     )
-    members = salted_join(items, copies, ["signature"])
-    members = materialize(members) if found["items"] else members.limit(0)
-    leaders = members.where("item = leader")
-    links = leaders.select("leader", F.col("item").alias("other"), "overlap")
-    if found["items"]:
-        of_leaders = materialize(entries.join(leaders, "item", "left_semi"))
-        between = _search(of_leaders.withColumn("passive", F.lit(False)), group, minimum)
-        links = links.union(between.select(both_ways("leader", "other"), "overlap"))
-    return members.select("item", "leader", "copies"), links
 
 
 def _search(entries: DataFrame, group: Sequence[str], minimum: int) -> DataFrame:
@@ -174,18 +184,10 @@ def _cuts(entries: DataFrame, minimum: int) -> DataFrame:
 
 
 def _proposals(entries: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The pairs that `entries` propose, smaller item first. A large group is cut into tiles."""
-    sizes = entries.groupBy(*group).count().where(F.col("count") > 1)
-    bands = F.ceil(F.col("count") / _TILE_SIDE)
-    firsts = salted_join(entries, sizes, group).select(
-        *group,
-        F.struct("size", "item").alias("first"),
-        F.pmod(F.xxhash64("item"), bands).alias("row"),
-        F.explode(F.sequence(F.lit(0), bands - 1)).alias("column"),
-    )
-    seconds = firsts.toDF(*group, "second", "column", "row")
+    """The pairs that `entries` propose, smaller item first: fewer than `_CROWD` for each entry."""
+    firsts = entries.select(*group, F.struct("size", "item").alias("first"))
     return (
-        firsts.join(seconds.hint("shuffle_merge"), [*group, "row", "column"])
+        firsts.join(firsts.toDF(*group, "second").hint("shuffle_merge"), list(group))
         .where(F.col("first") < F.col("second"))
         .select("first.item", "second.item", "unit", F.lit(False))
         .toDF("first", "second", "unit", "passive")

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.operators.joins import salted_join
+from reviewloom.operators.sizing import shuffle_partitions
 from reviewloom.sources.scratch import materialize
 
 # Up to this many words may be missing from a text that is looked up by triples of words. Longer
 # texts would need too many triples, and their rarest single words are selective enough.
 _SPARE_WORDS_FOR_TRIPLES = 6
+_TILE_SIDE = 200
 
 
 def similar_pairs(
@@ -25,53 +27,90 @@ def similar_pairs(
     the first few of both, and texts need only meet on such triples. The shorter of two texts has
     even fewer words to spare (Xiao et al., WWW 2008; Wang, Li and Feng, SIGMOD 2012). Common
     words, such as the brand on a third of all titles, never bring texts together by themselves.
+
+    Texts meet as a number and their hashed words, and a pair counts only on its rarest triple.
     """
     ranked = materialize(_words_by_rarity(texts, column, tokenize))
-    shorter, longer = _signatures(ranked, column, threshold)
-    small, large = F.col("shorter.size"), F.col("longer.size")
+    small, large = F.size("shorter.words"), F.size("longer.words")
+    needed = _needed(small + large, threshold)
     # Each bit in which two bitmaps differ stands for a word that only one of the texts has.
     differing = F.bit_count(F.col("shorter.bitmap").bitwiseXOR(F.col("longer.bitmap")))
-    most_shared = F.least(small, (small + large - differing) / 2)
-    candidates = (
-        shorter.join(longer, "hash")
-        .where(most_shared >= _needed(small + large, threshold))
-        .where(F.col("shorter") < F.col("longer"))
-        .groupBy(
-            F.least("shorter.text", "longer.text").alias("first"),
-            F.greatest("shorter.text", "longer.text").alias("second"),
+    could_match = F.least(small, (small + large - differing) / 2) >= needed
+    in_order = F.array(small, "shorter.number") < F.array(large, "longer.number")
+    shared = F.array_intersect("shorter.words", "longer.words")
+    rarest = F.slice(shared, 1, F.when(small <= _longest_by_triples(threshold), 3).otherwise(1))
+    is_due = (F.xxhash64(rarest) == F.col("hash")) & (F.size(shared) >= needed)
+    pairs = (
+        _tiled_join(*_signatures(ranked, threshold))
+        .where(F.when(in_order & could_match, is_due))
+        .select("shorter.number", "longer.number", F.size(shared), small + large)
+        .toDF("one", "other", "shared", "sizes")
+    )
+    named = ranked.select("number", column)
+    return (
+        pairs.join(named.toDF("one", "one_text"), "one")
+        .join(named.toDF("other", "other_text"), "other")
+        .select(
+            F.least("one_text", "other_text").alias("first"),
+            F.greatest("one_text", "other_text").alias("second"),
+            (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity"),
         )
-        # As an aggregate, this keeps Spark from comparing the words before repeats are gone.
-        .agg(F.max(small + large).alias("sizes"))
     )
-    shared, sizes = F.size(F.array_intersect(tokenize("first"), tokenize("second"))), F.col("sizes")
-    similar = candidates.where(shared >= _needed(sizes, threshold))
-    return similar.select("first", "second", (shared / (sizes - shared)).alias("similarity"))
 
 
 def _words_by_rarity(texts: DataFrame, column: str, tokenize: Callable[[str], Column]) -> DataFrame:
-    """Each text's `words`, rarest first, and a `bitmap` in which every word sets one of 64 bits."""
+    """Each text's `number`, its hashed `words`, rarest first, and a `bitmap` of them."""
     words = texts.select(column, F.explode(tokenize(column)).alias("word"))
+    words = words.withColumn("word", F.xxhash64("word"))
     counted = salted_join(words, words.groupBy("word").count(), ["word"])
-    return counted.groupBy(column).agg(
+    described = counted.groupBy(column).agg(
         F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words"),
         F.bit_or(F.expr("shiftleft(1L, hash(word))")).alias("bitmap"),
     )
+    return described.withColumn("number", F.monotonically_increasing_id())
+
+
+def _tiled_join(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+    """Join on `hash`, with every large bucket cut into tiles that are dealt over all tasks.
+
+    Adaptive execution goes by the size of the input, so it would leave a family of titles, which is
+    small but has very many pairs, in one task.
+    """
+    sizes = longer.groupBy("hash").agg(F.ceil(F.count("*") / _TILE_SIDE).alias("bands"))
+    large = materialize(sizes.where(F.col("bands") > 1))
+    bands, tile = F.coalesce("bands", F.lit(1)), ["hash", "row", "column"]
+
+    def dealt(rows: DataFrame, side: str, own: str, other: str) -> DataFrame:
+        placed = rows.join(large, "hash", "left").select(
+            side,
+            "hash",
+            F.pmod(F.xxhash64(f"{side}.number"), bands).alias(own),
+            F.explode(F.sequence(F.lit(0), bands - 1)).alias(other),
+        )
+        return placed.repartition(shuffle_partitions(rows.sparkSession), *tile)
+
+    across = dealt(longer, "longer", "column", "row").hint("shuffle_merge")
+    return dealt(shorter, "shorter", "row", "column").join(across, tile)
+
+
+def _longest_by_triples(threshold: Fraction) -> int:
+    return int(_SPARE_WORDS_FOR_TRIPLES / max(1 - threshold, Fraction(1, 100)))
 
 
-def _signatures(ranked: DataFrame, column: str, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+def _signatures(ranked: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
     """Every `hash` on which a text meets others: as the `shorter` of a pair and as the `longer`.
 
     The size of the shorter text decides whether a pair meets on triples or on single words.
     """
     size = F.size("words")
-    longest_by_triples = int(_SPARE_WORDS_FOR_TRIPLES / max(1 - threshold, Fraction(1, 100)))
+    longest_by_triples = _longest_by_triples(threshold)
     most_spare = int(longest_by_triples / threshold * (1 - threshold))
-    described = F.struct(size.alias("size"), F.col(column).alias("text"), "bitmap")
+    described = F.struct("number", "words", "bitmap")
 
     def side(name: str, spare: Column, least_shorter_size: Column) -> DataFrame:
         triples = F.when(least_shorter_size <= longest_by_triples, _triples(spare, most_spare))
         singles = F.when(size > longest_by_triples, _singles(spare))
-        hashes = F.flatten(F.array_compact(F.array(triples, singles)))
+        hashes = F.array_distinct(F.flatten(F.array_compact(F.array(triples, singles))))
         return ranked.select(described.alias(name), F.explode(hashes).alias("hash"))
 
     shortest_partner = _at_least(size, threshold)

@@ -7,11 +7,13 @@ from itertools import combinations, product
 from math import ceil
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reviewloom.functions.text import title_words
-from reviewloom.operators import graphs, overlap, ranking
+from reviewloom.operators import crowds, graphs, overlap, ranking, similarity
 from reviewloom.operators.joins import has_hot_key, repeated_join, salted_join
 from reviewloom.operators.sessions import with_session
 from reviewloom.operators.similarity import similar_pairs
@@ -113,9 +115,10 @@ def item_pairs(found: overlap.Overlaps) -> list[tuple]:
     copies = defaultdict(list)
     for item, leader, _ in tuples(found.members):
         copies[leader].append(item)
+    links = found._compare(nearest=1_000).select("item", F.inline("nearest"))
     by_crowds = {
         (first, second): shared
-        for leader, other, shared in tuples(found.links)
+        for leader, other, shared in tuples(links)
         for first, second in product(copies[leader], copies[other])
         if first < second
     }
@@ -126,7 +129,7 @@ def item_pairs(found: overlap.Overlaps) -> list[tuple]:
 
 @pytest.mark.parametrize(("minimum", "crowd"), [(1, 8), (3, 8), (3, 1_000)])
 def test_overlaps_are_exact(spark, minimum, crowd, monkeypatch):
-    monkeypatch.setattr(overlap, "_TILE_SIDE", 4)
+    monkeypatch.setattr(crowds, "_ENTRIES_PER_BLOCK", 100)
     monkeypatch.setattr(overlap, "_CROWD", crowd)
     random = Random(6)
     rows = [
@@ -185,6 +188,34 @@ def test_the_five_billion_pairs_of_a_crowd_are_never_spelled_out(spark):
     assert_rows(found.closest(2).where("item IN (0, 7)"), expected)
 
 
+def test_items_in_ever_different_crowds_are_summarised_not_paired(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "_ENTRIES_PER_BLOCK", 15_000)
+    member = np.random.default_rng(0).random((4_000, 30)) < 1 / 3
+    rows = spark.createDataFrame(pa.table(dict(zip(("who", "what"), member.nonzero()))))
+    shared = member.astype(np.float32) @ member.T.astype(np.float32)
+    np.fill_diagonal(shared, 0)
+    found = overlap.find_overlaps(rows, "who", "what", 3)
+
+    partners = (shared >= 3).sum(axis=1).tolist()
+    assert_rows(found.partner_counts(), [(item, n) for item, n in enumerate(partners) if n])
+    best = enumerate(shared.argmax(axis=1).tolist())
+    assert_rows(found.closest(1), [(a, b, int(shared[a, b]), 1) for a, b in best if partners[a]])
+    assert found.edges().count() < 20 * len(member) < sum(partners) / 100
+    sizes = graphs.connected_components(found.edges()).select("size").distinct()
+    assert_rows(sizes, [(len(partners) - partners.count(0),)])
+
+
+def test_a_family_of_titles_is_spread_over_the_tasks(spark):
+    text = F.format_string("one two three four five six seven eight nine n%d", "id").alias("text")
+    texts, threshold = spark.range(1_000).select(text), Fraction(4, 5)
+    assert similar_pairs(texts, "text", title_words, threshold).count() == 1_000 * 999 // 2
+    ranked = materialize(similarity._words_by_rarity(texts, "text", title_words))
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        meetings = similarity._tiled_join(*similarity._signatures(ranked, threshold))
+        by_task = [rows for _, rows in meetings.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(by_task) < 0.35 * sum(by_task)
+
+
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1)])
 def test_similar_pairs_are_exact_for_short_and_long_texts(spark, threshold):
     random = Random(7)
@@ -196,14 +227,14 @@ def test_similar_pairs_are_exact_for_short_and_long_texts(spark, threshold):
             kept = random.sample(base, size - random.randint(0, size // 4))
             texts.add(" ".join(kept + random.sample(vocabulary, random.randint(0, 1 + size // 8))))
     sets = {text: set(text.split()) for text in texts if "w" in text}
-    similarity = {
+    shares = {
         (a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))
         for a, b in combinations(sorted(sets), 2)
     }
     frame = spark.createDataFrame([(text,) for text in texts], "text string")
     assert_rows(
         similar_pairs(frame, "text", title_words, threshold),
-        [(*pair, float(share)) for pair, share in similarity.items() if share >= threshold],
+        [(*pair, float(share)) for pair, share in shares.items() if share >= threshold],
     )
 
 
