@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewloom.functions.cleaning import MAX_STARS, MIN_STARS
-from reviewloom.functions.measures import mean_rating, totals
+from reviewloom.functions.measures import mean_rating, total, totals
 from reviewloom.functions.times import utc_day
 from reviewloom.marts.current import one_row_per_product, with_review_totals
 from reviewloom.marts.staging import cleaned, stage_products
@@ -97,36 +97,39 @@ def price_index(meta_data: DataFrame) -> DataFrame:
     return steps.withColumns(ratios).drop("log_ratio")
 
 
-def price_change_effects(meta_data: DataFrame, reviews: DataFrame, days: int = 30) -> DataFrame:
-    """Each change of price between two loads, with the reviews of the `days` before either load."""
-    run_up = F.sequence(F.date_sub("run_date", days), F.date_sub("run_date", 1))
-    # The calendar has a row per day at most, so this has at most `days` times as many.
-    run_ups = load_calendar(meta_data).select("run_date", F.explode(run_up).alias("day"))
-    reception = (
-        reviews.select("parent_asin", "rating", utc_day("reviewed_at").alias("day"))
-        .join(F.broadcast(run_ups), "day")
-        .groupBy("parent_asin", "run_date")
-        .agg(F.count("*"), F.avg("rating"))
+def price_change_effects(meta_data: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each change of price, with the days that either price was in force and the reviews of them.
+
+    As in `price_at_review`, a price is in force from the load that first shows it until one shows
+    another. The days of the present price are counted up to and including the newest load.
+    """
+    in_time = Window.partitionBy("parent_asin").orderBy("run_date")
+    periods = (
+        prices_per_load(meta_data)
+        .withColumn("old_price", F.lag("price").over(in_time))
+        .where(~F.col("price").eqNullSafe(F.col("old_price")))
+        .select("parent_asin", "run_date", "price", F.lead("run_date").over(in_time).alias("until"))
     )
-    before = reception.toDF("parent_asin", "previous_date", "old_reviews", "old_avg_rating")
-    after = reception.toDF("parent_asin", "run_date", "new_reviews", "new_avg_rating")
-    return (
-        price_steps(meta_data)
-        .where(F.col("price") != F.col("old_price"))
-        .join(before, ["parent_asin", "previous_date"], "left")
-        .join(after, ["parent_asin", "run_date"], "left")
-        .fillna(0, ["old_reviews", "new_reviews"])
-        .select(
-            "run_date",
-            "parent_asin",
-            "old_price",
-            F.col("price").alias("new_price"),
-            "old_reviews",
-            "new_reviews",
-            "old_avg_rating",
-            "new_avg_rating",
-        )
+    daily = reviews.groupBy(
+        F.col("parent_asin").alias("product"), utc_day("reviewed_at").alias("day")
+    ).agg(
+        F.count("*").alias("reviews"),
+        F.count("rating").alias("rated"),
+        F.sum("rating").alias("stars"),
+    )
+    in_force = F.expr("run_date <= day AND (day < until OR until IS NULL)")
+    newest = F.greatest(*(table.agg(F.max("run_date")).scalar() for table in (meta_data, reviews)))
+    received = (
+        periods.join(daily, (F.col("product") == F.col("parent_asin")) & in_force, "left")
+        .groupBy(*periods.columns)
+        .agg(total("reviews").alias("reviews"), mean_rating())
+        .withColumn("days", F.date_diff(F.coalesce("until", F.date_add(newest, 1)), "run_date"))
     )
+    compared = []
+    for name in ("price", "days", "reviews", "avg_rating"):
+        compared.append(F.lag(name).over(in_time).alias(f"old_{name}"))
+        compared.append(F.col(name).alias(f"new_{name}"))
+    return received.select("run_date", "parent_asin", *compared).dropna(subset="old_price")
 
 
 def price_at_review(meta_data: DataFrame, reviews: DataFrame) -> DataFrame:

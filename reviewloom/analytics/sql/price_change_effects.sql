@@ -1,24 +1,23 @@
-WITH loads AS (
-    SELECT run_date, row_number() OVER (ORDER BY run_date) AS place FROM meta_data GROUP BY run_date
+WITH periods AS (
+    SELECT parent_asin, run_date, price
+    FROM ${prices_per_load}
+    QUALIFY price IS DISTINCT FROM lag(price) OVER (PARTITION BY parent_asin ORDER BY run_date)
 ), received AS (
-    SELECT
-        place, prices.run_date, prices.parent_asin, price,
-        count(reviewed_at) AS reviews,
-        avg(rating) AS avg_rating
-    FROM ${prices_per_load} AS prices
-    JOIN loads USING (run_date)
-    LEFT JOIN ${current_reviews} AS written
-        ON written.parent_asin = prices.parent_asin
-        AND prices.run_date - reviewed_at::DATE BETWEEN 1 AND 30
-    WHERE price > 0
+    SELECT periods.parent_asin, run_date, count(*) AS reviews, avg(rating) AS avg_rating
+    FROM ${price_at_review} AS written
+    ASOF JOIN periods ON periods.parent_asin = written.parent_asin AND price_date >= run_date
     GROUP BY ALL
+), newest AS (
+    SELECT max(run_date) AS last_day
+    FROM (SELECT run_date FROM meta_data UNION ALL SELECT run_date FROM reviews)
 )
 SELECT
-    later.run_date, later.parent_asin,
-    earlier.price AS old_price, later.price AS new_price,
-    earlier.reviews AS old_reviews, later.reviews AS new_reviews,
-    earlier.avg_rating AS old_avg_rating, later.avg_rating AS new_avg_rating
-FROM received AS earlier
-JOIN received AS later
-    ON later.parent_asin = earlier.parent_asin AND later.place = earlier.place + 1
-WHERE later.price <> earlier.price
+    run_date, parent_asin,
+    lag(price) OVER in_time AS old_price, price AS new_price,
+    (run_date - lag(run_date) OVER in_time)::INTEGER AS old_days,
+    (coalesce(lead(run_date) OVER in_time, last_day + 1) - run_date)::INTEGER AS new_days,
+    coalesce(lag(reviews) OVER in_time, 0) AS old_reviews, coalesce(reviews, 0) AS new_reviews,
+    lag(avg_rating) OVER in_time AS old_avg_rating, avg_rating AS new_avg_rating
+FROM periods LEFT JOIN received USING (parent_asin, run_date), newest
+WINDOW in_time AS (PARTITION BY parent_asin ORDER BY run_date)
+QUALIFY old_price IS NOT NULL
