@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewloom.ingest.raw_zone import RawZone
 from reviewloom.marts.queries import materialize_view
-from reviewloom.plans import build, load
+from reviewloom.plans import adoption, build, erasure, load
 from reviewloom.session import build_session
 from reviewloom.sources import snapshots
 from reviewloom.sources.datasets import read_meta_data, read_reviews
@@ -38,6 +38,9 @@ _OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--data": {"required": True, "help": "root of a lake, or a folder of Parquet tables"},
     "--warehouse": {"required": True, "help": "folder of the reporting tables"},
+    "--existing": {"required": True, "help": "another tool's folder with reviews and meta_data"},
+    "--reviewers": {"required": True, "help": "Parquet table with the user_id of each account"},
+    "--max-removed-share": {"type": float, "default": 1.0, "help": "of any one mart's rows"},
     "--database": {"default": "reviewloom", "help": "catalog database (default: %(default)s)"},
     "--run-date": {"type": date.fromisoformat, "help": "date of the load (default: today, UTC)"},
     "--dates": {"type": date.fromisoformat, "nargs": "+", "help": "loads (default: all)"},
@@ -106,6 +109,31 @@ def _build(args: argparse.Namespace) -> None:
     _report(build.build_marts(*_tables_and_warehouse(args), args.marts))
 
 
+def _release(args: argparse.Namespace) -> None:
+    """Rebuild all marts, show what changes, and publish them unless too many rows would go."""
+    report = build.release_marts(*_tables_and_warehouse(args), args.max_removed_share)
+    report.orderBy("mart").show(truncate=False)
+
+
+def _adopt(args: argparse.Namespace) -> None:
+    """Take the snapshots that another tool wrote into the lake."""
+    adoption.adopt_lake(args.existing, _lake(args))
+
+
+def _erase(args: argparse.Namespace) -> None:
+    """Remove the reviews of some accounts from the lake and the marts."""
+    lake = _lake(args)
+    warehouse = Warehouse(lake.spark, args.warehouse, args.database)
+    reviewers = lake.spark.read.parquet(args.reviewers)
+    _deliver(erasure.erase_reviewers(lake, warehouse, reviewers), args.output)
+
+
+def _trace(args: argparse.Namespace) -> None:
+    """Store the file and line of every record, and show those of the rejected lines."""
+    warehouse = Warehouse(build_session(), args.warehouse, args.database)
+    load.trace_feeds(_deliveries(args), warehouse).where("outcome = 'rejected'").show()
+
+
 def _backfill(args: argparse.Namespace) -> None:
     """Build the marts as they stood after past loads, partitioned by date."""
     _report(build.backfill_marts(*_tables_and_warehouse(args), args.dates))
@@ -152,7 +180,11 @@ def _stream(args: argparse.Namespace) -> None:
             raise SystemExit(f"{args.name} needs --products")
         static = isinstance(job, live_marts.SellerMart)
         sources.append(read_meta_data(spark, args.products) if static else args.products)
-    job.start(*sources).awaitTermination()
+    query = job.start(*sources)
+    if args.interval:
+        # A job may consist of two queries, and the failure of either must end the process.
+        spark.streams.awaitAnyTermination()
+    query.awaitTermination()
     try:
         table = job.read()
     except FileNotFoundError:
@@ -178,6 +210,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_run, "--reviews --products --lake --database --run-date")
     command(_build, "--data --warehouse --database --marts")
     command(_backfill, "--data --warehouse --database --dates")
+    command(_release, "--data --warehouse --database --max-removed-share")
+    command(_adopt, "--existing --lake --database")
+    command(_erase, "--reviewers --lake --warehouse --database --output")
+    command(_trace, "--reviews --products --warehouse --database")
     command(_sql, "--data --output").add_argument("statement")
     query = command(_query, "--data --output --database --set")
     query.add_argument("name", choices=named_queries(), metavar="name")

@@ -18,6 +18,16 @@ REPEAT_SUFFIX = "__dup_"
 
 BLANK, REJECTED, OBJECT, OTHER = "blank", "rejected", "object", "other"
 
+# What Spark calls the types of JSON.
+TYPE_NAMES = {
+    bool: "boolean",
+    int: "bigint",
+    float: "double",
+    str: "string",
+    dict: "struct",
+    list: "array",
+}
+
 _CACHED_LAYOUTS = 50_000
 _layouts: dict[tuple[str, ...], tuple[str, ...]] = {}
 
@@ -87,3 +97,12 @@ def descendants(value: Any, path: str, indexed: bool) -> Iterator[tuple[str, Any
             pending.extend([(f"{path}.{key}", member) for key, member in value.items()])
         elif isinstance(value, list):
             pending.extend([(f"{path}[{i if indexed else ''}]", e) for i, e in enumerate(value)])
+
+
+def field_values(record: dict) -> Iterator[tuple[str, Any]]:
+    """Every value of a record under its path, such as `images[].thumb`. `[]` holds one null."""
+    for path, value in descendants(record, "", indexed=False):
+        if path:
+            yield path[1:], value
+        if value == []:
+            yield f"{path[1:]}[]", None

@@ -6,7 +6,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.ingest.documents import BLANK, OBJECT, OTHER, REJECTED, Line
+from reviewloom.functions.cleaning import clean_text
+from reviewloom.ingest.documents import BLANK, OBJECT, OTHER, REJECTED, Line, records_of
 from reviewloom.ingest.parsing import flat_map_lines
 
 REJECT_SCHEMA = "raw_line binary, reason string"
@@ -41,6 +42,25 @@ def audit_delivery(lines: DataFrame) -> DataFrame:
     )
 
 
+def trace_delivery(numbered_lines: DataFrame) -> DataFrame:
+    """Where each record and each other line that is not blank stood, with its `outcome`.
+
+    The records of a line are numbered from 1 and show their product key. A line that is `rejected`
+    or holds an `other` value has the `record_no` 0.
+    """
+    schema = "record_no int, outcome string, parent_asin string"
+    traced = flat_map_lines(numbered_lines, _outcomes, schema, keep=["file_name", "line_no"])
+    return traced.withColumn("parent_asin", clean_text(F.col("parent_asin")))
+
+
+def _outcomes(line: Line) -> Iterator[tuple]:
+    if not (records := records_of(line.value)) and line.kind != BLANK:
+        yield 0, line.kind, None
+    for number, record in enumerate(records or (), start=1):
+        key = record.get("parent_asin")
+        yield number, "record", key if isinstance(key, str) else None
+
+
 def _document_or_reject(line: Line) -> Iterator[tuple]:
     if line.kind == REJECTED:
         yield None, line.raw, line.reason

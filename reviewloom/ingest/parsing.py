@@ -88,5 +88,13 @@ def _array(values: Sequence, arrow_type: pa.DataType) -> pa.Array:
     try:
         return pa.array(values, arrow_type)
     except UnicodeEncodeError:
-        # JSON can escape half a surrogate pair, which UTF-8 cannot hold. Spark reads it as "?".
-        return pa.array([v and v.encode(errors="replace") for v in values], arrow_type)
+        return pa.array(_encodable(list(values)), arrow_type)
+
+
+def _encodable(value: object) -> object:
+    """JSON can escape half a surrogate pair, which UTF-8 cannot hold. Spark reads it as "?"."""
+    if isinstance(value, list):
+        return [_encodable(element) for element in value]
+    if isinstance(value, dict):
+        return {name: _encodable(member) for name, member in value.items()}
+    return value.encode(errors="replace") if isinstance(value, str) else value

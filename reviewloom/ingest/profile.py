@@ -11,20 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from reviewloom.functions.measures import total
-from reviewloom.ingest.documents import Line, descendants, records_of
+from reviewloom.ingest.documents import TYPE_NAMES, Line, field_values, records_of
 from reviewloom.ingest.parsing import count_in_lines
+from reviewloom.ingest.stored import stored_values
 from reviewloom.sources.literals import literal_table
 from reviewloom.sources.scratch import materialize
 
-_TYPE_NAMES = {
-    bool: "boolean",
-    int: "bigint",
-    float: "double",
-    str: "string",
-    dict: "struct",
-    list: "array",
-}
-
 
 def infer_fields(documents: DataFrame) -> DataFrame:
     """The `data_type` and non-null `value_count` of each `path`, such as `images[].thumb`.
@@ -32,41 +24,93 @@ def infer_fields(documents: DataFrame) -> DataFrame:
     Integers and fractions together are double. Any other mix, or no value at all, is string, and
     nothing is listed beneath it. Objects that never have a member are left out.
     """
-    lines = documents.select(F.col("document").alias("raw_line"))
-    seen = count_in_lines(lines, _typed_paths, "path string, json_type string", raw_keys=True)
-    types = F.sort_array(F.collect_set("json_type"))
-    fields = seen.groupBy("path").agg(
-        F.when(F.size(types) == 1, F.get(types, 0))
-        .when(types == F.lit(["bigint", "double"]), "double")
-        .otherwise("string")
-        .alias("data_type"),
-        total(F.when(F.col("json_type").isNotNull(), F.col("occurrences"))).alias("value_count"),
-    )
+    fields = _delivered_types(documents).groupBy("path").agg(_data_type(), _value_count())
     return _prune(materialize(fields))
 
 
-def schema_changes(fields: DataFrame, declared: StructType) -> DataFrame:
-    """Where the result of `infer_fields` departs from a schema.
+def undeclared_statistics(snapshot: DataFrame, declared: StructType) -> DataFrame:
+    """The numeric and boolean fields of stored records that `declared` lacks, summarised.
+
+    They are typed as by `infer_fields`. Extremes and means are those of the finite values.
+    """
+    is_flag = F.col("json_type") == "boolean"
+    measure = F.when(~is_flag, F.col("number"))
+    values = stored_values(snapshot.drop("run_date")).withColumn("occurrences", F.lit(1))
+    fields = values.groupBy("path").agg(
+        _data_type(),
+        _value_count(),
+        F.min(measure).alias("min_value"),
+        F.max(measure).alias("max_value"),
+        F.avg(measure).alias("avg_value"),
+        F.sum(F.when(is_flag, F.col("number").cast("int"))).alias("true_values"),
+    )
+    typed = _prune(materialize(fields)).where("data_type IN ('bigint', 'double', 'boolean')")
+    return typed.join(_path_table(snapshot, declared), "path", "anti")
+
+
+def schema_changes(
+    documents: DataFrame, declared: StructType, snapshot: DataFrame | None = None
+) -> DataFrame:
+    """Where a delivery departs from the `declared` fields and those of an earlier `snapshot`.
 
-    A path is `undeclared`, `missing` if it never has a value, or `retyped`. Integers where
-    fractions are declared are no change.
+    A path is `undeclared` if neither has it, `missing` if it now never has a value, and `retyped`
+    if some of its values, counted in `misfit_count`, are of a type that it has not had. Integers
+    where fractions are known are no change. A stray value hides none of the fields beside it.
     """
-    paths = [path for field in declared for path in _declared_paths(field.name, field.dataType)]
-    known = literal_table(fields.sparkSession, paths, "path string, declared_type string")
-    wanted, found = F.col("declared_type"), F.col("data_type")
-    values = F.coalesce("value_count", F.lit(0))
-    fits = (wanted == found) | ((wanted == "double") & (found == "bigint"))
+    known = _path_table(documents, declared)
+    if snapshot is not None:
+        known = known.union(stored_values(snapshot.drop("run_date")).select("path", "json_type"))
+    delivered = _delivered_types(documents).join(
+        known.groupBy("path").agg(_types().alias("known")), "path", "full"
+    )
+    kind = F.col("json_type")
+    accepted = F.array(kind, F.when(kind == "bigint", "double").otherwise(kind))
+    misfits = F.when(~F.arrays_overlap("known", accepted) & kind.isNotNull(), F.col("occurrences"))
     change = (
-        F.when(wanted.isNull(), "undeclared").when(values == 0, "missing").when(~fits, "retyped")
+        F.when(F.isnull("known"), "undeclared")
+        .when((F.col("value_count") == 0) & (F.size("known") > 0), "missing")
+        .when(F.col("misfit_count") > 0, "retyped")
     )
-    compared = fields.join(known, "path", "full").select(
-        "path",
-        change.alias("change"),
-        wanted,
-        found.alias("delivered_type"),
-        values.alias("value_count"),
+    return (
+        delivered.groupBy("path", "known")
+        .agg(_types().alias("found"), _value_count(), total(misfits).alias("misfit_count"))
+        .select(
+            "path",
+            change.alias("change"),
+            F.nullif(F.array_join("known", ", "), F.lit("")).alias("declared_type"),
+            F.nullif(F.array_join("found", ", "), F.lit("")).alias("delivered_type"),
+            "value_count",
+            "misfit_count",
+        )
+        .dropna(subset="change")
     )
-    return compared.dropna(subset="change")
+
+
+def _delivered_types(documents: DataFrame) -> DataFrame:
+    lines = documents.select(F.col("document").alias("raw_line"))
+    return count_in_lines(lines, _typed_paths, "path string, json_type string", raw_keys=True)
+
+
+def _types() -> Column:
+    return F.sort_array(F.collect_set("json_type"))
+
+
+def _data_type() -> Column:
+    return (
+        F.when(F.size(_types()) == 1, F.get(_types(), 0))
+        .when(_types() == F.lit(["bigint", "double"]), "double")
+        .otherwise("string")
+        .alias("data_type")
+    )
+
+
+def _value_count() -> Column:
+    return total(F.when(F.isnotnull("json_type"), F.col("occurrences"))).alias("value_count")
+
+
+def _path_table(beside: DataFrame, schema: StructType) -> DataFrame:
+    paths = [path for field in schema for path in _declared_paths(field.name, field.dataType)]
+    return literal_table(beside.sparkSession, paths, "path string, json_type string")
 
 
 def _declared_paths(path: str, data_type: DataType) -> Iterator[tuple[str, str]]:
@@ -95,8 +139,5 @@ def _prefixes(path: str) -> Column:
 
 def _typed_paths(line: Line) -> Iterator[tuple]:
     for record in records_of(line.value) or ():
-        for path, value in descendants(record, "", indexed=False):
-            if path:
-                yield path[1:], _TYPE_NAMES.get(type(value))
-            if value == []:
-                yield f"{path[1:]}[]", None
+        for path, value in field_values(record):
+            yield path, TYPE_NAMES.get(type(value))

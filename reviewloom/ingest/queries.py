@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 from reviewloom.ingest import conformance, details, keys, lines, profile
 from reviewloom.ingest.raw_zone import RawZone
 from reviewloom.marts.staging import staged_fields
+from reviewloom.operators.loads import latest_load
 from reviewloom.session import run_concurrently
-from reviewloom.sources.datasets import read_feed_lines
+from reviewloom.sources.datasets import read_every_field, read_feed_lines
 from reviewloom.sources.feeds import FEEDS, META_DATA, Feed
 from reviewloom.sources.scratch import new_folder
 
@@ -81,11 +82,15 @@ def read_json_inferred(
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Before a load, list the fields that the delivery adds, lacks or sends as another type."""
+    """Before a load, list the fields that the delivery adds, lacks or sends as another type.
+
+    It is held against the declared fields and all that the folder's newest snapshot has.
+    """
 
     def compare(feed: Feed) -> DataFrame:
-        fields = profile.infer_fields(_documents(spark, data_dir, feed))
-        return profile.schema_changes(fields, feed.record_schema())
+        newest = latest_load(read_every_field(spark, data_dir, feed))
+        delivery = _documents(spark, data_dir, feed)
+        return profile.schema_changes(delivery, feed.record_schema(), newest)
 
     return for_both_feeds(spark, compare)
 

@@ -25,9 +25,12 @@ class RawZone:
 
     def write(self, feed: Feed, lines: DataFrame) -> int:
         """Replace the feed's previous delivery by `lines` and return how many were rejected."""
+        return self.store(feed, normalize_documents(lines))
+
+    def store(self, feed: Feed, parsed: DataFrame) -> int:
+        """Like `write`, for documents and rejects as `normalize_documents` gives them."""
         rejected, tally = F.col("reason").isNotNull(), Observation()
-        parsed = normalize_documents(lines).observe(tally, F.count_if(rejected).alias("rejected"))
-        output = parsed.select(
+        output = parsed.observe(tally, F.count_if(rejected).alias("rejected")).select(
             F.when(rejected, "quarantined").otherwise("valid").alias("status"),
             F.coalesce("document", F.to_json(F.struct(*REJECT_COLUMNS))).alias("value"),
         )
@@ -40,13 +43,9 @@ class RawZone:
         files.touch(self.spark, f"{folder}/{files.SUCCESS_MARKER}")
         return tally.get["rejected"]
 
-    def documents_folder(self, feed: Feed) -> str:
-        """Where the feed's JSON lines lie."""
-        return self._finished_folder(feed, "valid")
-
     def documents(self, feed: Feed) -> DataFrame:
         """The text of each `document`."""
-        return self.spark.read.text(self.documents_folder(feed)).toDF("document")
+        return self.spark.read.text(self._finished_folder(feed, "valid")).toDF("document")
 
     def rejects(self, feed: Feed) -> DataFrame:
         """The `file_name`, `raw_line` and `reason` of each rejected line."""

@@ -7,113 +7,113 @@ the value does not spell one; a text field takes any other value as JSON text.
 
 import json
 from collections.abc import Iterator
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, DataType, StringType, StructField, StructType
+from pyspark.sql import types as T
 
 from reviewloom.functions.json_text import parse_scalar
 from reviewloom.ingest.documents import BLANK, REJECTED, Line, records_of
 from reviewloom.ingest.lines import REJECT_SCHEMA, with_readable_line
 from reviewloom.ingest.parsing import Extractor, flat_map_lines
-from reviewloom.sources import files
-from reviewloom.sources.scratch import materialize_lines
 
+UNDECLARED = "_undeclared"
 CORRUPT_RECORD = "_corrupt_record"
-_TEXT_LIST = ArrayType(StringType())
 
+# A declared type as JSON has it: a Python type, a list of one shape, or a shape for each member.
+Shape = type | list | dict
 
-def read_records(spark: SparkSession, folder: str, declared: StructType) -> DataFrame:
-    """Every field of the JSON lines in `folder`, nested ones still nested.
+_SCALAR_SHAPES = {T.BooleanType: bool, T.IntegralType: int, T.FractionalType: float}
 
-    Fields beyond `declared` are inferred from all records. Their scalars are kept as text, so a
-    measurement that is 12 today and "n/a" tomorrow neither loses a value nor changes its column's
-    type. `CORRUPT_RECORD` keeps the text of a document that is no record, or that has a list or
-    an object where the other belongs.
+
+def typed_records(documents: DataFrame, declared: T.StructType) -> DataFrame:
+    """The `declared` fields of each `document`'s records, and two columns for everything else.
+
+    `UNDECLARED` is a variant that holds, nested and typed as they were delivered, all further
+    fields at any depth and the values that came as another type than declared. So the schema is
+    the same however many keys a feed invents, and nothing has to be inferred. `CORRUPT_RECORD`
+    keeps the text of a document that is no record.
     """
-    inferred = {field.name: field.dataType for field in _infer(spark, folder)}
-    mixed = [field for field in declared if _lost_its_members(field, inferred.get(field.name))]
-    inferred.update({field.name: _infer_members(spark, folder, field) for field in mixed})
-    schema = overlay(_struct({**inferred, CORRUPT_RECORD: StringType()}), declared)
-
-    mixed_lists = {field.name for field in mixed if isinstance(field.dataType, ArrayType)}
-    read_as = {
-        field.name: _TEXT_LIST if field.name in mixed_lists else _text_if_scalar(field.dataType)
-        for field in schema
-    }
-    return spark.read.json(folder, _struct(read_as)).select(
-        *(_convert(field, read_as[field.name]).alias(field.name) for field in schema)
-    )
-
-
-def parse_records(lines: DataFrame, scalars: StructType) -> DataFrame:
+    as_text = _with_text_scalars(declared).add(UNDECLARED, "string").add(CORRUPT_RECORD, "string")
+    lines = documents.select(F.col("document").alias("raw_line"))
+    texts = flat_map_lines(lines, _split_records(_shape(declared)), as_text.toDDL(), raw_keys=True)
+    return texts.withColumns({**_parsed(declared), UNDECLARED: _variant(F.col(UNDECLARED))})
+
+
+def parse_records(lines: DataFrame, scalars: T.StructType) -> DataFrame:
     """The top-level `scalars` of each record, straight from feed lines and in one pass.
 
     Each row has its `file_name`. A rejected line gives a row with its `raw_line` and a `reason`.
     """
     schema = ", ".join([*(f"{name} string" for name in scalars.names), REJECT_SCHEMA])
     texts = flat_map_lines(lines, _field_texts(scalars.names), schema, keep=["file_name"])
-    typed = {field.name: parse_scalar(F.col(field.name), field.dataType) for field in scalars}
-    return with_readable_line(texts).withColumns(typed)
+    return with_readable_line(texts).withColumns(_parsed(scalars))
 
 
-def valid_records(lines: DataFrame, scalars: StructType) -> DataFrame:
+def valid_records(lines: DataFrame, scalars: T.StructType) -> DataFrame:
     """Like `parse_records`, but without the rejected lines."""
     return parse_records(lines, scalars).where(F.col("reason").isNull()).drop("raw_line", "reason")
 
 
-def overlay(found: DataType | None, declared: DataType) -> DataType:
-    """`declared`, plus the fields at any depth that only `found` has."""
-    if isinstance(declared, ArrayType) and isinstance(found, ArrayType):
-        return ArrayType(overlay(found.elementType, declared.elementType))
-    if isinstance(declared, StructType) and isinstance(found, StructType):
-        further = {field.name: field.dataType for field in found}
-        known = {f.name: overlay(further.pop(f.name, None), f.dataType) for f in declared}
-        return _struct({**known, **further})
-    return declared
-
+def _parsed(declared: T.StructType) -> dict[str, Column]:
+    return {field.name: parse_scalar(F.col(field.name), field.dataType) for field in declared}
 
-def _infer(spark: SparkSession, folder: str) -> StructType:
-    if files.any_data_file(spark, folder) is None:
-        return StructType()
-    return spark.read.json(folder, primitivesAsString=True).schema
 
+def _variant(text: Column) -> Column:
+    """Unlike `parse_json`, this takes NaN. What is nested too deeply for Spark stays text."""
+    wrapped = F.concat(F.lit('{"value": '), text, F.lit("}"))
+    return F.coalesce(F.from_json(wrapped, "value variant")["value"], text.cast("variant"))
 
-def _lost_its_members(field: StructField, inferred: DataType | None) -> bool:
-    """Whether Spark inferred text for objects, as it does once a single value is not one."""
-    if inferred is None or not isinstance(_element(field.dataType), StructType):
-        return False
-    return type(inferred) is not type(field.dataType) or _element(inferred).typeName() != "struct"
 
+def _with_text_scalars(data_type: T.DataType) -> T.DataType:
+    if isinstance(data_type, T.StructType):
+        members = [T.StructField(f.name, _with_text_scalars(f.dataType)) for f in data_type]
+        return T.StructType(members)
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_with_text_scalars(data_type.elementType))
+    return T.StringType()
 
-def _infer_members(spark: SparkSession, folder: str, field: StructField) -> DataType:
-    """Infer an object, or a list of objects, again from only those values that are objects."""
-    is_list = isinstance(field.dataType, ArrayType)
-    values = spark.read.json(folder, _struct({field.name: _TEXT_LIST if is_list else StringType()}))
-    texts = values.select((F.explode if is_list else F.col)(field.name).alias("value"))
-    members = _infer(spark, materialize_lines(texts.where(F.col("value").startswith("{"))))
-    return ArrayType(members) if is_list else members
 
+def _shape(data_type: T.DataType) -> Shape:
+    if isinstance(data_type, T.StructType):
+        return {field.name: _shape(field.dataType) for field in data_type}
+    if isinstance(data_type, T.ArrayType):
+        return [_shape(data_type.elementType)]
+    return next((s for kind, s in _SCALAR_SHAPES.items() if isinstance(data_type, kind)), str)
 
-def _convert(field: StructField, read_as: DataType) -> Column:
-    value, wanted = F.col(f"`{field.name}`"), field.dataType
-    if read_as == wanted:
-        return value
-    if isinstance(wanted, ArrayType):
-        return F.transform(value, lambda element: F.from_json(element, wanted.elementType))
-    return parse_scalar(value, wanted)
-
-
-def _text_if_scalar(data_type: DataType) -> DataType:
-    return StringType() if isinstance(data_type, AtomicType) else data_type
 
+def _split_records(shape: dict[str, Shape]) -> Extractor:
+    def extract(line: Line) -> Iterator[tuple]:
+        if (records := records_of(line.value)) is None:
+            yield *[None] * len(shape), None, line.raw or json.dumps(line.value)
+        for record in records or ():
+            known, rest = _split(record, shape)
+            yield *map(known.get, shape), rest and json.dumps(rest), None
 
-def _element(data_type: DataType) -> DataType:
-    return data_type.elementType if isinstance(data_type, ArrayType) else data_type
+    return extract
 
 
-def _struct(types: dict[str, DataType]) -> StructType:
-    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+def _split(value: Any, shape: Shape) -> tuple[Any, Any]:
+    """What `shape` holds of a value, with scalars as text, and what is left over, if anything."""
+    kind = type(value)
+    if kind is shape or (kind is int and shape is float):
+        return value if kind is str else str(value).lower(), None
+    if type(shape) is type:
+        return _as_text(value), value
+    if kind is not type(shape):
+        return None, value
+    if kind is list:
+        parts = [_split(element, shape[0]) for element in value]
+        rests = [rest for _, rest in parts]
+        return [known for known, _ in parts], rests if rests.count(None) < len(rests) else None
+    known, rest = {}, {}
+    for name, member in value.items():
+        if name in shape:
+            known[name], member = _split(member, shape[name])
+        if member is not None or name not in shape:
+            rest[name] = member
+    return known, rest or None
 
 
 def _field_texts(names: list[str]) -> Extractor:

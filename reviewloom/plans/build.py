@@ -14,7 +14,7 @@ from reviewloom.marts.staging import publish_views, stage_products, stage_review
 from reviewloom.operators.loads import load_dates
 from reviewloom.session import run_concurrently
 from reviewloom.sources.scratch import materialize
-from reviewloom.sources.warehouse import Warehouse
+from reviewloom.sources.warehouse import Release, Warehouse
 
 # Every mart, with the column whose sum is reported as its control total.
 MARTS = {
@@ -29,7 +29,7 @@ MARTS = {
 }
 _PRODUCT_REVIEWS = "fact_product_reviews"
 _DISTRIBUTION = "fact_rating_distribution"
-_TOP_REVIEWS = "fact_top_helpful_reviews"
+TOP_REVIEWS = "fact_top_helpful_reviews"
 _SUMS_OF_LISTING_TOTALS = {
     "fact_helpful_products": facts.helpful_products,
     "fact_product_overall": facts.product_overall,
@@ -48,14 +48,34 @@ def build_marts(
 ) -> dict[str, DataFrame]:
     """Publish the three views, then rebuild the named marts in full and return them as stored.
 
-    Marts that are not named stay untouched. The rating distribution is always drawn from the
-    stored product mart, after that has been rebuilt if it is named too.
+    They are published together once all are written, so a failed build changes none. Marts that
+    are not named stay untouched. The rating distribution is always drawn from the stored product
+    mart, after that has been rebuilt if it is named too.
     """
     if unknown := set(names).difference(MARTS):
         raise ValueError(f"unknown marts {sorted(unknown)}; choose from {list(MARTS)}")
-    views = publish_views(reviews, meta_data)
-    staged = views["stg_reviews"], views["stg_meta"]
-    return _store_marts(*staged, names, warehouse.store, warehouse.read)
+    return _staged_release(reviews, meta_data, warehouse, names).publish()
+
+
+def release_marts(
+    reviews: DataFrame,
+    meta_data: DataFrame,
+    warehouse: Warehouse,
+    max_removed_share: float = 1.0,
+) -> DataFrame:
+    """Rebuild all marts, compare them with the published ones, and only then publish them.
+
+    The result has each mart's control totals and its unchanged, removed and added rows; a changed
+    row counts as both. Nothing is published if a mart would lose more than `max_removed_share`.
+    """
+    release = _staged_release(reviews, meta_data, warehouse, MARTS)
+    changes = (_changes(name, release.published(name), release.read(name)) for name in MARTS)
+    report = materialize(reduce(DataFrame.unionByName, changes))
+    for mart in report.collect():
+        if mart.removed_rows > max_removed_share * (mart.removed_rows + mart.unchanged_rows):
+            raise ValueError(f"not released, since too many rows would go: {mart}")
+    release.publish()
+    return report
 
 
 def backfill_marts(
@@ -90,6 +110,36 @@ def control_totals(marts: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
+def _staged_release(
+    reviews: DataFrame, meta_data: DataFrame, warehouse: Warehouse, names: Collection[str]
+) -> Release:
+    views, release = publish_views(reviews, meta_data), warehouse.release()
+    _store_marts(views["stg_reviews"], views["stg_meta"], names, release.stage, release.read)
+    return release
+
+
+def _changes(name: str, old: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Equal rows of the two builds are paired one to one."""
+    old = new.limit(0) if old is None else old
+    both = old.withColumn("is_new", F.lit(False)).unionByName(
+        new.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+    )
+    before, after = F.col("before"), F.col("after")
+    paired = F.least(before, after)
+    return (
+        both.groupBy(both.drop("is_new").columns)
+        .agg(F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after"))
+        .agg(
+            F.lit(name).alias("mart"),
+            total(before * F.col(MARTS[name])).alias("old_total"),
+            total(after * F.col(MARTS[name])).alias("new_total"),
+            total(paired).alias("unchanged_rows"),
+            total(before - paired).alias("removed_rows"),
+            total(after - paired).alias("added_rows"),
+        )
+    )
+
+
 def _store_marts(
     reviews: DataFrame,
     products: DataFrame,
@@ -102,9 +152,9 @@ def _store_marts(
     spark, folded = reviews.sparkSession, facts.listings(products, by)
 
     def store_ranking() -> dict[str, DataFrame]:
-        if _TOP_REVIEWS not in names:
+        if TOP_REVIEWS not in names:
             return {}
-        return {_TOP_REVIEWS: store(_TOP_REVIEWS, facts.top_helpful_reviews(reviews, folded, by))}
+        return {TOP_REVIEWS: store(TOP_REVIEWS, facts.top_helpful_reviews(reviews, folded, by))}
 
     def store_sums() -> dict[str, DataFrame]:
         summed = [name for name in _SUMS_OF_LISTING_TOTALS if name in names]

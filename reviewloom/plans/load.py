@@ -7,16 +7,18 @@ from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from reviewloom.ingest.lines import trace_delivery
+from reviewloom.ingest.queries import for_both_feeds
 from reviewloom.ingest.raw_zone import RawZone
-from reviewloom.ingest.records import overlay, read_records
+from reviewloom.ingest.records import typed_records
 from reviewloom.marts.staging import join_product_data, stage_products, stage_reviews
 from reviewloom.plans.build import build_marts
 from reviewloom.session import run_concurrently
 from reviewloom.sources import catalog, snapshots
 from reviewloom.sources.datasets import snapshots_path
-from reviewloom.sources.feeds import FEEDS, META_DATA, REVIEWS, Feed, read_lines
+from reviewloom.sources.deliveries import read_lines
+from reviewloom.sources.feeds import FEEDS, META_DATA, REVIEWS, Feed
 from reviewloom.sources.scratch import new_folder
 from reviewloom.sources.warehouse import Warehouse
 
@@ -50,13 +52,6 @@ class Lake:
         """The folder of the feed's snapshots."""
         return snapshots_path(self.root, feed)
 
-    def known_fields(self, feed: Feed) -> StructType:
-        """The feed's declared fields, and those that its stored snapshots have added."""
-        path = self.table_path(feed)
-        if not (dates := snapshots.complete_dates(self.spark, path)):
-            return feed.record_schema()
-        return overlay(snapshots.table_schema(self.spark, path, dates)[:-1], feed.record_schema())
-
     def write_snapshot(self, feed: Feed, records: DataFrame, run_date: date) -> None:
         """Replace one date. Readers of the table don't see it until `register` is called."""
         catalog.withdraw_partitions(self.spark, self.table_name(feed), [run_date])
@@ -89,13 +84,18 @@ def ingest_feeds(deliveries: Mapping[Feed, str], zone: RawZone) -> None:
     run_concurrently(zone.spark, ingest, deliveries)
 
 
-def convert_feed(lake: Lake, feed: Feed, run_date: date | None = None) -> None:
-    """Store a feed's raw-zone documents as the snapshot of `run_date`, by default today.
+def trace_feeds(deliveries: Mapping[Feed, str], warehouse: Warehouse) -> DataFrame:
+    """Store as `feed_lineage` the file and line of every record and every rejected line."""
+    spark = warehouse.spark
+    traced = for_both_feeds(
+        spark, lambda feed: trace_delivery(read_lines(spark, deliveries[feed], numbered=True))
+    )
+    return warehouse.store("feed_lineage", traced)
 
-    Fields keep the types that they have in earlier snapshots, so all dates read as one table.
-    """
-    folder = lake.raw_zone.documents_folder(feed)
-    records = read_records(lake.spark, folder, lake.known_fields(feed))
+
+def convert_feed(lake: Lake, feed: Feed, run_date: date | None = None) -> None:
+    """Store a feed's raw-zone documents as the snapshot of `run_date`, by default today."""
+    records = typed_records(lake.raw_zone.documents(feed), feed.record_schema())
     lake.write_snapshot(feed, records, run_date or snapshots.today())
 
 
@@ -113,6 +113,8 @@ def load_feeds(deliveries: Mapping[Feed, str], lake: Lake, run_date: date | None
     shows a half-written snapshot. After a stop, call this again with the same date.
     """
     run_date = run_date or snapshots.today()
+    for feed in deliveries:
+        snapshots.require_own_snapshots(lake.spark, lake.table_path(feed), loading=run_date)
     ingest_feeds(deliveries, lake.raw_zone)
     convert_and_catalog(lake, deliveries, run_date)
     return run_date

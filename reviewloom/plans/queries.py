@@ -10,6 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewloom.ingest.profile import undeclared_statistics
+from reviewloom.ingest.queries import for_both_feeds
 from reviewloom.marts.staging import publish_views
 from reviewloom.plans import build
 from reviewloom.plans.load import Lake, convert_feed
@@ -51,6 +53,19 @@ def jsonl_to_parquet_meta(
     )
 
 
+def undeclared_field_stats(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, run_date: date = DELIVERY_DATE
+) -> DataFrame:
+    """Store both feeds, and summarise the stored numbers and flags that no schema declares."""
+    lake = lake or Lake.scratch(spark)
+
+    def summarise(feed: Feed) -> DataFrame:
+        stored = _convert(spark, data_dir, feed, lake, run_date)
+        return undeclared_statistics(stored, feed.record_schema())
+
+    return for_both_feeds(spark, summarise)
+
+
 def build_marts(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

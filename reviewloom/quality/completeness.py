@@ -1,22 +1,36 @@
-"""How well each column is filled from load to load."""
+"""How well each field is filled from load to load."""
+
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reviewloom.ingest.records import UNDECLARED
+from reviewloom.ingest.stored import stored_values
+from reviewloom.sources.scratch import materialize
 
 
 def column_completeness(table: DataFrame, max_shift: float = 0.1) -> DataFrame:
-    """Per snapshot and column, the share of rows that are not null, and that of the load before.
+    """Per snapshot and field, the share of rows that are not null, and that of the load before.
 
-    A feed that drops or renames a key still loads without an error, but with a column of nulls.
-    `shifted` marks the shares that moved by more than `max_shift`.
+    A feed that drops or renames a key still loads without an error, but with a field of nulls.
+    `shifted` marks the shares that moved by more than `max_shift`. The members of objects count as
+    fields, such as `details.color`, and so do the fields that no schema declares.
     """
-    columns = table.drop("run_date").columns
-    counted = table.groupBy("run_date").agg(
-        F.count("*").alias("row_count"), *(F.count(name).alias(name) for name in columns)
+    names = list(_field_names(table.drop("run_date", UNDECLARED).schema))
+    counts = F.array(*(F.count(name) for name in names))
+    by_date = materialize(
+        table.groupBy("run_date").agg(F.count("*").alias("row_count"), counts.alias("counts"))
     )
+    named = F.explode(F.map_from_arrays(F.lit(names), "counts")).alias("column_name", "filled_rows")
+    filled = by_date.select("run_date", "row_count", named)
+    if UNDECLARED in table.columns:
+        filled = filled.unionByName(_undeclared_counts(table, names, by_date))
+
     share = F.col("filled_rows") / F.col("row_count")
     previous = F.lag(share).over(Window.partitionBy("column_name").orderBy("run_date"))
-    return counted.unpivot(["run_date", "row_count"], columns, "column_name", "filled_rows").select(
+    return filled.select(
         "run_date",
         "column_name",
         "row_count",
@@ -25,3 +39,28 @@ def column_completeness(table: DataFrame, max_shift: float = 0.1) -> DataFrame:
         previous.alias("previous_share"),
         F.coalesce(F.abs(share - previous) > max_shift, F.lit(False)).alias("shifted"),
     )
+
+
+def _field_names(schema: StructType) -> Iterator[str]:
+    for field in schema:
+        yield field.name
+        if isinstance(field.dataType, StructType):
+            yield from (f"{field.name}.{member}" for member in _field_names(field.dataType))
+
+
+def _undeclared_counts(table: DataFrame, declared: list[str], by_date: DataFrame) -> DataFrame:
+    """Each undeclared field outside of lists, on every date, also on those that lack it."""
+    path = F.col("path")
+    counts = (
+        stored_values(table.select("run_date", UNDECLARED).dropna(), keep=["run_date"])
+        .where(~path.contains("[]") & ~path.isin(declared))
+        .groupBy("run_date", path.alias("column_name"))
+        .agg(F.count("json_type").alias("filled_rows"))
+    )
+    dates = by_date.agg(F.collect_list(F.struct("run_date", "row_count"))).scalar()
+    expected = counts.select("column_name").distinct().withColumn("dates", dates)
+    return (
+        expected.select("column_name", F.inline("dates"))
+        .join(counts, ["run_date", "column_name"], "left")
+        .fillna(0, "filled_rows")
+    )

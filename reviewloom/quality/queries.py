@@ -10,7 +10,7 @@ from reviewloom.functions import cleaning
 from reviewloom.marts.staging import RULES
 from reviewloom.quality import completeness, coverage
 from reviewloom.quality.rules import audit_rules, changed_values
-from reviewloom.sources.datasets import read_meta_data, read_reviews, read_table
+from reviewloom.sources.datasets import read_every_field, read_meta_data, read_reviews, read_table
 from reviewloom.sources.feeds import FEEDS, Feed
 
 
@@ -33,7 +33,7 @@ def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot, how well each column is filled, to catch a key that a feed stopped sending."""
-    tables = {feed: read_table(spark, data_dir, feed) for feed in FEEDS}
+    tables = {feed: read_every_field(spark, data_dir, feed) for feed in FEEDS}
     return _stack({feed: completeness.column_completeness(rows) for feed, rows in tables.items()})
 
 

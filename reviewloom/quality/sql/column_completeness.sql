@@ -10,6 +10,12 @@ WITH counted AS (
         SELECT run_date, count(*) AS row_count, count(COLUMNS(* EXCLUDE run_date))
         FROM meta_data GROUP BY run_date
     ) UNPIVOT (filled_rows FOR column_name IN (COLUMNS(* EXCLUDE (run_date, row_count))))
+    UNION ALL
+    SELECT 'meta_data', run_date, row_count, 'details.' || member, filled_rows
+    FROM (
+        SELECT run_date, count(*) AS row_count, count(COLUMNS(* EXCLUDE run_date))
+        FROM (SELECT run_date, details.* FROM meta_data) GROUP BY run_date
+    ) UNPIVOT (filled_rows FOR member IN (COLUMNS(* EXCLUDE (run_date, row_count))))
 )
 SELECT
     table_name, run_date, column_name, row_count, filled_rows,

@@ -37,6 +37,7 @@ def register_snapshot_table(
     database, _, _ = table.rpartition(".")
     if database:
         create_database(spark, database, table_path.rpartition("/")[0] or ".")
+    snapshots.require_own_snapshots(spark, table_path)
     finished = snapshots.complete_dates(spark, table_path)
     if finished or schema_if_empty is None:
         _define_table(spark, table, table_path, snapshots.table_schema(spark, table_path, finished))
@@ -50,6 +51,19 @@ def register_snapshot_table(
     spark.catalog.refreshTable(table)
 
 
+def point_table(spark: SparkSession, table: str, location: str, schema: StructType) -> None:
+    """Let a table's name lead to a Parquet folder, without a gap unless its columns change."""
+    name, uri = _quoted(table), _uri(spark, location)
+    if spark.catalog.tableExists(table):
+        _require_external(spark, table)
+        if spark.table(table).schema.simpleString() == schema.simpleString():
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {uri}")
+            spark.catalog.refreshTable(table)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {uri}")
+
+
 def withdraw_partitions(spark: SparkSession, table: str, run_dates: Collection[date]) -> None:
     """Hide dates from a table's readers, if the table exists. Their files stay."""
     if run_dates and spark.catalog.tableExists(table):

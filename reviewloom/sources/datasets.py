@@ -29,6 +29,14 @@ def read_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return read_snapshots(spark, snapshots_path(data_dir, feed), feed.table_schema())
 
 
+def read_every_field(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """All snapshots of one feed with the columns that their files have, declared or not."""
+    table = _table_path(data_dir, feed)
+    if files.exists(spark, table):
+        return spark.read.parquet(table)
+    return read_snapshots(spark, snapshots_path(data_dir, feed))
+
+
 def read_for_newest_load(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """Like `read_table`, for jobs that pick out the newest load.
 

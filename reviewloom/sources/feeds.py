@@ -1,9 +1,7 @@
-"""The two feeds, the types of their known fields, and reading their files as lines."""
+"""The two feeds and the types of their known fields."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 
@@ -48,24 +46,3 @@ META_DATA = Feed(
     """,
 )
 FEEDS = (REVIEWS, META_DATA)
-
-
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The `file_name` and `raw_line` of every line in a delivery of gzipped JSON-lines files.
-
-    A gzip file can only be unpacked by one task. If one file outweighs a core's share of the
-    delivery, its lines are dealt out again, so that the far dearer parsing uses the whole cluster.
-    """
-    lines = name_lines(spark.read.text(location))
-    sizes = spark.read.format("binaryFile").load(location).select("length")
-    largest, overall = sizes.agg(F.max("length"), F.sum("length")).first()
-    if largest and largest > overall / spark.sparkContext.defaultParallelism:
-        return lines.hint("rebalance")
-    return lines
-
-
-def name_lines(text: DataFrame) -> DataFrame:
-    """Label the rows of a batch or streaming text source with their file's name."""
-    # Spark reports the name percent-encoded, but with a plus sign standing for itself.
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return text.select(F.url_decode(encoded).alias("file_name"), F.col("value").alias("raw_line"))

@@ -4,6 +4,7 @@ They go through Hadoop, so they work on every store that the session can read.
 """
 
 import re
+from contextlib import closing
 from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
@@ -25,13 +26,36 @@ def absolute(spark: SparkSession, location: str) -> str:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern, relative to `folder`."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, glob = resolve(spark, f"{literal_folder}/{pattern}")
     depth = pattern.count("/") + 1
-    matches = (status.getPath().toString() for status in file_system.globStatus(glob) or [])
+    matches = (status.getPath().toString() for status in _glob(spark, folder, pattern))
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether `find` would find anything."""
+    return len(_glob(spark, folder, pattern)) > 0
+
+
+def without_wildcards(location: str) -> str:
+    """A glob pattern that matches just this location."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
+
+
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of all files at or beneath a location."""
+    file_system, path = resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def opening(spark: SparkSession, location: str, length: int) -> bytes:
+    """The first bytes of a file, unpacked if its name says that it is compressed."""
+    file_system, path = resolve(spark, location)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    codec, packed = codecs.getCodec(path), file_system.open(path)
+    with closing(packed if codec is None else codec.createInputStream(packed)) as stream:
+        return bytes(stream.readNBytes(length))
+
+
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """One file of `folder` that Spark would read, found without listing the rest."""
     file_system, path = resolve(spark, folder)
@@ -65,7 +89,19 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, so that it appears at `target` all at once."""
+    file_system, source_path = resolve(spark, source)
+    if not file_system.rename(source_path, resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def resolve(spark: SparkSession, location: str):
     """Hadoop's file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    file_system, glob = resolve(spark, f"{without_wildcards(folder)}/{pattern}")
+    return file_system.globStatus(glob) or []

@@ -48,14 +48,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_lines(lines: DataFrame) -> str:
-    """Like `materialize`, but write a column of text as lines and return their folder."""
-    folder = new_folder(lines.sparkSession, "intermediate")
-    lines.write.text(folder)
-    _remove_at_exit(lines.sparkSession, folder)
-    return folder
-
-
 def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, and also return named aggregates that are taken during the write."""
     observation = Observation()

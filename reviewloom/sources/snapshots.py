@@ -4,6 +4,7 @@ A snapshot counts only once its folder holds the success marker, which is writte
 stopped load leaves behind is therefore never read, and the next load of that date replaces it.
 """
 
+import logging
 from collections.abc import Collection
 from datetime import UTC, date, datetime
 
@@ -13,7 +14,11 @@ from pyspark.sql.types import DateType, StructType
 
 from reviewloom.sources import files
 
+logger = logging.getLogger(__name__)
+
 _PREFIX = "run_date="
+_REWRITES = ".rewrites"
+_MOVING_MARKER = "_MOVING"
 
 
 def today() -> date:
@@ -61,10 +66,54 @@ def write_snapshots(rows: DataFrame, table_path: str, run_dates: Collection[date
         write_snapshot(rows.limit(0), table_path, run_date)
 
 
+def prepare_rewrite(rows: DataFrame, table_path: str, run_date: date) -> None:
+    """Store rows, which may come from a snapshot, for `finish_rewrites` to put in its place."""
+    write_snapshot(rows, f"{table_path}/{_REWRITES}", run_date)
+
+
+def finish_rewrites(spark: SparkSession, table_path: str) -> None:
+    """Replace the snapshots that have a prepared rewrite. This resumes after any stop."""
+    rewrites = f"{table_path}/{_REWRITES}"
+    for run_date in complete_dates(spark, rewrites):
+        source = snapshot_folder(rewrites, run_date)
+        emptying = spark.read.parquet(source).limit(0).write.mode("overwrite")
+        emptying.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
+            snapshot_folder(table_path, run_date)
+        )
+        files.move(spark, f"{source}/{files.SUCCESS_MARKER}", f"{source}/{_MOVING_MARKER}")
+    for run_date in _dates_with(spark, rewrites, _MOVING_MARKER):
+        source, target = (snapshot_folder(path, run_date) for path in (rewrites, table_path))
+        for name in files.find(spark, source, "part-*"):
+            files.move(spark, f"{source}/{name}", f"{target}/{name}")
+        files.move(spark, f"{source}/{_MOVING_MARKER}", f"{target}/{files.SUCCESS_MARKER}")
+
+
 def complete_dates(spark: SparkSession, table_path: str) -> list[date]:
     """The dates of the finished snapshots, oldest first."""
-    markers = files.find(spark, table_path, f"{_PREFIX}*/{files.SUCCESS_MARKER}")
-    return [date.fromisoformat(marker.split("/")[0].removeprefix(_PREFIX)) for marker in markers]
+    return _dates_with(spark, table_path, files.SUCCESS_MARKER)
+
+
+def folder_dates(spark: SparkSession, table_path: str) -> list[date]:
+    """The dates that have a folder, finished or not, oldest first."""
+    if not files.exists(spark, table_path):
+        raise FileNotFoundError(f"there is no folder {table_path}")
+    return [_date_of(name) for name in files.find(spark, table_path, f"{_PREFIX}*")]
+
+
+def require_own_snapshots(
+    spark: SparkSession, table_path: str, loading: date | None = None
+) -> None:
+    """Fail if there are dates but no finished one, and warn of unfinished dates among others.
+
+    Another tool's snapshots bear no marker, and must not pass for an empty table.
+    """
+    finished = complete_dates(spark, table_path)
+    found = folder_dates(spark, table_path) if files.exists(spark, table_path) else []
+    if unmarked := [day.isoformat() for day in found if day not in [*finished, loading]]:
+        problem = f"{unmarked} in {table_path} are not marked as finished; load or adopt them"
+        if not finished:
+            raise FileNotFoundError(problem)
+        logger.warning(problem)
 
 
 def table_schema(spark: SparkSession, table_path: str, run_dates: Collection[date]) -> StructType:
@@ -94,3 +143,11 @@ def read_snapshots(
         .option("basePath", table_path)
         .parquet(*(snapshot_folder(table_path, day) for day in run_dates))
     )
+
+
+def _dates_with(spark: SparkSession, table_path: str, marker: str) -> list[date]:
+    return [_date_of(path) for path in files.find(spark, table_path, f"{_PREFIX}*/{marker}")]
+
+
+def _date_of(relative_path: str) -> date:
+    return date.fromisoformat(relative_path.split("/")[0].removeprefix(_PREFIX))

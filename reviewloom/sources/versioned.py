@@ -9,16 +9,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reviewloom.operators.joins import null_safe_join
-from reviewloom.operators.sizing import fits_broadcast
 from reviewloom.sources import files
 
 DELETED = "_deleted"
 _MARKER = "_committed-"
+# Upserts that are less than this share of a table are left beside it, up to this many.
+_SHARE_WORTH_A_REWRITE = 0.2
+_MAX_UPSERTS = 500
+_ROWS_PER_SORTED_PAGE = 1_000
 
 
 @dataclass(frozen=True)
@@ -27,47 +29,18 @@ class AppendOnlyTable:
 
     spark: SparkSession
     path: str
-    partition_by: Sequence[str] = ()
-
-    def versions(self) -> list[int]:
-        """The finished versions, oldest first."""
-        markers = files.find(self.spark, self.path, f"version=*/{_MARKER}*")
-        return sorted(map(_marked_version, markers))
 
     def append(self, rows: DataFrame, version: int) -> None:
-        """Add `rows` as a version of their own."""
+        """Add `rows` as a version of their own. No other version is read or listed."""
         folder = f"{self.path}/version={version}"
         if not files.exists(self.spark, f"{folder}/{_MARKER}{version}"):
-            _commit(rows, folder, version, self.partition_by)
-
-    def read(self, versions: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given versions, by default of all finished ones."""
-        return self.read_with_version(versions).drop("version")
-
-    def read_with_version(
-        self, versions: Sequence[int] | None = None, schema: StructType | None = None
-    ) -> DataFrame:
-        """Like `read`, with the `version` of each row.
+            _commit(rows, folder, version)
 
-        A partitioned table has no file until it has a row, and needs a `schema` to be read then.
-        """
-        if not (chosen := self.versions() if versions is None else versions):
+    def read(self) -> DataFrame:
+        """The rows of all finished versions."""
+        if not (markers := files.find(self.spark, self.path, f"version=*/{_MARKER}*")):
             raise FileNotFoundError(f"no finished version under {self.path}")
-        folders = [f"{self.path}/version={version}" for version in chosen]
-        reader = self.spark.read.option("basePath", self.path)
-        if schema is not None:
-            reader = reader.schema(f"{schema.toDDL()}, version bigint")
-        return reader.parquet(*folders)
-
-    def append_new(self, rows: DataFrame, key: Sequence[str], version: int) -> None:
-        """Append those of `rows` whose non-null `key` is in no earlier version."""
-        if earlier := [stored for stored in self.versions() if stored < version]:
-            known, offered = self.read(earlier).select(*key), rows.select(*key)
-            if fits_broadcast(offered) and not fits_broadcast(known):
-                # An anti join cannot broadcast its left side and would shuffle the whole table.
-                known = known.join(offered, list(key), "left_semi")
-            rows = rows.join(known, list(key), "left_anti")
-        self.append(rows, version)
+        return self.spark.read.parquet(*(f"{self.path}/{m.partition('/')[0]}" for m in markers))
 
 
 class _State(NamedTuple):
@@ -90,12 +63,16 @@ class VersionedTable:
         side-a/*.parquet             the table as of version 7
         side-a/upsert-8/*.parquet    the keys that version 8 replaced
         side-b/...                   the full copy before, and the next to be overwritten
+
+    Without a `key`, an upsert only adds rows. If the files are `sorted_by` a column, a read of some
+    of its values skips the other pages by their statistics.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
     upserts_per_rewrite: int = 16
+    sorted_by: str | None = None
 
     @property
     def version(self) -> int | None:
@@ -103,12 +80,12 @@ class VersionedTable:
         state = self._state()
         return state.version if state else None
 
-    def read(self) -> DataFrame:
-        """The rows of the current version."""
+    def read(self, only: Column | str = "true") -> DataFrame:
+        """The rows of the current version, or `only` those whose key meets a condition."""
         state = self._state()
         if state is None:
             raise FileNotFoundError(f"no finished version under {self.path}")
-        return self._read(state)
+        return self._read(state, only)
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in `keys`."""
@@ -120,7 +97,7 @@ class VersionedTable:
         if state and version <= state.version:
             return
         side = "side-b" if state and state.side == "side-a" else "side-a"
-        _commit(rows, f"{self.path}/{side}", version)
+        _commit(rows, f"{self.path}/{side}", version, self.sorted_by)
 
     def upsert(self, changes: DataFrame, version: int) -> bool:
         """Replace the rows of every key in `changes`; a true `DELETED` column removes the key.
@@ -135,13 +112,20 @@ class VersionedTable:
             changes = changes.withColumn(DELETED, F.lit(False))
         if state is None:
             self.replace(_without_deletions(changes), version)
-        elif len(state.upserts) >= self.upserts_per_rewrite:
+        elif self._is_worth_a_rewrite(state):
             self.replace(self._apply(changes, self._read(state)), version)
         else:
             stamped = changes.withColumn("_version", F.lit(version).cast("bigint"))
-            _commit(stamped, f"{self.path}/{state.side}/upsert-{version}", version)
+            _commit(stamped, f"{self.path}/{state.side}/upsert-{version}", version, self.sorted_by)
         return True
 
+    def _is_worth_a_rewrite(self, state: _State) -> bool:
+        if not self.upserts_per_rewrite <= len(state.upserts) < _MAX_UPSERTS:
+            return len(state.upserts) >= _MAX_UPSERTS
+        folder = f"{self.path}/{state.side}"
+        piled_up = sum(files.size(self.spark, f"{folder}/upsert-{v}") for v in state.upserts)
+        return piled_up >= _SHARE_WORTH_A_REWRITE * files.size(self.spark, folder)
+
     def _state(self) -> _State | None:
         copies = files.find(self.spark, self.path, f"side-*/{_MARKER}*")
         if not copies:
@@ -151,30 +135,31 @@ class VersionedTable:
         upserts = files.find(self.spark, f"{self.path}/{side}", f"upsert-*/{_MARKER}*")
         return _State(side, _marked_version(newest), [_marked_version(u) for u in upserts])
 
-    def _read(self, state: _State) -> DataFrame:
+    def _read(self, state: _State, only: Column | str = "true") -> DataFrame:
         folder = f"{self.path}/{state.side}"
-        rows = self.spark.read.parquet(folder)
+        rows = self.spark.read.parquet(folder).where(only)
         if not state.upserts:
             return rows
         schema = f"{rows.schema.toDDL()}, {DELETED} boolean, _version bigint"
         folders = [f"{folder}/upsert-{version}" for version in state.upserts]
-        changes = (
-            self.spark.read.schema(schema)
-            .parquet(*folders)
-            .withColumn("_newest", F.max("_version").over(Window.partitionBy(*self.key)))
-            .where(F.col("_version") == F.col("_newest"))
-            .drop("_version", "_newest")
-        )
-        return self._apply(changes, rows)
+        changes = self.spark.read.schema(schema).parquet(*folders).where(only)
+        if self.key:
+            newest = F.max("_version").over(Window.partitionBy(*self.key))
+            changes = changes.withColumn("_newest", newest).where("_version = _newest")
+        return self._apply(changes.drop("_version", "_newest"), rows)
 
     def _apply(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
-        kept = null_safe_join(rows, changes.select(*self.key), self.key, "left_anti")
-        return kept.unionByName(_without_deletions(changes))
+        if self.key:
+            rows = null_safe_join(rows, changes.select(*self.key), self.key, "left_anti")
+        return rows.unionByName(_without_deletions(changes))
 
 
-def _commit(rows: DataFrame, folder: str, version: int, partition_by: Sequence[str] = ()) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(folder)
+def _commit(rows: DataFrame, folder: str, version: int, sorted_by: str | None = None) -> None:
+    options = {}
+    if sorted_by:
+        rows = rows.hint("rebalance", sorted_by).sortWithinPartitions(sorted_by)
+        options["parquet.page.row.count.limit"] = _ROWS_PER_SORTED_PAGE
+    rows.write.options(**options).parquet(folder, mode="overwrite")
     files.touch(rows.sparkSession, f"{folder}/{_MARKER}{version}")
 
 

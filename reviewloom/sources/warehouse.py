@@ -13,6 +13,8 @@ from reviewloom.sources.scratch import new_folder
 
 logger = logging.getLogger(__name__)
 
+_BUILT, _RELEASED = "_build-", "_released-"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -29,7 +31,7 @@ class Warehouse:
         return cls(spark, root, root.rpartition("/")[2])
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table in full and return its stored rows."""
+        """Replace a single table in place, and return its stored rows."""
         table = f"{self.database}.{name}"
         catalog.create_database(self.spark, self.database, self.root)
         location = files.absolute(self.spark, f"{self.root}/{name}")
@@ -49,9 +51,69 @@ class Warehouse:
         """A table as the session's catalog has it."""
         return self.spark.table(f"{self.database}.{name}")
 
+    def release(self) -> "Release":
+        """Begin to replace several tables together."""
+        return Release(self)
+
+
+class Release:
+    """New builds of some tables, which are published all together or not at all.
+
+    A table has two folders, `side-a` and `side-b`. A build is written to the one that is not in
+    force and marked with the number of its release. One last marker for that number puts all its
+    builds in force, and the catalog then follows. The builds before stay until the next release,
+    so a query that is running can finish. A warehouse may have only one release under way.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse, self._staged, self._sides = warehouse, {}, {}
+        spark, root = warehouse.spark, warehouse.root
+        markers = (path.split("/") for path in files.find(spark, root, f"*/side-?/{_BUILT}*"))
+        builds = sorted((int(m.removeprefix(_BUILT)), name, side) for name, side, m in markers)
+        for number, name, side in builds:
+            if files.exists(spark, f"{root}/{_RELEASED}{number}"):
+                self._sides[name] = side
+        self._number = builds[-1][0] + 1 if builds else 1
+
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a new build of a table, which no reader sees yet, and return its stored rows."""
+        spark, folder = self._warehouse.spark, self._free_folder(name)
+        files.require_own_folder(spark, f"{self._warehouse.root}/{name}", "side-?")
+        if name in self._sides:
+            # A release that stopped after its marker may have left the name on the free side.
+            self._point(name, self._folder(name, self._sides[name]), self.published(name))
+        rows.write.parquet(folder, mode="overwrite")
+        files.touch(spark, f"{folder}/{_BUILT}{self._number}")
+        self._staged[name] = spark.read.schema(rows.schema).parquet(folder)
+        return self._staged[name]
+
+    def published(self, name: str) -> DataFrame | None:
+        """The build that was in force when this release began, whatever the catalog knows."""
+        if name not in self._sides:
+            return None
+        return self._warehouse.spark.read.parquet(self._folder(name, self._sides[name]))
+
     def read(self, name: str) -> DataFrame:
-        """A table that `store` wrote, also from a session whose catalog has not heard of it."""
-        location = f"{self.root}/{name}"
-        if not files.exists(self.spark, f"{location}/{files.SUCCESS_MARKER}"):
-            raise FileNotFoundError(f"{name} has no finished build under {self.root}")
-        return self.spark.read.parquet(location)
+        """A table as it will be once this release is published."""
+        if (rows := self._staged.get(name, self.published(name))) is None:
+            raise FileNotFoundError(f"{name} has no finished build under {self._warehouse.root}")
+        return rows
+
+    def publish(self) -> dict[str, DataFrame]:
+        """Put all staged builds in force, and return them as the catalog then has them."""
+        files.touch(self._warehouse.spark, f"{self._warehouse.root}/{_RELEASED}{self._number}")
+        for name, rows in self._staged.items():
+            self._point(name, self._free_folder(name), rows)
+        logger.info("published %s in %s", sorted(self._staged), self._warehouse.root)
+        return {name: self._warehouse.table(name) for name in self._staged}
+
+    def _point(self, name: str, folder: str, rows: DataFrame) -> None:
+        spark, database = self._warehouse.spark, self._warehouse.database
+        catalog.create_database(spark, database, self._warehouse.root)
+        catalog.point_table(spark, f"{database}.{name}", folder, rows.schema)
+
+    def _free_folder(self, name: str) -> str:
+        return self._folder(name, "side-b" if self._sides.get(name) == "side-a" else "side-a")
+
+    def _folder(self, name: str, side: str) -> str:
+        return f"{self._warehouse.root}/{name}/{side}"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewloom.history.identity import IDENTITY, identified, one_row_per_review, unidentified
+from reviewloom.history.identity import IDENTITY, identified, unidentified
 from reviewloom.ingest.raw_zone import REJECT_COLUMNS
 from reviewloom.ingest.records import parse_records
 from reviewloom.marts.staging import (
@@ -17,9 +17,9 @@ from reviewloom.marts.staging import (
     staged_fields,
 )
 from reviewloom.operators.joins import salted_join
-from reviewloom.operators.loads import load_dates
-from reviewloom.sources.feeds import META_DATA, REVIEWS, Feed
+from reviewloom.sources.feeds import FEEDS, META_DATA, REVIEWS, Feed
 from reviewloom.sources.scratch import cached
+from reviewloom.sources.versioned import VersionedTable
 from reviewloom.streaming.job import StreamJob
 
 _LOAD_AND_PRODUCT = ["run_date", "parent_asin"]
@@ -30,8 +30,7 @@ class ReviewIngest(StreamJob):
 
     def start(self, landing: str) -> StreamingQuery:
         """Watch a folder of gzipped JSON-lines files."""
-        records = parse_records(self._watch_lines(landing), staged_fields(REVIEWS))
-        return self._for_each_batch(records, self._store)
+        return self._for_each_delivery(landing, self._store)
 
     def read(self) -> DataFrame:
         """The staged records so far, each with its `file_name`."""
@@ -41,9 +40,9 @@ class ReviewIngest(StreamJob):
         """The rejected lines so far."""
         return self._log("quarantine").read()
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
+    def _store(self, lines: DataFrame, batch_id: int) -> None:
         rejected = F.col("reason").isNotNull()
-        with cached(batch):
+        with cached(parse_records(lines, staged_fields(REVIEWS))) as batch:
             staged = stage_reviews(batch.where(~rejected), "file_name")
             self._log("reviews").append(staged.select("file_name", *staged.columns[:-1]), batch_id)
             self._log("quarantine").append(batch.where(rejected).select(*REJECT_COLUMNS), batch_id)
@@ -52,13 +51,17 @@ class ReviewIngest(StreamJob):
 class NewReviews(StreamJob):
     """Passes on each review the first time that it is seen, although every reload repeats it.
 
-    No review is too old to come again, so no watermark could ever clear a state store. The output
-    table is the memory instead: three of its columns are read to tell new from known.
+    The identities seen so far lie in Spark's state store, on disk, so a batch looks up only its own
+    rows. No review is too old to come again, so there is no watermark and none is ever forgotten.
     """
 
     def start(self, landing: str) -> StreamingQuery:
         """Watch a folder of Parquet files of reviews."""
-        return self._for_each_batch(self._watch_table(landing, REVIEWS), self._store)
+        rows = self._watch_table(landing, REVIEWS)
+        new = identified(rows).dropDuplicates(IDENTITY).select(F.struct("*").alias("review"))
+        set_aside = unidentified(rows).select(F.struct("*").alias("unidentified"))
+        both = new.unionByName(set_aside, allowMissingColumns=True)
+        return self._for_each_batch(both, self._store)
 
     def read(self) -> DataFrame:
         """One row for each review so far, from the first batch that delivered it."""
@@ -69,8 +72,11 @@ class NewReviews(StreamJob):
         return self._log("quarantine").read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        self._log("reviews").append_new(one_row_per_review(identified(batch)), IDENTITY, batch_id)
-        self._log("quarantine").append(unidentified(batch), batch_id)
+        with cached(batch):
+            # The state advances only if the batch is computed, even one that both logs hold.
+            batch.count()
+            for log, column in (("reviews", "review"), ("quarantine", "unidentified")):
+                self._log(log).append(batch.dropna(subset=column).select(f"{column}.*"), batch_id)
 
 
 class SnapshotJoin(StreamJob):
@@ -78,8 +84,11 @@ class SnapshotJoin(StreamJob):
 
     A load's rows must wait for as long as the other side lags. Spark's own join of two streams
     would keep them, texts and all, in a state store with one task per key. Here they wait in a
-    table partitioned by feed and date, and each batch adds the pairs that have a new row on either
-    side. Only the batch's own dates are read, and hot keys are split as in any other join.
+    table, and each batch adds the pairs that have a new row on either side. Only the batch's own
+    dates are read, and hot keys are split as in any other join.
+
+    Each side must deliver its dates in rising order. A date that both have passed is retired, and
+    a row that still comes for it fails the job rather than lose its pairs.
     """
 
     def start(self, review_landing: str, product_landing: str) -> StreamingQuery:
@@ -95,28 +104,55 @@ class SnapshotJoin(StreamJob):
         """The joined rows so far."""
         return self._log("joined").read()
 
+    def waiting(self) -> DataFrame:
+        """The rows of both feeds that may yet get a partner."""
+        return self._waiting().read()
+
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = self._log("arrivals", partition_by=["feed", "run_date"])
-        arrivals.append(batch, batch_id)
-        waiting = arrivals.read_with_version(schema=batch.schema)
-        self._log("joined").append(_pairs_completed_by(batch_id, waiting), batch_id)
+        table = self._waiting()
+        if table.version is not None and table.version >= batch_id:
+            return
+        with cached(batch):
+            earlier = batch.limit(0) if table.version is None else table.read()
+            held, brought = _dates_by_feed(earlier), _dates_by_feed(batch)
+            retired = _passed_by_both(held)
+            if late := [day for days in brought.values() for day in days if day < retired]:
+                raise ValueError(f"rows of {late} came after both feeds had reached {retired}")
+            self._log("joined").append(_completed_pairs(earlier, batch, brought), batch_id)
+            passed = _passed_by_both({feed: held[feed] + brought[feed] for feed in FEEDS})
+            if passed > retired:
+                still_open = earlier.unionByName(batch).where(F.col("run_date") >= passed)
+                table.replace(still_open, batch_id)
+            else:
+                table.upsert(batch, batch_id)
 
+    def _waiting(self) -> VersionedTable:
+        return self._keyed_table("waiting", key=[], sorted_by="run_date")
 
-def _pairs_completed_by(version: int, arrivals: DataFrame) -> DataFrame:
-    """The new reviews with all their listings, and the earlier reviews with their new listings."""
 
-    def side(feed: Feed) -> DataFrame:
-        columns = ["version", "run_date", *(rule.target for rule in RULES[feed])]
-        return arrivals.where(F.col("feed") == feed.name).select(columns)
+def _dates_by_feed(rows: DataFrame) -> dict[Feed, list[date]]:
+    found = rows.select("feed", "run_date").distinct().collect()
+    return {feed: [day for name, day in found if name == feed.name] for feed in FEEDS}
+
+
+def _passed_by_both(dates: dict[Feed, list[date]]) -> date:
+    """The date that the slower feed has reached. All before it are complete."""
+    return min(max(days, default=date.min) for days in dates.values())
+
+
+def _completed_pairs(
+    earlier: DataFrame, new: DataFrame, dates: dict[Feed, list[date]]
+) -> DataFrame:
+    """The new reviews with all their listings, and the earlier reviews with their new listings."""
 
     def pairs(reviews: DataFrame, products: DataFrame, run_dates: list[date]) -> DataFrame:
-        on_dates = F.col("run_date").isin(run_dates)
-        sides = (rows.where(on_dates).drop("version") for rows in (reviews, products))
+        sides = (
+            rows.where((F.col("feed") == feed.name) & F.col("run_date").isin(run_dates)).select(
+                "run_date", *(rule.target for rule in RULES[feed])
+            )
+            for feed, rows in ((REVIEWS, reviews), (META_DATA, products))
+        )
         return as_joined_view(salted_join(*sides, _LOAD_AND_PRODUCT))
 
-    is_new = F.col("version") == version
-    reviews, products = side(REVIEWS), side(META_DATA)
-    new_reviews, new_products = reviews.where(is_new), products.where(is_new)
-    return pairs(new_reviews, products, load_dates(new_reviews)).union(
-        pairs(reviews.where(~is_new), new_products, load_dates(new_products))
-    )
+    with_new_reviews = pairs(new, earlier.unionByName(new), dates[REVIEWS])
+    return with_new_reviews.union(pairs(earlier, new, dates[META_DATA]))

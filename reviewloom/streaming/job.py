@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from reviewloom.operators.sizing import shuffle_partitions
-from reviewloom.sources.feeds import Feed, name_lines
-from reviewloom.sources.snapshots import folder_date
+from reviewloom.sources import deliveries, files, snapshots
+from reviewloom.sources.feeds import Feed
 from reviewloom.sources.versioned import AppendOnlyTable, VersionedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -39,29 +38,58 @@ class StreamJob:
     def _watch_table(self, folder: str, feed: Feed) -> DataFrame:
         """The rows of the Parquet files that land anywhere beneath `folder`.
 
-        A file without a `run_date`, such as one of a lake's snapshots, is dated by its folder.
+        A lake's files are not fit to be watched, since a reload replaces them. Of a lake, each
+        start instead takes a copy of the finished snapshots whose dates the job has not had yet.
         """
+        if not self.interval and snapshots.folder_dates(self.spark, folder):
+            lake, folder = folder, self._own_landing(feed.name)
+            for day in snapshots.complete_dates(self.spark, lake):
+                if not files.exists(self.spark, f"{folder}/{day}"):
+                    rows = snapshots.read_snapshots(self.spark, lake, feed.table_schema(), [day])
+                    land(rows, f"{folder}/{day}")
+        is_delivered = F.isnull(snapshots.folder_date())
+        refusal = "to follow a lake, run the job after each load instead of giving it an interval"
         rows = self._reader().schema(feed.table_schema()).parquet(folder)
-        return rows.withColumn("run_date", F.coalesce("run_date", folder_date()))
+        return rows.where(F.isnull(F.assert_true(is_delivered, refusal)))
 
-    def _watch_lines(self, folder: str) -> DataFrame:
-        """The lines of the gzipped JSON-lines files that land anywhere beneath `folder`."""
-        # A gzip file is one task, so its lines are dealt out before they are parsed.
-        return name_lines(self._reader().text(folder)).repartition(shuffle_partitions(self.spark))
+    def _for_each_delivery(
+        self, folder: str, handle: Callable[[DataFrame, int], None], checkpoint: str = "checkpoint"
+    ) -> StreamingQuery:
+        """Handle the lines of the files that land beneath `folder`, read as a load reads them."""
+
+        def read_and_handle(listing: DataFrame, batch_id: int) -> None:
+            deliveries.require_no_hidden_files(self.spark, folder)
+            handle(deliveries.read_listed_lines(listing), batch_id)
+
+        deliveries.require_no_hidden_files(self.spark, folder)
+        landed = self._reader().load(folder, "binaryFile", deliveries.LISTING_SCHEMA)
+        listing = landed.select("path", "length")
+        return self._for_each_batch(listing, read_and_handle, checkpoint=checkpoint)
 
-    def _keyed_table(self, name: str, key: Sequence[str]) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}", key)
+    def _own_landing(self, name: str) -> str:
+        folder = f"{self.root}/landing/{name}"
+        files.make_folder(self.spark, folder)
+        return folder
 
-    def _log(self, name: str, partition_by: Sequence[str] = ()) -> AppendOnlyTable:
-        return AppendOnlyTable(self.spark, f"{self.root}/{name}", partition_by)
+    def _keyed_table(
+        self, name: str, key: Sequence[str], sorted_by: str | None = None
+    ) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/{name}", key, sorted_by=sorted_by)
+
+    def _log(self, name: str) -> AppendOnlyTable:
+        return AppendOnlyTable(self.spark, f"{self.root}/{name}")
 
     def _for_each_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+        self,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        mode: str = "append",
+        checkpoint: str = "checkpoint",
     ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
         with _state_on_disk(self.spark):
-            return writer.start(checkpointLocation=f"{self.root}/checkpoint")
+            return writer.start(checkpointLocation=f"{self.root}/{checkpoint}")
 
     def _reader(self) -> DataStreamReader:
         options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True}
@@ -69,6 +97,14 @@ class StreamJob:
         return self.spark.readStream.options(maxFileAge="36500d", **options)
 
 
+def land(rows: DataFrame, target: str) -> None:
+    """Let `rows` appear as the folder `target` all at once, unless it is there already."""
+    if not files.exists(rows.sparkSession, target):
+        unseen = f"{target.rpartition('/')[0]}/_incoming"
+        rows.write.parquet(unseen, mode="overwrite")
+        files.move(rows.sparkSession, unseen, target)
+
+
 def upsert_state(table: VersionedTable) -> Callable[[DataFrame, int], None]:
     """A batch handler that upserts the output of a stateful operator into `table`."""
 

@@ -14,7 +14,7 @@ from reviewloom.marts import facts
 from reviewloom.marts.staging import stage_products, stage_reviews
 from reviewloom.operators.ranking import top_k
 from reviewloom.sources.feeds import META_DATA, REVIEWS
-from reviewloom.sources.scratch import cached
+from reviewloom.sources.scratch import cached, materialize
 from reviewloom.sources.versioned import VersionedTable
 from reviewloom.streaming.job import StreamJob, upsert_state
 
@@ -22,13 +22,15 @@ from reviewloom.streaming.job import StreamJob, upsert_state
 class SellerMart(StreamJob):
     """`fact_seller_reviews`, kept up to date as reviews arrive.
 
-    Each batch is reduced by the code of the daily build, so it meets the catalogue once per product
-    rather than once per review, and its sums are added to those stored for the same sellers.
+    The catalogue is folded to keys, sellers and copies once, at the start. Each batch is reduced
+    by the code of the daily build, so it meets that table once per product rather than once per
+    review, and its sums are added to those stored for the same sellers.
     """
 
     def start(self, landing: str, meta_data: DataFrame) -> StreamingQuery:
         """Watch a folder of Parquet files of reviews; `meta_data` is a static table."""
-        listings = facts.listings(stage_products(meta_data))
+        by_seller = stage_products(meta_data).groupBy("parent_asin", "seller")
+        listings = materialize(by_seller.agg(F.count("*").alias("copies")))
 
         def store(batch: DataFrame, batch_id: int) -> None:
             totals = facts.listing_totals(batch, listings)

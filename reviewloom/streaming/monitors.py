@@ -6,7 +6,7 @@ Reloads deliver reviews of any age, so neither job has a watermark: no row is to
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,10 +20,13 @@ from reviewloom.operators.sessions import with_session
 from reviewloom.sources.feeds import REVIEWS
 from reviewloom.sources.scratch import cached
 from reviewloom.sources.versioned import DELETED, VersionedTable
-from reviewloom.streaming.job import StreamJob, upsert_state
+from reviewloom.streaming.job import StreamJob, land, upsert_state
 
 # Spark counts windows from 1 January 1970, a Thursday.
 _THURSDAY_TO_MONDAY = "4 days"
+_RATING_SCHEMA = "parent_asin string, rating int, reviewed_at timestamp"
+_ACCOUNT_DAY = ["user_id", "day"]
+_MILLISECOND = timedelta(milliseconds=1)
 
 
 @dataclass(frozen=True)
@@ -36,14 +39,26 @@ class RatingAlerts(StreamJob):
     min_reviews: int = 5
 
     def start(self, landing: str) -> StreamingQuery:
-        """Watch a folder of gzipped JSON-lines files. Invalid lines are skipped."""
-        records = valid_records(self._watch_lines(landing), staged_fields(REVIEWS, "timestamp_ms"))
-        reviews = stage_reviews(records, review_time(F.col("timestamp_ms")).alias("reviewed_at"))
+        """Watch a folder of gzipped JSON-lines files. Invalid lines are skipped.
+
+        One query reduces the files to their ratings, and the returned one counts those.
+        """
+        ratings = self._own_landing("ratings")
+
+        def pass_on(lines: DataFrame, batch_id: int) -> None:
+            records = valid_records(lines, staged_fields(REVIEWS, "timestamp_ms"))
+            staged = stage_reviews(records, review_time(F.col("timestamp_ms")).alias("reviewed_at"))
+            rated = staged.select("parent_asin", "rating", "reviewed_at").dropna()
+            land(rated, f"{ratings}/{batch_id}")
+
+        parsing = self._for_each_delivery(landing, pass_on, checkpoint="parsing-checkpoint")
+        if not self.interval:
+            parsing.awaitTermination()
+        reviews = self._reader().schema(_RATING_SCHEMA).parquet(ratings)
         rated, negative = F.col("rated_reviews"), F.col("negative_reviews")
-        # A review without a time falls in no window.
+        four_weeks = F.window("reviewed_at", "28 days", "7 days", _THURSDAY_TO_MONDAY)
         windows = (
-            reviews.dropna(subset=["parent_asin", "rating"])
-            .withColumn("window", F.window("reviewed_at", "28 days", "7 days", _THURSDAY_TO_MONDAY))
+            reviews.withColumn("window", four_weeks)
             .groupBy("parent_asin", "window")
             .agg(
                 F.count("*").alias("rated_reviews"),
@@ -76,8 +91,9 @@ class ReviewerSessions(StreamJob):
     """Each account's reviews grouped into sittings, to spot those that post in rapid series.
 
     A late review may join two sittings, which Spark's session windows can only report by emitting
-    all sessions in every batch. So the job logs each distinct review, and cuts the sessions of
-    just those accounts anew that a batch brought a new review for.
+    all sessions in every batch. So the job keeps each distinct review, and cuts just those sessions
+    anew that lie within the gap of a new one. Both tables are sorted by day, a session being listed
+    under each of its days, so a batch reads only the days that it touches.
     """
 
     gap: timedelta = timedelta(minutes=30)
@@ -90,24 +106,69 @@ class ReviewerSessions(StreamJob):
 
     def read(self) -> DataFrame:
         """All sessions so far, the latest included."""
-        return self._table().read()
+        return self._sessions().read(F.col("day") == _day("first")).select(
+            "user_id",
+            F.timestamp_millis("first").alias("session_start"),
+            F.timestamp_millis("last").alias("session_end"),
+            "reviews",
+            "products",
+        )
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self._log("seen")
-        seen.append_new(batch.distinct(), IDENTITY, batch_id)
-        accounts = seen.read([batch_id]).select("user_id").distinct()
-        with cached(salted_join(seen.read(), accounts, ["user_id"])) as reviews:
-            sessions = (
-                with_session(reviews, "user_id", "timestamp_ms", self.gap)
-                .groupBy("user_id", "session")
-                .agg(
-                    F.timestamp_millis(F.min("timestamp_ms")).alias("session_start"),
-                    F.timestamp_millis(F.max("timestamp_ms")).alias("session_end"),
-                    F.count("*").alias("reviews"),
-                    F.count_distinct("parent_asin").alias("products"),
+        seen = self._keyed_table("seen", key=[], sorted_by="day")
+        offered = batch.distinct().withColumn("day", _day("timestamp_ms"))
+        if seen.version is not None:
+            offered = offered.join(seen.read(_on_days_of(offered)), IDENTITY, "anti")
+        # The reviews are stored last, so that a replayed batch still finds them new.
+        with cached(offered) as new:
+            if seen.version is None:
+                self._sessions().upsert(self._cut(new), batch_id)
+            else:
+                self._recut(new, seen, batch_id)
+            seen.upsert(new, batch_id)
+
+    def _recut(self, new: DataFrame, seen: VersionedTable, batch_id: int) -> None:
+        gap, time = self.gap // _MILLISECOND, F.col("timestamp_ms")
+        first, last = F.col("first"), F.col("last")
+        reach = new.withColumn("day", _days(time - gap, time + gap))
+        nearby = salted_join(reach, self._sessions().read(_on_days_of(reach)), _ACCOUNT_DAY)
+        touched = nearby.where(time.between(first - gap, last + gap)).select("user_id", first, last)
+        with cached(touched.distinct().withColumn("day", _days(first, last))) as superseded:
+            same_days = salted_join(seen.read(_on_days_of(superseded)), superseded, _ACCOUNT_DAY)
+            members = same_days.where(time.between(first, last)).select(new.columns)
+            with cached(members.union(new)) as reviews:
+                changes = self._cut(reviews).withColumn(DELETED, F.lit(False)).unionByName(
+                    superseded.withColumn(DELETED, F.lit(True)), allowMissingColumns=True
                 )
+                self._sessions().upsert(changes, batch_id)
+
+    def _cut(self, reviews: DataFrame) -> DataFrame:
+        return (
+            with_session(reviews, "user_id", "timestamp_ms", self.gap)
+            .groupBy("user_id", "session")
+            .agg(
+                F.min("timestamp_ms").alias("first"),
+                F.max("timestamp_ms").alias("last"),
+                F.count("*").alias("reviews"),
+                F.count_distinct("parent_asin").alias("products"),
             )
-            self._table().upsert(sessions.drop("session"), batch_id)
+            .withColumn("day", _days(F.col("first"), F.col("last")))
+            .drop("session")
+        )
 
-    def _table(self) -> VersionedTable:
-        return self._keyed_table("sessions", ["user_id"])
+    def _sessions(self) -> VersionedTable:
+        return self._keyed_table("sessions", [*_ACCOUNT_DAY, "first"], sorted_by="day")
+
+
+def _day(millis: Column | str) -> Column:
+    return F.floor(F.try_divide(millis, F.lit(timedelta(days=1) // _MILLISECOND))).cast("int")
+
+
+def _days(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(_day(first), _day(last)))
+
+
+def _on_days_of(rows: DataFrame) -> str:
+    """A condition that a scan can use. Review times lie within a century, which bounds the list."""
+    days = [str(row.day) for row in rows.select("day").distinct().collect()]
+    return f"day IN ({', '.join(days)})" if days else "false"

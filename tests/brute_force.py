@@ -3,7 +3,7 @@
 import json
 import math
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from decimal import Decimal
 
@@ -106,6 +106,24 @@ def field_types(values: list, path: str) -> list[tuple]:
     return [(path, scalar.get(tuple(sorted(kinds, key=str)), "string"), len(present))]
 
 
+def kinds_by_path(records: Iterator[dict]) -> dict[str, Counter]:
+    """How many non-null values of each type every path has, whatever stands beside them."""
+    names = {bool: "boolean", int: "bigint", float: "double", str: "string", dict: "struct"}
+    found = defaultdict(Counter)
+
+    def visit(value, path):
+        found[path].update([] if value is None else [names.get(type(value), "array")])
+        for key, member in value.items() if isinstance(value, dict) else ():
+            visit(member, f"{path}.{key}".lstrip("."))
+        for element in value or [None] if isinstance(value, list) else ():
+            visit(element, f"{path}[]")
+
+    for record in records:
+        visit(record, "")
+    found.pop("", None)
+    return found
+
+
 def scalars(value, path: str = "") -> Iterator[tuple[str, object]]:
     """The non-null scalars beneath a value, with their paths."""
     if isinstance(value, dict):

@@ -9,17 +9,23 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewloom.ingest import conformance, documents, queries
+from reviewloom.ingest import conformance, documents, profile, queries
 from reviewloom.ingest.keys import normalize_key
-from reviewloom.ingest.lines import audit_delivery, normalize_documents
+from reviewloom.ingest.lines import audit_delivery, normalize_documents, trace_delivery
 from reviewloom.ingest.raw_zone import RawZone
-from reviewloom.ingest.records import valid_records
-from reviewloom.plans.queries import DELIVERY_DATE, jsonl_to_parquet_meta, jsonl_to_parquet_reviews
+from reviewloom.ingest.records import typed_records, valid_records
+from reviewloom.plans.queries import (
+    DELIVERY_DATE,
+    jsonl_to_parquet_meta,
+    jsonl_to_parquet_reviews,
+    undeclared_field_stats,
+)
 from reviewloom.sources.datasets import read_feed_lines
-from reviewloom.sources.feeds import REVIEWS, read_lines
+from reviewloom.sources.deliveries import read_lines
+from reviewloom.sources.feeds import REVIEWS
 from reviewloom.sources.warehouse import Warehouse
 from tests import brute_force as plain
-from tests.builders import write_data_folder, write_gzip
+from tests.builders import settings, write_data_folder, write_gzip
 from tests.compare import assert_rows, tuples
 
 FEEDS = list(plain.FEED_TABLES)
@@ -85,6 +91,38 @@ def test_every_delivered_line_is_accounted_for(spark, tmp_path):
     )
 
 
+def test_lines_are_traced_through_subfolders_marks_and_split_files(spark, tmp_path):
+    marked = "\N{ZERO WIDTH NO-BREAK SPACE}{}"
+    two_records = '[{"Parent Asin": " A"}, {"parent_asin": 7}]'
+    write_gzip(tmp_path / "a[1].jsonl.gz", [marked, "", two_records])
+    write_gzip(tmp_path / "sub" / "b.jsonl.gz", ["[]", marked, b'"\xff"'])
+    unpacked = "".join(f'{{"parent_asin": "{n}"}}\n' for n in range(1, 99))
+    (tmp_path / "plain.jsonl").write_text(unpacked)
+    (tmp_path / "_SUCCESS").touch()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        traced = trace_delivery(read_lines(spark, str(tmp_path), numbered=True))
+    assert_rows(
+        traced,
+        [
+            ("a[1].jsonl.gz", 1, 0, "rejected", None),
+            ("a[1].jsonl.gz", 3, 1, "record", "A"),
+            ("a[1].jsonl.gz", 3, 2, "record", None),
+            ("b.jsonl.gz", 1, 0, "other", None),
+            ("b.jsonl.gz", 2, 0, "rejected", None),
+            ("b.jsonl.gz", 3, 0, "rejected", None),
+            *(("plain.jsonl", n, 1, "record", str(n)) for n in range(1, 99)),
+        ],
+    )
+    assert ("a[1].jsonl.gz", marked) in read_lines(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("name", ["_b.jsonl.gz", "sub/.b.jsonl.gz", "sub/_old/b.jsonl.gz"])
+def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path, name):
+    write_gzip(tmp_path / name, ["{}"])
+    with pytest.raises(ValueError, match="b.jsonl.gz"):
+        read_lines(spark, str(tmp_path))
+
+
 def test_raw_zone_holds_only_the_latest_delivery(spark, tmp_path):
     zone = RawZone(spark, str(tmp_path / "raw"))
     with pytest.raises(FileNotFoundError):
@@ -177,16 +215,63 @@ def test_drift_from_the_declared_schema(spark, data_dir):
     found = {row[:2]: row[2:] for row in tuples(queries.schema_drift(spark, data_dir))}
     for feed, record in plain.COMPLETE_RECORDS.items():
         declared = {path: kind for path, kind, _ in plain.field_types([record], "")[1:]}
-        records = [record for _, _, record in plain.feed_records(data_dir, feed)]
-        delivered = {path: rest for path, *rest in plain.field_types(records, "")[1:]}
-        for path in declared | delivered:
-            wanted, (kind, count) = declared.get(path), delivered.get(path, (None, 0))
-            if not (count and (kind == wanted or (kind, wanted) == ("bigint", "double"))):
-                change = "undeclared" if not wanted else "retyped" if count else "missing"
-                assert found.pop((feed, path)) == (change, wanted, kind, count)
+        delivered = plain.kinds_by_path(record for *_, record in plain.feed_records(data_dir, feed))
+        for path in declared.keys() | delivered.keys():
+            wanted, kinds = declared.get(path), delivered[path]
+            fitting = kinds[wanted] + (kinds["bigint"] if wanted == "double" else 0)
+            if not 0 < fitting == kinds.total():
+                change = "undeclared" if not wanted else "retyped" if kinds else "missing"
+                counts = kinds.total(), kinds.total() - fitting if wanted else 0
+                listed = ", ".join(sorted(kinds)) or None
+                assert found.pop((feed, path)) == (change, wanted, listed, *counts)
     assert not found
 
 
+def test_a_stray_scalar_hides_no_field_and_stored_fields_are_known(spark):
+    declared = StructType.fromDDL("price double, details struct<color: string, size: string>")
+    earlier = normalize_documents(lines_frame(spark, '{"details": {"heel": 7}, "badge": true}'))
+    usual = '{"price": 5, "details": {"color": "red", "newkey": 1, "heel": 8}}'
+    delivery = normalize_documents(lines_frame(spark, *[usual] * 100, '{"details": "n/a"}'))
+    assert_rows(
+        profile.schema_changes(delivery, declared, typed_records(earlier, declared)),
+        [
+            ("details", "retyped", "struct", "string, struct", 101, 1),
+            ("details.newkey", "undeclared", None, "bigint", 100, 0),
+            ("details.size", "missing", "string", None, 0, 0),
+            ("badge", "missing", "boolean", None, 0, 0),
+        ],
+    )
+
+
+def test_stored_fields_have_the_types_that_were_delivered(spark, data_dir):
+    expected = []
+    for feed, record in plain.COMPLETE_RECORDS.items():
+        declared = {path for path, *_ in plain.field_types([record], "")}
+        fields = plain.field_types([r for *_, r in plain.feed_records(data_dir, feed)], "")
+        typed = (field for field in fields if field[1] in ("bigint", "double", "boolean"))
+        expected += [(feed, *field) for field in typed if field[0] not in declared]
+    assert_rows([row[:4] for row in tuples(undeclared_field_stats(spark, data_dir))], expected)
+
+
+def test_undeclared_numbers_are_summarised_as_numbers(spark, tmp_path):
+    lines = [
+        '{"details": {"Rank": {"shoes": 12}, "size": {"us": 9.0}, "vegan": true}}',
+        '{"details": {"rank": {"shoes": 4}, "vegan": false}, "mixed": "no", "cm": [1, 2.5, NaN]}',
+        '{"images": [{"thumb": "t"}, {"width": 30000000000000000000}], "mixed": {"n": 1}}',
+    ]
+    found = undeclared_field_stats(spark, write_data_folder(tmp_path, product_lines=lines))
+    assert_rows(
+        found.drop("feed"),
+        [
+            ("details.rank.shoes", "bigint", 2, 4.0, 12.0, 8.0, None),
+            ("details.size.us", "double", 1, 9.0, 9.0, 9.0, None),
+            ("details.vegan", "boolean", 2, None, None, None, 1),
+            ("cm[]", "double", 3, 1.0, 2.5, 1.75, None),
+            ("images[].width", "bigint", 1, 3e19, 3e19, 3e19, None),
+        ],
+    )
+
+
 def test_declared_fields(spark, data_dir):
     text, number, whole = (str,), (int, float), (int,)
     declared = {

@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from reviewloom.ingest.records import CORRUPT_RECORD
+from reviewloom.ingest.records import CORRUPT_RECORD, UNDECLARED
 from reviewloom.marts import queries
 from reviewloom.marts.current import current_reviews
 from reviewloom.plans import load
 from reviewloom.plans.build import MARTS
+from reviewloom.quality.queries import column_completeness
 from reviewloom.sources import catalog, snapshots
 from reviewloom.sources.feeds import META_DATA, REVIEWS
 from tests.builders import LOADS, file_states, frame, listing, review, write_gzip
@@ -104,17 +105,45 @@ def test_load_keeps_every_field_while_types_drift(lake, deliver):
     ]
     load.load_feeds(deliver([], first), lake, FIRST)
     load.load_feeds(deliver([], second), lake, SECOND)
-    columns = ["price", "details.chain", "details.heel", "badge", "videos.url", CORRUPT_RECORD]
+    columns = ["price", f"to_json({UNDECLARED})", CORRUPT_RECORD]
     expected = [
-        (5.0, "12", None, None, ["u"], None),
-        (None, None, None, None, None, "42"),
-        (None, "n/a", "7.5", '{"kind": 1}', None, None),
-        (2.5, None, None, None, None, second[1]),
+        (5.0, '{"badge":null,"details":{"chain":12},"videos":[{"url":"u"}]}', None),
+        (None, None, "42"),
+        (None, '{"badge":{"kind":1},"details":{"chain":"n/a","heel":7.5},"price":"from 9"}', None),
+        (2.5, '{"details":"none","price":"2.5","videos":"none"}', None),
     ]
-    assert_rows(lake.scan(META_DATA).select(columns), expected)
+    assert_rows(lake.scan(META_DATA).selectExpr(columns), expected)
     assert lake.scan(REVIEWS).isEmpty()
 
 
+def test_the_schema_is_the_same_for_any_number_and_depth_of_keys(lake, deliver):
+    lines = [f'{{"details": {{"color": "red", "key {n}": {n}}}}}' for n in range(20_000)]
+    lines += [f'{{"title": "deep", "a": {'{"a": ' * n}1{"}" * n}}}' for n in (400, 1_200)]
+    load.load_feeds(deliver([], lines), lake, FIRST)
+    stored = lake.scan(META_DATA)
+    assert stored.drop(UNDECLARED, CORRUPT_RECORD).schema == META_DATA.table_schema()
+    innermost = f"try_variant_get({UNDECLARED}, '${'.a' * 401}', 'int')"
+    found = stored.selectExpr(
+        "count(details.color)",
+        "count(title)",
+        f"sum({UNDECLARED}:details.key_19999::int)",
+        f"sum({innermost})",
+    )
+    assert_rows(found, [(20_000, 2, 19_999, 1)])
+
+
+def test_a_load_that_loses_a_nested_or_an_undeclared_field_is_flagged(spark, lake, deliver):
+    full = '{"title": "t", "details": {"color": "red", "size": "M", "heel": 7}, "badge": true}'
+    load.load_feeds(deliver([], [full] * 2), lake, FIRST)
+    poorer = '{"title": "t", "details": {"size": "M"}, "badge": 1}'
+    load.load_feeds(deliver([], [poorer]), lake, SECOND)
+    shifted = column_completeness(spark, lake.root).where("shifted")
+    assert_rows(
+        shifted.select("run_date", "column_name", "filled_share", "previous_share"),
+        [(SECOND, "details.color", 0.0, 1.0), (SECOND, "details.heel", 0.0, 1.0)],
+    )
+
+
 def test_a_stopped_load_shows_nothing_and_can_be_repeated(spark, lake, deliver):
     lake.import_history(REVIEWS, frame(spark, REVIEWS, [review("old", run_date=FIRST)]))
     lake.import_history(META_DATA, frame(spark, META_DATA, [listing("old", run_date=FIRST)]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.sources import scratch
 from reviewloom.sources.versioned import DELETED, AppendOnlyTable, VersionedTable
-from tests.builders import settings
+from tests.builders import file_states
 from tests.compare import assert_rows
 
 
@@ -52,25 +52,27 @@ def test_a_failed_step_leaves_the_previous_version(spark, tmp_path, upserts_per_
     assert_rows(table.read(), [(1, 1), (2, 2)])
 
 
-def test_a_log_takes_each_version_and_each_new_key_once(spark, tmp_path):
+def test_a_log_takes_each_version_once(spark, tmp_path):
     log = AppendOnlyTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         log.read()
-    log.append_new(spark.range(2), ["id"], 0)
+    log.append(spark.range(2), 0)
     spark.range(50, 60).write.parquet(f"{tmp_path}/version=1")
     assert_rows(log.read(), [(0,), (1,)])
-    log.append_new(spark.range(3), ["id"], 1)
-    log.append_new(spark.range(9), ["id"], 1)
+    log.append(spark.range(2, 3), 1)
+    log.append(spark.range(9), 1)
     assert_rows(log.read(), [(0,), (1,), (2,)])
-    assert_rows(log.read([1]), [(2,)])
 
 
-def test_a_small_batch_is_told_from_a_long_log(spark, tmp_path):
-    log = AppendOnlyTable(spark, str(tmp_path))
-    log.append(spark.range(50_000), 0)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
-        log.append_new(spark.range(49_998, 50_001), ["id"], 1)
-    assert_rows(log.read([1]), [(50_000,)])
+def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), [], upserts_per_rewrite=1, sorted_by="id")
+    table.upsert(spark.range(100_000), 0)
+    written = file_states(tmp_path)
+    for version in (1, 2, 3):
+        table.upsert(spark.range(7, 8), version)
+    assert [path.name for path in tmp_path.iterdir()] == ["side-a"]
+    assert written.items() <= file_states(tmp_path).items()
+    assert_rows(table.read("id = 7"), [(7,)] * 4)
 
 
 def test_a_cluster_must_name_its_shared_folder():

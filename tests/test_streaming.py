@@ -8,6 +8,8 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from reviewloom.sources.datasets import read_meta_data
 from reviewloom.sources.feeds import META_DATA, REVIEWS
@@ -73,6 +75,33 @@ def test_ingest_appends_each_record_once(spark, landing, root):
     assert_rows(job.quarantine().drop("reason"), [("one.jsonl.gz", "{made up and broken")])
 
 
+def test_streams_read_the_lines_that_a_load_reads(spark, landing, root):
+    record = json.dumps({"parent_asin": "A", "rating": 1, "timestamp_ms": millis("2024-03-04")})
+    marked = f"\N{ZERO WIDTH NO-BREAK SPACE}{record}"
+    write_gzip(landing / "sub" / "marked.jsonl.gz", [marked, record])
+    ingest, alerts = ReviewIngest(spark, root), RatingAlerts(spark, f"{root}-2", min_reviews=1)
+    run(ingest, landing)
+    run(alerts, landing)
+    assert_rows(ingest.quarantine().select("raw_line"), [(marked,)])
+    assert_rows(alerts.read().select("rated_reviews"), [(1,)] * 4)
+
+    write_gzip(landing / "_hidden.jsonl.gz", [record])
+    for job in (ingest, alerts):
+        with pytest.raises(ValueError, match="_hidden"):
+            run(job, landing)
+
+
+def test_a_lakes_date_counts_once_and_only_when_it_is_finished(spark, landing, root):
+    job, listings = SellerMart(spark, root), frame(spark, META_DATA, [listing()])
+    three = frame(spark, REVIEWS, [review()] * 3)
+    for load, is_finished, expected in [(0, True, 3), (0, True, 3), (1, False, 3), (1, True, 6)]:
+        write_snapshot(three, str(landing), LOADS[load])
+        if not is_finished:
+            (landing / f"run_date={LOADS[load]}" / "_SUCCESS").unlink()
+        run(job, landing, listings)
+        assert_rows(job.read().select("total_reviews"), [(expected,)])
+
+
 def test_seller_mart_equals_the_daily_build(spark, landing, root, odd_dir):
     job, rows = SellerMart(spark, root), odd_data.reviews()
     for start, runner in enumerate([run, run_with_crash, run]):
@@ -91,6 +120,18 @@ def test_a_review_is_passed_on_only_once(spark, landing, root):
     assert job.quarantine().count() == 1
 
 
+def test_a_batch_of_reviews_reads_no_earlier_output(spark, landing, root):
+    job = NewReviews(spark, root)
+    land(landing, REVIEWS, [review("A")])
+    run(job, landing)
+    # The output so far is corrupted on purpose: reading it would fail.
+    for file in Path(root).glob("reviews/*/*.parquet"):
+        file.write_bytes(b"not Parquet")
+    land(landing, REVIEWS, [review("A"), review("B")])
+    run(job, landing)
+    assert_rows(spark.read.parquet(f"{root}/reviews/version=1").select("parent_asin"), [("B",)])
+
+
 def test_a_stream_follows_the_snapshots_of_a_lake(spark, landing, root):
     job = NewReviews(spark, root)
     for run_date, keys in zip(LOADS, ["A", "AB"]):
@@ -157,6 +198,33 @@ def test_a_late_review_joins_two_sessions(spark, landing, root):
     assert_rows(job.read(), [("U", ten, eleven, 3, 2), ("V", ten, ten, 1, 1)])
 
 
+def test_a_small_batch_reads_a_small_part_of_the_sessions(spark, landing, root):
+    start, minute = millis("2021-01-01"), 60_000
+    history = spark.range(200_000).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("user_id"),
+        F.lit("A").alias("parent_asin"),
+        (start + F.col("id") * 7 * minute).alias("timestamp_ms"),
+    )
+    history.write.parquet(str(landing / "history"))
+    three_days = [review(f"P{n % 5}", timestamp_ms=start + 30 * n * minute) for n in range(144)]
+    land(landing, REVIEWS, three_days)
+    job = ReviewerSessions(spark, root)
+    run(job, landing)
+
+    def bytes_read() -> int:
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(each.getBytesRead() for each in statistics)
+
+    land(landing, REVIEWS, [review("new", timestamp_ms=start + 30 * 144 * minute)])
+    with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        before = bytes_read()
+        run(job, landing)
+        spent = bytes_read() - before
+    assert 0 < spent < 0.1 * sum(file.stat().st_size for file in Path(root).rglob("*.parquet"))
+    expected = [("U", datetime(2021, 1, 1), datetime(2021, 1, 4), 145, 6)]
+    assert_rows(job.read().where("user_id = 'U'"), expected)
+
+
 def test_join_waits_for_the_slower_side_and_then_leaves_old_dates(spark, landing, root, tmp_path):
     job, products = SnapshotJoin(spark, root), tmp_path / "products"
     products.mkdir()
@@ -168,14 +236,13 @@ def test_join_waits_for_the_slower_side_and_then_leaves_old_dates(spark, landing
     land(products, META_DATA, [listing(title="Second", run_date=LOADS[0]), listing(title="Last")])
     run_with_crash(job, landing, products)
 
-    # The rows waiting on older dates are corrupted on purpose: reading any of them would fail.
-    waiting = Path(root).glob("arrivals/*/*/*/*.parquet")
-    older = [file for file in waiting if file.parent.name != f"run_date={LOADS[-1]}"]
-    assert older
-    for file in older:
-        file.write_bytes(b"not Parquet")
+    assert_rows(job.waiting().select("run_date").distinct(), [(LOADS[-1],)])
     land(landing, REVIEWS, [review()])
     run(job, landing, products)
 
     expected = [(LOADS[0], "First"), (LOADS[0], "Second"), (LOADS[-1], "Last"), (LOADS[-1], "Last")]
     assert_rows(job.read().select("run_date", "product_title"), expected)
+
+    land(landing, REVIEWS, [review(run_date=LOADS[0])])
+    with pytest.raises(StreamingQueryException, match="came after both feeds"):
+        run(job, landing, products)
