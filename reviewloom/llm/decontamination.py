@@ -5,6 +5,9 @@ Hamming radius of the item's, the window is a candidate, and its exact similarit
 of the item's shingle weight that it holds. A shingle weighs less the more items have it, so the
 wording that a benchmark puts around all its questions is no evidence of a leak.
 
+The longer lines of an item are also searched for by themselves, unless other items share them. A
+question leaks without its choices, and removing repeated lines leaves just such fragments.
+
 Sizes are rounded down to three significant bits, which keeps four fifths of an item or more and
 leaves four sizes per doubling to slide. An item is indexed by its first, middle and last window of
 that size, so an unedited copy is always found. The index misses nothing within the radius, but an
@@ -34,6 +37,7 @@ from reviewloom.sources.scratch import materialize, materialize_and_measure
 
 THRESHOLD = 0.75
 RADIUS = 11
+MIN_LINE_WORDS = 10
 SHARD_BYTES = 64 * 2**20
 
 _INDEX_BYTES_PER_ITEM = 8_000
@@ -50,13 +54,17 @@ def find_benchmark_passages(
 ) -> DataFrame:
     """One row per document and item in it: `doc_id`, `item_id`, `similarity` and where it lies.
 
-    `first_word` and `end_word` count from 0, the end exclusive, and mark the best window, or the
-    first of equally good ones. Words are runs of letters and digits. An item of fewer words than a
+    `item_line` is null if the item was found whole, and else the number of the line that was.
+    `first_word` and `end_word` mark the best window, or the first of equally good ones. All count
+    from 0, the end exclusive. Words are runs of letters and digits. An item of fewer words than a
     shingle must occur in full. Null and empty texts and items match nothing. Null ids are reported
     as they are, rows that repeat both id and text count once, and other columns are ignored.
     """
     passages = _passages(docs, benchmark, threshold, radius, shard_bytes)
-    return passages.select("key.doc_id", "item_id", "similarity", "first_word", "end_word")
+    found = F.struct("similarity", "first_word", "end_word", "item_line")
+    rank = F.struct(F.isnotnull("item_line"), -F.col("similarity"), "first_word", "item_line")
+    best = passages.groupBy("key", "item_id").agg(F.min_by(found, rank).alias("best"))
+    return best.select("key.doc_id", "item_id", "best.*")
 
 
 def drop_contaminated(
@@ -97,29 +105,43 @@ def _passages(
         return found
 
     found = reduce(lambda a, b: a.union(b), map(search, range((counted["last"] or 0) + 1)))
-    named = found.distinct().join(items.select("item", "item_id"), "item")
+    named = found.join(items.select("item", "item_id", "item_line"), "item")
     return named.withColumnsRenamed({"start": "first_word", "stop": "end_word"})
 
 
 def _items(benchmark: DataFrame, shard_bytes: int) -> DataFrame:
-    """Each distinct `item` with its windows, its sorted shingles, their weights and its `shard`."""
+    """Each `item` or line with its windows, its sorted shingles, their weights and its `shard`."""
     describe = text_function(
         _describe_items,
         "length int, size int, offsets array<bigint>, prints array<bigint>, hashes array<bigint>",
     )
+    is_whole = F.isnull("item_line")
+    lines = F.when(F.col("text").contains("\n"), F.split("text", "\n")).otherwise(F.array())
     items, counted = materialize_and_measure(
         benchmark.select("item_id", "text")
         .distinct()
-        .select("item_id", describe("text").alias("described"))
-        .select(F.monotonically_increasing_id().alias("item"), "item_id", "described.*"),
-        items=F.count_if(F.col("length") > 0),
+        .select("item_id", F.posexplode(F.concat(F.array("text"), lines)).alias("place", "part"))
+        .withColumn("described", describe("part"))
+        .select(
+            F.monotonically_increasing_id().alias("item"),
+            "item_id",
+            F.when(F.col("place") > 0, F.col("place") - 1).alias("item_line"),
+            "described.*",
+        ),
+        items=F.count_if(is_whole & (F.col("length") > 0)),
     )
-    shingles = items.select("item", F.explode(F.array_distinct("hashes")).alias("shingle"))
-    rarity = F.log((counted["items"] + 1) / F.count("*")).alias("weight")
+    items = items.where(is_whole | (F.col("length") >= MIN_LINE_WORDS))
+    shingles = items.withColumn("shingle", F.explode(F.array_distinct("hashes")))
+    uses = materialize(shingles.groupBy("shingle").agg(F.count_if(is_whole).alias("uses")))
+    weight = F.log((counted["items"] + 1) / F.col("uses")).alias("weight")
     weighted = (
-        shingles.join(materialize(shingles.groupBy("shingle").agg(rarity)), "shingle")
+        shingles.join(uses, "shingle")
         .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("sorted"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("shingle", weight))).alias("sorted"),
+            F.avg((is_whole | (F.col("uses") == 1)).cast("int")).alias("telling"),
+        )
+        .where(F.col("telling") > 0.5)
         .select("item", "sorted.shingle", "sorted.weight")
     )
     size = F.col("length").cast("bigint") * _BYTES_PER_SHINGLE + _INDEX_BYTES_PER_ITEM
@@ -168,13 +190,18 @@ def _index(items: pa.Table, radius: int) -> _Shard:
 def _scan(shared: Broadcast, threshold: float, docs: pa.RecordBatch) -> Iterator[Columns]:
     """The best verified window for each document and item."""
     shard, words = _Shard(**shared.value), bare_words(docs["text"])
-    best = {}
+    shingles, shingle_bounds = words.shingles(SHINGLE_WORDS)
+    counts, best = words.counts, {}
     for doc, item, start in sorted(set(_candidates(shard, words))):
-        first, end = words.bounds[doc], words.bounds[doc + 1]
-        window = slice(max(start, first), min(start + shard.lengths[item], end))
-        similarity = _similarity(words.part(window), shard.shingles[item], shard.weights[item])
+        length = shard.lengths[item]
+        start, stop = max(start, 0), min(start + length, counts[doc])
+        if length >= SHINGLE_WORDS:
+            held = shingles[shingle_bounds[doc] :][start : max(stop - SHINGLE_WORDS + 1, 0)]
+        else:
+            held, _ = words.part(slice(*words.bounds[doc] + [start, stop])).shingles(SHINGLE_WORDS)
+        similarity = _similarity(held, shard.shingles[item], shard.weights[item])
         if similarity >= threshold and similarity > best.get((doc, item), [-1])[0]:
-            best[doc, item] = similarity, window.start - first, window.stop - first
+            best[doc, item] = similarity, start, stop
     if best:
         doc, item = np.array(list(best)).T
         yield [docs["key"].take(doc), shard.numbers[item], *zip(*best.values())]
@@ -197,12 +224,12 @@ def _candidates(shard: _Shard, words: Words) -> Iterator[tuple[int, int, int]]:
                 at = np.concatenate([begin + np.arange(len(sliding)), starts[short]])[query]
                 doc = np.searchsorted(words.bounds, at, side="right") - 1
                 inside = (at + size <= words.bounds[doc + 1]) | (query >= len(sliding))
-                hits = np.column_stack([doc, items[entry], at - offsets[entry]])[inside]
-                yield from map(tuple, hits.tolist())
+                hits = np.column_stack([doc, items[entry], at - offsets[entry] - starts[doc]])
+                yield from map(tuple, hits[inside].tolist())
 
 
-def _similarity(window: Words, shingles: np.ndarray, weights: np.ndarray) -> float:
+def _similarity(window: np.ndarray, shingles: np.ndarray, weights: np.ndarray) -> float:
     """The share of an item's weight that lies in those of its shingles that the window has."""
-    present = set(window.shingles(SHINGLE_WORDS)[0].view(np.int64).tolist())
+    present = set(window.view(np.int64).tolist())
     held = weights[[shingle in present for shingle in shingles.tolist()]]
     return round(float(held.sum() / weights.sum()), 9)

@@ -66,8 +66,9 @@ def test_worked_example_with_odd_rows_in_several_shards(spark, without_broadcast
         (10, ""),
     ]
     docs = with_clashing_columns(documents(spark, rows)).coalesce(1)
+    found = find_benchmark_passages(docs, benchmark(spark, items), shard_bytes=40_000)
     assert_rows(
-        find_benchmark_passages(docs, benchmark(spark, items), shard_bytes=40_000),
+        found.drop("item_line"),
         [
             (1, 1, 1.0, 7, 51),
             (2, 1, 1.0, 0, 44),
@@ -100,12 +101,12 @@ def test_edited_copies_are_found_with_their_exact_similarity(spark):
     assert min(shortfalls) > -1e-9 and np.mean(np.array(shortfalls) < 1e-9) >= 0.98
 
 
-def test_wording_that_all_items_share_is_no_leak(spark):
-    template = prose("template", 40)
-    items = [(n, f"{template} {prose(n, 8)}") for n in range(20)]
-    docs = numbered(spark, [f"{template} {prose('other', 8)}", items[3][1]])
-    found = find_benchmark_passages(docs, benchmark(spark, items))
-    assert_rows(found.select("doc_id", "item_id"), [(1, 3)])
+def test_an_items_own_line_is_a_leak_and_shared_wording_is_none(spark):
+    template = prose("template", 60)
+    items = [(n, f"{template}\n{prose(n, 10)}\n{prose(-n - 1, 2)}") for n in range(20)]
+    texts = [f"{template}\n{prose('own', 12)}", items[3][1], f"so {prose(4, 10)}", prose(-1, 2)]
+    found = find_benchmark_passages(numbered(spark, texts), benchmark(spark, items))
+    assert_rows(found.select("doc_id", "item_id", "item_line"), [(1, 3, None), (2, 4, 1)])
 
 
 def test_query_finds_every_verbatim_item_and_no_clean_document(spark, sample_dir):
