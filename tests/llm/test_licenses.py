@@ -22,7 +22,7 @@ def test_layout_case_copyright_lines_and_spelling_do_not_count(spark):
         (0, f"The MIT License (MIT)\r\n\r\nCopyright (c) 2019-2024 Made Up Ltd.\r\n\r\n{MIT}"),
         (1, textwrap.fill(MIT.upper().replace("SUBLICENSE", "SUB-LICENCE").replace('"', "“"), 31)),
         (2, f"© 2001 Nobody\nAll rights reserved.\n\n{starred.replace('HOLDER', 'OWNER')}"),
-        (3, textwrap.indent(f"Copyright [yyyy] [name]\n\n{APACHE.replace('http', 'https')}", "// ")),
+        (3, textwrap.indent(f"Copyright [yyyy]\n\n{APACHE.replace('http', 'https')}", "// ")),
         (4, f"{prose(1, 100_000)}\n\n{textwrap.fill(MIT)}\n \n{prose(2, 9)}"),
         (5, "A text.\nRELEASED UNDER THE MIT LICENCE!!\nMore.\nAll rights reserved."),
         (6, MIT.replace("free of charge", "for a fee")),

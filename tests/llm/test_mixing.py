@@ -45,9 +45,9 @@ def assert_near_targets(plan):
 def test_excess_is_shared_again_until_no_source_is_above_its_limit(spark):
     sizes = [("a", 10), ("b", 90), ("c", 400), ("d", 500), ("e", 0)]
     mixture = Mixture(weights(spark, {"a": 5.0, "b": 2.0, "c": 1.0, "d": 1.0, "e": 9.0}))
-    targets = source_targets(literal_table(spark, sizes, "source string, source_size long"), mixture)
+    table = literal_table(spark, sizes, "source string, source_size bigint")
     assert_rows(
-        targets.select("source", "target"),
+        source_targets(table, mixture).select("source", "target"),
         [("a", 30.0), ("b", 270.0), ("c", 350.0), ("d", 350.0), ("e", 0.0)],
     )
 

@@ -93,7 +93,8 @@ def test_estimate_is_unbiased_and_pairs_at_the_threshold_are_candidates(shingles
 
     bits = np.unpackbits(np.frombuffer(b"".join(signatures.to_pylist()), np.uint8))
     pairs = bits.reshape(-1, 2, near_dedup.BITS, near_dedup.MINIMA)
-    estimates = near_dedup.estimated_similarity((pairs[:, 0] == pairs[:, 1]).all(axis=1).sum(axis=1))
+    agreeing = (pairs[:, 0] == pairs[:, 1]).all(axis=1).sum(axis=1)
+    estimates = near_dedup.estimated_similarity(agreeing)
     assert estimates.mean() == pytest.approx(0.75, abs=0.01)
     assert estimates.std() < 0.04
     assert estimates.min() >= near_dedup.least_plausible_estimate(0.75) > 0.55

@@ -45,8 +45,8 @@ def spans_of(spark, texts, **options):
 
 
 def test_base_kinds_agree_with_the_plain_patterns(spark):
-    pieces = [*"0123456789..  --+@@()_%aé😀\n", "255", "256", "0001", "10.0.0.", "a@b.c", "+49 30 1"]
-    pieces += ["4111 1111 1111 1111", "4222222222222"]
+    pieces = [*"0123456789..  --+@@()_%aé😀\n", "255", "256", "0001", "10.0.0."]
+    pieces += ["a@b.c", "+49 30 1", "4111 1111 1111 1111", "4222222222222"]
     random = Random(0)
     texts = ["".join(random.choices(pieces, k=random.randint(0, 60))) for _ in range(3000)]
     expected = [brute_force(text) for text in texts]
