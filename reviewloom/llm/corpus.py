@@ -41,4 +41,7 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, *also: str) -> DataFra
     """
     others = F.col("row").dropFields("text").cast("string")
     repeat = F.row_number().over(Window.partitionBy("key").orderBy(others)) - 1
-    return keyed_rows(docs, *also).withColumn("repeat", repeat).join(decisions, "key", "left")
+    # Keys that differ even in which fields may be null would be shuffled again for the join.
+    key = F.col("key").cast(decisions.schema["key"].dataType)
+    rows = keyed_rows(docs, *also).withColumn("key", key)
+    return rows.withColumn("repeat", repeat).join(decisions, "key", "left")
