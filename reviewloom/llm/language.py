@@ -14,6 +14,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ MAX_LANGUAGES = 1_000
 ROWS_PER_LANGUAGE = 2_000
 MIN_LOSS_RATIO = 1.1
 
+# By chance alone, the log of the loss ratio may reach this over the root of a text's bytes.
+_NOISE = 3.5
 _CODE_BITS = 31
 _CODE_DISTANCE = 8
 _BUCKET_BITS = 18
@@ -71,10 +74,10 @@ def identify_languages(
     """Every row with the `lang_pred` of its whole text, a `score` from 0 to 1, and `ambiguous`.
 
     The score is the language's share of all inverse losses. A text is ambiguous unless the second
-    best loss is at least `min_loss_ratio` times the best; a tie goes to the first language by
-    name. A text that is null or has no letter is `und` with score 0, as is every text if the model
-    had nothing to learn from. Only the text is read, row by row, so null ids and repeats pass
-    through. Columns with these three names are replaced.
+    best loss is at least `min_loss_ratio` times the best, or more for a text so short that chance
+    could do that. A tie goes to the first language by name. A text that is null or has no letter is
+    `und` with score 0, as is every text if the model had nothing to learn from. Only the text is
+    read, row by row, so null ids and repeats pass through. Columns with these names are replaced.
     """
     verdict = _prediction(docs, model, min_loss_ratio)
     return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score", "ambiguous")})
@@ -185,11 +188,13 @@ def _decode(shared: Broadcast, min_loss_ratio: float, texts: pa.Array) -> Column
     for margin, sides, weights in zip(margins.T, model.codewords.T, model.bit_weights.T):
         losses += weights * np.exp(-np.outer(margin, sides))
     least = losses.min(axis=1, keepdims=True)
-    has_text = np.array([text != "" for text in texts.to_pylist()], bool)
+    sizes = pc.binary_length(texts).to_numpy()
+    has_text = sizes > 0
+    clear_ratio = np.maximum(min_loss_ratio, np.exp(_NOISE / np.sqrt(sizes + 1)))
     return [
         np.where(has_text, np.array(model.languages, object)[losses.argmin(axis=1)], UNDETERMINED),
         has_text / (least / losses).sum(axis=1),
-        has_text & ((losses < least * min_loss_ratio).sum(axis=1) > 1),
+        has_text & ((losses < least * clear_ratio[:, None]).sum(axis=1) > 1),
     ]
 
 
