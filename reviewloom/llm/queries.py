@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reviewloom.llm import language, mixing, personal_data
 from reviewloom.llm.corpus import read_benchmark, read_documents
 from reviewloom.llm.decontamination import find_benchmark_passages
+from reviewloom.llm.fingerprints import shared_passages
 from reviewloom.llm.licenses import scan_licenses
 from reviewloom.llm.line_dedup import dedup_lines
 from reviewloom.llm.near_dedup import near_duplicate_classes
@@ -72,6 +73,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_benchmark_passages(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages that each document has from an earlier one, traced by their fingerprints."""
+    return shared_passages(read_documents(spark, data_dir))
+
+
 def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """How many word pieces each document has under the file `vocabulary`."""
     pieces = read_vocabulary(vocabulary or default_vocabulary())
