@@ -55,7 +55,7 @@ def test_base_kinds_agree_with_the_plain_patterns(spark):
     assert [[span[:3] for span in spans] for spans in found] == expected
 
 
-def test_checksums_confirm_and_context_adjusts(spark):
+def test_validators_confirm_and_context_adjusts(spark):
     cases = {
         "4111-1111-1111-1111": [("card", 0, 19, 0.75)],
         "4111-1111-1111-1112": [],
