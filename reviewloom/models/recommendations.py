@@ -19,6 +19,8 @@ _RANK = 32
 _FITTING = {"maxIter": 8, "implicitPrefs": True, "alpha": 40, "regParam": 15, "seed": 1}
 _TASTES_PER_ACCOUNT = 4
 _PRODUCTS_PER_TASTE = 50
+# Further places of a score are noise from the random start; there popularity decides.
+_SCORE_PLACES = 2
 
 
 def recommend(reviews: DataFrame, k: int = 10) -> DataFrame:
@@ -43,13 +45,14 @@ def recommend(reviews: DataFrame, k: int = 10) -> DataFrame:
         .distinct()
         .join(training, ["user_id", "parent_asin"], "anti")
     )
-    terms = (f"double(own[{n}]) * offered[{n}]" for n in range(_RANK))
+    terms = (f"double(own[{n}]) * features[{n}]" for n in range(_RANK))
+    score = F.round(F.expr(" + ".join(terms)), _SCORE_PLACES).alias("score")
     scored = (
-        candidates.join(account_vectors.toDF("user_id", "own"), "user_id")
-        .join(product_vectors.toDF("parent_asin", "offered"), "parent_asin")
-        .select("user_id", "parent_asin", F.round(F.expr(" + ".join(terms)), 6).alias("score"))
+        candidates.join(account_vectors.selectExpr("user_id", "features AS own"), "user_id")
+        .join(product_vectors, "parent_asin")
+        .select("user_id", "parent_asin", "number", score)
     )
-    best = top_k(scored, ["user_id"], [F.desc("score"), "parent_asin"], k)
+    best = top_k(scored, ["user_id"], [F.desc("score"), "number"], k)
     return best.select("user_id", "position", "parent_asin", "score")
 
 
@@ -89,7 +92,7 @@ def _fit(training: DataFrame, accounts: DataFrame, products: DataFrame) -> list[
     blocks = shuffle_partitions(training.sparkSession)
     model = ALS(rank=_RANK, numUserBlocks=blocks, numItemBlocks=blocks, **_FITTING).fit(pairs)
     return [
-        materialize(keys.join(factors.toDF("number", "features"), "number").drop("number"))
+        materialize(keys.join(factors.toDF("number", "features"), "number"))
         for keys, factors in ((accounts, model.userFactors), (products, model.itemFactors))
     ]
 

@@ -60,7 +60,7 @@ def learn_themes(clause_words: DataFrame) -> DataFrame:
 def product_themes(clause_words: DataFrame, theme_words: DataFrame) -> DataFrame:
     """Per product and topic, the `mentions` of the topic's words and their `share` of all.
 
-    A product whose texts have no telling word gets one row, with a null topic and no mentions.
+    A product whose texts have no telling word gets one row: a null topic, with the whole share.
     """
     used = clause_words.select("parent_asin", F.explode_outer("words").alias("word"))
     mentions = (
@@ -70,7 +70,7 @@ def product_themes(clause_words: DataFrame, theme_words: DataFrame) -> DataFrame
     )
     all_mentions = F.sum("mentions").over(Window.partitionBy("parent_asin"))
     shared = mentions.withColumn("share", ratio(F.col("mentions"), all_mentions))
-    return shared.where(F.isnotnull("topic") | F.isnull("share"))
+    return shared.where(F.isnotnull("topic") | F.isnull("share")).fillna(1.0, "share")
 
 
 def _word_pairs(clause_words: DataFrame) -> DataFrame:
