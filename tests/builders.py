@@ -1,7 +1,8 @@
 """Small tables and files for the tests."""
 
 import gzip
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -14,6 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from reviewloom.sources.feeds import META_DATA, REVIEWS, Feed
 
 LOADS = [date(2024, 1, 8), date(2024, 4, 1), date(2024, 7, 1), date(2025, 1, 6)]
+# Settings that plan joins as on large tables, in a time zone far from UTC.
+LARGE_TABLE_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+}
 
 
 def millis(text: str) -> int:
@@ -83,6 +91,12 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def side_by_side(query: Callable[..., DataFrame], cases: Iterable) -> dict[object, Future]:
+    """The rows or the error of each case. Small jobs mostly wait, so several run at a time."""
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(lambda case: query(case).toArrow(), case) for case in cases}
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a while."""

@@ -21,8 +21,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with timestamps as naive UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return [{name: _naive(value) for name, value in row.items()} for row in table.to_pylist()]
+    rows = _table(result).to_pylist()
+    return [{name: _naive(value) for name, value in row.items()} for row in rows]
 
 
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
@@ -39,13 +39,17 @@ def assert_rows(result: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     assert len(found) == len(wanted)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
     """The result has the statement's columns, types and rows."""
-    found, expected = result.toArrow(), run_sql(data_dir, statement)
+    found, expected = _table(result), run_sql(data_dir, statement)
     assert _columns(found) == _columns(expected)
     assert_rows(tuples(found), tuples(expected))
 
 
+def _table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from reviewloom.session import build_session
 from tests import odd_data
-from tests.builders import settings, write_data_folder
+from tests.builders import LARGE_TABLE_PLANS, settings, write_data_folder
 
 _QUICK_COMPILER = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m"]
 
@@ -35,14 +35,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def without_broadcast(spark) -> Iterator[None]:
-    """Plan joins as on large tables, and in a time zone far from UTC."""
-    changed = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-    }
-    with settings(spark, changed):
+    with settings(spark, LARGE_TABLE_PLANS):
         yield
 
 

@@ -16,7 +16,7 @@ from reviewloom.models.forecast import fit_market, forecast_seller_volume
 from reviewloom.models.training import held_out_product, held_out_review
 from reviewloom.sources.warehouse import Warehouse
 from reviewloom.specs import expand
-from tests.builders import listing, millis, review, write_data_folder
+from tests.builders import listing, millis, review, side_by_side, write_data_folder
 from tests.compare import assert_rows, run_sql, tuples
 
 # Each model with its predicted column and the range that predictions must lie in.
@@ -47,11 +47,16 @@ def held_out_auc(scored: pd.DataFrame, score: str) -> float:
     return wins / (positive.sum() * (~positive).sum())
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "uniform_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["odd_dir", "uniform_dir", "empty_dir"])
+def predictions(spark, request):
+    folder = request.getfixturevalue(request.param)
+    return side_by_side(lambda model: model(spark, folder), PREDICTIONS)
+
+
 @pytest.mark.parametrize("model", PREDICTIONS, ids=lambda model: model.__name__)
-def test_predictions_are_in_range_whatever_the_input(spark, request, model, folder):
+def test_predictions_are_in_range_whatever_the_input(predictions, model):
     column, least, greatest = PREDICTIONS[model]
-    predicted = model(spark, request.getfixturevalue(folder)).toPandas()[column]
+    predicted = predictions[model].result()[column].to_pandas()
     assert predicted.between(least, greatest).all()
 
 

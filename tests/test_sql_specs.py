@@ -5,14 +5,24 @@ import pytest
 from reviewloom.cli import named_queries
 from reviewloom.plans.queries import materialize_table
 from reviewloom.specs import spec_names, spec_sql
+from tests.builders import LARGE_TABLE_PLANS, settings, side_by_side
 from tests.compare import assert_matches_sql
 
-QUERIES = named_queries()
+QUERIES = {name: query for name, query in named_queries().items() if name in spec_names()}
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in spec_names()])
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, spec_sql(name))
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def results(spark, request):
+    """A data folder and every query's result on it. The odd one gets the plans of large tables."""
+    folder = request.getfixturevalue(request.param)
+    with settings(spark, LARGE_TABLE_PLANS if request.param == "odd_dir" else {}):
+        return folder, side_by_side(lambda name: QUERIES[name](spark, folder), QUERIES)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_statement(results, name):
+    folder, outcomes = results
+    assert_matches_sql(outcomes[name].result(), folder, spec_sql(name))
 
 
 def test_stored_view_equals_the_view(spark, odd_dir):

@@ -2,12 +2,13 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from reviewloom.cli import named_queries
-from tests.builders import listing, millis, review, write_data_folder
-from tests.compare import assert_rows
+from tests.builders import listing, millis, review, side_by_side, write_data_folder
+from tests.compare import assert_rows, tuples
 
 QUERIES = named_queries()
 OLD, NEW = date(2024, 7, 1), date(2025, 1, 6)
@@ -141,7 +142,7 @@ OF_THE_NETWORK = {
 
 
 @pytest.fixture(scope="module")
-def shop(tmp_path_factory) -> str:
+def shop(spark, tmp_path_factory):
     """A scarf that is too tight in one size and doubled in price, a hat, a cap and a belt."""
 
     def wear(*basics, kind=None, **further):
@@ -166,11 +167,12 @@ def shop(tmp_path_factory) -> str:
         *(written("A", 5.0, 1, "Soft", "2024-12-01", user_id=name, asin="L") for name in "awxyz"),
         written("B", 4.0, 2, None, "2024-12-11", user_id="a"),
     ]
-    return write_data_folder(tmp_path_factory.mktemp("shop"), reviews, listings)
+    folder = write_data_folder(tmp_path_factory.mktemp("shop"), reviews, listings)
+    return side_by_side(partial(result, spark, folder), OF_THE_SHOP)
 
 
 @pytest.fixture(scope="module")
-def dirty_loads(tmp_path_factory) -> str:
+def dirty_loads(spark, tmp_path_factory):
     reviews = [review("A", 4.5, -1, " x", run_date=OLD), review("X", run_date=OLD)]
     reviews += [review("A", 2.0, 3), review(" ", 9.0)]
     listings = [
@@ -178,11 +180,12 @@ def dirty_loads(tmp_path_factory) -> str:
         listing("A", price=-1.0, average_rating=7.0, rating_number=-2, run_date=OLD),
         listing("X"),
     ]
-    return write_data_folder(tmp_path_factory.mktemp("dirty"), reviews, listings)
+    folder = write_data_folder(tmp_path_factory.mktemp("dirty"), reviews, listings)
+    return side_by_side(partial(result, spark, folder), OF_THE_DIRTY_LOADS)
 
 
 @pytest.fixture(scope="module")
-def network(tmp_path_factory) -> str:
+def network(spark, tmp_path_factory):
     praised = {"u": "ABC", "v": "ABC", "w": "ABC", "x": "AB", "y": "D"}
     reviews = [review(key, user_id=account) for account, keys in praised.items() for key in keys]
     listings = [
@@ -191,7 +194,8 @@ def network(tmp_path_factory) -> str:
         listing("C", "Red wool winter scarf XL", bought_together=["B"]),
         listing("D", "Red wool hat", bought_together=["D"]),
     ]
-    return write_data_folder(tmp_path_factory.mktemp("network"), reviews, listings)
+    folder = write_data_folder(tmp_path_factory.mktemp("network"), reviews, listings)
+    return side_by_side(partial(result, spark, folder), OF_THE_NETWORK)
 
 
 def result(spark, data_dir: str, case: str):
@@ -200,18 +204,18 @@ def result(spark, data_dir: str, case: str):
 
 
 @pytest.mark.parametrize("case", OF_THE_SHOP)
-def test_report_on_a_small_shop(spark, shop, case):
-    assert_rows(result(spark, shop, case), OF_THE_SHOP[case])
+def test_report_on_a_small_shop(shop, case):
+    assert_rows(tuples(shop[case].result()), OF_THE_SHOP[case])
 
 
 @pytest.mark.parametrize("case", OF_THE_DIRTY_LOADS)
-def test_audit_of_two_dirty_loads(spark, dirty_loads, case):
-    assert_rows(result(spark, dirty_loads, case), OF_THE_DIRTY_LOADS[case])
+def test_audit_of_two_dirty_loads(dirty_loads, case):
+    assert_rows(tuples(dirty_loads[case].result()), OF_THE_DIRTY_LOADS[case])
 
 
 @pytest.mark.parametrize("case", OF_THE_NETWORK)
-def test_links_among_four_products(spark, network, case):
-    assert_rows(result(spark, network, case), OF_THE_NETWORK[case])
+def test_links_among_four_products(network, case):
+    assert_rows(tuples(network[case].result()), OF_THE_NETWORK[case])
 
 
 @pytest.mark.parametrize("first_load", [date(2024, 12, 1), date(2025, 1, 3)])
