@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.ingest.documents import Line, records_of
 from reviewloom.ingest.parsing import flat_map_lines
+from reviewloom.ingest.raw_zone import RawZone
 from reviewloom.marts.staging import cleaned
 from reviewloom.operators.loads import load_dates
 from reviewloom.plans.build import TOP_REVIEWS, build_marts
@@ -17,6 +18,7 @@ from reviewloom.plans.load import Lake
 from reviewloom.session import run_concurrently
 from reviewloom.sources import catalog, files, snapshots
 from reviewloom.sources.feeds import FEEDS, REVIEWS
+from reviewloom.sources.rewrites import drafts_folder, finish_rewrites
 from reviewloom.sources.scratch import materialize
 from reviewloom.sources.warehouse import Warehouse
 
@@ -33,7 +35,9 @@ def erase_reviewers(lake: Lake, warehouse: Warehouse, reviewers: DataFrame) -> D
     spark, path = lake.spark, lake.table_path(REVIEWS)
     accounts = materialize(reviewers.select(cleaned("user_id")).dropna().distinct()).toDF("account")
     is_listed = cleaned("user_id") == F.col("account")
-    snapshots.finish_rewrites(spark, path)
+    finish_rewrites(spark, path)
+    if snapshots.folder_dates(spark, path) != snapshots.complete_dates(spark, path):
+        raise FileNotFoundError(f"a stopped load has left reviews in {path}; run it again first")
     run_concurrently(spark, lake.register, FEEDS)
 
     listed = lake.scan(REVIEWS).join(accounts, is_listed, "semi")
@@ -42,12 +46,12 @@ def erase_reviewers(lake: Lake, warehouse: Warehouse, reviewers: DataFrame) -> D
 
     def prepare(day: date) -> None:
         rows = spark.read.parquet(snapshots.snapshot_folder(path, day))
-        snapshots.prepare_rewrite(rows.join(accounts, is_listed, "anti"), path, day)
+        snapshots.write_snapshot(rows.join(accounts, is_listed, "anti"), drafts_folder(path), day)
 
     dates = load_dates(erased)
     run_concurrently(spark, prepare, dates)
     catalog.withdraw_partitions(spark, lake.table_name(REVIEWS), dates)
-    snapshots.finish_rewrites(spark, path)
+    finish_rewrites(spark, path)
     lake.register(REVIEWS)
     _erase_from_raw_zone(lake, accounts)
 
@@ -63,6 +67,7 @@ def erase_reviewers(lake: Lake, warehouse: Warehouse, reviewers: DataFrame) -> D
 def _erase_from_raw_zone(lake: Lake, accounts: DataFrame) -> None:
     """Drop the accounts' records, and the rejected lines that name one of them in quotes."""
     zone = lake.raw_zone
+    finish_rewrites(lake.spark, zone.root)
     if not files.exists(lake.spark, f"{zone.root}/{REVIEWS.name}"):
         return
     lines = zone.documents(REVIEWS).toDF("raw_line")
@@ -72,7 +77,8 @@ def _erase_from_raw_zone(lake: Lake, accounts: DataFrame) -> None:
     quoted = rejects.select("line", F.explode(F.split("raw_line", "[\"']")).alias("user_id"))
     naming = quoted.join(accounts, cleaned("user_id") == F.col("account"), "semi")
     kept = documents.unionByName(rejects.join(naming, "line", "anti"), allowMissingColumns=True)
-    zone.store(REVIEWS, materialize(kept))
+    RawZone(lake.spark, drafts_folder(zone.root)).store(REVIEWS, kept)
+    finish_rewrites(lake.spark, zone.root)
 
 
 def _authored(line: Line) -> Iterator[tuple]:

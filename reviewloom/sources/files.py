@@ -47,6 +47,12 @@ def size(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def changed_at(spark: SparkSession, location: str) -> int:
+    """When a file was last written, in milliseconds since 1970; 0 if there is none."""
+    file_system, path = resolve(spark, location)
+    return file_system.getFileStatus(path).getModificationTime() if file_system.exists(path) else 0
+
+
 def opening(spark: SparkSession, location: str, length: int) -> bytes:
     """The first bytes of a file, unpacked if its name says that it is compressed."""
     file_system, path = resolve(spark, location)

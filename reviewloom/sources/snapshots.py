@@ -17,8 +17,6 @@ from reviewloom.sources import files
 logger = logging.getLogger(__name__)
 
 _PREFIX = "run_date="
-_REWRITES = ".rewrites"
-_MOVING_MARKER = "_MOVING"
 
 
 def today() -> date:
@@ -66,28 +64,6 @@ def write_snapshots(rows: DataFrame, table_path: str, run_dates: Collection[date
         write_snapshot(rows.limit(0), table_path, run_date)
 
 
-def prepare_rewrite(rows: DataFrame, table_path: str, run_date: date) -> None:
-    """Store rows, which may come from a snapshot, for `finish_rewrites` to put in its place."""
-    write_snapshot(rows, f"{table_path}/{_REWRITES}", run_date)
-
-
-def finish_rewrites(spark: SparkSession, table_path: str) -> None:
-    """Replace the snapshots that have a prepared rewrite. This resumes after any stop."""
-    rewrites = f"{table_path}/{_REWRITES}"
-    for run_date in complete_dates(spark, rewrites):
-        source = snapshot_folder(rewrites, run_date)
-        emptying = spark.read.parquet(source).limit(0).write.mode("overwrite")
-        emptying.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
-            snapshot_folder(table_path, run_date)
-        )
-        files.move(spark, f"{source}/{files.SUCCESS_MARKER}", f"{source}/{_MOVING_MARKER}")
-    for run_date in _dates_with(spark, rewrites, _MOVING_MARKER):
-        source, target = (snapshot_folder(path, run_date) for path in (rewrites, table_path))
-        for name in files.find(spark, source, "part-*"):
-            files.move(spark, f"{source}/{name}", f"{target}/{name}")
-        files.move(spark, f"{source}/{_MOVING_MARKER}", f"{target}/{files.SUCCESS_MARKER}")
-
-
 def complete_dates(spark: SparkSession, table_path: str) -> list[date]:
     """The dates of the finished snapshots, oldest first."""
     return _dates_with(spark, table_path, files.SUCCESS_MARKER)

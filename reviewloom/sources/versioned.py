@@ -64,15 +64,15 @@ class VersionedTable:
         side-a/upsert-8/*.parquet    the keys that version 8 replaced
         side-b/...                   the full copy before, and the next to be overwritten
 
-    Without a `key`, an upsert only adds rows. If the files are `sorted_by` a column, a read of some
-    of its values skips the other pages by their statistics.
+    Without a `key`, an upsert only adds rows. If the files are `sorted_by` some columns, a read of
+    a few of their values skips the other pages by their statistics.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
     upserts_per_rewrite: int = 16
-    sorted_by: str | None = None
+    sorted_by: Sequence[str] = ()
 
     @property
     def version(self) -> int | None:
@@ -154,10 +154,10 @@ class VersionedTable:
         return rows.unionByName(_without_deletions(changes))
 
 
-def _commit(rows: DataFrame, folder: str, version: int, sorted_by: str | None = None) -> None:
+def _commit(rows: DataFrame, folder: str, version: int, sorted_by: Sequence[str] = ()) -> None:
     options = {}
     if sorted_by:
-        rows = rows.hint("rebalance", sorted_by).sortWithinPartitions(sorted_by)
+        rows = rows.hint("rebalance", *sorted_by).sortWithinPartitions(*sorted_by)
         options["parquet.page.row.count.limit"] = _ROWS_PER_SORTED_PAGE
     rows.write.options(**options).parquet(folder, mode="overwrite")
     files.touch(rows.sparkSession, f"{folder}/{_MARKER}{version}")

@@ -8,6 +8,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewloom.session import run_concurrently
 from reviewloom.sources import catalog, files, snapshots
 from reviewloom.sources.scratch import new_folder
 
@@ -74,14 +75,13 @@ class Release:
             if files.exists(spark, f"{root}/{_RELEASED}{number}"):
                 self._sides[name] = side
         self._number = builds[-1][0] + 1 if builds else 1
+        # A release that stopped after its marker may have left names on the sides that are free.
+        run_concurrently(spark, self._point_at_published, self._sides)
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a new build of a table, which no reader sees yet, and return its stored rows."""
         spark, folder = self._warehouse.spark, self._free_folder(name)
         files.require_own_folder(spark, f"{self._warehouse.root}/{name}", "side-?")
-        if name in self._sides:
-            # A release that stopped after its marker may have left the name on the free side.
-            self._point(name, self._folder(name, self._sides[name]), self.published(name))
         rows.write.parquet(folder, mode="overwrite")
         files.touch(spark, f"{folder}/{_BUILT}{self._number}")
         self._staged[name] = spark.read.schema(rows.schema).parquet(folder)
@@ -107,6 +107,9 @@ class Release:
         logger.info("published %s in %s", sorted(self._staged), self._warehouse.root)
         return {name: self._warehouse.table(name) for name in self._staged}
 
+    def _point_at_published(self, name: str) -> None:
+        self._point(name, self._folder(name, self._sides[name]), self.published(name))
+
     def _point(self, name: str, folder: str, rows: DataFrame) -> None:
         spark, database = self._warehouse.spark, self._warehouse.database
         catalog.create_database(spark, database, self._warehouse.root)

@@ -109,12 +109,14 @@ class SnapshotJoin(StreamJob):
         return self._waiting().read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        table = self._waiting()
-        if table.version is not None and table.version >= batch_id:
+        table, reached = self._waiting(), self._keyed_table("reached", key=["feed"])
+        if reached.version is not None and reached.version >= batch_id:
             return
         with cached(batch):
-            earlier = batch.limit(0) if table.version is None else table.read()
-            held, brought = _dates_by_feed(earlier), _dates_by_feed(batch)
+            earlier, progress = (
+                batch.limit(0) if each.version is None else each.read() for each in (table, reached)
+            )
+            held, brought = _dates_by_feed(progress), _dates_by_feed(batch)
             retired = _passed_by_both(held)
             if late := [day for days in brought.values() for day in days if day < retired]:
                 raise ValueError(f"rows of {late} came after both feeds had reached {retired}")
@@ -125,9 +127,11 @@ class SnapshotJoin(StreamJob):
                 table.replace(still_open, batch_id)
             else:
                 table.upsert(batch, batch_id)
+            dates = batch.unionByName(progress, allowMissingColumns=True).groupBy("feed")
+            reached.replace(dates.agg(F.max("run_date").alias("run_date")), batch_id)
 
     def _waiting(self) -> VersionedTable:
-        return self._keyed_table("waiting", key=[], sorted_by="run_date")
+        return self._keyed_table("waiting", key=[], sorted_by=["feed", "run_date"])
 
 
 def _dates_by_feed(rows: DataFrame) -> dict[Feed, list[date]]:

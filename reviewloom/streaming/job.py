@@ -72,7 +72,7 @@ class StreamJob:
         return folder
 
     def _keyed_table(
-        self, name: str, key: Sequence[str], sorted_by: str | None = None
+        self, name: str, key: Sequence[str], sorted_by: Sequence[str] = ()
     ) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{name}", key, sorted_by=sorted_by)
 

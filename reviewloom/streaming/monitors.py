@@ -115,7 +115,7 @@ class ReviewerSessions(StreamJob):
         )
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self._keyed_table("seen", key=[], sorted_by="day")
+        seen = self._keyed_table("seen", key=[], sorted_by=["day"])
         offered = batch.distinct().withColumn("day", _day("timestamp_ms"))
         if seen.version is not None:
             offered = offered.join(seen.read(_on_days_of(offered)), IDENTITY, "anti")
@@ -157,7 +157,7 @@ class ReviewerSessions(StreamJob):
         )
 
     def _sessions(self) -> VersionedTable:
-        return self._keyed_table("sessions", [*_ACCOUNT_DAY, "first"], sorted_by="day")
+        return self._keyed_table("sessions", [*_ACCOUNT_DAY, "first"], sorted_by=["day"])
 
 
 def _day(millis: Column | str) -> Column:

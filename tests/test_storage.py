@@ -65,7 +65,7 @@ def test_a_log_takes_each_version_once(spark, tmp_path):
 
 
 def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), [], upserts_per_rewrite=1, sorted_by="id")
+    table = VersionedTable(spark, str(tmp_path), [], upserts_per_rewrite=1, sorted_by=["id"])
     table.upsert(spark.range(100_000), 0)
     written = file_states(tmp_path)
     for version in (1, 2, 3):
