@@ -17,7 +17,7 @@ from reviewloom.sources.scratch import materialize_and_measure
 MAX_BROADCAST_DIGESTS = 200_000
 
 # The units that are looked up, widest first, and what separates them.
-_SCOPES = {"text": None, "paragraph": r"\n\n+", "line": "\n"}
+_SCOPES = {"text": None, "paragraphs": r"\n\n+", "line": "\n"}
 
 _COPYRIGHT_LINE = r"(?:copyright *(?:\(c\)|[©\[<0-9])|©|\(c\) *[0-9]{4}).*"
 _LIST_MARK = r"(?:[0-9]{1,2}|[a-z]|[ivx]{2,4})[.)][ \t]"
@@ -26,7 +26,7 @@ _RESERVATION = "allrightsreserved"
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """One row per `doc_id` and `license` that its whole text, or a whole paragraph or line, is.
+    """One row per `doc_id` and `license` that its text, some paragraphs or a line are in full.
 
     `scope` names the widest such unit, and `digest` is the SHA-256 of its canonical form. `known`
     has a `license` name for each `text`; the default holds the short open-source licences and the
@@ -39,15 +39,26 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """
     known = known_licenses(docs.sparkSession) if known is None else known
     canonical = _canonical(F.col("text"), _spellings_used_by(known))
-    wordings = known.select("license", _wording(canonical).alias("wording"))
-    digests, counted = materialize_and_measure(
-        wordings.where(F.col("wording") != "").select("license", _digest()).dropna().distinct(),
+    wordings = known.select(
+        "license",
+        _wording(canonical).alias("wording"),
+        F.size(F.split(canonical, _SCOPES["paragraphs"])).alias("paragraphs"),
+    )
+    catalogue, extent = materialize_and_measure(
+        wordings.where(F.col("wording") != "")
+        .select("license", _digest(), "paragraphs", F.octet_length("wording").alias("length"))
+        .dropna()
+        .distinct(),
         digests=F.count("*"),
+        paragraphs=F.max("paragraphs"),
     )
-    if counted["digests"] <= MAX_BROADCAST_DIGESTS:
+    digests = catalogue.select("license", "digest")
+    if extent["digests"] <= MAX_BROADCAST_DIGESTS:
         digests = F.broadcast(digests)
 
-    found = _units(docs.select("doc_id", canonical.alias("text"))).join(digests, "digest")
+    texts = docs.select("doc_id", canonical.alias("text"))
+    lengths = catalogue.where("paragraphs > 1").agg(F.collect_set("length")).first()[0]
+    found = _units(texts, extent["paragraphs"] or 1, lengths).join(digests, "digest")
     widest = found.groupBy("doc_id", "license").agg(F.min(F.struct("rank", "digest")).alias("unit"))
     rank = F.col("unit.rank")
     return (
@@ -73,17 +84,38 @@ def _spellings_used_by(known: DataFrame) -> dict[str, str]:
     return dict(pair for pair, is_used in zip(pairs, used) if is_used)
 
 
-def _units(canonical: DataFrame) -> DataFrame:
+def _units(canonical: DataFrame, most_paragraphs: int, lengths: list[int]) -> DataFrame:
     """The `digest` of each unit, with the `rank` of its scope."""
-    by_scope = [F.split("text", cut) if cut else F.array("text") for cut in _SCOPES.values()]
+    by_scope = [
+        F.transform(F.split("text", cut) if cut else F.array("text"), _wording)
+        for cut in _SCOPES.values()
+    ]
+    are_paragraphs = F.col("rank") == list(_SCOPES).index("paragraphs")
+    runs = F.when(are_paragraphs, _runs(most_paragraphs, lengths)).otherwise(F.array())
     return (
         canonical.select("doc_id", F.posexplode(F.array(*by_scope)).alias("rank", "units"))
         .where((F.col("rank") == 0) | (F.size("units") > 1))
-        .select("doc_id", "rank", F.explode(F.transform("units", _wording)).alias("wording"))
+        .select("doc_id", "rank", F.explode(F.concat("units", runs)).alias("wording"))
         .select("doc_id", "rank", _digest())
     )
 
 
+def _runs(longest: int, lengths: list[int]) -> Column:
+    """The runs of up to `longest` consecutive `units` that are as long as some known text."""
+
+    def runs_from(start: Column) -> Column:
+        def run(count: Column) -> Column:
+            places = F.sequence(start, start + count - 1)
+            units = F.transform(places, lambda place: F.element_at("units", place))
+            length = F.aggregate(units, F.lit(0), lambda so_far, u: so_far + F.octet_length(u))
+            return F.when(length.isin(lengths), F.array_join(units, ""))
+
+        most = F.least(F.lit(longest), F.size("units") - start + 1)
+        return F.array_compact(F.transform(F.sequence(F.lit(1), most), run))
+
+    return F.flatten(F.transform(F.sequence(F.lit(1), F.size("units")), runs_from))
+
+
 def _wording(unit: Column) -> Column:
     """One unbroken string. "All rights reserved" ahead of more text belongs to a copyright line."""
     unbroken = F.replace(unit, F.lit("\n"))

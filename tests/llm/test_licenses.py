@@ -32,6 +32,7 @@ def test_layout_case_copyright_lines_and_spelling_do_not_count(spark):
         (9, None),
         (10, ""),
         (11, "Copyright 2020 Nobody\n\n---\n"),
+        (12, "#!/bin/sh\n\n" + textwrap.indent(APACHE, "# ") + "\nexit\n" * 20_000),
     ]
     assert_rows(
         scan_licenses(with_clashing_columns(documents(spark, rows))).drop("digest"),
@@ -40,7 +41,8 @@ def test_layout_case_copyright_lines_and_spelling_do_not_count(spark):
             (1, "MIT", "text"),
             (2, "BSD-3-Clause", "text"),
             (3, "Apache-2.0", "text"),
-            (4, "MIT", "paragraph"),
+            (4, "MIT", "paragraphs"),
+            (12, "Apache-2.0", "paragraphs"),
             (5, "MIT", "line"),
             (5, "LicenseRef-All-Rights-Reserved", "line"),
             (8, "CC-BY-NC-4.0", "text"),
