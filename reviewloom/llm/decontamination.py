@@ -131,10 +131,19 @@ def _items(benchmark: DataFrame, shard_bytes: int) -> DataFrame:
         items=F.count_if(is_whole & (F.col("length") > 0)),
     )
     items = items.where(is_whole | (F.col("length") >= MIN_LINE_WORDS))
+    size = F.col("length").cast("bigint") * _BYTES_PER_SHINGLE + _INDEX_BYTES_PER_ITEM
+    placed = running_totals(items.drop("hashes"), [], ["item"], {"bytes": size})
+    shard = F.floor((F.col("bytes_so_far") - size) / shard_bytes)
+    return placed.withColumn("shard", shard).join(_weighted(items, counted["items"]), "item")
+
+
+def _weighted(items: DataFrame, whole_items: int) -> DataFrame:
+    """The shingles and weights of each `item`, less the lines that other items mostly share."""
+    is_whole = F.isnull("item_line")
     shingles = items.withColumn("shingle", F.explode(F.array_distinct("hashes")))
     uses = materialize(shingles.groupBy("shingle").agg(F.count_if(is_whole).alias("uses")))
-    weight = F.log((counted["items"] + 1) / F.col("uses")).alias("weight")
-    weighted = (
+    weight = F.log((whole_items + 1) / F.col("uses")).alias("weight")
+    return (
         shingles.join(uses, "shingle")
         .groupBy("item")
         .agg(
@@ -144,10 +153,6 @@ def _items(benchmark: DataFrame, shard_bytes: int) -> DataFrame:
         .where(F.col("telling") > 0.5)
         .select("item", "sorted.shingle", "sorted.weight")
     )
-    size = F.col("length").cast("bigint") * _BYTES_PER_SHINGLE + _INDEX_BYTES_PER_ITEM
-    placed = running_totals(items.drop("hashes"), [], ["item"], {"bytes": size})
-    shard = F.floor((F.col("bytes_so_far") - size) / shard_bytes)
-    return placed.withColumn("shard", shard).join(weighted, "item")
 
 
 def _describe_items(texts: pa.Array) -> Columns:
