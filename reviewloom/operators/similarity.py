@@ -76,16 +76,22 @@ def _tiled_join(shorter: DataFrame, longer: DataFrame) -> DataFrame:
     Adaptive execution goes by the size of the input, so it would leave a family of titles, which is
     small but has very many pairs, in one task.
     """
-    sizes = longer.groupBy("hash").agg(F.ceil(F.count("*") / _TILE_SIDE).alias("bands"))
-    large = materialize(sizes.where(F.col("bands") > 1))
-    bands, tile = F.coalesce("bands", F.lit(1)), ["hash", "row", "column"]
+    both = shorter.select("hash", F.lit("row").alias("axis")).union(
+        longer.select("hash", F.lit("column"))
+    )
+    axes = ["row", "column"]
+    sizes = both.groupBy("hash").agg(
+        *(F.ceil(F.count_if(F.col("axis") == axis) / _TILE_SIDE).alias(axis) for axis in axes)
+    )
+    large, tile = materialize(sizes.where(F.greatest(*axes) > 1)), ["hash", *axes]
 
     def dealt(rows: DataFrame, side: str, own: str, other: str) -> DataFrame:
+        own_bands, other_bands = (F.greatest(axis, F.lit(1)) for axis in (own, other))
         placed = rows.join(large, "hash", "left").select(
             side,
             "hash",
-            F.pmod(F.xxhash64(f"{side}.number"), bands).alias(own),
-            F.explode(F.sequence(F.lit(0), bands - 1)).alias(other),
+            F.pmod(F.xxhash64(f"{side}.number"), own_bands).alias(own),
+            F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(other),
         )
         return placed.repartition(shuffle_partitions(rows.sparkSession), *tile)
 
