@@ -96,7 +96,10 @@ def trace_feeds(deliveries: Mapping[Feed, str], warehouse: Warehouse) -> DataFra
 def convert_feed(lake: Lake, feed: Feed, run_date: date | None = None) -> None:
     """Store a feed's raw-zone documents as the snapshot of `run_date`, by default today."""
     records = typed_records(lake.raw_zone.documents(feed), feed.record_schema())
-    lake.write_snapshot(feed, records, run_date or snapshots.today())
+    run_date = run_date or snapshots.today()
+    snapshots.require_own_snapshots(lake.spark, lake.table_path(feed))
+    snapshots.claim_date(lake.spark, lake.table_path(feed), run_date)
+    lake.write_snapshot(feed, records, run_date)
 
 
 def convert_and_catalog(lake: Lake, feeds: Collection[Feed], run_date: date) -> None:
@@ -113,8 +116,6 @@ def load_feeds(deliveries: Mapping[Feed, str], lake: Lake, run_date: date | None
     shows a half-written snapshot. After a stop, call this again with the same date.
     """
     run_date = run_date or snapshots.today()
-    for feed in deliveries:
-        snapshots.require_own_snapshots(lake.spark, lake.table_path(feed), loading=run_date)
     ingest_feeds(deliveries, lake.raw_zone)
     convert_and_catalog(lake, deliveries, run_date)
     return run_date

@@ -4,7 +4,6 @@ A snapshot counts only once its folder holds the success marker, which is writte
 stopped load leaves behind is therefore never read, and the next load of that date replaces it.
 """
 
-import logging
 from collections.abc import Collection
 from datetime import UTC, date, datetime
 
@@ -14,8 +13,6 @@ from pyspark.sql.types import DateType, StructType
 
 from reviewloom.sources import files
 
-logger = logging.getLogger(__name__)
-
 _PREFIX = "run_date="
 
 
@@ -34,12 +31,19 @@ def folder_date() -> Column:
     return F.regexp_extract("_metadata.file_path", f"/{_PREFIX}([^/]+)/", 1).try_cast("date")
 
 
+def claim_date(spark: SparkSession, table_path: str, run_date: date) -> None:
+    """Record that a load is about to write this date, so that what it leaves is known as ours."""
+    files.touch(spark, _claim(table_path, run_date))
+
+
 def write_snapshot(rows: DataFrame, table_path: str, run_date: date | None = None) -> None:
     """Replace the snapshot of one date, by default today, and touch no other.
 
     The date's own folder is overwritten, so that a load without rows empties its day too.
     """
-    folder = snapshot_folder(table_path, run_date or today())
+    run_date = run_date or today()
+    folder = snapshot_folder(table_path, run_date)
+    claim_date(rows.sparkSession, table_path, run_date)
     rows.drop("run_date").write.parquet(folder, mode="overwrite", compression="snappy")
     files.touch(rows.sparkSession, f"{folder}/{files.SUCCESS_MARKER}")
 
@@ -66,7 +70,8 @@ def write_snapshots(rows: DataFrame, table_path: str, run_dates: Collection[date
 
 def complete_dates(spark: SparkSession, table_path: str) -> list[date]:
     """The dates of the finished snapshots, oldest first."""
-    return _dates_with(spark, table_path, files.SUCCESS_MARKER)
+    markers = files.find(spark, table_path, f"{_PREFIX}*/{files.SUCCESS_MARKER}")
+    return [_date_of(marker) for marker in markers]
 
 
 def folder_dates(spark: SparkSession, table_path: str) -> list[date]:
@@ -76,20 +81,16 @@ def folder_dates(spark: SparkSession, table_path: str) -> list[date]:
     return [_date_of(name) for name in files.find(spark, table_path, f"{_PREFIX}*")]
 
 
-def require_own_snapshots(
-    spark: SparkSession, table_path: str, loading: date | None = None
-) -> None:
-    """Fail if there are dates but no finished one, and warn of unfinished dates among others.
+def require_own_snapshots(spark: SparkSession, table_path: str) -> None:
+    """Fail if a date is neither finished nor claimed by a load that stopped.
 
-    Another tool's snapshots bear no marker, and must not pass for an empty table.
+    Another tool's snapshots bear no marker, and must not pass for an empty or a shorter table.
     """
-    finished = complete_dates(spark, table_path)
     found = folder_dates(spark, table_path) if files.exists(spark, table_path) else []
-    if unmarked := [day.isoformat() for day in found if day not in [*finished, loading]]:
-        problem = f"{unmarked} in {table_path} are not marked as finished; load or adopt them"
-        if not finished:
-            raise FileNotFoundError(problem)
-        logger.warning(problem)
+    unfinished = sorted(set(found).difference(complete_dates(spark, table_path)))
+    foreign = [str(day) for day in unfinished if not files.exists(spark, _claim(table_path, day))]
+    if foreign:
+        raise FileNotFoundError(f"{foreign} in {table_path} are not marked as finished; adopt them")
 
 
 def table_schema(spark: SparkSession, table_path: str, run_dates: Collection[date]) -> StructType:
@@ -121,8 +122,8 @@ def read_snapshots(
     )
 
 
-def _dates_with(spark: SparkSession, table_path: str, marker: str) -> list[date]:
-    return [_date_of(path) for path in files.find(spark, table_path, f"{_PREFIX}*/{marker}")]
+def _claim(table_path: str, run_date: date) -> str:
+    return f"{table_path}/_claimed-{run_date.isoformat()}"
 
 
 def _date_of(relative_path: str) -> date:
