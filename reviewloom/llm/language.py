@@ -86,7 +86,12 @@ def identify_languages(
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_loss_ratio: float = MIN_LOSS_RATIO
 ) -> DataFrame:
-    """The rows, unchanged, whose language is neither undetermined nor ambiguous."""
+    """The rows, unchanged, whose text has a letter and whose language is not ambiguous.
+
+    A model that had nothing to learn from has no grounds to reject a text with a letter.
+    """
+    if not model.languages:
+        return docs.where(_lettered_text().isNotNull())
     verdict = _prediction(docs, model, min_loss_ratio)
     return docs.where((verdict["score"] > 0) & ~verdict["ambiguous"])
 

@@ -1,8 +1,8 @@
 """The steps from raw documents to a training mix.
 
 Each takes a session, the documents that the step before it kept, and the corpus folder. All but
-the last return the columns that they were given. The operators' own descriptions say what becomes
-of nulls, empty texts, ties and repeated rows; an empty table passes through every step.
+the last return the columns that they were given, whatever their names. Texts of any length are
+read whole, a null id comes after all others, and an empty table passes through every step.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,25 +18,43 @@ from reviewloom.llm.queries import corpus_language_model, standard_mixture
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or are not clearly in one labelled language."""
+    """Drop the documents that have no letter or are not clearly in one labelled language.
+
+    So null and empty texts go, and those that fit two languages equally. A null `lang` only keeps
+    a document out of training. Repeated rows stay or go together.
+    """
     return keep_identified(docs, corpus_language_model(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take out repeated lines, drop the documents that this empties, and recount `n_chars`."""
+    """Take out repeated lines, drop the documents that this empties, and recount `n_chars`.
+
+    Of repeated rows one stays. Texts that were null or blank already stay as they are.
+    """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of least id in each class of near duplicates."""
+    """Keep the document of least id in each class of near duplicates.
+
+    Equal ids go by a digest of the text, and of repeated rows one stays. All null and blank texts
+    stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_benchmark(spark, data_dir))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row for each `copy` that the standard mixture takes of a document."""
+    """One row for each `copy` that the standard mixture takes of a document.
+
+    Null and blank texts are not taken, a null source counts as one, and repeated rows are drawn
+    separately.
+    """
     return mix_sources(docs, standard_mixture(docs))

@@ -80,6 +80,7 @@ def test_one_language_or_none_to_learn(spark):
     alone, nothing = (fit_language_model(labelled(spark, known)) for known in (["l03"], []))
     assert predictions(spark, alone, ["text", None]) == [("l03", 1.0, False), ("und", 0.0, False)]
     assert predictions(spark, nothing, ["text"]) == [("und", 0.0, False)]
+    assert_rows(keep_identified(numbered(spark, ["text", "12", None]), nothing), [(0, "text")])
 
 
 def test_query_is_right_on_held_out_documents(spark, sample_dir):
