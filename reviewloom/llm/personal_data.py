@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewloom.llm.expressions import let, running, running_sums
+
 CONTEXT_CHARS = 40
 CUE_BONUS = 0.35
 DOUBT_PENALTY = 0.2
@@ -43,6 +45,10 @@ _IBAN_FORMS = "|".join(
 )
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_HEXTET = "[0-9A-Fa-f]{1,4}"
+_HEXTETS = f"(?:{_HEXTET}(?::{_HEXTET})*)?"
+# The check letter of a Spanish identity number, by the number's remainder modulo 23.
+_CHECK_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
 
 
 def passes_luhn(candidate: Column) -> Column:
@@ -69,6 +75,37 @@ def passes_mod_97(candidate: Column) -> Column:
     return F.aggregate(F.split(rotated, ""), F.lit(0), extend) == 1
 
 
+def passes_mod_11_10(candidate: Column) -> Column:
+    """Whether a number ends in its check digit by ISO 7064, as a German tax number does."""
+
+    def extend(carried: Column, digit: Column) -> Column:
+        return (carried * 2 % 11 + digit.cast("int") - 1) % 10 + 1
+
+    return F.aggregate(F.split(_digits(candidate), ""), F.lit(5), extend) == 1
+
+
+def has_check_letter(candidate: Column) -> Column:
+    """Whether a Spanish identity number ends in its letter. A leading X, Y or Z is 0, 1 or 2."""
+    number = F.translate(F.substring(candidate, 1, 8), "XYZ", "012").cast("int")
+    return candidate.endswith(F.substring(F.lit(_CHECK_LETTERS), number % 23 + 1, 1))
+
+
+def has_control_key(candidate: Column) -> Column:
+    """Whether a French social security number and its last two digits add up to a multiple of 97.
+
+    The Corsican departments 2A and 2B count as 19 and 18.
+    """
+    digits = _digits(F.regexp_replace(F.regexp_replace(candidate, "2A", "19"), "2B", "18"))
+    number, key = (F.substring(digits, *part).cast("bigint") for part in ((1, 13), (14, 2)))
+    return key == 97 - number % 97
+
+
+def is_ipv6_host(candidate: Column) -> Column:
+    """Whether an address is well formed, with a digit and three groups, which `x[1::2]` is not."""
+    well_formed = candidate.rlike(f"^(?:{_HEXTET}(?::{_HEXTET}){{7}}|{_HEXTETS}::{_HEXTETS})$")
+    return well_formed & candidate.rlike("[0-9]") & (F.regexp_count(candidate, F.lit(_HEXTET)) >= 3)
+
+
 @dataclass(frozen=True)
 class Recognizer:
     """One kind of personal data. `score` holds without context; `cues` are the words that help."""
@@ -130,10 +167,39 @@ LOCAL_PHONE = Recognizer(
     0.3,
     _PHONE_CUES,
 )
+IPV6_ADDRESS = Recognizer(
+    "ipv6",
+    r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}+[0-9A-Fa-f]{0,4}+(?![\w:])",
+    is_ipv6_host,
+    IP_ADDRESS.score,
+    IP_ADDRESS.cues,
+)
+GERMAN_TAX_ID = Recognizer(
+    "de_tax_id",
+    r"[1-9](?<![\w-][0-9])[0-9](?: ?[0-9]{3}){3}\b",
+    passes_mod_11_10,
+    0.3,
+    "steuer-?id|steueridentifikationsnummer|identifikationsnummer|idnr|tax id",
+)
+FRENCH_SOCIAL_SECURITY = Recognizer(
+    "fr_nir",
+    r"[12](?<![\w-][0-9])(?: ?[0-9]{2}){2} ?(?:[0-9]{2}|2[AB])(?: ?[0-9]{3}){2} ?[0-9]{2}\b",
+    has_control_key,
+    0.4,
+    "nir|insee|sécurité sociale|sécu|carte vitale|social security",
+)
+SPANISH_IDENTITY = Recognizer(
+    "es_dni",
+    r"[0-9XYZ](?<![\w-].)[0-9]{7}-?[A-Z]\b",
+    has_check_letter,
+    0.4,
+    "dni|nie|nif|identidad|documento",
+)
 
 # These score at least `MIN_SCORE` in any context.
 BASE_RECOGNIZERS = (EMAIL, IP_ADDRESS, CARD, PHONE)
-RECOGNIZERS = (*BASE_RECOGNIZERS, IBAN, SOCIAL_SECURITY, LOCAL_PHONE)
+NATIONAL_NUMBERS = (SOCIAL_SECURITY, GERMAN_TAX_ID, FRENCH_SOCIAL_SECURITY, SPANISH_IDENTITY)
+RECOGNIZERS = (*BASE_RECOGNIZERS, IBAN, *NATIONAL_NUMBERS, LOCAL_PHONE, IPV6_ADDRESS)
 
 
 def find_personal_data(
@@ -149,7 +215,7 @@ def find_personal_data(
     through. A column named `spans` is replaced.
     """
     text = F.when(F.col("text").rlike("[0-9@]"), F.col("text"))
-    found = _with(text, lambda text: F.concat(*(_spans(text, each) for each in recognizers)))
+    found = let(text, lambda text: F.concat(*(_spans(text, each) for each in recognizers)))
     likely = F.filter(found, lambda span: span["score"] >= min_score)
     return docs.withColumn("spans", F.coalesce(likely, F.array()))
 
@@ -178,9 +244,9 @@ def masked(text: Column, spans: Column) -> Column:
     given = F.struct(
         F.split(text, "").alias("characters"),
         in_order.alias("spans"),
-        _running(F.transform(in_order, lambda span: span["end"]), F.greatest).alias("reached"),
+        running(F.transform(in_order, lambda span: span["end"]), F.greatest).alias("reached"),
     )
-    return F.when(F.size(spans) > 0, _with(given, rebuild)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(given, rebuild)).otherwise(text)
 
 
 def _spans(text: Column, recognizer: Recognizer) -> Column:
@@ -197,13 +263,13 @@ def _spans(text: Column, recognizer: Recognizer) -> Column:
             return F.when(recognizer.validator(matches[index]), located)
 
         strides = F.transform(matches, lambda match, index: F.length(gaps[index]) + F.length(match))
-        return F.transform(_running(strides, lambda a, b: a + F.coalesce(b, F.lit(0))), span)
+        return F.transform(running_sums(strides), span)
 
     def with_gaps(matches: Column) -> Column:
         gaps = F.when(F.size(matches) > 0, F.split(text, recognizer.pattern))
-        return _with(gaps, lambda gaps: locate(matches, gaps))
+        return let(gaps, lambda gaps: locate(matches, gaps))
 
-    return _with(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), with_gaps)
+    return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), with_gaps)
 
 
 def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
@@ -217,27 +283,5 @@ def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
     return F.round(F.least(score - DOUBT_PENALTY * mentions(_DOUBTS), F.lit(1.0)), 2)
 
 
-def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each value combined with all before it, in passes of doubling stride (Hillis and Steele).
-
-    Appending to an array value by value would take quadratic time. `combine` must ignore a null.
-    """
-
-    def one_pass(so_far: Column, power: Column) -> Column:
-        stride = F.pow(2.0, power).cast("int")
-        return F.transform(so_far, lambda value, at: combine(value, F.get(so_far, at - stride)))
-
-    def all_passes(values: Column) -> Column:
-        powers = F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1)))
-        return F.aggregate(powers, values, one_pass)
-
-    return _with(values, all_passes)
-
-
-def _with(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body` of a value that is computed once, not for every element that a lambda sees."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _digits(candidate: Column) -> Column:
     return F.regexp_replace(candidate, "[^0-9]", "")

@@ -75,6 +75,31 @@ def test_validators_confirm_and_context_adjusts(spark):
     assert spans_of(spark, cases) == list(cases.values())
 
 
+def test_national_numbers_must_be_valid_and_cued_and_addresses_well_formed(spark):
+    # All numbers and addresses are made up for the test, or are published specimens.
+    cases = [
+        ("Steuer-ID: {}.", "86 095 742 719", "de_tax_id"),
+        ("IdNr {}", "47036892816", "de_tax_id"),
+        *(("Steuer-ID: {}.", f"8609574271{digit}", None) for digit in range(9)),
+        ("Es waren {} Sterne.", "86095742719", None),
+        ("Sécurité sociale : {}", "2 69 05 49 588 157 80", "fr_nir"),
+        ("NIR {}", f"185072A123456{97 - 1850719123456 % 97:02}", "fr_nir"),
+        ("Sécurité sociale : {}", "2 69 05 49 588 157 81", None),
+        ("Mi DNI es {}.", "12345678Z", "es_dni"),
+        ("{} (NIE)", "X1234567-L", "es_dni"),
+        ("Mi DNI es {}.", "12345678A", None),
+        ("Modelo {}.", "12345678Z", None),
+        ("seen from {}.", "2001:db8::8a2e:370:7334", "ipv6"),
+        ("[{}]:443", "2001:0DB8:0:0:0:ff00:42:8329", "ipv6"),
+        *(("x[{}]", form, None) for form in ("1::2", "12:30:45", "1::2::3", "a:b::c", "1:2:::3")),
+    ]
+    found = find_personal_data(numbered(spark, [form.format(value) for form, value, _ in cases]))
+    for row, (form, value, kind) in zip(found.orderBy("doc_id").collect(), cases, strict=True):
+        start = form.index("{}")
+        spans = [tuple(span)[:3] for span in row["spans"] if span["kind"] != "card"]
+        assert spans == ([(kind, start, start + len(value))] if kind else []), row["text"]
+
+
 def test_very_long_runs_and_very_many_spans(spark):
     runs = ["7" * 200_000, "1 " * 100_000, "a" * 200_000 + " @", "+1" + "(" * 200_000]
     *none, dotted, many = spans_of(spark, [*runs, "a@b" + ".c" * 100_000, "é a@b.io " * 20_000])
