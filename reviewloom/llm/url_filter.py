@@ -13,6 +13,7 @@ neither sorted in one task nor compared in full with each of its captures.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewloom.llm.expressions import let, running, running_sums
 from reviewloom.sources.scratch import materialize, materialize_and_measure
 
 # Of a rule's entries at the same instant, the one whose action comes last here holds.
@@ -62,13 +63,15 @@ def judge_captures(
 
     Of the rules then in force, the one with the longest host decides, then that with the longest
     path; its `rule`, `action`, `valid_from` and `valid_to` are added. Case, scheme, user, port,
-    query and fragment don't count. A capture with no such rule, no host or no time is not blocked,
-    and those columns are null. Repeated captures stay, and columns with these names are replaced.
+    query and fragment don't count, and a path is read as a server would: with percent escapes
+    decoded, and `.` and `..` followed. A capture with no such rule, no host or no time is not
+    blocked, and those columns are null. Repeated captures stay, and columns with these names are
+    replaced.
     """
     intervals, extent = materialize_and_measure(
         validity_intervals(entries, period_days),
         labels=F.max(F.size(_labels("rule"))),
-        segments=F.max(F.size(_segments("rule"))),
+        segments=F.max(F.regexp_count("rule", F.lit("/"))),
         period=F.max(_period(F.coalesce("valid_to", "valid_from"), period_days)),
     )
     # Nothing changes after the list's last period, so that one stands for all later ones.
@@ -121,7 +124,26 @@ def _labels(url: str) -> Column:
 
 def _segments(url: str) -> Column:
     path = F.trim(F.regexp_extract(F.lower(url), _HOST_AND_PATH, 2))
-    return F.array_remove(F.split(path, "/"), "")
+    names = F.array_remove(F.array_remove(F.split(_unescaped(path), "/"), ""), ".")
+    return let(names, lambda n: F.when(F.array_contains(n, ".."), _followed(n)).otherwise(n))
+
+
+def _unescaped(path: Column) -> Column:
+    """In a path, a plus sign and a percent sign that starts no escape stand for themselves."""
+    literal = F.regexp_replace(path, "%(?![0-9a-f]{2})", "%25")
+    return F.lower(F.url_decode(F.replace(literal, F.lit("+"), F.lit("%2b"))))
+
+
+def _followed(names: Column) -> Column:
+    """The names that no later `..` leads out of: after them the path never gets less deep."""
+
+    def staying(depths: Column) -> Column:
+        least_ahead = F.reverse(running(F.reverse(depths), F.least))
+        stays = F.zip_with(depths, least_ahead, lambda depth, least: depth == least)
+        return F.zip_with(names, stays, lambda name, kept: F.when(kept, name).otherwise(".."))
+
+    steps = F.transform(names, lambda name: F.when(name == "..", -1).otherwise(1))
+    return F.array_remove(let(running_sums(steps), staying), "..")
 
 
 def _rule(labels: Column, segments: Column) -> Column:

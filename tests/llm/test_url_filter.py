@@ -3,6 +3,8 @@
 from datetime import UTC, datetime, timedelta
 from random import Random
 
+from pyspark.sql import functions as F
+
 from reviewloom.llm.url_filter import ACTIONS, judge_captures, validity_intervals
 from reviewloom.sources.literals import literal_table
 from tests.compare import assert_rows
@@ -98,3 +100,32 @@ def test_empty_tables(spark):
     unlisted = judge_captures(captures(spark, [("a.test", 1)]), entries(spark, []))
     assert_rows(unlisted.select("blocked", "rule"), [(False, None)])
     assert judge_captures(captures(spark, []), entries(spark, [("a.test", "block", 0)])).isEmpty()
+
+
+def test_escapes_and_dot_segments_do_not_lead_around_a_rule(spark):
+    blocked_by = {
+        "/%41dult/x": "adult",
+        "/news/../adult": "adult",
+        "/../.././adult/": "adult",
+        "/a/b/%2E%2e/../adult/100%": "adult",
+        "/x" * 20_000 + "/.." * 20_000 + "/adult": "adult",
+        "/adult/%ff%": "adult",
+        "/B%C3%9Ccher/c++": "bücher/c++",
+        "/why%3F/so/very/deep": "why?/so/very/deep",
+        "/bücher/c%20%20": None,
+        "/adult/../news": None,
+        "/%2561dult": None,
+        "/adult..": None,
+    }
+    paths = ("adult", "bücher/c%2B%2B", "why%3f/so/very/deep")
+    entries = literal_table(spark, [(f"example.org/{path}",) for path in paths], "rule string")
+    day = F.lit("2024-01-01").cast("timestamp")
+    captures = literal_table(spark, [(path,) for path in blocked_by], "path string")
+    judged = judge_captures(
+        captures.withColumns({"url": F.concat(F.lit("//example.org"), "path"), "fetched_at": day}),
+        entries.withColumns({"action": F.lit("block"), "listed_at": day}),
+    )
+    assert_rows(
+        judged.select("path", "blocked", "rule"),
+        [(path, bool(rule), rule and f"example.org/{rule}") for path, rule in blocked_by.items()],
+    )
