@@ -1,5 +1,6 @@
 """The licences that a scan knows unless it is given others. They go by their SPDX identifiers."""
 
+import csv
 from collections.abc import Iterator
 from itertools import product
 from pathlib import Path
@@ -71,11 +72,24 @@ _VERSIONED_NAMES = {
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """A `license` for each `text`: whole licences, standard file headers and short notices."""
+    """A `license` for each `text`: short licences, standard file headers and notices."""
     rows = [*_full_texts(), *_notices(), ("LicenseRef-All-Rights-Reserved", "All rights reserved.")]
     return literal_table(spark, rows, "license string, text string")
 
 
+def long_licenses(spark: SparkSession) -> DataFrame:
+    """What `licenses.license_digests` makes of the published texts of the licences of many pages.
+
+    Those that close with advice on how to apply them are listed both with and without it.
+    """
+    lines = Path(__file__).with_name("long_licenses.csv").read_text(encoding="utf-8").splitlines()
+    rows = (
+        (row["license"], row["opening"].encode(), int(row["length"]), row["digest"])
+        for row in csv.DictReader(lines)
+    )
+    return literal_table(spark, rows, "license string, opening binary, length int, digest string")
+
+
 def _full_texts() -> Iterator[tuple[str, str]]:
     for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt")):
         for heading in ["", *_HEADINGS.get(path.stem, [])]:

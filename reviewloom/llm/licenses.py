@@ -8,112 +8,155 @@ mention inside a sentence is no licence at all.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewloom.llm.license_catalog import EQUIVALENT_SPELLINGS, known_licenses
+from reviewloom.llm.expressions import let, running_sums
+from reviewloom.llm.license_catalog import EQUIVALENT_SPELLINGS, known_licenses, long_licenses
 from reviewloom.sources.scratch import materialize_and_measure
 
 MAX_BROADCAST_DIGESTS = 200_000
 
-# The units that are looked up, widest first, and what separates them.
-_SCOPES = {"text": None, "paragraphs": r"\n\n+", "line": "\n"}
-
-_COPYRIGHT_LINE = r"(?:copyright *(?:\(c\)|[©\[<0-9])|©|\(c\) *[0-9]{4}).*"
-_LIST_MARK = r"(?:[0-9]{1,2}|[a-z]|[ivx]{2,4})[.)][ \t]"
-_IGNORED_LINE_START = rf"(?m)^[ \t#*/;%!<>-]*+(?:{_COPYRIGHT_LINE}|\(?{_LIST_MARK})"
+# The units that are looked up, widest first.
+_SCOPES = ["text", "passage", "line"]
+
+_COPYRIGHT_LINE = r"(?:copyright *(?:\(c\)|[©\[{<0-9])|©|\(c\) *[0-9]{4}).*"
+# The copyright notice of a GNU licence runs on into an address, which differs between printings.
+_PUBLISHER_NOTICE = r"(?s)copyright \(c\)[0-9,\s]++free\b.{0,200}?(?=everyone\W+is\W+permitted)"
+_LETTER_LABEL = "(?:[a-z]|[ivx]{2,4})"
+_LIST_LABEL = f"(?:[0-9]{{1,2}}|{_LETTER_LABEL})"
+_IGNORED_LINE_START = rf"(?m)^[ \t#*/;%!<>-]*+(?:{_COPYRIGHT_LINE}|\(?{_LIST_LABEL}[.)][ \t])"
+# Wrapping can bring these to the start of a line, where they pass for list marks.
+_INLINE_LABEL = (
+    rf"\({_LIST_LABEL}\)|(?<=\s)(?<!version\s)(?:{_LIST_LABEL}\)|{_LETTER_LABEL}\.)(?=\s)"
+)
+_SECTION_NUMBER = r"section\s+[0-9]{1,2}[.)](?=\s)"
 _RESERVATION = "allrightsreserved"
 
+_OPENING_BYTES = 16
+_OPENING_MARKS = 2**16
+
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """One row per `doc_id` and `license` that its text, some paragraphs or a line are in full.
+    """One row per `doc_id` and `license` that its text, a passage or a line is in full.
 
-    `scope` names the widest such unit, and `digest` is the SHA-256 of its canonical form. `known`
-    has a `license` name for each `text`; the default holds the short open-source licences and the
-    usual notices. A text that is known under several names gets a row for each. Up to
+    `scope` names the widest such unit, and `digest` is the SHA-256 of its canonical form. A passage
+    is a paragraph or, for a licence of several lines, any run of whole lines. `known` has a
+    `license` name for each `text`; the default holds the common open-source licences and the usual
+    notices. A text that is known under several names gets a row for each. Up to
     `MAX_BROADCAST_DIGESTS` are broadcast; with more, the corpus's digests are shuffled.
 
     The parts of a text that is a licence as a whole are not reported. Documents without a match,
     such as null and empty texts, have no row. Rows that share an id, null included, are reported
     together. Other columns are ignored.
     """
-    known = known_licenses(docs.sparkSession) if known is None else known
-    canonical = _canonical(F.col("text"), _spellings_used_by(known))
-    wordings = known.select(
-        "license",
-        _wording(canonical).alias("wording"),
-        F.size(F.split(canonical, _SCOPES["paragraphs"])).alias("paragraphs"),
-    )
     catalogue, extent = materialize_and_measure(
-        wordings.where(F.col("wording") != "")
-        .select("license", _digest(), "paragraphs", F.octet_length("wording").alias("length"))
-        .dropna()
-        .distinct(),
+        _built_in_digests(docs.sparkSession) if known is None else license_digests(known),
         digests=F.count("*"),
-        paragraphs=F.max("paragraphs"),
     )
-    digests = catalogue.select("license", "digest")
+    digests = catalogue.drop("opening")
     if extent["digests"] <= MAX_BROADCAST_DIGESTS:
         digests = F.broadcast(digests)
 
-    texts = docs.select("doc_id", canonical.alias("text"))
-    lengths = catalogue.where("paragraphs > 1").agg(F.collect_set("length")).first()[0]
-    found = _units(texts, extent["paragraphs"] or 1, lengths).join(digests, "digest")
-    widest = found.groupBy("doc_id", "license").agg(F.min(F.struct("rank", "digest")).alias("unit"))
+    found = _units(docs, catalogue).join(digests, "digest")
+    widest_first = F.struct("rank", -F.col("length"), "digest")
+    widest = found.groupBy("doc_id", "license").agg(F.min(widest_first).alias("unit"))
     rank = F.col("unit.rank")
     return (
         widest.withColumn("is_license", F.bool_or(rank == 0).over(Window.partitionBy("doc_id")))
         .where((rank == 0) | ~F.col("is_license"))
-        .select("doc_id", "license", F.lit(list(_SCOPES))[rank].alias("scope"), "unit.digest")
+        .select("doc_id", "license", F.lit(_SCOPES)[rank].alias("scope"), "unit.digest")
+    )
+
+
+def license_digests(known: DataFrame) -> DataFrame:
+    """Each `license` with the `opening`, `length` and `digest` of the canonical form of its `text`.
+
+    The length is in bytes, and only a text of several lines has an opening. Texts without a name,
+    or without letters and digits, are left out, and repeated ones count once.
+    """
+    canonical = known.select("license", _canonical(F.col("text")).alias("text")).dropna()
+    wording = _wording(F.col("text")).cast("binary")
+    has_lines = F.btrim("text", F.lit("\n")).contains("\n")
+    described = canonical.select(
+        "license",
+        F.when(has_lines, F.substring(wording, 1, _OPENING_BYTES)).alias("opening"),
+        F.length(wording).alias("length"),
+        _digest(wording).alias("digest"),
     )
+    return described.where(F.col("length") > 0).distinct()
 
 
-def _canonical(text: Column, spellings: dict[str, str]) -> Column:
+def _built_in_digests(spark: SparkSession) -> DataFrame:
+    return license_digests(known_licenses(spark)).unionByName(long_licenses(spark))
+
+
+def _canonical(text: Column) -> Column:
     """Lower-case letters and digits, with the line breaks still in place."""
-    lines = F.regexp_replace(F.lower(text), _IGNORED_LINE_START, "")
-    respelled = reduce(
-        lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), spellings.items(), lines
+    text = F.lower(text)
+    for ignored in (_PUBLISHER_NOTICE, _IGNORED_LINE_START, _INLINE_LABEL):
+        text = F.regexp_replace(text, ignored, "")
+    text = F.regexp_replace(text, _SECTION_NUMBER, "section")
+    for spelling, standard in EQUIVALENT_SPELLINGS.items():
+        text = F.replace(text, F.lit(spelling), F.lit(standard))
+    return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "")
+
+
+def _units(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The `digest` of each unit of each document, with the `rank` of its scope."""
+    # Both sets are small for any catalogue: the longest text bounds the number of lengths.
+    marks, lengths = (
+        catalogue.where(F.isnotnull("opening"))
+        .agg(F.collect_set(_mark(F.col("opening"))), F.collect_set("length"))
+        .first()
     )
-    return F.regexp_replace(respelled, r"[^\p{L}\p{N}\n]+", "")
 
+    def by_scope(text: Column) -> Column:
+        def parts(separator: str) -> Column:
+            split = F.when(text.contains(separator), F.split(text, f"{separator}+"))
+            return F.transform(split.otherwise(F.array()), lambda part: _digest(_wording(part)))
 
-def _spellings_used_by(known: DataFrame) -> dict[str, str]:
-    """Each spelling costs a pass over the corpus, and only those of known texts can matter."""
-    text, pairs = F.lower("text"), EQUIVALENT_SPELLINGS.items()
-    used = known.agg(*(F.bool_or(text.contains(a) | text.contains(b)) for a, b in pairs)).first()
-    return dict(pair for pair, is_used in zip(pairs, used) if is_used)
+        passages = F.concat(parts("\n\n"), _run_digests(text, marks, lengths))
+        return F.array(F.array(_digest(_wording(text))), passages, parts("\n"))
 
+    units = F.posexplode(let(_canonical(F.col("text")), by_scope)).alias("rank", "digests")
+    return docs.select("doc_id", units).select(
+        "doc_id", "rank", F.explode("digests").alias("digest")
+    )
 
-def _units(canonical: DataFrame, most_paragraphs: int, lengths: list[int]) -> DataFrame:
-    """The `digest` of each unit, with the `rank` of its scope."""
-    by_scope = [
-        F.transform(F.split("text", cut) if cut else F.array("text"), _wording)
-        for cut in _SCOPES.values()
-    ]
-    are_paragraphs = F.col("rank") == list(_SCOPES).index("paragraphs")
-    runs = F.when(are_paragraphs, _runs(most_paragraphs, lengths)).otherwise(F.array())
-    return (
-        canonical.select("doc_id", F.posexplode(F.array(*by_scope)).alias("rank", "units"))
-        .where((F.col("rank") == 0) | (F.size("units") > 1))
-        .select("doc_id", "rank", F.explode(F.concat("units", runs)).alias("wording"))
-        .select("doc_id", "rank", _digest())
+
+def _run_digests(text: Column, marks: list[int], lengths: list[int]) -> Column:
+    """The digests of the runs of lines that open like some known text and are as long as one.
+
+    A run lies between two line breaks of the unbroken text, so no other run is ever built.
+    """
+    line_lengths = F.transform(F.split(text, "\n+"), lambda line: F.octet_length(line))
+    layout = F.struct(
+        F.replace(text, F.lit("\n")).cast("binary").alias("unbroken"),
+        F.array_prepend(running_sums(line_lengths), 0).alias("breaks"),
     )
+    opening_lengths = {min(length, _OPENING_BYTES) for length in lengths}
+
+    def search(layout: Column) -> Column:
+        def stretch(start: Column, length: Column | int) -> Column:
+            return F.substring(layout["unbroken"], start + 1, length)
 
+        def may_open(start: Column) -> Column:
+            tests = (_mark(stretch(start, length)).isin(marks) for length in opening_lengths)
+            return reduce(lambda either, other: either | other, tests, F.lit(False))
 
-def _runs(longest: int, lengths: list[int]) -> Column:
-    """The runs of up to `longest` consecutive `units` that are as long as some known text."""
+        def digests_from(starts: Column) -> Column:
+            def of_length(length: Column) -> Column:
+                wanted = F.transform(starts, lambda start: start + length)
+                ends = F.array_intersect(layout["breaks"], wanted)
+                return F.transform(ends, lambda end: _digest(stretch(end - length, length)))
 
-    def runs_from(start: Column) -> Column:
-        def run(count: Column) -> Column:
-            places = F.sequence(start, start + count - 1)
-            units = F.transform(places, lambda place: F.element_at("units", place))
-            length = F.aggregate(units, F.lit(0), lambda so_far, u: so_far + F.octet_length(u))
-            return F.when(length.isin(lengths), F.array_join(units, ""))
+            tried = F.when(F.size(starts) > 0, F.lit(lengths)).otherwise(F.array())
+            return F.flatten(F.transform(tried.cast("array<int>"), of_length))
 
-        most = F.least(F.lit(longest), F.size("units") - start + 1)
-        return F.array_compact(F.transform(F.sequence(F.lit(1), most), run))
+        return let(F.filter(layout["breaks"], may_open), digests_from)
 
-    return F.flatten(F.transform(F.sequence(F.lit(1), F.size("units")), runs_from))
+    return let(layout, search)
 
 
 def _wording(unit: Column) -> Column:
@@ -122,5 +165,9 @@ def _wording(unit: Column) -> Column:
     return F.regexp_replace(unbroken, rf"^(.{{0,40}}){_RESERVATION}(?=.)", "$1")
 
 
-def _digest() -> Column:
-    return F.sha2("wording", 256).alias("digest")
+def _mark(opening: Column) -> Column:
+    return F.pmod(F.xxhash64(opening), _OPENING_MARKS)
+
+
+def _digest(wording: Column) -> Column:
+    return F.sha2(wording, 256)

@@ -1,11 +1,16 @@
 """Licences are known again in any layout, and only if their words are unchanged."""
 
+import re
 import textwrap
 from importlib.resources import files
+from pathlib import Path
+
+import pytest
 
 from reviewloom.llm import licenses, queries
 from reviewloom.llm.corpus import read_documents
-from reviewloom.llm.licenses import scan_licenses
+from reviewloom.llm.license_catalog import long_licenses
+from reviewloom.llm.licenses import license_digests, scan_licenses
 from reviewloom.sources.literals import literal_table
 from tests.compare import assert_rows, tuples
 from tests.llm.corpus import documents, numbered, prose, with_clashing_columns
@@ -15,6 +20,43 @@ MIT, BSD, APACHE = (
     for name in ("MIT", "BSD-3-Clause", "Apache-2.0")
 )
 
+# Where Debian and its relatives keep the published texts, and the file of each licence.
+PUBLISHED = Path("/usr/share/common-licenses")
+PUBLISHED_FILES = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic-1.0-Perl": "Artistic",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2",
+    "GFDL-1.3": "GFDL-1.3",
+    "GPL-1.0": "GPL-1",
+    "GPL-2.0": "GPL-2",
+    "GPL-3.0": "GPL-3",
+    "LGPL-2.0": "LGPL-2",
+    "LGPL-2.1": "LGPL-2.1",
+    "LGPL-3.0": "LGPL-3",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+@pytest.fixture(scope="module")
+def published() -> dict[str, str]:
+    if not all((PUBLISHED / file).exists() for file in PUBLISHED_FILES.values()):
+        pytest.skip("the published licence texts are not on this machine")
+    return {name: (PUBLISHED / file).read_text() for name, file in PUBLISHED_FILES.items()}
+
+
+def rewrapped(text: str, width: int) -> str:
+    """Each paragraph filled to another width. A copyright line stays a line."""
+    wrapper = textwrap.TextWrapper(width, break_long_words=False, break_on_hyphens=False)
+    copyright_line = re.compile(r"(?m)^ *Copyright [(\[].*")
+    parts = re.split(r"\n\s*\n", copyright_line.sub(r"\n\g<0>\n", text))
+    return "\n\n".join(
+        part if copyright_line.match(part) else wrapper.fill(" ".join(part.split()))
+        for part in parts
+    )
+
 
 def test_layout_case_copyright_lines_and_spelling_do_not_count(spark):
     starred = BSD.replace("1. ", " * ").replace("2. ", " * ").replace("3. ", "(c) ")
@@ -29,6 +71,7 @@ def test_layout_case_copyright_lines_and_spelling_do_not_count(spark):
         (7, "It was never released under the MIT License."),
         *[(8, "Licensed under CC BY-NC 4.0.")] * 2,
         (None, "x\nThis work is licensed under the GNU General Public License, version 3."),
+        (13, "Licensed under the GPL (version 2)\n"),
         (9, None),
         (10, ""),
         (11, "Copyright 2020 Nobody\n\n---\n"),
@@ -41,16 +84,53 @@ def test_layout_case_copyright_lines_and_spelling_do_not_count(spark):
             (1, "MIT", "text"),
             (2, "BSD-3-Clause", "text"),
             (3, "Apache-2.0", "text"),
-            (4, "MIT", "paragraphs"),
-            (12, "Apache-2.0", "paragraphs"),
+            (4, "MIT", "passage"),
+            (12, "Apache-2.0", "passage"),
             (5, "MIT", "line"),
             (5, "LicenseRef-All-Rights-Reserved", "line"),
             (8, "CC-BY-NC-4.0", "text"),
             (None, "GPL-3.0", "line"),
+            (13, "GPL-2.0", "text"),
         ],
     )
 
 
+def test_licences_are_found_between_other_lines(spark):
+    line_by_word = "\n".join(MIT.split())
+    bundle = "".join(f"package {number}\n{MIT}" for number in range(300)) + f"another\n{BSD}"
+    texts = [f"Größe\n{line_by_word}\nMore.", bundle, f"Not so: {MIT}", f"{MIT.strip()} Or not."]
+    assert_rows(
+        scan_licenses(numbered(spark, texts)).drop("digest"),
+        [(0, "MIT", "passage"), (1, "MIT", "passage"), (1, "BSD-3-Clause", "passage")],
+    )
+    brief = literal_table(spark, [("Brief", "Use it\nwell.")], "license string, text string")
+    found = scan_licenses(numbered(spark, ["Terms\nUse\nit well\nand so on and on"]), brief)
+    assert_rows(found.drop("digest"), [(0, "Brief", "passage")])
+
+
+def test_stored_digests_are_those_of_the_published_texts(spark, published):
+    terms = [(name, "".join(text.partition(END_OF_TERMS)[:2])) for name, text in published.items()]
+    known = literal_table(spark, [*published.items(), *terms], "license string, text string")
+    assert_rows(long_licenses(spark), tuples(license_digests(known)))
+
+
+def test_long_licences_are_known_in_any_layout_but_not_reworded(spark, published):
+    rows, expected = [], []
+    for name, text in published.items():
+        forms = [
+            *((rewrapped(text, width), "text") for width in (47, 60, 72, 100, 10_000)),
+            (textwrap.indent(text.upper(), " * ").replace("\n", "\r\n"), "text"),
+            (re.sub("51 Franklin.*USA", "1 Made Up Road,\nNowhere", text, count=1), "text"),
+            (f"{prose(1, 30)}\n{text.strip()}\n{prose(2, 30)}", "passage"),
+            (text.replace(" not ", " ", 1), None),
+        ]
+        for form, scope in forms:
+            expected += [(len(rows), name, scope)] if scope else []
+            rows.append(form)
+    found = scan_licenses(numbered(spark, rows)).join(long_licenses(spark), "digest", "semi")
+    assert_rows(found.select("doc_id", "license", "scope"), expected)
+
+
 def test_own_catalogue_too_large_to_broadcast(spark, without_broadcast, monkeypatch):
     monkeypatch.setattr(licenses, "MAX_BROADCAST_DIGESTS", 0)
     texts = [("A", "Use whilst you can."), ("B", "use while you can"), ("C", "..."), ("D", None)]
