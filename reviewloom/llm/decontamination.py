@@ -1,17 +1,15 @@
 """Finding benchmark items inside documents, even if re-cased, re-wrapped or lightly edited.
 
-A window of an item's size slides over every document, word by word. Where its SimHash lies within a
-Hamming radius of the item's, the window is a candidate, and its exact similarity decides: the share
-of the item's shingle weight that it holds. A shingle weighs less the more items have it, so the
+A window of an item's size slides over every document, word by word. Its similarity is the share of
+the item's shingle weight that it holds. A shingle weighs less the more items have it, so the
 wording that a benchmark puts around all its questions is no evidence of a leak.
 
 The longer lines of an item are also searched for by themselves, unless other items share them. A
 question leaks without its choices, and removing repeated lines leaves just such fragments.
 
-Sizes are rounded down to three significant bits, which keeps four fifths of an item or more and
-leaves four sizes per doubling to slide. An item is indexed by its first, middle and last window of
-that size, so an unedited copy is always found. The index misses nothing within the radius, but an
-edit can move a window beyond it.
+An item is indexed by its heaviest shingles, so many that the others together fall short of the
+threshold (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006). A window that reaches the
+threshold must hold one of them, and all windows that do are measured exactly, so none is missed.
 
 The corpus is never shuffled for the search. The benchmark is cut into shards of bounded size, and
 each is broadcast for one pass.
@@ -27,29 +25,27 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.llm.arrays import runs_as_lists
+from reviewloom.llm.arrays import even_parts, ranges, runs_as_lists
 from reviewloom.llm.corpus import document_key, keyed_rows
-from reviewloom.llm.simhash import MAX_WINDOW, HammingIndex, fingerprints_at, sliding_fingerprints
 from reviewloom.llm.tasks import Columns, declaration, map_slices, text_function
-from reviewloom.llm.words import SHINGLE_WORDS, Words, bare_words
+from reviewloom.llm.words import SHINGLE_WORDS, bare_words
 from reviewloom.operators.ranking import running_totals
 from reviewloom.sources.scratch import materialize, materialize_and_measure
 
 THRESHOLD = 0.75
-RADIUS = 11
 MIN_LINE_WORDS = 10
 SHARD_BYTES = 64 * 2**20
 
 _INDEX_BYTES_PER_ITEM = 8_000
 _BYTES_PER_SHINGLE = 16
-_WORDS_AT_ONCE = 2**15
+_HITS_AT_ONCE = 2**20
+_PLACES = 9
 
 
 def find_benchmark_passages(
     docs: DataFrame,
     benchmark: DataFrame,
     threshold: float = THRESHOLD,
-    radius: int = RADIUS,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """One row per document and item in it: `doc_id`, `item_id`, `similarity` and where it lies.
@@ -60,7 +56,7 @@ def find_benchmark_passages(
     shingle must occur in full. Null and empty texts and items match nothing. Null ids are reported
     as they are, rows that repeat both id and text count once, and other columns are ignored.
     """
-    passages = _passages(docs, benchmark, threshold, radius, shard_bytes)
+    passages = _passages(docs, benchmark, threshold, shard_bytes)
     found = F.struct("similarity", "first_word", "end_word", "item_line")
     rank = F.struct(F.isnotnull("item_line"), -F.col("similarity"), "first_word", "item_line")
     best = passages.groupBy("key", "item_id").agg(F.min_by(found, rank).alias("best"))
@@ -71,34 +67,33 @@ def drop_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     threshold: float = THRESHOLD,
-    radius: int = RADIUS,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """The rows, unchanged, in which `find_benchmark_passages` finds nothing."""
-    leaks = _passages(docs, benchmark, threshold, radius, shard_bytes).select("key").distinct()
+    leaks = _passages(docs, benchmark, threshold, shard_bytes).select("key").distinct()
     return keyed_rows(docs).join(materialize(leaks), "key", "anti").select("row.*")
 
 
 @dataclass(frozen=True)
 class _Shard:
-    """Some items, and for each window size its index and the item and offset of each entry."""
+    """Some items, and for each shingle width the sorted shingles of the index and their items."""
 
     numbers: np.ndarray
     lengths: np.ndarray
     shingles: list[np.ndarray]
     weights: list[np.ndarray]
-    windows: dict[int, tuple[tuple, np.ndarray, np.ndarray]]
+    indexes: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def _passages(
-    docs: DataFrame, benchmark: DataFrame, threshold: float, radius: int, shard_bytes: int
+    docs: DataFrame, benchmark: DataFrame, threshold: float, shard_bytes: int
 ) -> DataFrame:
     items, counted = materialize_and_measure(_items(benchmark, shard_bytes), last=F.max("shard"))
     texts = docs.select(document_key(), "text")
     columns = f"{declaration(texts, 'key')}, item bigint, similarity double, start int, stop int"
 
     def search(number: int) -> DataFrame:
-        shard = _index(items.where(F.col("shard") == number).toArrow(), radius)
+        shard = _index(items.where(F.col("shard") == number).toArrow(), threshold)
         shared = docs.sparkSession.sparkContext.broadcast(vars(shard))
         found = materialize(map_slices(texts, partial(_scan, shared, threshold), columns))
         shared.destroy()
@@ -110,11 +105,8 @@ def _passages(
 
 
 def _items(benchmark: DataFrame, shard_bytes: int) -> DataFrame:
-    """Each `item` or line with its windows, its sorted shingles, their weights and its `shard`."""
-    describe = text_function(
-        _describe_items,
-        "length int, size int, offsets array<bigint>, prints array<bigint>, hashes array<bigint>",
-    )
+    """Each `item` or line with its length, its sorted shingles, their weights and its `shard`."""
+    describe = text_function(_describe_items, "length int, hashes array<bigint>")
     is_whole = F.isnull("item_line")
     lines = F.when(F.col("text").contains("\n"), F.split("text", "\n")).otherwise(F.array())
     items, counted = materialize_and_measure(
@@ -156,85 +148,93 @@ def _weighted(items: DataFrame, whole_items: int) -> DataFrame:
 
 
 def _describe_items(texts: pa.Array) -> Columns:
+    """The length and shingles of each text. A very short one is one shingle of its own width."""
     words = bare_words(texts)
-    sizes = np.array([_window_size(length) for length in words.counts.tolist()])
-    offsets = np.outer(words.counts - sizes, [0, 1, 2]) // 2
-    starts = (words.bounds[:-1, None] + offsets).ravel()
-    threes = np.arange(len(sizes) + 1) * 3
-    return [
-        words.counts,
-        sizes,
-        runs_as_lists(offsets, threes),
-        runs_as_lists(fingerprints_at(words, starts, np.repeat(sizes, 3)), threes),
-        runs_as_lists(*words.shingles(SHINGLE_WORDS)),
-    ]
-
-
-def _window_size(length: int) -> int:
-    dropped_bits = max(length.bit_length() - 3, 0)
-    return min(length >> dropped_bits << dropped_bits, MAX_WINDOW)
-
-
-def _index(items: pa.Table, radius: int) -> _Shard:
-    sizes = items["size"].to_numpy()
-    offsets, fingerprints, shingles, weights = (
-        list(items[name].to_numpy()) for name in ("offsets", "prints", "shingle", "weight")
-    )
-    windows = {}
-    for size in np.unique(sizes).tolist():
-        entries = {
-            (item, offset, fingerprint)
-            for item in np.flatnonzero(sizes == size)
-            for offset, fingerprint in zip(offsets[item], fingerprints[item])
-        }
-        item, offset, fingerprint = np.array(sorted(entries), np.int64).T.copy()
-        windows[size] = tuple(HammingIndex.build(fingerprint.view(np.uint64), radius)), item, offset
-    return _Shard(items["item"].to_numpy(), items["length"].to_numpy(), shingles, weights, windows)
+    shingles, bounds = words.shingles(SHINGLE_WORDS)
+    for width in range(1, SHINGLE_WORDS):
+        short = np.flatnonzero(words.counts == width)
+        narrow, narrow_bounds = words.shingles(width)
+        shingles[bounds[short]] = narrow[narrow_bounds[short]]
+    return [words.counts, runs_as_lists(shingles, bounds)]
+
+
+def _index(items: pa.Table, threshold: float) -> _Shard:
+    lengths = items["length"].to_numpy()
+    shingles, weights = (list(items[name].to_numpy()) for name in ("shingle", "weight"))
+    widths, indexes = np.minimum(lengths, SHINGLE_WORDS), {}
+    for width in np.unique(widths).tolist():
+        chosen = np.flatnonzero(widths == width)
+        heavy = [shingles[item][_heaviest(weights[item], threshold)] for item in chosen]
+        listed, owners = np.concatenate(heavy), np.repeat(chosen, list(map(len, heavy)))
+        order = np.argsort(listed)
+        indexes[width] = listed[order], owners[order]
+    return _Shard(items["item"].to_numpy(), lengths, shingles, weights, indexes)
+
+
+def _heaviest(weights: np.ndarray, threshold: float) -> np.ndarray:
+    """The places of the fewest weights without which the threshold is out of reach."""
+    rising = np.argsort(weights, kind="stable")
+    return rising[weights[rising].cumsum() / weights.sum() >= threshold - 10**-_PLACES]
 
 
 def _scan(shared: Broadcast, threshold: float, docs: pa.RecordBatch) -> Iterator[Columns]:
-    """The best verified window for each document and item."""
+    """The best window for each document and item, if it reaches the threshold."""
     shard, words = _Shard(**shared.value), bare_words(docs["text"])
-    shingles, shingle_bounds = words.shingles(SHINGLE_WORDS)
     counts, best = words.counts, {}
-    for doc, item, start in sorted(set(_candidates(shard, words))):
-        length = shard.lengths[item]
-        start, stop = max(start, 0), min(start + length, counts[doc])
-        if length >= SHINGLE_WORDS:
-            held = shingles[shingle_bounds[doc] :][start : max(stop - SHINGLE_WORDS + 1, 0)]
-        else:
-            held, _ = words.part(slice(*words.bounds[doc] + [start, stop])).shingles(SHINGLE_WORDS)
-        similarity = _similarity(held, shard.shingles[item], shard.weights[item])
-        if similarity >= threshold and similarity > best.get((doc, item), [-1])[0]:
-            best[doc, item] = similarity, start, stop
+    for width, index in shard.indexes.items():
+        shingles, bounds = words.shingles(width)
+        shingles, spans = shingles.view(np.int64), shard.lengths - width + 1
+        for doc, item, begin, end in _stretches(*index, spans, shingles, bounds):
+            similarity, offset = _best_window(
+                shingles[begin:end], spans[item], shard.shingles[item], shard.weights[item]
+            )
+            if similarity >= threshold and similarity > best.get((doc, item), [-1])[0]:
+                start = begin + offset - bounds[doc]
+                best[doc, item] = similarity, start, min(start + shard.lengths[item], counts[doc])
     if best:
         doc, item = np.array(list(best)).T
         yield [docs["key"].take(doc), shard.numbers[item], *zip(*best.values())]
 
 
-def _candidates(shard: _Shard, words: Words) -> Iterator[tuple[int, int, int]]:
-    """A document, an item and the word where it would start, for each window within the radius."""
-    starts, counts = words.bounds[:-1], words.counts
-    for begin in range(0, len(words.hashes) if shard.windows else 0, _WORDS_AT_ONCE):
-        stretch = words.part(slice(begin, begin + _WORDS_AT_ONCE + max(shard.windows)))
-        by_size = sliding_fingerprints(stretch, shard.windows)
-        here = (begin <= starts) & (starts < begin + _WORDS_AT_ONCE)
-        for size, (index, items, offsets) in shard.windows.items():
-            sliding = by_size[size][:_WORDS_AT_ONCE]
-            # A text that is somewhat shorter than the window is a window by itself.
-            short = np.flatnonzero(here & (size // 2 < counts) & (counts < size))
-            whole = fingerprints_at(words, starts[short], counts[short])
-            query, entry = HammingIndex(*index).search(np.concatenate([sliding, whole]))
-            if query.size:
-                at = np.concatenate([begin + np.arange(len(sliding)), starts[short]])[query]
-                doc = np.searchsorted(words.bounds, at, side="right") - 1
-                inside = (at + size <= words.bounds[doc + 1]) | (query >= len(sliding))
-                hits = np.column_stack([doc, items[entry], at - offsets[entry] - starts[doc]])
-                yield from map(tuple, hits[inside].tolist())
-
-
-def _similarity(window: np.ndarray, shingles: np.ndarray, weights: np.ndarray) -> float:
-    """The share of an item's weight that lies in those of its shingles that the window has."""
-    present = set(window.view(np.int64).tolist())
-    held = weights[[shingle in present for shingle in shingles.tolist()]]
-    return round(float(held.sum() / weights.sum()), 9)
+def _stretches(
+    listed: np.ndarray,
+    owners: np.ndarray,
+    spans: np.ndarray,
+    shingles: np.ndarray,
+    bounds: np.ndarray,
+) -> Iterator[list[int]]:
+    """A document, an item and a range of `shingles`, covering all windows with a listed shingle.
+
+    An item's window has `spans[item]` shingles. Its ranges come in the order of the text.
+    """
+    firsts = listed.searchsorted(shingles)
+    hits = np.flatnonzero(np.append(listed, 0)[firsts] == shingles)
+    firsts = firsts[hits]
+    sharing = listed.searchsorted(shingles[hits], side="right") - firsts
+    for part in even_parts(sharing, _HITS_AT_ONCE):
+        item = owners[ranges(firsts[part], sharing[part])]
+        order = np.argsort(item, kind="stable")
+        item, at = item[order], np.repeat(hits[part], sharing[part])[order]
+        doc, span = bounds.searchsorted(at, side="right") - 1, spans[item]
+        begin, end = np.maximum(at - span + 1, bounds[doc]), np.minimum(at + span, bounds[doc + 1])
+        opens = np.ones(len(at) + 1, bool)
+        opens[1:-1] = (item[1:] != item[:-1]) | (begin[1:] >= end[:-1])
+        first, last = opens[:-1], opens[1:]
+        yield from np.column_stack([doc[first], item[first], begin[first], end[last]]).tolist()
+
+
+def _best_window(
+    stretch: np.ndarray, span: int, shingles: np.ndarray, weights: np.ndarray
+) -> tuple[float, int]:
+    """The greatest share of an item's weight in `span` consecutive shingles, and its first start.
+
+    A repeated shingle counts once: each occurrence serves the windows that begin after the last.
+    """
+    places = shingles.searchsorted(stretch)
+    at = np.flatnonzero(shingles.take(places, mode="clip") == stretch)
+    at = at[np.argsort(places[at], kind="stable")]
+    held, enters = places[at], np.maximum(at - span + 1, 0)
+    enters[1:] = np.maximum(enters[1:], (at[:-1] + 1) * (held[1:] == held[:-1]))
+    gained, lost = (np.bincount(edge, weights[held], len(stretch) + 1) for edge in (enters, at + 1))
+    shares = np.round((gained - lost).cumsum() / weights.sum(), _PLACES)
+    return float(shares.max()), int(shares.argmax())

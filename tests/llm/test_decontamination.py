@@ -101,6 +101,32 @@ def test_edited_copies_are_found_with_their_exact_similarity(spark):
     assert min(shortfalls) > -1e-9 and np.mean(np.array(shortfalls) < 1e-9) >= 0.98
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.75])
+def test_every_copy_near_the_threshold_is_found_at_its_best_window(spark, threshold):
+    # The items and their cut or rephrased copies are made up for the test.
+    random, items = Random(1), [words(n, 15 + n % 45) for n in range(150)]
+    items += [words(f"refrain {n}", 7) * 3 + words(f"verse {n}", 20) for n in range(10)]
+    texts, expected = [], []
+    for number, item in enumerate(items):
+        own, size = shingles(item), len(item)
+        kept = 4 + round((size - 4) * (threshold + random.uniform(-0.02, 0.1)))
+        at, phrase = random.randrange(size - 5), words(f"phrase {number}", random.randint(2, 5))
+        for copy in (item[:kept], item[-kept:], item[:at] + phrase + item[at + len(phrase) :]):
+            before, after = (words((len(texts), side), random.choice([0, 30])) for side in "ab")
+            text = before + copy + after
+            held = [len(shingles(text[n : n + size]) & own) for n in range(len(text))]
+            if max(held) >= threshold * len(own):
+                start = held.index(max(held))
+                stop = min(start + size, len(text))
+                expected.append((len(texts), number, round(max(held) / len(own), 9), start, stop))
+            texts.append(" ".join(text))
+
+    table = benchmark(spark, enumerate(map(" ".join, items)))
+    found = find_benchmark_passages(numbered(spark, texts), table, threshold)
+    assert 300 < len(expected) < len(texts)
+    assert_rows(found.drop("item_line"), expected)
+
+
 def test_an_items_own_line_is_a_leak_and_shared_wording_is_none(spark):
     template = prose("template", 60)
     items = [(n, f"{template}\n{prose(n, 10)}\n{prose(-n - 1, 2)}") for n in range(20)]
