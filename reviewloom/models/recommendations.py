@@ -1,33 +1,48 @@
 """Recommendations by matrix factorisation of implicit feedback (Hu, Koren and Volinsky, ICDM 2008).
 
-Accounts and products get vectors from whole histories, in time that is linear in the reviews. An
-account is not scored against every product: each direction of the vectors is a taste with its own
-list of leading products, and the lists of the account's strongest tastes are its candidates.
+Accounts and products get vectors from whole histories, in time that is linear in the reviews. A
+score is at most the product of the two vectors' norms. So an account reads the products by falling
+norm, until that bound proves that none of the rest can enter its list (Teflioudi, Gemulla and
+Mykytiuk, "LEMP", SIGMOD 2015). The lists are those that scoring every product would give.
+
+The products are cut into shards of bounded size, and each is broadcast for one pass over the
+accounts. No pair of an account and a candidate is shuffled.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.operators.joins import salted_join
-from reviewloom.operators.ranking import running_totals, top_k
+from reviewloom.operators.ranking import running_totals
 from reviewloom.operators.sizing import shuffle_partitions
+from reviewloom.session import send_with_tasks
 from reviewloom.sources.scratch import materialize, materialize_and_measure
 
 MIN_PRODUCTS = 5
 _RANK = 32
 _FITTING = {"maxIter": 8, "implicitPrefs": True, "alpha": 40, "regParam": 15, "seed": 1}
-_TASTES_PER_ACCOUNT = 4
-_PRODUCTS_PER_TASTE = 50
 # Further places of a score are noise from the random start; there popularity decides.
 _SCORE_PLACES = 2
 
+_PRODUCTS_PER_SHARD = 2**18
+_PRODUCTS_AT_ONCE = 128
+# A list entry is a product's number in the low bits, beneath its negated score. The least is best.
+_NUMBER_BITS = 32
+_VACANT = 2**63 - 1
+
 
 def recommend(reviews: DataFrame, k: int = 10) -> DataFrame:
     """The `k` best-scoring new products for each account that has reviewed `MIN_PRODUCTS`.
 
-    The most popular products are candidates too, so every list is full. The account's latest
-    product is held out of training, so the lists can be judged by how often they find it.
+    Of equal scores the more popular product comes first. The account's latest product is held out
+    of training, so the lists can be judged by how often they find it.
     """
     histories, counted = materialize_and_measure(_histories(reviews), lists=F.count_if("held_out"))
     training = histories.where(~F.col("held_out"))
@@ -39,21 +54,7 @@ def recommend(reviews: DataFrame, k: int = 10) -> DataFrame:
     products = _numbered(training, "parent_asin")
     account_vectors, product_vectors = _fit(training, _numbered(training, "user_id"), products)
     account_vectors = account_vectors.join(active.where("held_out"), "user_id", "semi")
-    candidates = (
-        _by_taste(account_vectors, product_vectors)
-        .union(_popular(active, products, k))
-        .distinct()
-        .join(training, ["user_id", "parent_asin"], "anti")
-    )
-    terms = (f"double(own[{n}]) * features[{n}]" for n in range(_RANK))
-    score = F.round(F.expr(" + ".join(terms)), _SCORE_PLACES).alias("score")
-    scored = (
-        candidates.join(account_vectors.selectExpr("user_id", "features AS own"), "user_id")
-        .join(product_vectors, "parent_asin")
-        .select("user_id", "parent_asin", "number", score)
-    )
-    best = top_k(scored, ["user_id"], [F.desc("score"), "number"], k)
-    return best.select("user_id", "position", "parent_asin", "score")
+    return _best_products(account_vectors, product_vectors, training, k)
 
 
 def _histories(reviews: DataFrame) -> DataFrame:
@@ -97,26 +98,87 @@ def _fit(training: DataFrame, accounts: DataFrame, products: DataFrame) -> list[
     ]
 
 
-def _by_taste(account_vectors: DataFrame, product_vectors: DataFrame) -> DataFrame:
-    """The leading products of each account's strongest tastes."""
-    offered = product_vectors.select("parent_asin", F.inline(_tastes()))
-    leading = top_k(offered, ["taste"], [F.desc("strength"), "parent_asin"], _PRODUCTS_PER_TASTE)
-    strongest = F.slice(F.sort_array(_tastes(), asc=False), 1, _TASTES_PER_ACCOUNT)
-    wanted = account_vectors.select("user_id", F.explode(strongest["taste"]).alias("taste"))
-    # There are two tastes per dimension, so the lists have a fixed size.
-    return wanted.join(F.broadcast(leading), "taste").select("user_id", "parent_asin")
-
-
-def _tastes() -> Column:
-    def taste(value: Column, dimension: Column) -> Column:
-        number = 2 * dimension + (value > 0).cast("int")
-        return F.struct(F.abs(value).alias("strength"), number.alias("taste"))
-
-    return F.transform("features", taste)
+def _best_products(
+    account_vectors: DataFrame, product_vectors: DataFrame, training: DataFrame, k: int
+) -> DataFrame:
+    """The `position` and `score` of each account's `k` best products outside its `training`."""
+    send_with_tasks(__name__)
+    square = F.aggregate("features", F.lit(0.0), lambda so_far, value: so_far + value * value)
+    by_norm = running_totals(
+        product_vectors.withColumn("square", square),
+        [],
+        [F.desc("square"), "number"],
+        {"rank": F.lit(1)},
+    )
+    place = (F.col("rank_so_far") - 1).alias("place")
+    products, counted = materialize_and_measure(
+        by_norm.select("parent_asin", "number", "features", place), products=F.count("*")
+    )
+    owned = (
+        training.join(account_vectors, "user_id", "semi")
+        .join(products, "parent_asin")
+        .groupBy("user_id")
+        .agg(F.collect_list("place").alias("owned"))
+    )
+    vacant = F.array_repeat(F.lit(_VACANT), k).alias("entries")
+    lists = account_vectors.join(owned, "user_id").select("user_id", "features", "owned", vacant)
+    lists = materialize(lists)
+    spark = training.sparkSession
+    for first in range(0, counted["products"], _PRODUCTS_PER_SHARD):
+        in_shard = F.col("place").between(first, first + _PRODUCTS_PER_SHARD - 1)
+        shard = products.where(in_shard).drop("parent_asin").toArrow().sort_by("place")
+        vectors = _matrix(shard["features"].combine_chunks(), _RANK)
+        shared = spark.sparkContext.broadcast((first, shard["number"].to_numpy(), vectors))
+        dealt = lists.repartition(shuffle_partitions(spark), "user_id")
+        lists = materialize(dealt.mapInArrow(partial(_improve, shared, k), lists.schema))
+        shared.destroy()
+
+    entry = F.col("entry")
+    best = (
+        lists.select("user_id", F.posexplode("entries").alias("index", "entry"))
+        .where(entry != _VACANT)
+        .withColumn("number", F.pmod(entry, F.lit(2**_NUMBER_BITS)).cast("int"))
+    )
+    return salted_join(best, products.select("number", "parent_asin"), ["number"]).select(
+        "user_id",
+        (F.col("index") + 1).alias("position"),
+        "parent_asin",
+        (-F.shiftright(entry, _NUMBER_BITS) / 10**_SCORE_PLACES).alias("score"),
+    )
 
 
-def _popular(active: DataFrame, products: DataFrame, k: int) -> DataFrame:
-    """For an account with n training products the n + `k` most popular, of which `k` are new."""
-    further = F.when(F.col("held_out"), k - 1).otherwise(0)
-    numbers = F.explode(F.sequence("step", F.col("step") + further)).alias("number")
-    return salted_join(active.select("user_id", numbers), products, ["number"]).drop("number")
+def _improve(
+    shared: Broadcast, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The accounts, with the better products of a shard taken into their `entries`."""
+    first, numbers, vectors = shared.value
+    # The margin covers the rounding errors of a norm and of a score.
+    norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=float)) * (1 + 1e-9)
+    greatest_norm_left = np.maximum.accumulate(norms[::-1])[::-1]
+    least_number_left = np.minimum.accumulate(numbers[::-1])[::-1]
+    for accounts in batches:
+        own = _matrix(accounts["features"], _RANK).astype(float)
+        own_norms, entries = np.linalg.norm(own, axis=1), _matrix(accounts["entries"], k).copy()
+        owner = np.repeat(np.arange(len(own)), accounts["owned"].value_lengths().to_numpy())
+        owned = accounts["owned"].flatten().to_numpy() - first
+        for start in range(0, len(numbers), _PRODUCTS_AT_ONCE):
+            bound = _entries(own_norms * greatest_norm_left[start], least_number_left[start])
+            is_open = bound < entries[:, -1]
+            if not is_open.any():
+                break
+            block = slice(start, min(start + _PRODUCTS_AT_ONCE, len(numbers)))
+            offered = _entries(own[is_open] @ vectors[block].T, numbers[block])
+            barred = (start <= owned) & (owned < block.stop) & is_open[owner]
+            offered[is_open.cumsum()[owner[barred]] - 1, owned[barred] - start] = _VACANT
+            entries[is_open] = np.sort(np.hstack([entries[is_open], offered]))[:, :k]
+        improved = pa.FixedSizeListArray.from_arrays(entries.ravel(), k)
+        columns = [*accounts.columns[:-1], improved.cast(accounts["entries"].type)]
+        yield pa.record_batch(columns, schema=accounts.schema)
+
+
+def _entries(scores: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    return numbers - (np.rint(scores * 10**_SCORE_PLACES).astype(np.int64) << _NUMBER_BITS)
+
+
+def _matrix(lists: pa.Array, width: int) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(-1, width)

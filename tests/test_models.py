@@ -11,7 +11,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from reviewloom.marts.queries import current_products, current_reviews, current_tables
-from reviewloom.models import product_attributes, queries, review_scores, segments
+from reviewloom.models import product_attributes, queries, recommendations, review_scores, segments
 from reviewloom.models.forecast import fit_market, forecast_seller_volume
 from reviewloom.models.training import held_out_product, held_out_review
 from reviewloom.sources.warehouse import Warehouse
@@ -166,6 +166,33 @@ def test_recommendations_beat_popularity(spark, sample_dir):
     assert sum(held_out[account] in lists[account] for account in lists) > 1.5 * by_popularity
 
 
+@pytest.mark.parametrize("products_per_shard", [None, 200])
+def test_lists_equal_those_of_scoring_every_product(
+    spark, sample_dir, monkeypatch, products_per_shard
+):
+    fit, fitted = recommendations._fit, []
+
+    def fit_and_keep(*tables):
+        fitted.extend(fit(*tables))
+        return fitted
+
+    monkeypatch.setattr(recommendations, "_fit", fit_and_keep)
+    if products_per_shard:
+        monkeypatch.setattr(recommendations, "_PRODUCTS_PER_SHARD", products_per_shard)
+    found = queries.product_recommendations(spark, sample_dir)
+
+    accounts = dict(tuples(fitted[0].select("user_id", "features")))
+    products = fitted[1].orderBy("number").toPandas()
+    keys, vectors = list(products.parent_asin), np.stack(products.features).astype(float)
+    (training, held_out), expected = histories(sample_dir), []
+    for account in held_out:
+        scores = np.round(vectors @ np.array(accounts[account]), 2)
+        new = [n for n in np.argsort(-scores, kind="stable") if keys[n] not in training[account]]
+        expected += [(account, at, keys[n], float(scores[n])) for at, n in enumerate(new[:10], 1)]
+    assert len(keys) > 200
+    assert sorted(tuples(found)) == sorted(expected)
+
+
 def test_lists_are_full_even_when_nothing_is_related(spark, tmp_path, odd_dir, without_broadcast):
     loner = [review(f"own{n:02}", user_id="loner") for n in range(30)]
     others = [review(f"z{n:02}", user_id=f"U{n}") for n in range(12)]
