@@ -29,7 +29,7 @@ from reviewloom.llm.words import WORD_PATTERN, Words, spaced_words
 from reviewloom.sources.scratch import materialize
 
 MAX_EDITS = 1
-MIN_WORDS = 8
+MIN_WORDS = 5
 
 _VARIANTS_AT_ONCE = 2**18
 _INVERSE = pow(arrays.GOLDEN, -1, 2**64)

@@ -88,6 +88,14 @@ def test_agrees_with_comparing_all_lines(spark, without_broadcast, max_edits, al
     assert_rows(dedup_lines(numbered(spark, texts).repartition(3), max_edits, 6), expected)
 
 
+def test_near_copies_go_from_five_words_on(spark):
+    lines = [words(count, count) for count in range(4, 9)]
+    copies = [[*line[:2], "other", *line[3:]] for line in lines]
+    texts = ["\n".join(map(" ".join, text)) for text in (lines, copies)]
+    expected = [(0, texts[0], 0), (1, " ".join(copies[0]), 4)]
+    assert_rows(dedup_lines(numbered(spark, texts)), expected)
+
+
 def test_bound_must_leave_most_of_a_line(spark):
     with pytest.raises(ValueError, match="half of min_words"):
         dedup_lines(numbered(spark, [LINE]), max_edits=2, min_words=4)
