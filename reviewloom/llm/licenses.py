@@ -11,26 +11,34 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewloom.llm.expressions import let, running_sums
 from reviewloom.llm.license_catalog import EQUIVALENT_SPELLINGS, known_licenses
 from reviewloom.sources.scratch import materialize_and_measure
 
 MAX_BROADCAST_DIGESTS = 200_000
 
-# The units that are looked up, widest first, and what separates them.
-_SCOPES = {"text": None, "paragraphs": r"\n\n+", "line": "\n"}
+# The units that are looked up, widest first.
+_SCOPES = ["text", "paragraphs", "lines", "line"]
+_PARAGRAPH_BREAK = r"\n\n+"
 
 _COPYRIGHT_LINE = r"(?:copyright *(?:\(c\)|[©\[<0-9])|©|\(c\) *[0-9]{4}).*"
 _LIST_MARK = r"(?:[0-9]{1,2}|[a-z]|[ivx]{2,4})[.)][ \t]"
 _IGNORED_LINE_START = rf"(?m)^[ \t#*/;%!<>-]*+(?:{_COPYRIGHT_LINE}|\(?{_LIST_MARK})"
 _RESERVATION = "allrightsreserved"
+_MAX_HEADING = 40
+
+_OPENING_BYTES = 16
+_OPENING_MARKS = 2**16
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """One row per `doc_id` and `license` that its text, some paragraphs or a line are in full.
+    """One row per `doc_id` and `license` that its text or any run of its lines is in full.
+
+    `scope` names the widest such unit: the "text", whole "paragraphs", several "lines" or a "line".
+    `digest` is the SHA-256 of its canonical form.
 
-    `scope` names the widest such unit, and `digest` is the SHA-256 of its canonical form. `known`
-    has a `license` name for each `text`; the default holds the short open-source licences and the
-    usual notices. A text that is known under several names gets a row for each. Up to
+    `known` has a `license` name for each `text`; the default holds the short open-source licences
+    and the usual notices. A text that is known under several names gets a row for each. Up to
     `MAX_BROADCAST_DIGESTS` are broadcast; with more, the corpus's digests are shuffled.
 
     The parts of a text that is a licence as a whole are not reported. Documents without a match,
@@ -42,7 +50,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     wordings = known.select(
         "license",
         _wording(canonical).alias("wording"),
-        F.size(F.split(canonical, _SCOPES["paragraphs"])).alias("paragraphs"),
+        F.size(F.split(canonical, _PARAGRAPH_BREAK)).alias("paragraphs"),
     )
     catalogue, extent = materialize_and_measure(
         wordings.where(F.col("wording") != "")
@@ -58,13 +66,14 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     texts = docs.select("doc_id", canonical.alias("text"))
     lengths = catalogue.where("paragraphs > 1").agg(F.collect_set("length")).first()[0]
-    found = _units(texts, extent["paragraphs"] or 1, lengths).join(digests, "digest")
+    units = _units(texts, extent["paragraphs"] or 1, lengths, _line_runs(wordings))
+    found = units.join(digests, "digest")
     widest = found.groupBy("doc_id", "license").agg(F.min(F.struct("rank", "digest")).alias("unit"))
     rank = F.col("unit.rank")
     return (
         widest.withColumn("is_license", F.bool_or(rank == 0).over(Window.partitionBy("doc_id")))
         .where((rank == 0) | ~F.col("is_license"))
-        .select("doc_id", "license", F.lit(list(_SCOPES))[rank].alias("scope"), "unit.digest")
+        .select("doc_id", "license", F.lit(_SCOPES)[rank].alias("scope"), "unit.digest")
     )
 
 
@@ -84,17 +93,18 @@ def _spellings_used_by(known: DataFrame) -> dict[str, str]:
     return dict(pair for pair, is_used in zip(pairs, used) if is_used)
 
 
-def _units(canonical: DataFrame, most_paragraphs: int, lengths: list[int]) -> DataFrame:
+def _units(
+    canonical: DataFrame, most_paragraphs: int, lengths: list[int], line_runs: Column
+) -> DataFrame:
     """The `digest` of each unit, with the `rank` of its scope."""
-    by_scope = [
-        F.transform(F.split("text", cut) if cut else F.array("text"), _wording)
-        for cut in _SCOPES.values()
-    ]
-    are_paragraphs = F.col("rank") == list(_SCOPES).index("paragraphs")
+    parts = [F.array("text"), F.split("text", _PARAGRAPH_BREAK), line_runs, F.split("text", "\n")]
+    by_scope = [F.transform(units, _wording) for units in parts]
+    may_be_alone = F.col("rank").isin(_SCOPES.index("text"), _SCOPES.index("lines"))
+    are_paragraphs = F.col("rank") == _SCOPES.index("paragraphs")
     runs = F.when(are_paragraphs, _runs(most_paragraphs, lengths)).otherwise(F.array())
     return (
         canonical.select("doc_id", F.posexplode(F.array(*by_scope)).alias("rank", "units"))
-        .where((F.col("rank") == 0) | (F.size("units") > 1))
+        .where(may_be_alone | (F.size("units") > 1))
         .select("doc_id", "rank", F.explode(F.concat("units", runs)).alias("wording"))
         .select("doc_id", "rank", _digest())
     )
@@ -116,10 +126,58 @@ def _runs(longest: int, lengths: list[int]) -> Column:
     return F.flatten(F.transform(F.sequence(F.lit(1), F.size("units")), runs_from))
 
 
+def _line_runs(wordings: DataFrame) -> Column:
+    """The runs of two or more lines of `text` that open like some wording and are as long as one.
+
+    A run lies between two line breaks of the unbroken text, so no other run is ever built. One with
+    a reservation of rights near its start may open differently, and be longer by that much.
+    """
+    known = wordings.where(F.col("wording") != "").select(F.col("wording").cast("binary"))
+    # Both sets are small for any catalogue: the longest text bounds the number of lengths.
+    lengths = known.agg(F.collect_set(F.length("wording"))).first()[0]
+    opening = min([_OPENING_BYTES, *lengths])
+    marks = known.agg(F.collect_set(_mark(F.substring("wording", 1, opening)))).first()[0]
+    lengths = sorted({length + extra for length in lengths for extra in (0, len(_RESERVATION))})
+
+    def search(layout: Column) -> Column:
+        breaks = layout["breaks"]
+
+        def stretch(start: Column, length: Column | int) -> Column:
+            return F.substring(layout["unbroken"], start + 1, length)
+
+        def may_open(line: Column) -> Column:
+            head = stretch(breaks[line], 4 * _MAX_HEADING + len(_RESERVATION)).cast("string")
+            return _mark(stretch(breaks[line], opening)).isin(marks) | head.contains(_RESERVATION)
+
+        def runs_from(lines: Column) -> Column:
+            def of_length(length: Column) -> Column:
+                shorter = F.filter(lines, lambda line: breaks[line + 1] - breaks[line] < length)
+                wanted = F.transform(shorter, lambda line: breaks[line] + length)
+                ends = F.array_intersect(breaks, wanted)
+                return F.transform(ends, lambda end: stretch(end - length, length).cast("string"))
+
+            tried = F.when(F.size(lines) > 0, F.lit(lengths)).otherwise(F.array())
+            return F.flatten(F.transform(tried.cast("array<int>"), of_length))
+
+        return let(F.filter(F.sequence(F.lit(0), F.size(breaks) - 2), may_open), runs_from)
+
+    filled_lines = F.split(F.btrim("text", F.lit("\n")), "\n+")
+    line_lengths = F.transform(filled_lines, lambda line: F.octet_length(line))
+    layout = F.struct(
+        F.replace("text", F.lit("\n")).cast("binary").alias("unbroken"),
+        F.array_prepend(running_sums(line_lengths), 0).alias("breaks"),
+    )
+    return let(layout, search)
+
+
+def _mark(opening: Column) -> Column:
+    return F.pmod(F.xxhash64(opening), _OPENING_MARKS)
+
+
 def _wording(unit: Column) -> Column:
     """One unbroken string. "All rights reserved" ahead of more text belongs to a copyright line."""
     unbroken = F.replace(unit, F.lit("\n"))
-    return F.regexp_replace(unbroken, rf"^(.{{0,40}}){_RESERVATION}(?=.)", "$1")
+    return F.regexp_replace(unbroken, rf"^(.{{0,{_MAX_HEADING}}}){_RESERVATION}(?=.)", "$1")
 
 
 def _digest() -> Column:

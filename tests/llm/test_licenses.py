@@ -51,6 +51,27 @@ def test_layout_case_copyright_lines_and_spelling_do_not_count(spark):
     )
 
 
+def test_licences_are_found_between_other_lines(spark):
+    # The texts around the licences, and the licence "Brief", are made up for the test.
+    mit, bsd, apache = (text.strip().replace("\n\n", "\n") for text in (MIT, BSD, APACHE))
+    texts = [
+        f"Größe\n{mit}\nMore.",
+        f"package one\n{bsd}\npackage two\n{apache}",
+        "Some text.\nReleased under\nthe MIT licence.\nMore.",
+        f"Not so: {mit}\nMore.",
+        f"Some text.\n{mit} Or not.",
+        f"Some text.\n{mit.replace('free', 'not free')}\nMore.",
+    ]
+    expected = [(0, "MIT"), (1, "BSD-3-Clause"), (1, "Apache-2.0"), (2, "MIT")]
+    found = scan_licenses(numbered(spark, texts))
+    assert_rows(found.drop("digest"), [(*row, "lines") for row in expected])
+
+    brief = literal_table(spark, [("Brief", "Brief\nUse it well.")], "license string, text string")
+    texts = ["Terms\nBrief\nAll rights reserved.\nUse\nit well\nand so on"]
+    found = scan_licenses(numbered(spark, texts), brief)
+    assert_rows(found.drop("digest"), [(0, "Brief", "lines")])
+
+
 def test_own_catalogue_too_large_to_broadcast(spark, without_broadcast, monkeypatch):
     monkeypatch.setattr(licenses, "MAX_BROADCAST_DIGESTS", 0)
     texts = [("A", "Use whilst you can."), ("B", "use while you can"), ("C", "..."), ("D", None)]
