@@ -5,7 +5,8 @@ first or its last. That depends on the run alone, so a passage has the same anch
 stands, and no edit disturbs an anchor that it doesn't touch. Anchors are at most k - s apart, and
 about 2 in k - s + 1 positions are one.
 
-Matching is positional: two anchors agree only if their neighbours do too, at the same distance.
+Matching is positional: two anchors agree only if their neighbours do too, at the same distance. That
+takes up to 3k - 2s shared code points, so a short text is compared by anchors of a smaller k.
 
 A null text counts as empty and has no anchors. Any other text without an anchor, such as one
 shorter than k, is a single anchor as a whole.
@@ -50,6 +51,11 @@ class Syncmers:
         whole = slice(0, min(len(points), 1))
         return np.zeros(1, np.int64)[whole], _hash_rows(points[None, :])[whole]
 
+    def fitted_to(self, length: int) -> "Syncmers":
+        """The longest anchors, from s + 1 up to these, of which half of `length` holds two."""
+        fitting = max((length // 2 + 2 * self.s) // 3, self.s + 1)
+        return Syncmers(fitting, self.s) if fitting < self.k else self
+
     def _positions(self, points: np.ndarray) -> np.ndarray:
         inner = inner_hashes(points, self.s)
         span, least, covered = self.k - self.s + 1, inner, 1
@@ -74,9 +80,10 @@ def fingerprint_documents(
     """Every row with the `fingerprint` of its whole `text`. Equal texts have equal fingerprints.
 
     For each other text column named in `against` there is also its `<name>_fingerprint`, and
-    `near_<name>`: the share of both texts' anchors that agree with one of the other text. Two
-    empty texts are fully alike. Rows are treated one by one, so null ids and repeats pass through.
-    Columns with these names are replaced.
+    `near_<name>`: the share of both texts' anchors that agree with one of the other text. For that,
+    anchors are fitted to the shorter text, so a shared half of it is always seen if it has s + 2
+    code points. Two empty texts are fully alike. Rows are treated one by one, so null ids and
+    repeats pass through. Columns with these names are replaced.
     """
     added = ["fingerprint", *(n for o in against for n in (f"{o}_fingerprint", f"near_{o}"))]
     kinds = ["string", *["string", "double"] * len(against)]
@@ -129,11 +136,17 @@ def shared_passages(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFra
 
 def _compare(syncmers: Syncmers, *columns: pa.Array) -> Columns:
     rows = []
-    for texts in zip(*(column.to_pylist() for column in columns)):
-        own, *others = map(syncmers.anchors, texts)
+    for text, *others in zip(*(column.to_pylist() for column in columns)):
+        own = syncmers.anchors(text)
         row, own_links = [_encode(*own)], _links(*own)
         for other in others:
-            row += [_encode(*other), _likeness(own_links, _links(*other))]
+            anchors = syncmers.anchors(other)
+            fitted = syncmers.fitted_to(min(len(text), len(other)))
+            if fitted is syncmers:
+                links = own_links, _links(*anchors)
+            else:
+                links = _links(*fitted.anchors(text)), _links(*fitted.anchors(other))
+            row += [_encode(*anchors), _likeness(*links)]
         rows.append(row)
     return list(zip(*rows))
 

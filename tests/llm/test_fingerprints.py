@@ -65,6 +65,18 @@ def test_likeness_follows_the_shared_text_also_in_odd_rows(spark):
         assert steps.cumsum().tolist() == Syncmers().anchors(text or "")[0].tolist()
 
 
+def test_short_texts_are_near_their_edited_copies(spark):
+    rows = []
+    for length in range(9, 200):
+        text, unrelated = prose(length, 60)[:length], prose(-length, 60)[:length]
+        kept = length - length // 4
+        rows.append((length, text, text[:kept] + unrelated[kept:], unrelated))
+    docs = documents(spark, rows, "edited string, unrelated string")
+    found = records(fingerprint_documents(docs, against=["edited", "unrelated"]))
+    assert all(row["near_edited"] > row["near_unrelated"] == 0 for row in found)
+    assert 0.65 < np.median([row["near_edited"] for row in found if row["doc_id"] <= 80]) < 0.8
+
+
 def test_shared_passages_lead_to_their_first_document(spark, without_broadcast):
     passage = prose("passage", 60)
     texts = {n: f"{prose(n, 10 * n)}{n}{passage}{n}{prose(-n, 20)}" for n in range(1, 6)}
