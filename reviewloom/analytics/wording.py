@@ -61,10 +61,12 @@ def relisted_titles(products: DataFrame, threshold: Fraction = Fraction(4, 5)) -
     """Every pair of titles with nearly the same words, and how many products bear each."""
     titled = products.dropna(subset="title")
     titles = materialize(titled.groupBy(F.lower("title").alias("title")).count())
+    # Titles compress too well for their stored size to tell whether a broadcast would fit.
+    counts = titles.hint("shuffle_merge")
     return (
         similar_pairs(titles, "title", title_words, threshold)
         .toDF("title_a", "title_b", "similarity")
-        .join(titles.toDF("title_a", "products_a"), "title_a")
-        .join(titles.toDF("title_b", "products_b"), "title_b")
+        .join(counts.toDF("title_a", "products_a"), "title_a")
+        .join(counts.toDF("title_b", "products_b"), "title_b")
         .select("title_a", "title_b", "similarity", "products_a", "products_b")
     )

@@ -40,7 +40,8 @@ def salted_join(
     _require_inner_or_left(how)
     join = null_safe_join if nulls_match else _join_using
     if fits_broadcast(lookup):
-        return join(rows, lookup, on, how)
+        # Left to choose, Spark may broadcast `rows`, whose estimate ignores what an explode adds.
+        return join(rows, F.broadcast(lookup), on, how)
     hot = _hot_keys(rows, on)
     return join(_dealt(rows, hot, on), _repeated(lookup, hot, on), [*on, _SALT], how).drop(_SALT)
 

@@ -46,7 +46,8 @@ def similar_pairs(
         .select("shorter.number", "longer.number", F.size(shared), small + large)
         .toDF("one", "other", "shared", "sizes")
     )
-    named = ranked.select("number", column)
+    # Stored texts can look small enough to broadcast, yet unpack to many times their size.
+    named = ranked.select("number", column).hint("shuffle_merge")
     return (
         pairs.join(named.toDF("one", "one_text"), "one")
         .join(named.toDF("other", "other_text"), "other")
@@ -62,7 +63,8 @@ def _words_by_rarity(texts: DataFrame, column: str, tokenize: Callable[[str], Co
     """Each text's `number`, its hashed `words`, rarest first, and a `bitmap` of them."""
     words = texts.select(column, F.explode(tokenize(column)).alias("word"))
     words = words.withColumn("word", F.xxhash64("word"))
-    counted = salted_join(words, words.groupBy("word").count(), ["word"])
+    # Only once stored does the vocabulary have a true size, which decides how it is joined.
+    counted = salted_join(words, materialize(words.groupBy("word").count()), ["word"])
     described = counted.groupBy(column).agg(
         F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words"),
         F.bit_or(F.expr("shiftleft(1L, hash(word))")).alias("bitmap"),

@@ -8,10 +8,10 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from reviewloom.analytics import queries, sketches
+from reviewloom.analytics import queries, sketches, wording
 from reviewloom.operators import overlap
 from reviewloom.specs import expand, spec_sql
-from tests.builders import millis, review, write_data_folder
+from tests.builders import final_plan, millis, review, settings, write_data_folder
 from tests.compare import assert_matches_sql, assert_rows, run_sql, tuples
 
 
@@ -167,3 +167,14 @@ def test_frequent_phrases_among_far_more_than_the_sketch_tracks(spark):
     text = F.concat_ws(" ", F.lit("very"), common, word(F.col("id")))
     reviews = spark.range(150_000).select(F.lit(5).alias("rating"), text.alias("text"))
     assert_phrase_bounds(tuples(sketches.frequent_phrases(reviews)), tuples(reviews))
+
+
+def test_relisted_titles_are_never_broadcast(spark):
+    titles = ["Red Wool Winter Scarf", "red wool winter scarf", "red wool winter scarf xl", "hat"]
+    products = spark.createDataFrame([(title,) for title in titles], "title string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        pairs = wording.relisted_titles(products)
+        joins = [step for step in final_plan(pairs).splitlines() if "BroadcastHashJoin" in step]
+    # Only the sizes of the large buckets, which are joined by their hash, may be broadcast.
+    assert all("BroadcastHashJoin [hash#" in step for step in joins)
+    assert_rows(pairs, [(titles[1], titles[2], 0.8, 2, 1)])

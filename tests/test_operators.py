@@ -54,6 +54,17 @@ def test_salted_join_spreads_identical_rows(spark):
         assert largest_share(salted_join(rows, rows.groupBy("k").count(), ["k"])) < 0.1
 
 
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_salted_join_broadcasts_the_lookup_and_not_exploded_rows(spark, nulls_match):
+    rows = spark.range(10).select(F.explode(F.sequence("id", F.col("id") + 999)).alias("k"))
+    lookup = spark.range(100).select(F.col("id").alias("k"), (-F.col("id")).alias("v"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        joined = salted_join(rows, lookup, ["k"], nulls_match=nulls_match)
+        plan = final_plan(joined)
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+    assert_rows(joined, [(k, -k) for first in range(10) for k in range(first, 100)])
+
+
 def test_a_repeated_join_spreads_a_hot_key_and_shuffles_only_its_lookup(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k")
     rows = materialize(spark.range(30_000).select(key, "id"))
