load_restart: resume a stopped load where it left off

Symptom: A load that was started again after a stop unpacked, parsed and converted both feeds from the beginning, although only one snapshot was unfinished.
Evidence: On 0.11 GB the plan had 8 text scans and 8 Python passes; the restart reread 714,941 feed lines and 640,728 review documents to write what was already there.
Fix: Each finished raw-zone folder and snapshot gets a receipt for the run date, the declared fields and the paths, sizes and times of the delivered files. A restart keeps the folders whose receipt matches; changed files, and a reload after a load has ended, are loaded anew.
Effect: at 1 GB of input CPU 1924 -> 1392 s, shuffle 1.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 7.52 -> 4.92 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 8876 -> 5990 s, shuffle 6.83 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 45.21 -> 29.60 GB, longest task 42 -> 49 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1964 -> 1360 s, shuffle 1.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 7.51 -> 4.91 GB, longest task 35 -> 27 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -19,6 +19,7 @@ from reviewloom.sources import catalog, snapshots
 from reviewloom.sources.datasets import snapshots_path
 from reviewloom.sources.deliveries import read_lines
 from reviewloom.sources.feeds import FEEDS, META_DATA, REVIEWS, Feed
+from reviewloom.sources.receipts import close_receipt, receipt_for, write_once
 from reviewloom.sources.scratch import new_folder
 from reviewloom.sources.warehouse import Warehouse
 
@@ -73,15 +74,24 @@ class Lake:
         return catalog.scan_snapshots(self.spark, self.table_name(feed), as_of)
 
 
-def ingest_feeds(deliveries: Mapping[Feed, str], zone: RawZone) -> None:
-    """Validate and normalise the gzip files of each delivery into the raw zone."""
+def ingest_feeds(
+    deliveries: Mapping[Feed, str], zone: RawZone, receipts: Mapping[Feed, str] | None = None
+) -> None:
+    """Validate and normalise the gzip files of each delivery into the raw zone.
+
+    A feed that a stopped load has ingested under the same `receipts` stays as it is.
+    """
 
     def ingest(feed: Feed) -> None:
         rejected = zone.write(feed, read_lines(zone.spark, deliveries[feed]))
         if rejected:
             logger.warning("%d lines of %s are quarantined in %s", rejected, feed.name, zone.root)
 
-    run_concurrently(zone.spark, ingest, deliveries)
+    def ingest_once(feed: Feed) -> None:
+        folder, receipt = _raw_folder(zone, feed), (receipts or {}).get(feed)
+        write_once(zone.spark, folder, receipt, lambda: ingest(feed))
+
+    run_concurrently(zone.spark, ingest_once, deliveries)
 
 
 def trace_feeds(deliveries: Mapping[Feed, str], warehouse: Warehouse) -> DataFrame:
@@ -102,9 +112,19 @@ def convert_feed(lake: Lake, feed: Feed, run_date: date | None = None) -> None:
     lake.write_snapshot(feed, records, run_date)
 
 
-def convert_and_catalog(lake: Lake, feeds: Collection[Feed], run_date: date) -> None:
-    """Convert the feeds and, once all have succeeded, show the new date in the catalog."""
-    run_concurrently(lake.spark, lambda feed: convert_feed(lake, feed, run_date), feeds)
+def convert_and_catalog(
+    lake: Lake, feeds: Collection[Feed], run_date: date, receipts: Mapping[Feed, str] | None = None
+) -> None:
+    """Convert the feeds and, once all have succeeded, show the new date in the catalog.
+
+    A snapshot that a stopped load has finished under the same `receipts` stays as it is.
+    """
+
+    def convert_once(feed: Feed) -> None:
+        folder, receipt = _snapshot_folder(lake, feed, run_date), (receipts or {}).get(feed)
+        write_once(lake.spark, folder, receipt, lambda: convert_feed(lake, feed, run_date))
+
+    run_concurrently(lake.spark, convert_once, feeds)
     run_concurrently(lake.spark, lake.register, feeds)
     logger.info("loaded %s into %s", run_date, lake.root)
 
@@ -113,11 +133,19 @@ def load_feeds(deliveries: Mapping[Feed, str], lake: Lake, run_date: date | None
     """Ingest, convert and catalog the deliveries under one date, which is returned.
 
     A stage starts only when the one before has succeeded for every feed, so the catalog never
-    shows a half-written snapshot. After a stop, call this again with the same date.
+    shows a half-written snapshot. After a stop, call this again with the same date. It keeps what
+    was finished for each feed whose files are unchanged. A load that had ended is done anew.
     """
     run_date = run_date or snapshots.today()
-    ingest_feeds(deliveries, lake.raw_zone)
-    convert_and_catalog(lake, deliveries, run_date)
+    receipts = {
+        feed: receipt_for(lake.spark, location, run_date.isoformat(), feed.fields)
+        for feed, location in deliveries.items()
+    }
+    ingest_feeds(deliveries, lake.raw_zone, receipts)
+    convert_and_catalog(lake, deliveries, run_date, receipts)
+    for feed, receipt in receipts.items():
+        close_receipt(lake.spark, _snapshot_folder(lake, feed, run_date), receipt)
+        close_receipt(lake.spark, _raw_folder(lake.raw_zone, feed), receipt)
     return run_date
 
 
@@ -137,3 +165,11 @@ def joined_as_of(lake: Lake, as_of: date) -> DataFrame:
     """The joined view as it stood on a day, read from one snapshot of each table."""
     reviews = stage_reviews(lake.scan(REVIEWS, as_of), "run_date")
     return join_product_data(reviews, stage_products(lake.scan(META_DATA, as_of)))
+
+
+def _raw_folder(zone: RawZone, feed: Feed) -> str:
+    return f"{zone.root}/{feed.name}"
+
+
+def _snapshot_folder(lake: Lake, feed: Feed, run_date: date) -> str:
+    return snapshots.snapshot_folder(lake.table_path(feed), run_date)

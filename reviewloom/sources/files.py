@@ -53,6 +53,19 @@ def changed_at(spark: SparkSession, location: str) -> int:
     return file_system.getFileStatus(path).getModificationTime() if file_system.exists(path) else 0
 
 
+def versions(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """The path, size and time of change of each file at or beneath what a glob pattern matches."""
+    file_system, glob = resolve(spark, pattern)
+    pending, found = list(file_system.globStatus(glob) or []), []
+    while pending:
+        entry = pending.pop()
+        if entry.isDirectory():
+            pending.extend(file_system.listStatus(entry.getPath()))
+        else:
+            found.append((entry.getPath().toString(), entry.getLen(), entry.getModificationTime()))
+    return sorted(found)
+
+
 def opening(spark: SparkSession, location: str, length: int) -> bytes:
     """The first bytes of a file, unpacked if its name says that it is compressed."""
     file_system, path = resolve(spark, location)

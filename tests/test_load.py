@@ -1,6 +1,7 @@
 """Snapshots, the catalog and the load job, including stops and schema drift."""
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -47,6 +48,15 @@ class StoppingLake(load.Lake):
         raise InterruptedError
 
 
+def stop_load(deliveries, lake, run_date):
+    with pytest.raises(InterruptedError):
+        load.load_feeds(deliveries, StoppingLake(lake.spark, lake.root, lake.database), run_date)
+
+
+def data_files(*folders):
+    return {path for folder in folders for path in Path(folder).rglob("part-*")}
+
+
 def test_a_reload_replaces_its_day_even_when_empty(spark, tmp_path):
     path, numbers = str(tmp_path), spark.range(2, numPartitions=1)
     for day in (FIRST, SECOND, THIRD):
@@ -164,6 +174,45 @@ def test_a_stopped_load_shows_nothing_and_can_be_repeated(spark, lake, deliver):
     assert file_states(snapshots.snapshot_folder(lake.table_path(META_DATA), FIRST)) == history
 
 
+def test_a_restart_keeps_what_was_finished_and_a_reload_does_not(lake, deliver):
+    # The broken line is made up for the test.
+    lines = [*['{"parent_asin": "A"}'] * 2, '{"parent_asin": null}', "42", "", "{bad"]
+    deliveries = deliver(lines, lines)
+    stop_load(deliveries, lake, FIRST)
+    finished = data_files(lake.raw_zone.root, lake.table_path(REVIEWS))
+    unfinished = data_files(lake.table_path(META_DATA))
+
+    load.load_feeds(deliveries, lake, FIRST)
+    assert finished and finished <= data_files(lake.root)
+    assert unfinished and unfinished.isdisjoint(data_files(lake.root))
+    for feed in deliveries:
+        assert_rows(lake.scan(feed).select("parent_asin"), [("A",), (None,)] * 2)
+        assert_rows(lake.raw_zone.rejects(feed).select("raw_line"), [("{bad",)])
+
+    load.load_feeds(deliveries, lake, FIRST)
+    assert finished.isdisjoint(data_files(lake.root))
+
+
+@pytest.mark.parametrize("name, keys", [("part.jsonl.gz", "B"), ("late/part.jsonl.gz", "AB")])
+def test_a_restart_loads_files_that_were_corrected_or_added(lake, deliver, name, keys):
+    deliveries = deliver(['{"parent_asin": "A"}'], [])
+    stop_load(deliveries, lake, FIRST)
+    write_gzip(Path(deliveries[REVIEWS]) / name, ['{"parent_asin": "B"}'])
+    load.load_feeds(deliveries, lake, FIRST)
+    assert_rows(lake.scan(REVIEWS).select("parent_asin"), [(key,) for key in keys])
+    assert lake.scan(META_DATA).isEmpty()
+
+
+def test_a_restart_redoes_what_another_job_has_replaced(lake, deliver):
+    deliveries = deliver(*[['{"parent_asin": "A"}']] * 2)
+    stop_load(deliveries, lake, FIRST)
+    load.ingest_feeds(deliver(*[['{"parent_asin": "B"}']] * 2), lake.raw_zone)
+    load.convert_feed(lake, REVIEWS, FIRST)
+    load.load_feeds(deliveries, lake, FIRST)
+    for feed in deliveries:
+        assert_rows(lake.scan(feed).select("parent_asin"), [("A",)])
+
+
 def test_a_failed_stage_stops_the_later_ones(spark, lake, deliver, tmp_path):
     deliveries = deliver(["{}"], []) | {META_DATA: str(tmp_path / "never delivered")}
     with pytest.raises(AnalysisException):
