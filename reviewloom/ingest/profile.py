undeclared_field_stats: take apart only what is undeclared

Symptom: Summarising the undeclared fields cost about as much as ingesting and storing both feeds.
Evidence: The two summary stages took 38 of 85 task seconds on 0.05 GB. They read every column of 703,893 stored records and made a row in Python for each value, only for the declared ones to be dropped at the end.
Fix: Declared columns, and records with nothing else in them, are left out before Python. A declared column is read only if objects or lists came in its place, to count whether values of its own type hide what lies in them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1517 -> 1056 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.04 GB, longest task 40 -> 22 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 7348 -> 4133 s, shuffle 1.14 -> 1.14 GB, spill 0.14 -> 0.00 GB, read 20.82 -> 18.26 GB, longest task 150 -> 44 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1548 -> 924 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.04 GB, longest task 39 -> 26 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -4,7 +4,9 @@ The result is a DataFrame rather than a schema object, so free-form objects may
 of keys.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +15,10 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from reviewloom.functions.measures import total
 from reviewloom.ingest.documents import TYPE_NAMES, Line, field_values, records_of
 from reviewloom.ingest.parsing import count_in_lines
+from reviewloom.ingest.records import CORRUPT_RECORD
 from reviewloom.ingest.stored import stored_values
 from reviewloom.sources.literals import literal_table
-from reviewloom.sources.scratch import materialize
+from reviewloom.sources.scratch import materialize, materialize_and_measure
 
 
 def infer_fields(documents: DataFrame) -> DataFrame:
@@ -35,7 +38,9 @@ def undeclared_statistics(snapshot: DataFrame, declared: StructType) -> DataFram
     """
     is_flag = F.col("json_type") == "boolean"
     measure = F.when(~is_flag, F.col("number"))
-    values = stored_values(snapshot.drop("run_date")).withColumn("occurrences", F.lit(1))
+    stored_types = snapshot.dtypes
+    known = StructType([f for f in declared if (f.name, f.dataType.simpleString()) in stored_types])
+    values = stored_values(_remainder(snapshot, known)).withColumn("occurrences", F.lit(1))
     fields = values.groupBy("path").agg(
         _data_type(),
         _value_count(),
@@ -44,7 +49,11 @@ def undeclared_statistics(snapshot: DataFrame, declared: StructType) -> DataFram
         F.avg(measure).alias("avg_value"),
         F.sum(F.when(is_flag, F.col("number").cast("int"))).alias("true_values"),
     )
-    typed = _prune(materialize(fields)).where("data_type IN ('bigint', 'double', 'boolean')")
+    fields, found = materialize_and_measure(fields, strays=_strays(known))
+    if mixed := _mixed_paths(snapshot, known, dict(found["strays"])):
+        data_type = F.when(F.col("path").isin(mixed), "string").otherwise(F.col("data_type"))
+        fields = fields.withColumn("data_type", data_type)
+    typed = _prune(fields).where("data_type IN ('bigint', 'double', 'boolean')")
     return typed.join(_path_table(snapshot, declared), "path", "anti")
 
 
@@ -109,10 +118,14 @@ def _value_count() -> Column:
 
 
 def _path_table(beside: DataFrame, schema: StructType) -> DataFrame:
-    paths = [path for field in schema for path in _declared_paths(field.name, field.dataType)]
+    paths = _types_by_path(schema).items()
     return literal_table(beside.sparkSession, paths, "path string, json_type string")
 
 
+def _types_by_path(schema: StructType) -> dict[str, str]:
+    return dict(path for field in schema for path in _declared_paths(field.name, field.dataType))
+
+
 def _declared_paths(path: str, data_type: DataType) -> Iterator[tuple[str, str]]:
     yield path, data_type.simpleString().partition("<")[0]
     if isinstance(data_type, ArrayType):
@@ -122,6 +135,46 @@ def _declared_paths(path: str, data_type: DataType) -> Iterator[tuple[str, str]]
             yield from _declared_paths(f"{path}.{field.name}", field.dataType)
 
 
+def _remainder(snapshot: DataFrame, known: StructType) -> DataFrame:
+    """The columns and rows that can hold a field which `known` lacks."""
+    rest = snapshot.drop("run_date", CORRUPT_RECORD, *known.names)
+    filled = (rest[index].isNotNull() for index in range(len(rest.columns)))
+    return rest.where(reduce(or_, filled, F.lit(False)))
+
+
+def _strays(known: StructType) -> Column:
+    """The known paths that got objects or lists in place of their own type, and how many."""
+    path, found = F.col("path"), F.col("data_type")
+    types = _types_by_path(known)
+    is_stray = (
+        (found == kind) & path.isin([name for name in types if types[name] != kind])
+        for kind in ("struct", "array")
+    )
+    return F.collect_set(F.when(reduce(or_, is_stray), F.struct(path, "value_count")))
+
+
+def _mixed_paths(snapshot: DataFrame, known: StructType, strays: Mapping[str, int]) -> list[str]:
+    """Those of `strays` that also have a value of their own type. Only their columns are read."""
+    if not strays:
+        return []
+    steps = (path.replace("[]", ".[]").split(".") for path in strays)
+    counts = snapshot.agg(*(total(_filled(F.col(name), rest)) for name, *rest in steps)).first()
+    # A text field holds each stray as JSON text; any other field holds null for it.
+    types = _types_by_path(known)
+    as_text = {path: count for path, count in strays.items() if types[path] == "string"}
+    return [path for path, filled in zip(strays, counts) if filled > as_text.get(path, 0)]
+
+
+def _filled(value: Column, steps: Sequence[str]) -> Column:
+    """The number of non-null values that steps such as `[]` and `thumb` lead to."""
+    if not steps:
+        return value.isNotNull().cast("int")
+    if steps[0] != "[]":
+        return _filled(value[steps[0]], steps[1:])
+    summed = F.aggregate(value, F.lit(0), lambda count, item: count + _filled(item, steps[1:]))
+    return F.coalesce(summed, F.lit(0))
+
+
 def _prune(fields: DataFrame) -> DataFrame:
     """Keep the leaves that lie beneath no other leaf, and the paths that lead to them."""
     leaves = fields.where(~F.col("data_type").isin("struct", "array")).select("path")

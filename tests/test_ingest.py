@@ -13,7 +13,8 @@ from reviewloom.ingest import conformance, documents, profile, queries
 from reviewloom.ingest.keys import normalize_key
 from reviewloom.ingest.lines import audit_delivery, normalize_documents, trace_delivery
 from reviewloom.ingest.raw_zone import RawZone
-from reviewloom.ingest.records import typed_records, valid_records
+from reviewloom.ingest.records import UNDECLARED, typed_records, valid_records
+from reviewloom.ingest.stored import stored_values
 from reviewloom.plans.queries import (
     DELIVERY_DATE,
     jsonl_to_parquet_meta,
@@ -22,7 +23,8 @@ from reviewloom.plans.queries import (
 )
 from reviewloom.sources.datasets import read_feed_lines
 from reviewloom.sources.deliveries import read_lines
-from reviewloom.sources.feeds import REVIEWS
+from reviewloom.sources.feeds import META_DATA, REVIEWS
+from reviewloom.sources.scratch import materialize
 from reviewloom.sources.warehouse import Warehouse
 from tests import brute_force as plain
 from tests.builders import settings, write_data_folder, write_gzip
@@ -272,6 +274,52 @@ def test_undeclared_numbers_are_summarised_as_numbers(spark, tmp_path):
     )
 
 
+def product_statistics(spark, *lines):
+    declared = META_DATA.record_schema()
+    delivery = lines_frame(spark, *lines).select(F.col("raw_line").alias("document"))
+    return profile.undeclared_statistics(materialize(typed_records(delivery, declared)), declared)
+
+
+def test_only_what_is_undeclared_is_taken_apart(spark, monkeypatch):
+    walked = []
+    monkeypatch.setattr(profile, "stored_values", lambda t: walked.append(t) or stored_values(t))
+    lines = [*['{"title": "t", "rank": 3}'] * 2, '{"title": "t"}', '{"title": null}', "42", "{}"]
+    assert_rows(product_statistics(spark, *lines), [("rank", "bigint", 2, 3.0, 3.0, 3.0, None)])
+    assert [(table.columns, table.count()) for table in walked] == [([UNDECLARED], 2)]
+    assert_rows(product_statistics(spark, *lines[2:]), [])
+
+
+STRAY_PATHS = {"title.n", "price[]", "features.n", "categories[].n", "images[].thumb.n"}
+
+
+@pytest.mark.parametrize(
+    "other, hidden",
+    [
+        ('{"title": null, "categories": [null], "images": [{"variant": "v"}, null]}', set()),
+        ('{"price": 5, "features": [], "categories": []}', {"price[]", "features.n"}),
+        ('{"title": "{}", "categories": [null, ""]}', {"title.n", "categories[].n"}),
+        ('{"price": null, "images": [{}, {"thumb": "t"}]}', {"images[].thumb.n"}),
+        ('{"price": "5", "title": [1]}', {"price[]", "title.n"}),
+    ],
+)
+def test_a_value_of_the_declared_type_hides_what_lies_in_stray_objects(spark, other, hidden):
+    inner = {"n": 1}
+    stray = dict(title=inner, price=[1], features=inner, categories=[inner])
+    lines = [json.dumps(stray | {"images": [{"thumb": inner}]})] * 2
+    found = product_statistics(spark, *lines, other).select("path", "value_count")
+    assert_rows(found, [(path, 2) for path in STRAY_PATHS - hidden])
+
+
+def test_undeclared_columns_and_members_are_summarised_too(spark):
+    declared = StructType.fromDDL("price double, details struct<color: string>")
+    columns = "price double, details struct<color: string, heel: bigint>, weight double"
+    table = spark.createDataFrame([(5.0, ("red", 7), None), (None, None, float("nan"))], columns)
+    found = profile.undeclared_statistics(table, declared)
+    expected = [("details.heel", 1, 7.0), ("weight", 1, None)]
+    assert_rows(found.select("path", "value_count", "max_value"), expected)
+    assert_rows(profile.undeclared_statistics(table.select("price"), declared), [])
+
+
 def test_declared_fields(spark, data_dir):
     text, number, whole = (str,), (int, float), (int,)
     declared = {
