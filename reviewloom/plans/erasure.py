@@ -33,7 +33,9 @@ def erase_reviewers(lake: Lake, warehouse: Warehouse, reviewers: DataFrame) -> D
     that was being replaced. Deliveries outside the lake and the tables of streams are not covered.
     """
     spark, path = lake.spark, lake.table_path(REVIEWS)
-    accounts = materialize(reviewers.select(cleaned("user_id")).dropna().distinct()).toDF("account")
+    named = reviewers.where(F.col("user_id").isNotNull())
+    # Blanks go last: Spark would push that filter, with the cleaning, to every row behind the list.
+    accounts = materialize(named.select(cleaned("user_id")).distinct()).dropna().toDF("account")
     is_listed = cleaned("user_id") == F.col("account")
     finish_rewrites(spark, path)
     if snapshots.folder_dates(spark, path) != snapshots.complete_dates(spark, path):

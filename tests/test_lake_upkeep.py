@@ -9,12 +9,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from reviewloom.plans import build, load
+from reviewloom.plans import build, erasure, load
 from reviewloom.plans.adoption import adopt_lake
 from reviewloom.plans.erasure import erase_reviewers
 from reviewloom.sources import catalog, files, snapshots
 from reviewloom.sources.feeds import META_DATA, REVIEWS
 from reviewloom.sources.literals import literal_table
+from reviewloom.sources.scratch import materialize
 from reviewloom.sources.warehouse import Warehouse
 from tests.builders import LOADS, file_states, frame, listing, review, write_gzip
 from tests.compare import assert_rows, tuples
@@ -128,3 +129,19 @@ def test_erasure_leaves_no_trace_and_loses_nothing_else(
         is_table = path.suffix == ".parquet"
         content = pq.ParquetFile(path).read().to_pylist() if is_table else path.read_bytes()
         assert "secret" not in str(content), path
+
+
+def test_the_list_is_cleaned_once_and_its_blanks_erase_nothing(spark, lake, warehouse, monkeypatch):
+    # The accounts are made up for the test.
+    names = ["gone", "gone", " gone", None, "", " "]
+    rows = [review(key, user_id=name) for key in ("A", None) for name in [*names, "stays"]]
+    lake.import_history(REVIEWS, frame(spark, REVIEWS, rows))
+    listed = materialize(literal_table(spark, zip(names), "user_id string"))
+    stored = []
+    monkeypatch.setattr(erasure, "materialize", lambda t: stored.append(t) or materialize(t))
+
+    erased = erase_reviewers(lake, warehouse, listed)
+    assert_rows(erased.drop("run_date"), [("A", 3), (None, 3)])
+    assert_rows(lake.scan(REVIEWS).select("user_id"), zip([None, "", " ", "stays"] * 2))
+    plan = stored[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("trim(") == 1 and "Filter isnotnull(user_id" in plan
