@@ -58,10 +58,9 @@ def erase_reviewers(lake: Lake, warehouse: Warehouse, reviewers: DataFrame) -> D
     _erase_from_raw_zone(lake, accounts)
 
     marts = build_marts(*map(lake.scan, FEEDS), warehouse)
-    # The warehouse keeps the build before, and this mart quotes reviews. A copy takes its place.
-    release = warehouse.release()
-    release.stage(TOP_REVIEWS, marts[TOP_REVIEWS])
-    release.publish()
+    # The warehouse keeps the build before, and this mart quotes reviews. An empty build, which is
+    # never published, takes its place.
+    warehouse.release().stage(TOP_REVIEWS, marts[TOP_REVIEWS].limit(0))
     logger.info("erased reviews from %d snapshots of %s", len(dates), lake.root)
     return erased
 

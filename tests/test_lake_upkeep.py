@@ -145,3 +145,18 @@ def test_the_list_is_cleaned_once_and_its_blanks_erase_nothing(spark, lake, ware
     assert_rows(lake.scan(REVIEWS).select("user_id"), zip([None, "", " ", "stays"] * 2))
     plan = stored[0]._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("trim(") == 1 and "Filter isnotnull(user_id" in plan
+
+
+def test_erasure_stores_the_quoted_reviews_once_and_they_stay_in_force(spark, lake, warehouse):
+    # The accounts and their reviews are made up for the test.
+    rows = [review(user_id="stays"), review(user_id="gone", text="secret")]
+    lake.import_history(REVIEWS, frame(spark, REVIEWS, rows))
+    no_listings = frame(spark, META_DATA, [])
+    build.build_marts(lake.scan(REVIEWS), no_listings, warehouse, [build.TOP_REVIEWS])
+    erase_reviewers(lake, warehouse, literal_table(spark, [("gone",)], "user_id string"))
+    both_sides = pq.read_table(f"{warehouse.root}/{build.TOP_REVIEWS}")
+    assert both_sides["review_message"].to_pylist() == ["fine"]
+
+    for name in ("fact_seller_reviews", "fact_review_quality", build.TOP_REVIEWS):
+        build.build_marts(lake.scan(REVIEWS), no_listings, warehouse, [name])
+        assert_rows(warehouse.table(build.TOP_REVIEWS).select("review_message"), [("fine",)])
