erase_reviewers: fold the listings once per build of the marts

Symptom: Every full build of the marts, and so every erasure, scanned, cleaned and grouped all product snapshots twice.
Evidence: On 0.06 GB the ranking and the sums each read 159,061 listings and shuffled about 10 MB to get the same 64,343 rows.
Fix: A build over stacked loads that needs both stores the folded listings once and joins them from there. Single marts and the backfill keep their plans.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1550 -> 1210 s, shuffle 2.16 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.55 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5760 -> 3913 s, shuffle 13.30 -> 12.11 GB, spill 0.00 -> 0.00 GB, read 22.66 -> 22.07 GB, longest task 66 -> 36 s, peak JVM execution memory of a task 806 -> 806 MB; with hot keys, at 1 GB of input CPU 1500 -> 1214 s, shuffle 2.10 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.58 GB, longest task 34 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -150,6 +150,10 @@ def _store_marts(
 ) -> dict[str, DataFrame]:
     """Store the named marts. The ranking and the sums each scan the reviews once, side by side."""
     spark, folded = reviews.sparkSession, facts.listings(products, by)
+    summed = [name for name in _SUMS_OF_LISTING_TOTALS if name in names]
+    if TOP_REVIEWS in names and len(summed) > 1 and not by:
+        # Both join the listings, which shrink when folded across loads. A null key matches nothing.
+        folded = materialize(folded.where(F.col("parent_asin").isNotNull()))
 
     def store_ranking() -> dict[str, DataFrame]:
         if TOP_REVIEWS not in names:
@@ -157,7 +161,6 @@ def _store_marts(
         return {TOP_REVIEWS: store(TOP_REVIEWS, facts.top_helpful_reviews(reviews, folded, by))}
 
     def store_sums() -> dict[str, DataFrame]:
-        summed = [name for name in _SUMS_OF_LISTING_TOTALS if name in names]
         totals = facts.listing_totals(reviews, folded, by)
         if len(summed) > 1:
             totals = materialize(totals)

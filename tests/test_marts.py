@@ -15,7 +15,16 @@ from reviewloom.plans import queries as jobs
 from reviewloom.sources.datasets import read_meta_data, read_reviews
 from reviewloom.sources.feeds import META_DATA, REVIEWS
 from reviewloom.sources.warehouse import Warehouse
-from tests.builders import LOADS, file_states, final_plan, frame, listing, review, settings
+from tests.builders import (
+    LOADS,
+    file_states,
+    final_plan,
+    frame,
+    listing,
+    review,
+    settings,
+    write_data_folder,
+)
 from tests.compare import assert_rows, tuples
 
 REVIEW_ROWS = [
@@ -195,6 +204,22 @@ def test_a_build_that_cannot_succeed_stores_nothing(spark, tables, tmp_path):
     assert not file_states(tmp_path)
 
 
+def test_a_full_build_reads_the_listings_once(spark, tables):
+    reads = spark.sparkContext.accumulator(0)
+    counted = tables[1].rdd.map(lambda row: reads.add(1) or row).toDF(tables[1].schema)
+    build.build_marts(tables[0], counted, Warehouse.scratch(spark))
+    assert reads.value == len(LISTING_ROWS)
+
+
+def test_repeated_listings_count_and_those_without_a_key_are_not_looked_at(spark, tmp_path):
+    listings = [listing("A"), listing("A"), listing(None, price=1e12), listing(" ", price=1e12)]
+    warehouse = Warehouse.scratch(spark)
+    data_dir = write_data_folder(tmp_path, [review("A"), review(None)], listings)
+    jobs.build_marts(spark, data_dir, warehouse)
+    sellers = warehouse.table("fact_seller_reviews").select("seller", "total_reviews")
+    assert_rows(sellers, [("Acme", 2), (None, 1)])
+
+
 def test_backfilling_a_date_replaces_only_that_date(spark, tables, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), "backfilled")
     rated = [review(run_date=day) for day in LOADS[-2:]]
